@@ -1,0 +1,69 @@
+"""The Lanczos basis for a matrix with any number of columns: a table, multiplied by joins."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from recoloom.operators.arrays import ship_with_tasks, to_matrix, to_vectors
+from recoloom.operators.lineage import materialize
+from recoloom.operators.matrices import Vectors, multiply, transpose
+
+ship_with_tasks(__name__)
+
+
+@dataclass(frozen=True)
+class TableBasis:
+    """The sparse matrix A and a table with an ``id`` and ``vector`` for each of its columns."""
+
+    sparse: DataFrame
+    tall: DataFrame
+    width: int
+
+    @classmethod
+    def random(cls, sparse: DataFrame, width: int, seed: int) -> "TableBasis":
+        ids = sparse.select(F.col("column").alias("id")).distinct()
+        noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda at: F.xxhash64(F.lit(seed), "id", at) / 2.0**63)
+        return cls(sparse, materialize(ids.withColumn("vector", noise)), width)
+
+    def inner(self, start: int) -> np.ndarray:
+        shape = (self.width, self.width - start)
+
+        def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(shape)
+            for batch in batches:
+                rows = to_matrix(batch["vector"])
+                total += rows.T @ rows[:, start:]
+            yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
+
+        partials = self.tall.select("vector").mapInArrow(partial_sum, "cell bigint, value double")
+        cells = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+        return cells.sort_by("cell")["value"].to_numpy().reshape(shape)
+
+    def recombined(self, start: int, weights: np.ndarray) -> "TableBasis":
+        def recombine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = to_matrix(batch["vector"])
+                vectors = to_vectors(np.hstack([rows[:, :start], rows @ weights]))
+                yield pa.record_batch({"id": batch["id"], "vector": vectors})
+
+        tall = self.tall.mapInArrow(recombine, "id string, vector array<double>")
+        return replace(self, tall=tall, width=start + weights.shape[1])
+
+    def extended(self, start: int) -> "TableBasis":
+        block = self.tall.withColumn("vector", F.slice("vector", start + 1, self.width - start))
+        by_row = multiply(self.sparse, Vectors(block))
+        image = multiply(transpose(self.sparse), Vectors(by_row)).withColumnRenamed("vector", "image")
+        tall = self.tall.join(image.hint("merge"), "id").select("id", F.concat("vector", "image").alias("vector"))
+        return replace(self, tall=materialize(tall), width=2 * self.width - start)
+
+    def column_vectors(self) -> DataFrame:
+        """The basis as a table."""
+        return self.tall
+
+    def row_vectors(self) -> DataFrame:
+        """A times the basis."""
+        return multiply(self.sparse, Vectors(self.tall))
