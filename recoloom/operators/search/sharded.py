@@ -7,6 +7,7 @@ lanes, which bounds the work of a task however popular the shard is.
 
 from collections.abc import Iterator
 from dataclasses import replace
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,7 @@ def search_shards(
         visits, lanes = _visits(askers, guide, search, capacity)
         if excluded is not None:
             visits = visits.drop("excluded").join(excluded, ["id", "shard"], "left")
-        copies = lookup(sharded, lanes, "shard", "inner").withColumn("lane", F.explode(F.sequence(F.lit(1), "lanes")))
+        copies = sharded.where(lanes > 0).withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         found = visits.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane")).applyInArrow(score_lane, schema)
         lists = ["query_id", "group"] if search.per_group else ["query_id"]
         return top_per_group(found, lists, best_first("score", "match_id"), search.limit, "rank")
@@ -65,15 +66,17 @@ def search_shards(
     return sweep(queries, index)
 
 
+def _value_for(column: str, values: np.ndarray) -> Column:
+    return array_literal(values.tolist(), "bigint")[F.col(column).cast("int")]
+
+
 def _shard_of(index: CellIndex, capacity: int) -> Column:
-    cell = F.col("cell").cast("int")
-    start = array_literal((index.sizes.cumsum() - index.sizes).tolist(), "bigint")[cell]
-    size = array_literal(index.sizes.tolist(), "bigint")[cell]
+    start, size = _value_for("cell", index.sizes.cumsum() - index.sizes), _value_for("cell", index.sizes)
     return floor_div(start + F.pmod(F.xxhash64("id"), size), capacity)
 
 
-def _visits(queries: DataFrame, index: CellIndex, search: Search, capacity: int) -> tuple[DataFrame, DataFrame]:
-    """A row for each query and ``shard`` it must visit, with its ``lane`` there; and each shard's ``lanes``."""
+def _visits(queries: DataFrame, index: CellIndex, search: Search, capacity: int) -> tuple[DataFrame, Column]:
+    """A row for each query and ``shard`` it must visit, with its ``lane`` there; and a shard's number of lanes."""
     similarity, ends = search.similarity, index.sizes.cumsum()
     starts = np.arange(0, ends[-1], capacity)
     first_cell = np.searchsorted(ends, starts, side="right")
@@ -92,6 +95,8 @@ def _visits(queries: DataFrame, index: CellIndex, search: Search, capacity: int)
     routed, measured = materialize_measured(routed, visits=F.sum(F.size("shards")))
     lane_size = min(capacity, measured["visits"] // (LANES_PER_TASK * task_count(queries.sparkSession)) + 1)
     visits = routed.withColumn("shard", F.explode("shards")).drop("shards")
-    lanes = visits.groupBy("shard").agg(F.ceil(F.count("*") / lane_size).alias("lanes"))
-    lane = F.pmod(F.xxhash64("id", "shard"), F.col("lanes")) + 1
-    return lookup(visits, lanes, "shard", "inner").withColumn("lane", lane), lanes
+    lanes = np.zeros(len(starts), dtype=np.int64)
+    for shard, count in visits.groupBy("shard").count().collect():
+        lanes[shard] = ceil(count / lane_size)
+    lane_count = _value_for("shard", lanes)
+    return visits.withColumn("lane", F.pmod(F.xxhash64("id", "shard"), lane_count)), lane_count

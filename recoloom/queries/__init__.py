@@ -4,3 +4,18 @@ Those that run a job give it a new folder under ``spark.checkpoint.dir``; call t
 choose where it publishes. A ``*_sql`` module states the results of its neighbour in DuckDB SQL,
 wherever SQL can, and the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = ("quality", "features", "content", "collaborative", "serving", "experiments", "monitoring")
+
+
+def queries_of(topic: str) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries of one of the :data:`TOPICS`, by name."""
+    module = import_module(f"{__name__}.{topic}")
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: query for name, query in functions if query.__module__ == module.__name__ and name[0] != "_"}

@@ -23,6 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` ran to its end."""
     return exists(spark, f"{path}/{SUCCESS_MARKER}")

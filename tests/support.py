@@ -1,11 +1,11 @@
-"""Comparing tables, whatever their row order and floating-point noise."""
+"""Building tables, and comparing them whatever their row order and floating-point noise."""
 
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from recoloom.sources.schemas import SCHEMAS
 
@@ -14,6 +14,10 @@ ABSOLUTE_TOLERANCE = 1.1e-9
 RELATIVE_TOLERANCE = 1e-10
 
 
+def frame(spark: SparkSession, **columns) -> DataFrame:
+    return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))
+
+
 def sql_rows(data_dir: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
