@@ -1,6 +1,6 @@
 """Scales and bins for a product's price and rating."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
 from recoloom.functions.bands import band_below, band_up_to
@@ -21,8 +21,8 @@ def price_range(price: Column) -> Column:
     return band_below(price, zip(PRICE_RANGE_LIMITS, PRICE_LABELS), PRICE_LABELS[-1])
 
 
-def price_category(price: Column, quartiles: Column) -> Column:
-    """Price label by a struct of :data:`QUARTILES`; null unless the price is positive."""
+def price_category(price: Column, quartiles: Column | Row) -> Column:
+    """Price label by a struct or row of :data:`QUARTILES`; null unless the price is positive."""
     limits = [quartiles[name] for name in QUARTILES]
     return F.when(price > 0, band_up_to(price, zip(limits, PRICE_LABELS), PRICE_LABELS[-1]))
 
@@ -34,3 +34,9 @@ def rating_category(rating: Column) -> Column:
 
 def scaled_rating(rating: Column) -> Column:
     return rating / MAX_RATING
+
+
+def zscore(value: Column, moments: Column | Row) -> Column:
+    """Distance from the ``mean`` in units of the ``spread``, both from a struct or row; 0 without any spread."""
+    distance = F.try_divide(value - moments["mean"], F.lit(moments["spread"]))
+    return F.when(value.isNotNull(), F.coalesce(distance, F.lit(0.0)))

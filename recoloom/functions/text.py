@@ -5,15 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recoloom.functions.literals import array_literal
-
 WORD = r"[\p{L}\p{N}_]{2,}"
 
 
 def words(text: Column, stop_words: Sequence[str]) -> Column:
     """The lower-case words of at least two characters, in order, without stop words."""
-    ignored = array_literal(stop_words, "string")
-    return F.filter(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), lambda word: ~F.array_contains(ignored, word))
+    return F.filter(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), lambda word: ~word.isin(*stop_words))
 
 
 def word_pairs(tokens: Column) -> Column:

@@ -17,9 +17,5 @@ def cosine(left: Column | str, right: Column | str) -> Column:
     return F.coalesce(F.try_divide(dot(left, right), norm(left) * norm(right)), F.lit(0.0))
 
 
-def scaled(vector: Column | str, factor: Column) -> Column:
-    return F.transform(vector, lambda value: value * factor)
-
-
 def zeros(width: int) -> Column:
     return F.array_repeat(F.lit(0.0), width)

@@ -8,29 +8,31 @@ from recoloom.session import run_together
 from recoloom.sources.files import JSON_OPTIONS, publish_document, read_documents
 from recoloom.sources.tables import Tables
 
+DASHBOARD_ALERTS = 10
+
 
 def _folder_name(text: str) -> Column:
     """A name that any file system takes, readable and still different for texts that differ in unsafe characters."""
     return F.concat_ws("-", F.regexp_replace(F.left(text, F.lit(80)), r"\W", "_"), F.md5(text))
 
 
-def report_experiments(tables: Tables, report_dir: str) -> DataFrame:
+def report_experiments(tables: Tables, out_dir: str) -> DataFrame:
     """Write one JSON report per experiment, each in a folder of its own, and return their summaries."""
     settings, events = tables["experiments"], tables["experiment_events"]
     attributed = experiments.attribute(experiments.tracked_events(events, settings), tables["experiment_actions"])
     reports = experiment_results.reports(attributed, settings, as_of=events.agg(F.max("event_ts")).scalar())
-    filed = reports.withColumn("report", _folder_name("experiment_id"))
+    filed, report_dir = reports.withColumn("report", _folder_name("experiment_id")), f"{out_dir}/experiment_reports"
     filed.write.mode("overwrite").partitionBy("report").options(**JSON_OPTIONS).json(report_dir)
     return read_documents(tables.spark, report_dir, filed.schema).select(*experiment_results.SUMMARY_COLUMNS)
 
 
-def publish_dashboard(tables: Tables, dashboard_dir: str, alert_count: int = 10) -> DataFrame:
+def publish_dashboard(tables: Tables, out_dir: str) -> DataFrame:
     """Write the current dashboard, with model grades and recent alerts, as one JSON document; return its figures."""
     log = tables["request_log"]
 
     def latest_alerts() -> DataFrame:
         metrics = alerts.window_metrics(monitoring.distinct_requests(log), alerts.active_rules(tables["alert_rules"]))
-        return alerts.recent_alerts(metrics, alert_count)
+        return alerts.recent_alerts(metrics).where(F.col("alert_no") <= DASHBOARD_ALERTS)
 
     def as_list(few_rows: DataFrame) -> Column:
         return few_rows.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
@@ -39,4 +41,4 @@ def publish_dashboard(tables: Tables, dashboard_dir: str, alert_count: int = 10)
         tables.spark, lambda: monitoring.current_dashboard(log, monitoring.latest_time(log)), latest_alerts
     )
     details = {"models": as_list(model_health.performance_grades(log)), "recent_alerts": as_list(recent)}
-    return publish_document(figures.withColumns(details), dashboard_dir).select(*figures.columns)
+    return publish_document(figures.withColumns(details), f"{out_dir}/dashboard").select(*figures.columns)

@@ -4,6 +4,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from recoloom.operators.lineage import materialize, measure
+
+MAX_BROADCAST_BYTES = 128 * 2**20
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
     """Join ``dimension`` onto ``facts``, of which a single key may hold any share.
@@ -18,6 +22,16 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str | list[str], how: st
     return hashed[0].join(hashed[1], [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def as_dimension(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Materialize a derived table of plain columns, and mark it for broadcast if its measured size allows.
+
+    Spark can only guess the size of a derived table, and by the time it knows, it has shuffled the other side.
+    """
+    row_bytes = 16 * len(rows.columns) + F.octet_length(F.concat_ws("", *rows.columns))
+    stored = materialize(rows)
+    return F.broadcast(stored) if measure(stored, bytes=F.sum(row_bytes)).bytes <= max_bytes else stored
+
+
 def scalar_row(summary: DataFrame) -> Column:
     """A one-row table as a struct that any expression can use; Spark evaluates it once."""
     return summary.select(F.struct(*summary.columns)).scalar()

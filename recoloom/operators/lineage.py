@@ -1,10 +1,9 @@
-"""Intermediate results that survive the loss of executors."""
+"""Computing things once: intermediate results that survive the loss of executors, and costly columns."""
 
 import tempfile
 import uuid
-from collections import Counter
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -32,9 +31,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Counter]:
-    """:func:`materialize`, and from the same pass the number of ``rows`` and further aggregates, 0 if null."""
-    observation = Observation()
-    aggregates = [measure.alias(name) for name, measure in {"rows": F.count("*"), **measures}.items()]
-    stored = materialize(rows.observe(observation, *aggregates))
-    return stored, Counter({name: value for name, value in observation.get.items() if value})
+def measure(rows: DataFrame, **aggregates: Column) -> Row:
+    """The number of ``rows`` and further named aggregates, 0 where they are null."""
+    named = {"rows": F.count("*"), **aggregates}
+    return rows.agg(*(F.coalesce(aggregate, F.lit(0)).alias(name) for name, aggregate in named.items())).first()
+
+
+def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column that is evaluated once per row.
+
+    The optimizer copies an ordinary column's expression into every filter that uses it. It doesn't
+    look through a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(costly)))

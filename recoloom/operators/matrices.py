@@ -3,19 +3,17 @@
 A sparse matrix has the columns ``row``, ``column`` and ``value``. A dense one has ``id`` and ``vector``.
 """
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from math import ceil
 
-from recoloom.functions.vectors import scaled
-from recoloom.operators.joins import lookup
-from recoloom.operators.lineage import materialize_measured
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 128 * 2**20
+from recoloom.operators.joins import MAX_BROADCAST_BYTES, lookup
+from recoloom.operators.lineage import materialize, measure
+from recoloom.session import task_count
 
-# Up to this width one aggregate per coordinate is fastest; beyond it, planning them all costs more than it saves.
-MAX_UNROLLED_WIDTH = 256
+# Vectors are summed in slices of at most this many numbers, few enough for Spark to compile the aggregation.
+MAX_SLICE = 48
 
 
 class Vectors:
@@ -23,30 +21,50 @@ class Vectors:
 
     def __init__(self, table: DataFrame):
         labels = F.concat_ws("", *(name for name in table.columns if name != "vector"))
-        self.table, measured = materialize_measured(
-            table, width=F.max(F.size("vector")), label_bytes=F.sum(F.octet_length(labels))
-        )
-        self.count: int = measured["rows"]
-        self.width: int = measured["width"]
-        self.bytes: int = 8 * self.width * self.count + measured["label_bytes"]
+        self.table = materialize(table)
+        size = measure(self.table, width=F.max(F.size("vector")), label_bytes=F.sum(F.octet_length(labels)))
+        self.count: int = size.rows
+        self.width: int = size.width
+        self.bytes: int = 8 * size.width * size.rows + size.label_bytes
+
+    def for_joining(self, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+        """The table, marked for broadcast or shuffle by its size. Spark's own guess counts one number per vector."""
+        return self.table.hint("broadcast" if self.bytes <= max_broadcast_bytes else "merge")
+
+
+def _sliced(vectors: DataFrame, width: int) -> DataFrame:
+    starts = F.sequence(F.lit(1), F.lit(max(width, 1)), F.lit(_slice_length(width)))
+    sliced = vectors.withColumn("start", F.explode(starts))
+    return sliced.withColumn("vector", F.slice("vector", "start", _slice_length(width)))
+
+
+def _slice_length(width: int) -> int:
+    return ceil(width / ceil(width / MAX_SLICE)) if width else 1
+
+
+def _sum_slices(terms: DataFrame, width: int) -> DataFrame:
+    """For each ``id``, the sum of ``value`` times the slices in ``vector``, put together again."""
+    sums = ", ".join(f"sum(value * get(vector, {position}))" for position in range(_slice_length(width)))
+    slices = terms.groupBy("id", "start").agg(F.expr(f"array({sums})").alias("vector"))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "vector")))["vector"]
+    return slices.groupBy("id").agg(F.slice(F.flatten(in_order), 1, width).alias("vector"))
 
 
-def _weighted_sum(width: int) -> Column:
-    if width > MAX_UNROLLED_WIDTH:
-        return vector_to_array(Summarizer.sum(array_to_vector(scaled("vector", F.col("value")))))
-    sums = ", ".join(f"sum(value * vector[{position}])" for position in range(width))
-    return F.expr(f"array({sums})").cast("array<double>")
+def sum_vectors(vectors: DataFrame, width: int) -> DataFrame:
+    """The sum of the vectors of each ``id``."""
+    return _sum_slices(_sliced(vectors, width).withColumn("value", F.lit(1.0)), width)
 
 
 def multiply(sparse: DataFrame, dense: Vectors, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """For each ``row``, the sum of ``value`` times the vector of ``column``; columns without a vector are skipped."""
-    vectors = dense.table.select(F.col("id").alias("column"), "vector")
+    vectors = dense.for_joining(max_broadcast_bytes).select(F.col("id").alias("column"), "vector")
+    entries = sparse.withColumnRenamed("row", "id")
     if dense.bytes <= max_broadcast_bytes:
-        # Gathering a row's narrow entries first leaves one wide sum per row to shuffle. Hot rows are split.
-        terms = sparse.hint("rebalance", "row").join(F.broadcast(vectors), "column")
-    else:
-        terms = lookup(sparse, vectors.hint("merge"), "column", "inner")
-    return terms.groupBy(F.col("row").alias("id")).agg(_weighted_sum(dense.width).alias("vector"))
+        # A row then has no more useful entries than the broadcast has vectors, so it can be summed in one
+        # place, and only narrow entries are shuffled.
+        useful = entries.join(vectors.select("column"), "column", "left_semi")
+        entries = useful.repartition(task_count(sparse.sparkSession), "id")
+    return _sum_slices(lookup(entries, _sliced(vectors, dense.width), "column", "inner"), dense.width)
 
 
 def transpose(sparse: DataFrame) -> DataFrame:

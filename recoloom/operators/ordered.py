@@ -16,28 +16,41 @@ from recoloom.operators.ranking import Order
 def running_totals(rows: DataFrame, group: Sequence[str], order: Order, amounts: Sequence[str]) -> DataFrame:
     """For each non-null amount add ``<amount>_so_far``, this row included, and its group's ``<amount>_total``."""
     # Range boundaries come from a sample, so they are fixed before two branches depend on them.
-    ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
-    ranged = ranged.withColumn("_piece", F.struct("_range", *group))
+    marks = {"_range": F.spark_partition_id(), "_group": F.struct(F.lit(0), *group)}
+    ranged = materialize(rows.repartitionByRange(*group, *order).withColumns(marks))
+    range_count = ranged.rdd.getNumPartitions()
+    piece = Window.partitionBy("_range", "_group")
+    up_to_here = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = {amount: F.sum(amount).over(up_to_here) for amount in amounts}
+    total = {amount: F.sum(amount).over(piece) for amount in amounts}
+    if range_count > 1:
+        links = F.broadcast(_links(ranged, amounts))
+        ranged = ranged.repartitionById(range_count, "_range").join(links, ["_range", "_group"], "left")
+        so_far = {amount: own + F.coalesce(f"_earlier.{amount}", F.lit(0)) for amount, own in so_far.items()}
+        total = {amount: F.coalesce(f"_total.{amount}", own) for amount, own in total.items()}
+    return ranged.select(
+        *rows.columns,
+        *(so_far[amount].alias(f"{amount}_so_far") for amount in amounts),
+        *(total[amount].alias(f"{amount}_total") for amount in amounts),
+    )
+
+
+def _links(ranged: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """For each part of a group that spans several ranges, the group's sums in earlier ranges and in all.
 
-    whole_group = Window.partitionBy(*group) if group else Window.partitionBy(F.col("_range") >= 0)
+    Only the first and the last group of a range can reach beyond it: at most two rows per partition.
+    """
+    whole_group = Window.partitionBy("_group")
     earlier = whole_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    subtotals = ranged.groupBy("_range", *group).agg(*(F.sum(amount).alias(amount) for amount in amounts))
+    subtotals = ranged.groupBy("_range", "_group").agg(*(F.sum(amount).alias(amount) for amount in amounts))
     links = subtotals.select(
-        F.struct("_range", *group).alias("_piece"),
-        F.count("*").over(whole_group).alias("_pieces"),
+        "_range",
+        "_group",
+        F.count("*").over(whole_group).alias("_parts"),
         F.struct(*(F.sum(amount).over(earlier).alias(amount) for amount in amounts)).alias("_earlier"),
         F.struct(*(F.sum(amount).over(whole_group).alias(amount) for amount in amounts)).alias("_total"),
     )
-    # Only the first and last group of a range can reach beyond it: at most two links per partition.
-    linked = ranged.join(F.broadcast(links.where(F.col("_pieces") > 1)), "_piece", "left")
-
-    piece = Window.partitionBy("_range", *group)
-    so_far = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {}
-    for amount in amounts:
-        totals[f"{amount}_so_far"] = F.sum(amount).over(so_far) + F.coalesce(f"_earlier.{amount}", F.lit(0))
-        totals[f"{amount}_total"] = F.coalesce(f"_total.{amount}", F.sum(amount).over(piece))
-    return linked.select(*rows.columns, *(total.alias(name) for name, total in totals.items()))
+    return links.where(F.col("_parts") > 1)
 
 
 def row_numbers(rows: DataFrame, group: Sequence[str], order: Order, name: str, start: int = 1) -> DataFrame:
@@ -46,12 +59,16 @@ def row_numbers(rows: DataFrame, group: Sequence[str], order: Order, name: str,
     return counted.select(*rows.columns, (F.col("_row_so_far") + (start - 1)).alias(name))
 
 
-def exact_percentiles(rows: DataFrame, group: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
+def exact_percentiles(
+    rows: DataFrame, group: Sequence[str], value: str, fractions: Mapping[str, float], summed: Sequence[str] = ()
+) -> DataFrame:
     """Linearly interpolated percentiles of each group's non-null values, one column per named fraction.
 
     Gives what Spark's ``percentile`` gives, which holds all of a group's values in one task's memory.
+    The columns in ``summed`` are added up over the same rows, which saves a second pass and a join.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("_n"))
+    sums = [F.sum(name).alias(name) for name in summed]
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("_n"), *sums)
     spans = running_totals(counts, group, [value], ["_n"])
     first, last = F.col("_n_so_far") - F.col("_n"), F.col("_n_so_far") - 1
     percentiles = []
@@ -60,4 +77,4 @@ def exact_percentiles(rows: DataFrame, group: Sequence[str], value: str, fractio
         lower = F.max(F.when(F.floor(position).between(first, last), F.col(value)))
         upper = F.max(F.when(F.ceil(position).between(first, last), F.col(value)))
         percentiles.append((lower + (upper - lower) * F.max(position - F.floor(position))).alias(name))
-    return spans.groupBy(*group).agg(*percentiles)
+    return spans.groupBy(*group).agg(*percentiles, *sums)

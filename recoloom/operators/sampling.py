@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recoloom.operators.lineage import materialize_measured
+from recoloom.operators.lineage import materialize
 from recoloom.operators.ranking import top_rows
 
 ROWS_PER_BUCKET = 1_000_000
@@ -30,12 +30,13 @@ def mark_share(rows: DataFrame, key: Sequence[str], share: Fraction, seed: int,
     Rows fall into random buckets. Whole buckets are marked until the quota is nearly met, so only
     the one bucket that straddles it is ever sorted.
     """
-    rows, measured = materialize_measured(rows)
-    buckets = max(MIN_BUCKETS, measured["rows"] // ROWS_PER_BUCKET)
+    rows = materialize(rows)
+    total = rows.count()
+    buckets = max(MIN_BUCKETS, total // ROWS_PER_BUCKET)
     drawn = rows.withColumn("_bucket", F.pmod(_draw(key, seed), F.lit(buckets)))
     sizes = drawn.groupBy("_bucket").count().toArrow()
     before = np.append(0, np.bincount(sizes["_bucket"].to_numpy(), sizes["count"].to_numpy(), buckets).cumsum())
-    quota = ceil(share * measured["rows"])
+    quota = ceil(share * total)
     edge = int(np.searchsorted(before, quota, side="right")) - 1
 
     bucket = F.col("_bucket")

@@ -5,6 +5,7 @@ that any member can have with a given query.
 """
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 
@@ -68,6 +69,9 @@ class Cosine:
 
     min_length: float = 0.0
 
+    # Cones overlap widely in many dimensions, so exact searches gain from them only among many candidates.
+    cells_pay_from: ClassVar[int] = 50_000
+
     def prepare(self, vectors: np.ndarray) -> np.ndarray:
         return unit_rows(vectors, self.min_length)
 
@@ -82,6 +86,8 @@ class Cosine:
 class DotProduct:
     """The plain dot product."""
 
+    cells_pay_from: ClassVar[int] = 15_000
+
     def prepare(self, vectors: np.ndarray) -> np.ndarray:
         return vectors
 

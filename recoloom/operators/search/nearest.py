@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recoloom.operators.joins import lookup, no_rows
+from recoloom.operators.joins import no_rows
 from recoloom.operators.matrices import Vectors
 from recoloom.operators.ranking import top_per_group
 from recoloom.operators.search.indexing import build_index, calibrated
 from recoloom.operators.search.shard import CellIndex
 from recoloom.operators.search.sharded import search_shards
 from recoloom.operators.search.spec import Search
-from recoloom.session import task_count
-
-# Up to this many candidates, scoring them all costs less than building an index to skip some.
-MAX_UNINDEXED = 40_000
+from recoloom.operators.spread import spread_evenly
 
 
 def nearest(queries: DataFrame, candidates: Vectors, search: Search, excluded: DataFrame | None = None) -> DataFrame:
@@ -42,18 +39,18 @@ def _run(
     if not candidates.count or (search.recall and not queries.count):
         return no_rows(askers.sparkSession, schema)
 
-    if candidates.bytes > search.shard_bytes and excluded is None:
+    many = candidates.bytes > search.shard_bytes or candidates.count >= search.similarity.cells_pay_from
+    if many and excluded is None:
         candidates = _without_surplus_copies(candidates, search, keep=search.limit + skip_self)
-    fits = candidates.bytes <= search.shard_bytes
     placed, index = candidates.table, None
-    if search.recall or not fits or candidates.count > MAX_UNINDEXED:
+    if many or search.recall:
         placed, index = build_index(candidates, search)
     if search.recall:
         index = calibrated(index, placed, queries, search, skip_self)
 
     own_id = F.array("id") if skip_self else F.lit(None).cast(f"array<{types['id']}>")
     askers = askers.withColumns({"excluded": own_id, "floor": F.lit(None).cast("double")})
-    if fits:
+    if candidates.bytes <= search.shard_bytes:
         return _search_broadcast(askers, placed, excluded, index, search, schema)
     capacity = max(1, candidates.count * search.shard_bytes // candidates.bytes)
     return search_shards(askers, placed, excluded, index, search, capacity, schema)
@@ -74,12 +71,10 @@ def _search_broadcast(
     search: Search,
     schema: str,
 ) -> DataFrame:
-    spark = queries.sparkSession
-    shared = spark.sparkContext.broadcast(candidates.toArrow())
-    queries = queries.repartition(task_count(spark), "id")
+    shared = queries.sparkSession.sparkContext.broadcast(candidates.toArrow())
     if excluded is not None:
         # Only candidates can be excluded, so a query's set is bounded as they are.
-        relevant = lookup(excluded, candidates.select(F.col("id").alias("match_id")), "match_id", "left_semi")
+        relevant = excluded.join(F.broadcast(candidates.select(F.col("id").alias("match_id"))), "match_id", "left_semi")
         sets = relevant.groupBy(F.col("query_id").alias("id")).agg(F.collect_set("match_id").alias("excluded"))
         queries = queries.drop("excluded").join(sets.hint("merge"), "id", "left")
-    return queries.mapInArrow(lambda batches: search.answer(batches, shared.value, index), schema)
+    return spread_evenly(queries, "id").mapInArrow(lambda batches: search.answer(batches, shared.value, index), schema)

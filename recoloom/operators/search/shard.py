@@ -15,7 +15,11 @@ ship_with_tasks(__name__)
 
 # A score this far below the last of a list may still tie with it.
 TIE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
-SCORES_AT_ONCE = 2_000_000
+SCORES_AT_ONCE = 4_000_000
+QUERIES_AT_ONCE = 1_000
+
+# More contenders than this per place in a list are worth sorting out early.
+CROWD = 4
 
 
 class Matches(NamedTuple):
@@ -57,12 +61,17 @@ class Shard:
         candidates = candidates.sort_by("id")
         self.ids = whole(candidates["id"])
         self.index = index
-        vectors = similarity.prepare(to_matrix(candidates["vector"]))
-        self.cell_of = candidates["cell"].to_numpy() if index else np.zeros(len(vectors), dtype=int)
+        self.vectors = similarity.prepare(to_matrix(candidates["vector"]))
+        self.cell_of = candidates["cell"].to_numpy() if index else np.zeros(len(self.ids), dtype=int)
         self.members = {cell: np.flatnonzero(self.cell_of == cell) for cell in np.unique(self.cell_of)}
-        self.vectors = {cell: vectors[members] for cell, members in self.members.items()}
-
-    def search(self, queries: np.ndarray, excluded: pa.Array, floors: np.ndarray, limit: int) -> tuple[Matches, np.ndarray]:
+        self.rough = {cell: self.vectors[members].astype(np.float32) for cell, members in self.members.items()}
+        # The most by which single precision can miss the score of a query of length 1.
+        longest = np.linalg.norm(self.vectors, axis=1).max()
+        self.rough_error = (self.vectors.shape[1] + 2) * np.finfo(np.float32).eps * longest
+
+    def search(
+        self, queries: np.ndarray, excluded: pa.Array, floors: np.ndarray, limit: int
+    ) -> tuple[Matches, np.ndarray]:
         """Each query's best matches that reach its floor and aren't among its excluded ids, and their ranks."""
         positions = pc.index_in(excluded.flatten(), self.ids).fill_null(-1).to_numpy()
         banned = np.stack([pc.list_parent_indices(excluded).to_numpy(), positions])[:, positions >= 0]
@@ -83,17 +92,23 @@ class Shard:
     def _scan(
         self, cell: int, queries: np.ndarray, rows: np.ndarray, banned: np.ndarray, floors: np.ndarray, limit: int
     ) -> list[Matches]:
-        """Score the given query rows against a whole cell."""
+        """Score query rows against a whole cell in single precision, and the few that may count in double."""
         members, parts = self.members[cell], []
         banned = banned[:, self.cell_of[banned[1]] == cell]
-        step = max(1, SCORES_AT_ONCE // len(members))
+        step = np.clip(SCORES_AT_ONCE // len(members), 1, QUERIES_AT_ONCE)
         for start in range(0, len(rows), step):
             some = rows[start : start + step]
-            scores = self.vectors[cell] @ queries[some].T
+            asking = queries[some]
+            rough = self.rough[cell] @ asking.astype(np.float32).T
             banned_rows, banned_positions = banned[:, np.isin(banned[0], some)]
-            scores[np.searchsorted(members, banned_positions), np.searchsorted(some, banned_rows)] = -np.inf
-            places, columns = _contenders(scores, floors[some], limit)
-            parts.append(Matches(some[columns], members[places], scores[places, columns]))
+            rough[np.searchsorted(members, banned_positions), np.searchsorted(some, banned_rows)] = -np.inf
+            margins = TIE_MARGIN + 2 * self.rough_error * np.linalg.norm(asking, axis=1)
+            chosen = rough > (_raised(floors[some], rough, limit) - margins).astype(np.float32)
+            if np.count_nonzero(chosen) > CROWD * limit * len(some):
+                _thin_out(chosen, self.vectors[members], asking, limit)
+            places, columns = np.divmod(np.flatnonzero(chosen), len(some))
+            scores = np.vecdot(self.vectors[members[places]], asking[columns])
+            parts.append(Matches(some[columns], members[places], scores))
         return parts
 
 
@@ -101,21 +116,22 @@ def _tie_key(scores: np.ndarray) -> np.ndarray:
     return -np.rint(scores * 10.0**SCORE_DECIMALS)
 
 
-def _contenders(scores: np.ndarray, floors: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Cells of a candidates-by-queries matrix that include the best ``limit`` of each column, and few others."""
+def _raised(floors: np.ndarray, scores: np.ndarray, limit: int) -> np.ndarray:
+    """Fill in missing floors with a value that ``limit`` scores of the query's column reach, without sorting it."""
     height, width = scores.shape
-    stripes = min(height, 4 * limit)
-    if stripes >= limit and np.isneginf(floors).any():
-        # At least ``limit`` scores reach the limit-th highest stripe maximum, which is far cheaper than sorting.
-        maxima = scores[: height - height % stripes].reshape(-1, stripes, width).max(axis=0)
-        floors = np.maximum(floors, np.partition(maxima, -limit, axis=0)[-limit])
-    chosen = scores > floors - TIE_MARGIN
-    if np.count_nonzero(chosen) > 4 * limit * width:
-        crowded = np.flatnonzero(chosen.sum(axis=0) > 4 * limit)
-        best = np.zeros((height, len(crowded)), dtype=bool)
-        np.put_along_axis(best, np.argsort(_tie_key(scores[:, crowded]), axis=0, kind="stable")[:limit], True, axis=0)
-        chosen[:, crowded] &= best
-    return np.divmod(np.flatnonzero(chosen), width)
+    stripes = min(height, CROWD * limit)
+    if stripes < limit or not np.isneginf(floors).any():
+        return floors
+    maxima = scores[: height - height % stripes].reshape(-1, stripes, width).max(axis=0)
+    return np.maximum(floors, np.partition(maxima, -limit, axis=0)[-limit])
+
+
+def _thin_out(chosen: np.ndarray, candidates: np.ndarray, queries: np.ndarray, limit: int) -> None:
+    """Where a crowd of candidates tie for a query's list, leave only the ``limit`` that win."""
+    crowded = np.flatnonzero(chosen.sum(axis=0) > CROWD * limit)
+    keys = np.where(chosen[:, crowded].T, _tie_key(queries[crowded] @ candidates.T), np.inf)
+    chosen[:, crowded] = False
+    chosen[np.argsort(keys, axis=1, kind="stable")[:, :limit], crowded[:, None]] = True
 
 
 def _ranked(parts: list[Matches], limit: int) -> tuple[Matches, np.ndarray]:

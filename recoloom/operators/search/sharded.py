@@ -7,7 +7,6 @@ lanes, which bounds the work of a task however popular the shard is.
 
 from collections.abc import Iterator
 from dataclasses import replace
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from recoloom.functions.clock import floor_div
 from recoloom.functions.literals import array_literal
 from recoloom.operators.arrays import to_matrix
 from recoloom.operators.joins import lookup
-from recoloom.operators.lineage import materialize_measured
+from recoloom.operators.lineage import materialize
 from recoloom.operators.ranking import best_first, top_per_group
 from recoloom.operators.search.shard import CellIndex
 from recoloom.operators.search.spec import Search
@@ -54,7 +53,8 @@ def search_shards(
         if excluded is not None:
             visits = visits.drop("excluded").join(excluded, ["id", "shard"], "left")
         copies = sharded.where(lanes > 0).withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        found = visits.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane")).applyInArrow(score_lane, schema)
+        meetings = visits.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
+        found = meetings.applyInArrow(score_lane, schema)
         lists = ["query_id", "group"] if search.per_group else ["query_id"]
         return top_per_group(found, lists, best_first("score", "match_id"), search.limit, "rank")
 
@@ -91,12 +91,11 @@ def _visits(queries: DataFrame, index: CellIndex, search: Search, capacity: int)
             offsets = np.append(0, visited.sum(axis=1).cumsum())
             yield batch.append_column("shards", pa.ListArray.from_arrays(offsets, np.nonzero(visited)[1]))
 
-    routed = queries.mapInArrow(route, f"{queries.schema.toDDL()}, shards array<bigint>")
-    routed, measured = materialize_measured(routed, visits=F.sum(F.size("shards")))
-    lane_size = min(capacity, measured["visits"] // (LANES_PER_TASK * task_count(queries.sparkSession)) + 1)
+    routed = materialize(queries.mapInArrow(route, f"{queries.schema.toDDL()}, shards array<bigint>"))
     visits = routed.withColumn("shard", F.explode("shards")).drop("shards")
-    lanes = np.zeros(len(starts), dtype=np.int64)
+    demand = np.zeros(len(starts), dtype=np.int64)
     for shard, count in visits.groupBy("shard").count().collect():
-        lanes[shard] = ceil(count / lane_size)
-    lane_count = _value_for("shard", lanes)
+        demand[shard] = count
+    lane_size = min(capacity, demand.sum() // (LANES_PER_TASK * task_count(queries.sparkSession)) + 1)
+    lane_count = _value_for("shard", np.ceil(demand / lane_size).astype(np.int64))
     return visits.withColumn("lane", F.pmod(F.xxhash64("id", "shard"), lane_count)), lane_count

@@ -1,23 +1,29 @@
-"""Giving every row the same set of rows, where the result is meant to hold every combination."""
+"""Spreading rows over tasks."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recoloom.operators.lineage import materialize_measured
+from recoloom.operators.lineage import materialize
 from recoloom.operators.ranking import give_to_all
 from recoloom.session import task_count
 
 MAX_INLINED_ROWS = 10_000
 
 
+def spread_evenly(rows: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of rows that are small but costly to process, which Spark would leave to a few tasks."""
+    # Repartitioning by the key itself is skipped, and its number of tasks lost, if the rows were just grouped by it.
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(key))
+
+
 def pair_with_all(recipients: DataFrame, shared: DataFrame, max_inlined_rows: int = MAX_INLINED_ROWS) -> DataFrame:
-    """Each recipient with each row of ``shared``.
+    """Each recipient with each row of ``shared``, for results that are meant to hold every combination.
 
     A short ``shared`` goes out with the tasks as one array, and the recipients stay where they are.
     A long one is copied to a lane per task, and the recipients are spread evenly over the lanes.
     """
-    shared, measured = materialize_measured(shared)
-    if measured["rows"] <= max_inlined_rows:
+    shared = materialize(shared)
+    if shared.count() <= max_inlined_rows:
         return give_to_all(recipients, shared.agg(F.collect_list(F.struct("*"))))
     lanes = task_count(recipients.sparkSession)
     copies = shared.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))

@@ -85,8 +85,8 @@ class BroadcastBasis:
 
         def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                positions = batch["id"].to_numpy()
-                yield pa.record_batch({"id": ids.value.take(positions), "vector": to_vectors(shared.value.T[positions])})
+                vectors = to_vectors(shared.value.T[batch["id"].to_numpy()])
+                yield pa.record_batch({"id": ids.value.take(batch["id"]), "vector": vectors})
 
         positions = self.blocks.sparkSession.range(0, len(self.tall), 1, ceil(len(self.tall) / MIN_BLOCK_ENTRIES))
         return positions.mapInArrow(emit, "id string, vector array<double>")

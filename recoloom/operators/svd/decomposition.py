@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoloom.operators.arrays import whole
-from recoloom.operators.lineage import materialize_measured
+from recoloom.operators.joins import no_rows
+from recoloom.operators.lineage import materialize, measure
 from recoloom.operators.svd.broadcast_basis import BroadcastBasis
 from recoloom.operators.svd.lanczos import leading_eigenvectors
 from recoloom.operators.svd.table_basis import TableBasis
@@ -20,7 +21,7 @@ MAX_BROADCAST_BYTES = 256 * 2**20
 
 @dataclass(frozen=True)
 class Decomposition:
-    """A ~ U S V', strongest component first: ``rows`` holds U S and ``columns`` V, as ``id`` and ``vector``."""
+    """``matrix`` ~ U S V', strongest component first. ``rows`` is U S and ``columns`` V, as ``id`` and ``vector``."""
 
     singular_values: np.ndarray
     rows: DataFrame
@@ -35,27 +36,30 @@ def truncated_svd(
 
     Row and column ids are non-null strings, and a cell appears at most once. Nothing is centred.
     """
-    sparse, size = materialize_measured(
+    sparse = materialize(sparse)
+    size = measure(
         sparse,
         row_ids=F.approx_count_distinct("row"),
         column_ids=F.approx_count_distinct("column"),
         id_bytes=F.max(F.octet_length("column")),
     )
-    if not size["rows"]:
-        nothing = sparse.select(F.col("row").alias("id"), F.array("value").alias("vector"))
+    if not size.rows:
+        nothing = no_rows(sparse.sparkSession, "id string, vector array<double>")
         return Decomposition(np.zeros(0), nothing, nothing, sparse)
 
-    def at_most(limit: int, side: str) -> int:
-        """The number of rows or columns, capped; counted only if the estimate isn't far above the cap."""
-        return limit if size[f"{side}_ids"] > 4 * limit else min(limit, sparse.select(side).distinct().count())
-
-    rank = min(at_most(rank, "row"), at_most(rank, "column"))
-    width = at_most(rank + EXTRA_VECTORS, "column")
-    max_columns = max_broadcast_bytes // (8 * width + size["id_bytes"])
-    column_ids = sparse.select("column").distinct().limit(max_columns + 1).toArrow()["column"]
-    if len(column_ids) <= max_columns:
-        start = BroadcastBasis.random(sparse, size["rows"], whole(column_ids), width, seed)
+    row_ids, column_ids = sparse.select("row").distinct(), sparse.select("column").distinct()
+    width = _count_up_to(rank + EXTRA_VECTORS, column_ids, estimate=size.column_ids)
+    rank = min(width, _count_up_to(rank, row_ids, estimate=size.row_ids))
+    max_columns = max_broadcast_bytes // (8 * width + size.id_bytes)
+    fetched = column_ids.limit(max_columns + 1).toArrow() if size.column_ids <= max_columns else None
+    if fetched is not None and len(fetched) <= max_columns:
+        start = BroadcastBasis.random(sparse, size.rows, whole(fetched["column"]), width, seed)
     else:
         start = TableBasis.random(sparse, width, seed)
     eigenvalues, basis = leading_eigenvectors(start, rank)
     return Decomposition(np.sqrt(eigenvalues), basis.row_vectors(), basis.column_vectors(), sparse)
+
+
+def _count_up_to(limit: int, ids: DataFrame, estimate: int) -> int:
+    """The number of ``ids`` or ``limit``, whichever is less. They are counted only if the estimate leaves doubt."""
+    return limit if estimate > 4 * limit else min(limit, ids.count())

@@ -91,8 +91,7 @@ def spectrum(decomposition: Decomposition) -> DataFrame:
 
 def top_products(user_factors: DataFrame, product_factors: DataFrame, count: int, seen: DataFrame | None) -> DataFrame:
     """Each user's products with the highest predicted score, leaving out the pairs in ``seen``."""
-    excluded = None if seen is None else seen.select(*PAIR).toDF("query_id", "match_id")
-    matches = nearest(user_factors, Vectors(product_factors), Search(count, DotProduct()), excluded)
+    matches = nearest(user_factors, Vectors(product_factors), Search(count, DotProduct()), lists.as_exclusions(seen))
     return lists.as_recommendations(matches)
 
 
@@ -104,7 +103,8 @@ def best_matches(
     users: DataFrame, model: FactorModel, catalog: DataFrame, count: int = 10, seen: DataFrame | None = None
 ) -> DataFrame:
     """:func:`top_products` from the catalog, for those of ``users`` who have factors."""
-    return top_products(_listed(model.users, users, "user_id"), _listed(model.products, catalog, "product_id"), count, seen)
+    offered = _listed(model.products, catalog, "product_id")
+    return top_products(_listed(model.users, users, "user_id"), offered, count, seen)
 
 
 def recommend(
@@ -112,10 +112,9 @@ def recommend(
 ) -> DataFrame:
     """:func:`best_matches`, and the best-rated products for the users without factors."""
     unknown = lists.users_without(users, model.users.withColumnRenamed("id", "user_id"))
-    fallback = lists.best_rated_for(unknown, catalog, count).drop("cb_score")
-    return best_matches(users, model, catalog, count, seen).withColumn("reason", F.lit("collaborative_filtering")).union(
-        fallback.withColumn("reason", F.lit("popular_item_cold_start"))
-    )
+    personal = best_matches(users, model, catalog, count, seen).withColumn("reason", F.lit("collaborative_filtering"))
+    fallback = lists.best_rated_for(unknown, catalog, count).withColumn("reason", F.lit("popular_item_cold_start"))
+    return personal.union(fallback.drop("cb_score"))
 
 
 def similar_users(model: FactorModel, count: int = 10, recall: float | None = None) -> DataFrame:

@@ -1,97 +1,26 @@
 """The content-based model: products as feature vectors, users as the weighted mean of what they touched."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoloom.functions.behavior import interaction_weight
-from recoloom.functions.literals import array_literal
 from recoloom.functions.product import scaled_rating
 from recoloom.functions.vectors import cosine, zeros
-from recoloom.operators.joins import collect_at_most, lookup, side_by_side
-from recoloom.operators.lineage import materialize
+from recoloom.operators.joins import lookup, side_by_side
 from recoloom.operators.matrices import Vectors, multiply
 from recoloom.operators.ranking import SCORE_DECIMALS, best_first, top_per_group
 from recoloom.operators.search import Search, nearest, neighbours
 from recoloom.operators.spread import pair_with_all
-from recoloom.plans import encoding, lists, tfidf
-from recoloom.plans.features import MAX_WIDTH
-
-Feature = tuple[str, str]
-
-
-@dataclass(frozen=True)
-class ContentSpace:
-    """A vector for each product; ``features`` names their positions as (family, feature)."""
-
-    features: Sequence[Feature]
-    products: Vectors
-
-
-def _names(features: Sequence[Feature]) -> Column:
-    names = ({"family": family, "feature": feature} for family, feature in features)
-    return array_literal(names, "struct<family: string, feature: string>")
-
-
-def _vectorize(values: DataFrame, fixed: Sequence[Feature]) -> ContentSpace:
-    values = materialize(values)
-    found = collect_at_most(values.select("family", "feature").distinct(), MAX_WIDTH, "content features")
-    features = sorted({*fixed, *map(tuple, found)}, key=lambda name: (encoding.FAMILIES.index(name[0]), name[1]))
-    own = F.map_from_entries(F.collect_list(F.struct(F.concat_ws(":", "family", "feature"), "feature_value")))
-    vector = F.transform(
-        array_literal(map(":".join, features), "string"),
-        lambda name: F.coalesce(F.try_element_at("own", name), F.lit(0.0)),
-    )
-    products = values.groupBy(F.col("product_id").alias("id")).agg(own.alias("own"))
-    return ContentSpace(features, Vectors(products.select("id", vector.alias("vector"))))
-
-
-def reduced_space(catalog: DataFrame) -> ContentSpace:
-    """Vectors of category, brand, price and rating: cheap to build, and the ones that are served."""
-    return _vectorize(encoding.reduced_features(catalog), encoding.SCALE_FEATURES)
-
-
-def full_space(catalog: DataFrame, text: tfidf.TextModel) -> ContentSpace:
-    """Vectors that also hold price quartile, rating bin and text."""
-    return _vectorize(encoding.full_features(catalog, text.weights), (*encoding.SCALE_FEATURES, *encoding.BIN_FEATURES))
-
-
-def named_values(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """Replace ``vector`` by a row of ``family``, ``feature`` and ``feature_value`` for each feature it has.
-
-    Scaled price and rating are always had. All other features are positive where they are present.
-    """
-    at = rows.columns.index("vector")
-    values = rows.select(*rows.drop("vector").columns, F.posexplode("vector").alias("position", "feature_value"))
-    return (
-        values.withColumn("name", _names(features)[F.col("position")])
-        .where((F.col("feature_value") != 0) | F.col("position").isin(*map(features.index, encoding.SCALE_FEATURES)))
-        .select(*rows.columns[:at], "name.*", "feature_value", *rows.columns[at + 1 :])
-    )
-
-
-def feature_breakdown(values: DataFrame) -> DataFrame:
-    """For each family of features: how many occur, how many products have any, and how many values there are."""
-    return values.groupBy("family").agg(
-        F.count_distinct("feature").alias("n_features"),
-        F.count_distinct("product_id").alias("n_products"),
-        F.count("*").alias("n_values"),
-    )
+from recoloom.plans import lists
+from recoloom.plans.encoding import ContentSpace
 
 
 def user_profiles(interactions: DataFrame, space: ContentSpace) -> DataFrame:
     """Each user's ``vector``, ``total_interactions`` and ``total_weight``. Unknown products count as zeros."""
-    pairs = (
-        interactions.where(F.col("user_id").isNotNull())
-        .groupBy(F.col("user_id").alias("row"), F.col("product_id").alias("column"))
-        .agg(F.sum(interaction_weight()).alias("value"))
-    )
-    totals = (
-        interactions.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(F.count("*").alias("total_interactions"), F.sum(interaction_weight()).alias("total_weight"))
+    weighted = interactions.where(F.col("user_id").isNotNull()).withColumn("weight", interaction_weight())
+    pairs = weighted.groupBy("user_id", "product_id").sum("weight").toDF("row", "column", "value")
+    totals = weighted.groupBy("user_id").agg(
+        F.count("*").alias("total_interactions"), F.sum("weight").alias("total_weight")
     )
     sums = multiply(pairs, space.products).withColumnRenamed("id", "user_id")
     mean = F.transform("vector", lambda total: total / F.col("total_weight"))
@@ -103,10 +32,9 @@ def user_profiles(interactions: DataFrame, space: ContentSpace) -> DataFrame:
 def merge_profiles(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """The profiles of the users in ``new`` as if their ``earlier`` interactions had been counted with it."""
     both = new.join(earlier.select("user_id", F.struct("*").alias("old")), "user_id", "left")
-    weight = F.col("total_weight") + F.coalesce("old.total_weight", F.lit(0.0))
-    mean = F.zip_with(
-        "vector", "old.vector", lambda now, then: (now * F.col("total_weight") + then * F.col("old.total_weight")) / weight
-    )
+    new_weight, old_weight = F.col("total_weight"), F.coalesce("old.total_weight", F.lit(0.0))
+    weight = new_weight + old_weight
+    mean = F.zip_with("vector", "old.vector", lambda now, then: (now * new_weight + then * old_weight) / weight)
     return both.select(
         "user_id",
         F.coalesce(mean, "vector").alias("vector"),
@@ -119,20 +47,26 @@ def _as_queries(profiles: DataFrame) -> DataFrame:
     return profiles.select(F.col("user_id").alias("id"), "vector")
 
 
-def best_matches(profiles: DataFrame, space: ContentSpace, count: int = 10, recall: float | None = None) -> DataFrame:
-    """The products closest to each profile, seen ones included; with ``recall``, about that share of them."""
-    return lists.as_recommendations(nearest(_as_queries(profiles), space.products, Search(count, recall=recall)))
+def best_matches(
+    profiles: DataFrame,
+    space: ContentSpace,
+    count: int = 10,
+    seen: DataFrame | None = None,
+    recall: float | None = None,
+) -> DataFrame:
+    """The products closest to each profile, without the pairs in ``seen``; with ``recall``, about that share."""
+    matches = nearest(_as_queries(profiles), space.products, Search(count, recall=recall), lists.as_exclusions(seen))
+    return lists.as_recommendations(matches)
 
 
 def recommend(
     users: DataFrame, profiles: DataFrame, space: ContentSpace, catalog: DataFrame, count: int = 10
 ) -> DataFrame:
     """:func:`best_matches` for the ``users`` with a profile, the best-rated products for the others."""
-    personal = best_matches(profiles.join(users, "user_id", "left_semi"), space, count)
-    fallback = lists.best_rated_for(lists.users_without(users, profiles), catalog, count).drop("cf_score")
-    return personal.withColumn("reason", F.lit("content_based_user_profile")).union(
-        fallback.withColumn("reason", F.lit("cold_start_highest_rated"))
-    )
+    known, unknown = profiles.join(users, "user_id", "left_semi"), lists.users_without(users, profiles)
+    personal = best_matches(known, space, count).withColumn("reason", F.lit("content_based_user_profile"))
+    fallback = lists.best_rated_for(unknown, catalog, count).withColumn("reason", F.lit("cold_start_highest_rated"))
+    return personal.union(fallback.drop("cf_score"))
 
 
 def recommend_per_category(
@@ -188,12 +122,11 @@ def evaluate(profiles: DataFrame, space: ContentSpace, catalog: DataFrame, count
     picks = best_matches(profiles, space, count).groupBy("product_id")
     picks = picks.agg(F.count("*").alias("picks"), F.sum("score").alias("scores"))
     picked = F.col("picks").isNotNull()
+    picked_categories = F.count_distinct(F.when(picked, F.col("category")))
     spread = catalog.join(picks, "product_id", "left").agg(
         F.coalesce(F.sum("picks"), F.lit(0)).alias("recommendations"),
         (F.sum("scores") / F.sum("picks")).alias("avg_similarity_score"),
-        F.try_divide(F.count_distinct(F.when(picked, F.col("category"))), F.count_distinct("category")).alias(
-            "category_diversity"
-        ),
+        F.try_divide(picked_categories, F.count_distinct("category")).alias("category_diversity"),
         F.try_divide(F.count_if(picked), F.count("*")).alias("catalog_coverage"),
         (F.count("rating") > 0).alias("cold_start_handling"),
     )

@@ -1,74 +1,168 @@
-"""A product's content as named numeric features."""
+"""A product's content as a vector of named features."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recoloom.functions.product import PRICE_LABELS, QUARTILES, RATING_BINS, price_category, rating_category, scaled_rating
+from recoloom.functions import product
+from recoloom.functions.literals import array_literal
 from recoloom.functions.sketches import estimated_quantile
-from recoloom.operators.joins import scalar_row
+from recoloom.operators.joins import collect_at_most, scalar_row
+from recoloom.operators.lineage import materialize
+from recoloom.operators.matrices import Vectors
 from recoloom.operators.ordered import exact_percentiles
-from recoloom.plans.features import with_leading_brand
+from recoloom.operators.spread import spread_evenly
+from recoloom.plans import tfidf
+from recoloom.plans.features import MAX_WIDTH, leading_brands
+from recoloom.session import run_together
 
 FAMILIES = ("category", "brand", "price", "rating", "text")
 NORMALIZED = "normalized"
+ATTRIBUTES = ("product_id", "category", "brand", "price", "rating")
+
+
+class Feature(NamedTuple):
+    family: str
+    feature: str
+
+
+@dataclass(frozen=True)
+class ContentSpace:
+    """A vector for each product, and the names of its places."""
+
+    features: Sequence[Feature]
+    products: Vectors
 
-# The (family, feature) names that don't depend on the catalog.
-SCALE_FEATURES = (("price", NORMALIZED), ("rating", NORMALIZED))
-BIN_FEATURES = (*(("price", label) for label in PRICE_LABELS), *(("rating", label) for label in RATING_BINS.values()))
 
+class _Part(NamedTuple):
+    """A stretch of the content vector."""
 
-def _price_zscore(catalog: DataFrame) -> Column:
+    family: str
+    names: Sequence[str]
+    values: Column
+
+
+def _price_moments(catalog: DataFrame) -> DataFrame:
     spread = F.when(F.min("price") < F.max("price"), F.stddev_pop("price"))
-    prices = scalar_row(catalog.agg(F.avg("price").alias("mean"), spread.alias("spread")))
-    zscore = F.coalesce(F.try_divide(F.col("price") - prices["mean"], prices["spread"]), F.lit(0.0))
-    return F.when(F.col("price").isNotNull(), zscore)
+    return catalog.agg(F.avg("price").alias("mean"), spread.alias("spread"))
 
 
-def _price_quartile(catalog: DataFrame) -> Column:
-    return price_category(F.col("price"), scalar_row(exact_percentiles(catalog, [], "price", QUARTILES)))
+def _price_quartiles(catalog: DataFrame) -> DataFrame:
+    return exact_percentiles(catalog, [], "price", product.QUARTILES)
 
 
 def price_rating_bins(catalog: DataFrame) -> DataFrame:
     """Each product's standardized price, exact price quartile and rating bin."""
     return catalog.select(
         "product_id",
-        _price_zscore(catalog).alias("price_zscore"),
-        _price_quartile(catalog).alias("price_category"),
-        rating_category(F.col("rating")).alias("rating_category"),
+        product.zscore(F.col("price"), scalar_row(_price_moments(catalog))).alias("price_zscore"),
+        product.price_category(F.col("price"), scalar_row(_price_quartiles(catalog))).alias("price_category"),
+        product.rating_category(F.col("rating")).alias("rating_category"),
     )
 
 
 def estimated_price_bins(catalog: DataFrame) -> DataFrame:
     """Each product's price quartile by limits from a sketch, which spares sorting the prices."""
-    estimates = estimated_quantile("price", list(QUARTILES.values()))
-    quartiles = catalog.agg(*(estimates[position].alias(name) for position, name in enumerate(QUARTILES)))
-    return catalog.withColumn("quartiles", scalar_row(quartiles)).select(
-        "product_id", "price", "quartiles.*", price_category(F.col("price"), F.col("quartiles")).alias("price_category")
+    estimates = estimated_quantile("price", list(product.QUARTILES.values()))
+    quartiles = catalog.agg(*(estimates[position].alias(name) for position, name in enumerate(product.QUARTILES)))
+    label = product.price_category(F.col("price"), F.col("quartiles")).alias("price_category")
+    return catalog.withColumn("quartiles", scalar_row(quartiles)).select("product_id", "price", "quartiles.*", label)
+
+
+def _one_hot(family: str, labels: Sequence[str], label: Column) -> _Part:
+    names = array_literal(labels, "string")
+    return _Part(family, labels, F.transform(names, lambda name: name.eqNullSafe(label).cast("double")))
+
+
+def _scale(family: str, value: Column) -> _Part:
+    return _Part(family, [NORMALIZED], F.array(F.coalesce(value, F.lit(0.0))))
+
+
+def _fit_attributes(catalog: DataFrame) -> list[_Part]:
+    categories, brands, prices = run_together(
+        catalog.sparkSession,
+        lambda: collect_at_most(catalog.select("category").dropna().distinct(), MAX_WIDTH, "categories"),
+        lambda: leading_brands(catalog).first().brands,
+        lambda: _price_moments(catalog).first(),
     )
+    return [
+        _one_hot("category", sorted(row.category for row in categories), F.col("category")),
+        _one_hot("brand", sorted(brands), F.col("brand")),
+        _scale("price", product.zscore(F.col("price"), prices)),
+        _scale("rating", product.scaled_rating(F.col("rating"))),
+    ]
+
+
+def _assemble(catalog: DataFrame, parts: Sequence[_Part]) -> ContentSpace:
+    parts = sorted(parts, key=lambda part: FAMILIES.index(part.family))
+    vectors = catalog.select("product_id", F.concat(*(part.values for part in parts))).toDF("id", "vector")
+    return ContentSpace([Feature(part.family, name) for part in parts for name in part.names], Vectors(vectors))
+
 
+def reduced_space(catalog: DataFrame) -> ContentSpace:
+    """Vectors of category, leading brand, standardized price and scaled rating: the cheap ones that are served."""
+    attributes = materialize(catalog.select(*ATTRIBUTES))
+    return _assemble(attributes, _fit_attributes(attributes))
 
-def _feature(family: str, name: Column, value: Column | float = 1.0) -> Column:
-    return F.struct(F.lit(family).alias("family"), name.alias("feature"), F.lit(value).alias("feature_value"))
 
+class TextCatalog:
+    """The catalog, tokenized once."""
 
-def _attribute_features(catalog: DataFrame, *further: Column) -> DataFrame:
-    features = F.array(
-        _feature("category", F.col("category")),
-        _feature("brand", F.col("leading_brand")),
-        _feature("price", F.lit(NORMALIZED), F.coalesce(_price_zscore(catalog), F.lit(0.0))),
-        _feature("rating", F.lit(NORMALIZED), F.coalesce(scaled_rating(F.col("rating")), F.lit(0.0))),
-        *further,
+    def __init__(self, catalog: DataFrame, stop_words: DataFrame):
+        texts = spread_evenly(catalog.select(*ATTRIBUTES, "product_name", "description"), "product_id")
+        self.products = materialize(tfidf.tokenize(texts, stop_words))
+        self.vocabulary = tfidf.vocabulary(self.products)
+
+    def idf(self) -> Mapping[str, float]:
+        """The weight of each vocabulary term, in term order."""
+        return {row.term: row.idf for row in sorted(self.vocabulary.collect())}
+
+
+def full_space(catalog: TextCatalog) -> ContentSpace:
+    """The features of :func:`reduced_space` plus price quartile, rating bin and the weights of the product's text."""
+    attributes, quartiles, idf = run_together(
+        catalog.products.sparkSession,
+        lambda: _fit_attributes(catalog.products),
+        lambda: _price_quartiles(catalog.products).first(),
+        catalog.idf,
+    )
+    further = [
+        _one_hot("price", product.PRICE_LABELS, product.price_category(F.col("price"), quartiles)),
+        _one_hot("rating", list(product.RATING_BINS.values()), product.rating_category(F.col("rating"))),
+        _Part("text", list(idf), F.col("term_weights")),
+    ]
+    return _assemble(tfidf.with_text_vectors(catalog.products, idf), attributes + further)
+
+
+def named_values(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """Replace ``vector`` by a row of ``family``, ``feature`` and ``feature_value`` for each feature that is present.
+
+    Scaled price and rating always are. All other features are positive where they are present.
+    """
+    names = array_literal((name._asdict() for name in features), "struct<family: string, feature: string>")
+    always = [features.index(Feature(family, NORMALIZED)) for family in ("price", "rating")]
+    before, after = rows.columns[: rows.columns.index("vector")], rows.columns[rows.columns.index("vector") + 1 :]
+    return (
+        rows.select(*before, *after, F.posexplode_outer("vector").alias("position", "feature_value"))
+        .where((F.col("feature_value") != 0) | F.col("position").isin(always))
+        .withColumn("name", names[F.col("position")])
+        .select(*before, "name.*", "feature_value", *after)
     )
-    listed = with_leading_brand(catalog).select("product_id", features.alias("features"))
-    return listed.select("product_id", F.inline_outer("features")).where(F.col("feature").isNotNull())
 
 
-def reduced_features(catalog: DataFrame) -> DataFrame:
-    """A row per product and feature for category, leading brand, standardized price and scaled rating."""
-    return _attribute_features(catalog)
+def product_values(space: ContentSpace) -> DataFrame:
+    """The products' vectors as :func:`named_values`."""
+    return named_values(space.products.table.withColumnRenamed("id", "product_id"), space.features)
 
 
-def full_features(catalog: DataFrame, text_weights: DataFrame) -> DataFrame:
-    """:func:`reduced_features` plus price quartile, rating bin and the weights of the product's text."""
-    bins = _feature("price", _price_quartile(catalog)), _feature("rating", rating_category(F.col("rating")))
-    return _attribute_features(catalog, *bins).union(text_weights.select("product_id", F.lit("text"), "term", "weight"))
+def feature_breakdown(space: ContentSpace) -> DataFrame:
+    """For each family of features: how many occur, how many products have any, and how many values there are."""
+    by_family = product_values(space).groupBy("family")
+    return by_family.agg(
+        F.count_distinct("feature").alias("n_features"),
+        F.count_distinct("product_id").alias("n_products"),
+        F.count("*").alias("n_values"),
+    )

@@ -17,7 +17,15 @@ from recoloom.plans.requests import MODEL_NAMES
 
 P_VALUE_DECIMALS = 6
 
-EVENT_COLUMNS = ("request_id", "event_ts", "user_id", "model_name", "response_time_ms", "user_action", "conversion_value")
+EVENT_COLUMNS = (
+    "request_id",
+    "event_ts",
+    "user_id",
+    "model_name",
+    "response_time_ms",
+    "user_action",
+    "conversion_value",
+)
 SUMMARY_COLUMNS = (
     "experiment_id",
     "experiment_name",
@@ -53,14 +61,21 @@ def _over_variants(aggregate: Column) -> Column:
     return aggregate.over(Window.partitionBy("experiment_id"))
 
 
-def variant_metrics(totals: DataFrame, tracked: DataFrame) -> DataFrame:
+def variant_metrics(attributed: DataFrame) -> DataFrame:
     """Latency, click, conversion, revenue and traffic figures of each variant."""
-    key = ["experiment_id", "model_name"]
-    requests = F.col("total_requests")
-    return totals.join(exact_percentiles(tracked, key, "response_time_ms", {"p95_response_time_ms": 0.95}), key).select(
+    key, requests = ["experiment_id", "model_name"], F.col("total_requests")
+    amounts = {
+        "total_requests": F.lit(1),
+        "latency": F.col("response_time_ms"),
+        "clicks": F.col("has_click").cast("int"),
+        "purchases": F.col("has_purchase").cast("int"),
+        "total_revenue": F.col("conversion_value"),
+    }
+    counted = attributed.withColumns(amounts)
+    return exact_percentiles(counted, key, "response_time_ms", {"p95_response_time_ms": 0.95}, list(amounts)).select(
         *key,
         requests,
-        "avg_response_time_ms",
+        (F.col("latency") / requests).alias("avg_response_time_ms"),
         "p95_response_time_ms",
         (F.col("clicks") / requests).alias("click_through_rate"),
         (F.col("purchases") / requests).alias("conversion_rate"),
@@ -71,8 +86,9 @@ def variant_metrics(totals: DataFrame, tracked: DataFrame) -> DataFrame:
 
 
 def _with_verdict(tests: DataFrame, tail: Column, experiments: DataFrame) -> DataFrame:
-    judged = tests.withColumn("tail", tail).join(experiments.select("experiment_id", "confidence_level"), "experiment_id")
-    return judged.select(
+    levels = experiments.select("experiment_id", "confidence_level")
+    with_tail = tests.withColumn("tail", tail).join(levels, "experiment_id")
+    return with_tail.select(
         *tests.columns,
         F.round("tail", P_VALUE_DECIMALS).alias("p_value"),
         (F.col("tail") < 1 - F.col("confidence_level")).alias("significant"),
@@ -143,7 +159,7 @@ def reports(attributed: DataFrame, experiments: DataFrame, as_of: Column) -> Dat
 
     sample = F.sort_array(F.collect_list(F.struct("event_no", *EVENT_COLUMNS))).alias("first_events")
     joined = (
-        experiments.join(winners(variant_metrics(totals, attributed), experiments), "experiment_id", "left")
+        experiments.join(winners(variant_metrics(attributed), experiments), "experiment_id", "left")
         .join(nested(click_rate_test(totals, experiments), "ctr_test"), "experiment_id", "left")
         .join(nested(latency_test(totals, experiments), "latency_test"), "experiment_id", "left")
         .join(first_events(attributed).groupBy("experiment_id").agg(sample), "experiment_id", "left")
@@ -162,4 +178,5 @@ def reports(attributed: DataFrame, experiments: DataFrame, as_of: Column) -> Dat
             "first_events": F.coalesce("first_events", F.array()),
         }
     )
-    return completed.select(*SUMMARY_COLUMNS, "traffic_allocation", "variants", "ctr_test", "latency_test", "first_events")
+    details = ["traffic_allocation", "variants", "ctr_test", "latency_test", "first_events"]
+    return completed.select(*SUMMARY_COLUMNS, *details)

@@ -11,7 +11,6 @@ from recoloom.functions.literals import array_literal
 from recoloom.functions.product import price_range, scaled_rating
 from recoloom.functions.sketches import estimated_distinct
 from recoloom.operators.joins import collect_at_most, lookup, scalar_row
-from recoloom.operators.ranking import top_list
 
 TOP_BRANDS = 10
 
@@ -21,11 +20,11 @@ MAX_WIDTH = 50_000
 PAIR = ["user_id", "product_id"]
 
 
-def user_item_matrix(interactions: DataFrame) -> DataFrame:
-    """One implicit score per user and product, with the pair's count, latest time and types."""
+def user_item_matrix(interactions: DataFrame, *per: str) -> DataFrame:
+    """Each pair's implicit score, count, latest time and types; separately for each value of the ``per`` columns."""
     return (
         interactions.where(behavior.has_both_ids())
-        .groupBy(*PAIR)
+        .groupBy(*PAIR, *per)
         .agg(
             F.sum(behavior.interaction_weight()).alias("interaction_score"),
             F.count("*").alias("interaction_count"),
@@ -35,18 +34,17 @@ def user_item_matrix(interactions: DataFrame) -> DataFrame:
     )
 
 
-def merge_matrices(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The :func:`user_item_matrix` of two sets of interactions from that of each, keeping the latest ``last_drop_date``."""
-    return (
-        first.unionByName(second)
-        .groupBy(*PAIR)
-        .agg(
-            F.sum("interaction_score").alias("interaction_score"),
-            F.sum("interaction_count").alias("interaction_count"),
-            F.max("last_interaction").alias("last_interaction"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("interaction_types")))).alias("interaction_types"),
-            F.max("last_drop_date").alias("last_drop_date"),
-        )
+def merge_matrices(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The pairs of ``new`` as if their ``earlier`` interactions had been counted too, with ``last_drop_date``."""
+    both = new.join(earlier.select(*PAIR, F.struct("*").alias("old")), PAIR, "left")
+    types = F.array_union("interaction_types", F.coalesce("old.interaction_types", F.array()))
+    return both.select(
+        *PAIR,
+        (F.col("interaction_score") + F.coalesce("old.interaction_score", F.lit(0))).alias("interaction_score"),
+        (F.col("interaction_count") + F.coalesce("old.interaction_count", F.lit(0))).alias("interaction_count"),
+        F.greatest("last_interaction", "old.last_interaction").alias("last_interaction"),
+        F.sort_array(types).alias("interaction_types"),
+        F.greatest("last_drop_date", "old.last_drop_date").alias("last_drop_date"),
     )
 
 
@@ -167,11 +165,10 @@ def user_analytics(users: DataFrame, interactions: DataFrame, catalog: DataFrame
     )
 
 
-def with_leading_brand(catalog: DataFrame, count: int = TOP_BRANDS) -> DataFrame:
-    """Add ``leading_brand``: the product's brand if it is among the catalog's most frequent ones, else null."""
+def leading_brands(catalog: DataFrame, count: int = TOP_BRANDS) -> DataFrame:
+    """One row whose array ``brands`` holds the catalog's most frequent brands."""
     frequencies = catalog.where(F.col("brand").isNotNull()).groupBy("brand").count()
-    leaders = top_list(frequencies, [-F.col("count"), "brand"], count, "place").select("entries.brand")
-    return catalog.withColumn("leading_brand", F.when(F.array_contains(leaders.scalar(), F.col("brand")), F.col("brand")))
+    return frequencies.orderBy(F.desc("count"), "brand").limit(count).agg(F.collect_list("brand").alias("brands"))
 
 
 def product_content_features(catalog: DataFrame) -> DataFrame:
@@ -181,12 +178,13 @@ def product_content_features(catalog: DataFrame) -> DataFrame:
     def column_name(prefix: str, value: str) -> Column:
         return F.concat(F.lit(prefix), F.replace(F.lower(value), F.lit(" "), F.lit("_")))
 
-    return with_leading_brand(catalog).select(
+    leads = F.array_contains(leading_brands(catalog).scalar(), F.col("brand"))
+    return catalog.select(
         "product_id",
         "category",
         "brand",
         column_name("category_", "category").alias("category_column"),
-        column_name("brand_", "leading_brand").alias("brand_column"),
+        F.when(leads, column_name("brand_", "brand")).alias("brand_column"),
         price_range(F.col("price")).alias("price_range"),
         F.try_divide(F.col("price") - prices["lowest"], prices["span"]).alias("price_normalized"),
         scaled_rating(F.col("rating")).alias("rating_normalized"),

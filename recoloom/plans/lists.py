@@ -12,6 +12,14 @@ from recoloom.operators.ranking import best_first, give_to_all, top_list, top_pe
 SUMMARY = ("product_name", "category", "brand", "price")
 DETAILS = (*SUMMARY, "rating")
 
+# The share of the exact matches that approximate lists are tuned to find.
+RECALL = 0.96
+
+
+def as_exclusions(seen: DataFrame | None) -> DataFrame | None:
+    """Pairs of ``user_id`` and ``product_id`` as those that a search must leave out."""
+    return None if seen is None else seen.select("user_id", "product_id").toDF("query_id", "match_id")
+
 
 def as_recommendations(matches: DataFrame) -> DataFrame:
     """Search results from users to products as ``user_id``, ``rec_rank``, ``product_id`` and ``score``."""

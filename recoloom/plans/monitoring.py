@@ -34,6 +34,7 @@ MIN_REQUESTS_PER_HOUR = 20
 MIN_ROI = 2
 
 MEASURED = ("response_time_ms", "success", "conversion_value")
+SUMS = ("requests", "latency", "errors", "conversions", "revenue")
 
 
 def distinct_requests(request_log: DataFrame) -> DataFrame:
@@ -61,26 +62,35 @@ def monitoring_records(requests: DataFrame) -> DataFrame:
     )
 
 
+def with_amounts(requests: DataFrame) -> DataFrame:
+    """Add what each request contributes to the :data:`SUMS` of a window."""
+    value = F.col("conversion_value")
+    amounts = F.lit(1), F.col("response_time_ms"), (~F.col("success")).cast("int"), (value > 0).cast("int"), value
+    return requests.withColumns(dict(zip(SUMS, amounts)))
+
+
+def summed(amounts: DataFrame, *window: Column | str) -> DataFrame:
+    return amounts.groupBy(*window).agg(*(F.sum(name).alias(name) for name in SUMS))
+
+
 def traffic_figures() -> list[Column]:
-    """Aggregates over the requests of one dashboard window."""
-    requests = F.count("*")
+    """The figures of a dashboard window, from its :data:`SUMS`."""
+    requests = F.col("requests")
     return [
-        requests.alias("requests"),
-        F.avg("response_time_ms").alias("avg_response_time_ms"),
-        (F.count_if(~F.col("success")) / requests).alias("error_rate"),
+        requests,
+        (F.col("latency") / requests).alias("avg_response_time_ms"),
+        (F.col("errors") / requests).alias("error_rate"),
         (requests / DASHBOARD_MINUTES).alias("requests_per_minute"),
-        (F.count_if(F.col("conversion_value") > 0) / requests).alias("conversion_rate"),
-        F.sum("conversion_value").alias("total_revenue"),
+        (F.col("conversions") / requests).alias("conversion_rate"),
+        F.col("revenue").alias("total_revenue"),
     ]
 
 
 def dashboards(requests: DataFrame, window: Sequence[str]) -> DataFrame:
     """:func:`traffic_figures` and the exact 95th-percentile latency for each value of the ``window`` columns."""
-    figures = requests.groupBy(*window).agg(*traffic_figures())
-    slow_end = exact_percentiles(requests, window, "response_time_ms", {"p95_response_time_ms": 0.95})
-    columns = figures.columns
-    columns.insert(columns.index("avg_response_time_ms") + 1, "p95_response_time_ms")
-    return figures.join(slow_end, list(window)).select(*columns)
+    sums = exact_percentiles(with_amounts(requests), window, "response_time_ms", {"p95_response_time_ms": 0.95}, SUMS)
+    count, mean, *rates = traffic_figures()
+    return sums.select(*window, count, mean, "p95_response_time_ms", *rates)
 
 
 def latest_time(request_log: DataFrame) -> Column:
@@ -97,7 +107,7 @@ def recent_requests(request_log: DataFrame, as_of: Column) -> DataFrame:
 
 def current_traffic(request_log: DataFrame, as_of: Column) -> DataFrame:
     """One row of :func:`traffic_figures` at ``as_of``; none without recent requests."""
-    return recent_requests(request_log, as_of).groupBy("as_of").agg(*traffic_figures())
+    return summed(with_amounts(recent_requests(request_log, as_of)), "as_of").select(*traffic_figures())
 
 
 def total_requests(request_log: DataFrame) -> Column:
@@ -178,7 +188,7 @@ def dashboard_history(requests: DataFrame) -> DataFrame:
     day = F.sequence("midnight", F.col("midnight") + (MARKS_PER_DAY - 1))
     marks = tails.select("midnight").distinct().select(F.explode(day).alias("mark"))
 
-    fallback = materialize(_last_requests_before(marks.join(_covering_marks(tails), "mark", "left_anti"), tails))
+    fallback = _last_requests_before(marks.join(_covering_marks(tails), "mark", "left_anti"), tails)
     taken = _covering_marks(requests).withColumn("used_fallback", F.lit(False))
     history = dashboards(taken.union(fallback.withColumn("used_fallback", F.lit(True))), ["mark", "used_fallback"])
     costs = cost_figures()

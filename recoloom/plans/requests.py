@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoloom.operators.joins import lookup
+from recoloom.operators.lineage import with_column_once
 
 # The served models: collaborative, content-based and their blend. Ties between them go by this order.
 MODEL_NAMES = ("cf", "cb", "hybrid")
@@ -44,7 +45,7 @@ def parse_calls(api_requests: DataFrame) -> DataFrame:
         "model_type": F.when(~is_ab_test, _field("model_type", "STRING", DEFAULT_MODEL)),
         "experiment_id": F.when(is_ab_test, _field("experiment_id", "STRING")),
     }
-    parsed = api_requests.withColumn("document", _single_document(F.col("payload"))).withColumns(parameters)
+    parsed = with_column_once(api_requests, "document", _single_document(F.col("payload"))).withColumns(parameters)
     calls = parsed.select("call_id", "event_ts", "endpoint", *parameters).distinct()
     well_formed = (
         F.col("user_id").isNotNull()
@@ -64,4 +65,5 @@ def validate_calls(api_requests: DataFrame, accounts: DataFrame) -> DataFrame:
         .when(~F.col("model_type").isin(*MODEL_NAMES), HTTPStatus.BAD_REQUEST.value)
         .otherwise(ACCEPTED)
     )
-    return lookup(calls, accounts.withColumn("listed", F.lit(True)), "user_id").select(*calls.columns, status.alias("status"))
+    looked_up = lookup(calls, accounts.withColumn("listed", F.lit(True)), "user_id")
+    return looked_up.select(*calls.columns, status.alias("status"))

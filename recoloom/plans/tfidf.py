@@ -1,56 +1,50 @@
 """TF-IDF weights of product names and descriptions."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recoloom.functions.literals import array_literal
 from recoloom.functions.text import word_pairs, words
+from recoloom.functions.vectors import zeros
 from recoloom.operators.joins import collect_at_most
-from recoloom.operators.lineage import materialize
 from recoloom.operators.ranking import top_rows
-from recoloom.session import task_count
 
 VOCABULARY_SIZE = 100
 MIN_PRODUCTS_PER_TERM = 2
 MAX_STOP_WORDS = 50_000
 
 
-@dataclass(frozen=True)
-class TextModel:
-    """The catalog's :func:`vocabulary` and the :func:`product_weights` over it."""
-
-    vocabulary: DataFrame
-    weights: DataFrame
-
-
-def fit_text(catalog: DataFrame, stop_words: DataFrame, size: int = VOCABULARY_SIZE) -> TextModel:
-    """Tokenize the catalog once, choose a vocabulary and weigh every product over it."""
-    frequencies = materialize(term_frequencies(catalog, stop_words))
-    terms = materialize(vocabulary(frequencies, catalog, size))
-    return TextModel(terms, product_weights(frequencies, terms))
+def tokenize(catalog: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Replace each product's name and description by their ``words``; null if either is missing."""
+    ignored = [row.word for row in collect_at_most(stop_words, MAX_STOP_WORDS, "stop words")]
+    text = F.concat("product_name", F.lit(" "), "description")
+    return catalog.withColumn("words", words(text, ignored)).drop("product_name", "description")
 
 
-def term_frequencies(catalog: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """How often each word and word pair occurs in each product's name and description."""
-    ignored = [row.word for row in collect_at_most(stop_words, MAX_STOP_WORDS, "stop words")]
-    # Partitioning by product spreads the tokenizing evenly, and the counting then needs no shuffle of terms.
-    texts = catalog.repartition(task_count(catalog.sparkSession), "product_id")
-    tokens = texts.select("product_id", words(F.concat("product_name", F.lit(" "), "description"), ignored).alias("words"))
-    terms = tokens.select("product_id", F.explode(F.concat("words", word_pairs(F.col("words")))).alias("term"))
-    return terms.groupBy("product_id", "term").agg(F.count("*").alias("term_frequency"))
+def _terms() -> Column:
+    return F.coalesce(F.concat("words", word_pairs(F.col("words"))), F.array())
 
 
-def vocabulary(frequencies: DataFrame, catalog: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
-    """The most frequent terms that several products share, with their smoothed inverse document frequencies."""
+def vocabulary(tokenized: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+    """The most frequent words and word pairs that several products share, with their smoothed ``idf``."""
+    # A product gives its terms twice, with and without repeats, so that one shuffle counts occurrences and products.
+    mentions = (
+        tokenized.select(_terms().alias("terms"))
+        .select(F.posexplode(F.array("terms", F.array_distinct("terms"))).alias("once", "terms"))
+        .select("once", F.explode("terms").alias("term"))
+    )
     chosen = (
-        frequencies.groupBy("term")
-        .agg(F.sum("term_frequency").alias("term_count"), F.count("*").alias("doc_count"))
+        mentions.groupBy("term")
+        .agg(F.sum(1 - F.col("once")).alias("term_count"), F.sum("once").alias("doc_count"))
         .where(F.col("doc_count") >= MIN_PRODUCTS_PER_TERM)
         .orderBy(F.desc("term_count"), "term")
         .limit(size)
     )
-    catalog_size = catalog.agg(F.count("*")).scalar()
+    catalog_size = tokenized.agg(F.count("*")).scalar()
     return top_rows(chosen, ["term"], size, "place").select(
         "term",
         (F.col("place") - 1).alias("term_index"),
@@ -60,10 +54,24 @@ def vocabulary(frequencies: DataFrame, catalog: DataFrame, size: int = VOCABULAR
     )
 
 
-def product_weights(frequencies: DataFrame, terms: DataFrame) -> DataFrame:
-    """Each product's weights over a :func:`vocabulary`, scaled to unit length."""
-    raw = F.col("term_frequency") * F.col("idf")
-    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("product_id")))
-    # The vocabulary's size bounds both the broadcast and a product's window.
-    known = frequencies.join(F.broadcast(terms.select("term", "idf")), "term")
-    return known.select("product_id", "term", "term_frequency", (raw / length).alias("weight"))
+def with_text_vectors(tokenized: DataFrame, idf: Mapping[str, float]) -> DataFrame:
+    """Add the arrays ``term_frequencies`` and unit-length ``term_weights``, with a place for each term of ``idf``."""
+    if not idf:
+        return tokenized.withColumns({"term_frequencies": zeros(0), "term_weights": zeros(0)})
+    vectors = tokenized.withColumn("terms", _terms())
+    for stage in (
+        CountVectorizerModel.from_vocabulary(list(idf), inputCol="terms", outputCol="counted"),
+        ElementwiseProduct(scalingVec=list(idf.values()), inputCol="counted", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="scaled"),
+    ):
+        vectors = stage.transform(vectors)
+    frequencies, weights = vector_to_array(F.col("counted")), vector_to_array(F.col("scaled"))
+    return vectors.select(*tokenized.columns, frequencies.alias("term_frequencies"), weights.alias("term_weights"))
+
+
+def product_weights(tokenized: DataFrame, idf: Mapping[str, float]) -> DataFrame:
+    """A row for each product and term of ``idf`` that occurs in its text."""
+    entries = F.arrays_zip(array_literal(idf, "string"), "term_frequencies", "term_weights")
+    rows = with_text_vectors(tokenized, idf).select("product_id", F.inline(entries).alias("term", "count", "weight"))
+    frequency = F.col("count").cast("bigint").alias("term_frequency")
+    return rows.where(F.col("count") > 0).select("product_id", "term", frequency, "weight")

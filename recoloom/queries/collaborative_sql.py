@@ -24,7 +24,8 @@ WITH usable AS (
            ) AS score
     FROM usable a JOIN usable b ON a.vec_id <> b.vec_id
 )
-SELECT vec_id, CAST(row_number() OVER (PARTITION BY vec_id ORDER BY round(score, 9) DESC, neighbor_id) AS INT) AS sim_rank,
+SELECT vec_id,
+       CAST(row_number() OVER (PARTITION BY vec_id ORDER BY round(score, 9) DESC, neighbor_id) AS INT) AS sim_rank,
        neighbor_id, score
 FROM scored QUALIFY sim_rank <= 10
 """

@@ -6,20 +6,13 @@ from recoloom.jobs import incremental, training
 from recoloom.jobs.model_store import REDUCED_CONTENT, SavedModel
 from recoloom.operators.lineage import materialize, new_work_dir
 from recoloom.plans import content, encoding, tfidf
-from recoloom.plans.content import ContentSpace
-from recoloom.plans.lists import SUMMARY, best_rated_for, users_without, with_details
+from recoloom.plans.encoding import ContentSpace, TextCatalog
+from recoloom.plans.lists import RECALL, SUMMARY, best_rated_for, users_without, with_details
 from recoloom.sources.tables import Tables, user_ids_of
 
-# The share of the exact matches that approximate searches are tuned to find.
-RECALL = 0.96
-
-
-def _text_model(tables: Tables) -> tfidf.TextModel:
-    return tfidf.fit_text(tables.catalog, tables["stop_words"])
-
 
 def _space(tables: Tables) -> ContentSpace:
-    return content.full_space(tables.catalog, _text_model(tables))
+    return encoding.full_space(TextCatalog(tables.catalog, tables["stop_words"]))
 
 
 def _profiles_and_space(tables: Tables) -> tuple[DataFrame, ContentSpace]:
@@ -39,30 +32,32 @@ def approx_price_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred words and word pairs that describe the catalog."""
-    return _text_model(Tables(spark, data_dir)).vocabulary
+    tables = Tables(spark, data_dir)
+    return TextCatalog(tables.catalog, tables["stop_words"]).vocabulary
 
 
 def tfidf_product_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's unit-length text vector, a row per term."""
-    return _text_model(Tables(spark, data_dir)).weights
+    tables = Tables(spark, data_dir)
+    text = TextCatalog(tables.catalog, tables["stop_words"])
+    return tfidf.product_weights(text.products, text.idf())
 
 
 def product_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's full content vector, a row per feature."""
-    tables = Tables(spark, data_dir)
-    return encoding.full_features(tables.catalog, _text_model(tables).weights)
+    return encoding.product_values(_space(Tables(spark, data_dir)))
 
 
 def feature_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many features each family contributes to the content vectors, and how many products have them."""
-    return content.feature_breakdown(product_feature_vectors(spark, data_dir))
+    return encoding.feature_breakdown(_space(Tables(spark, data_dir)))
 
 
 def user_preference_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's taste vector, a row per feature."""
     tables = Tables(spark, data_dir)
     space = _space(tables)
-    return content.named_values(content.user_profiles(tables["interactions"], space), space.features)
+    return encoding.named_values(content.user_profiles(tables["interactions"], space), space.features)
 
 
 def user_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +68,8 @@ def user_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def cb_user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's ten best content matches, or the best-rated products if they have no history."""
     tables = Tables(spark, data_dir)
-    return with_details(content.recommend(tables.visitors, *_profiles_and_space(tables), tables.catalog), tables.catalog)
+    lists = content.recommend(tables.visitors, *_profiles_and_space(tables), tables.catalog)
+    return with_details(lists, tables.catalog)
 
 
 def approx_cb_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +106,7 @@ def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def same_category_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five other products of the same category for every product page."""
     catalog = Tables(spark, data_dir).catalog
-    return content.same_category_products(content.reduced_space(catalog), catalog)
+    return content.same_category_products(encoding.reduced_space(catalog), catalog)
 
 
 def cb_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,5 +124,4 @@ def cb_lite_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the reduced content model, and return its saved product vectors, a row per feature."""
     model_dir = new_work_dir(spark, "models")
     training.export_reduced_content(Tables(spark, data_dir), model_dir)
-    space = SavedModel(spark, model_dir, REDUCED_CONTENT).read_space()
-    return content.named_values(space.products.table.withColumnRenamed("id", "product_id"), space.features)
+    return encoding.product_values(SavedModel(spark, model_dir, REDUCED_CONTENT).read_space())

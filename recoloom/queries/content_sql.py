@@ -97,7 +97,10 @@ FROM ({_PROFILES}) profiles
 # Cosines between the tables "asking" and "vectors". All vectors share the normalized features, so no pair is lost.
 _COSINES = """
 SELECT asker, product_id, coalesce(sum(a.unit * b.unit), 0) AS score
-FROM (SELECT *, feature_value / nullif(sqrt(sum(feature_value ** 2) OVER (PARTITION BY asker)), 0) AS unit FROM asking) a
+FROM (
+    SELECT *, feature_value / nullif(sqrt(sum(feature_value ** 2) OVER (PARTITION BY asker)), 0) AS unit
+    FROM asking
+) a
 JOIN (
     SELECT *, feature_value / nullif(sqrt(sum(feature_value ** 2) OVER (PARTITION BY product_id)), 0) AS unit
     FROM vectors
@@ -119,7 +122,8 @@ SELECT user_id, rec_rank, product_id, score,
        CASE WHEN personalized THEN 'content_based_user_profile' ELSE 'cold_start_highest_rated' END AS reason,
        product_name, category, brand, price, rating
 FROM (
-    SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, product_id) AS INT) AS rec_rank
+    SELECT *,
+           CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, product_id) AS INT) AS rec_rank
     FROM {_PROFILE_MATCHES} QUALIFY rec_rank <= 10
 ) JOIN {CATALOG} USING (product_id)
 """

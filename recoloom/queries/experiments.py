@@ -48,8 +48,18 @@ def experiment_user_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def experiment_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracked event with the outcome of its last action."""
     return _attributed(Tables(spark, data_dir)).select(
-        *("request_id", "experiment_id", "event_ts", "user_id", "model_name", "response_time_ms", "num_recommendations"),
-        *("user_action", "clicked_items_count", "conversion_value", "has_click", "has_purchase"),
+        "request_id",
+        "experiment_id",
+        "event_ts",
+        "user_id",
+        "model_name",
+        "response_time_ms",
+        "num_recommendations",
+        "user_action",
+        "clicked_items_count",
+        "conversion_value",
+        "has_click",
+        "has_purchase",
     )
 
 
@@ -68,20 +78,21 @@ def experiment_allocation_audit(spark: SparkSession, data_dir: str) -> DataFrame
 
 def experiment_variant_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latency, clicks, conversion, revenue and traffic of each variant."""
-    tables = Tables(spark, data_dir)
-    return experiment_results.variant_metrics(experiment_results.variant_totals(_attributed(tables)), _tracked(tables))
+    return experiment_results.variant_metrics(_attributed(Tables(spark, data_dir)))
 
 
 def experiment_ctr_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether click rates differ between each experiment's variants."""
     tables = Tables(spark, data_dir)
-    return experiment_results.click_rate_test(experiment_results.variant_totals(_attributed(tables)), tables["experiments"])
+    totals = experiment_results.variant_totals(_attributed(tables))
+    return experiment_results.click_rate_test(totals, tables["experiments"])
 
 
 def experiment_latency_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether response times differ between each experiment's variants."""
     tables = Tables(spark, data_dir)
-    return experiment_results.latency_test(experiment_results.variant_totals(_tracked(tables)), tables["experiments"])
+    totals = experiment_results.variant_totals(_tracked(tables))
+    return experiment_results.latency_test(totals, tables["experiments"])
 
 
 def experiment_results_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ _TRACKED = """(
 EXPERIMENT_CONFIG_VALIDATION = """
 SELECT experiment_id, cf_traffic + cb_traffic + hybrid_traffic AS total_traffic,
        (epoch_us(end_ts) - epoch_us(start_ts)) / 86400e6 AS duration_days,
-       CASE WHEN least(cf_traffic, cb_traffic, hybrid_traffic) < 0 OR greatest(cf_traffic, cb_traffic, hybrid_traffic) > 1
-            THEN ['traffic_range'] ELSE [] END
+       CASE WHEN least(cf_traffic, cb_traffic, hybrid_traffic) < 0
+              OR greatest(cf_traffic, cb_traffic, hybrid_traffic) > 1 THEN ['traffic_range'] ELSE [] END
        || CASE WHEN abs(total_traffic - 1) > 0.01 THEN ['traffic_sum'] ELSE [] END
        || CASE WHEN duration_days NOT BETWEEN 1 AND 30 THEN ['duration'] ELSE [] END AS problems,
        len(problems) = 0 AS is_valid

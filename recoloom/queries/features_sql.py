@@ -124,7 +124,7 @@ WITH split AS (
             FOR field IN regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS f
     FROM interaction_drops
     WHERE raw_line <> 'user_id,product_id,interaction_type,rating,timestamp,product_price,product_category'
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN len(f) <> 7 THEN 'bad_field_count'
         WHEN NOT regexp_full_match(f[4], '[0-9]{1,9}(\.0)?') THEN 'bad_rating'
@@ -137,7 +137,7 @@ WITH split AS (
 SELECT line_id, drop_date, status, f[1] AS user_id, f[2] AS product_id, f[3] AS interaction_type,
        CAST(CAST(f[4] AS DOUBLE) AS INT) AS rating, CAST(f[5] || '+00' AS TIMESTAMPTZ) AS event_ts,
        CAST(f[6] AS DOUBLE) AS product_price, f[7] AS product_category
-FROM (SELECT * REPLACE (CASE WHEN status = 'ok' THEN f END AS f) FROM judged)
+FROM (SELECT * REPLACE (CASE WHEN status = 'ok' THEN f END AS f) FROM checked)
 """
 
 INTERACTIONS_AND_DROPS = f"""(

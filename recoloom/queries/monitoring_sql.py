@@ -102,7 +102,8 @@ _LAST_RETRAINED = f"""(
 RETRAINING_CHECK_JOB = f"""
 SELECT *,
        CASE WHEN days_since_retrain > 0 AND current_accuracy < 0.8 THEN ['accuracy'] ELSE [] END
-       || CASE WHEN days_since_retrain > 0 AND current_response_time > 100 THEN ['response_time'] ELSE [] END AS reasons,
+       || CASE WHEN days_since_retrain > 0 AND current_response_time > 100 THEN ['response_time'] ELSE [] END
+           AS reasons,
        len(reasons) > 0 AS needs_retraining
 FROM (
     SELECT model_name, avg_accuracy_score AS current_accuracy, avg_response_time_ms AS current_response_time,
@@ -133,7 +134,8 @@ SELECT 100 - if(slow, 20, 0) - if(failing, 30, 0) - if(models_flagged > 0, 15, 0
        if(slow, ['High response times detected'], []) || if(failing, ['Elevated error rate'], [])
        || if(models_flagged > 0, [models_flagged || ' models need retraining'], [])
        || if(wasteful, ['Low ROI efficiency'], []) AS health_issues,
-       models_flagged, total_requests, avg_response_time_ms, error_rate, conversion_rate, estimated_daily_cost, roi_ratio
+       models_flagged, total_requests, avg_response_time_ms, error_rate, conversion_rate,
+       estimated_daily_cost, roi_ratio
 FROM state
 """
 

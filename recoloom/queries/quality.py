@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recoloom.jobs.feature_etl import land_raw_csv
+from recoloom.jobs.feature_etl import land_and_measure
 from recoloom.operators.lineage import new_work_dir
 from recoloom.plans import quality
 from recoloom.plans.lists import first_per_category
@@ -16,7 +16,7 @@ def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def raw_csv_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the three source tables as CSV and measure every column of what loads back."""
-    return land_raw_csv(Tables(spark, data_dir), new_work_dir(spark, "raw"))
+    return land_and_measure(Tables(spark, data_dir), new_work_dir(spark, "raw"))
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ FROM candidates QUALIFY rec_rank <= 5
 
 REQUEST_VALIDATION = f"""
 WITH calls AS (
-    SELECT DISTINCT call_id, endpoint, endpoint = 'ab_test' AS ab, CASE WHEN json_valid(payload) THEN payload END AS body
+    SELECT DISTINCT call_id, endpoint, endpoint = 'ab_test' AS ab,
+           CASE WHEN json_valid(payload) THEN payload END AS body
     FROM api_requests
 ), typed AS (
     SELECT *, coalesce(

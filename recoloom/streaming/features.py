@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoloom.functions import behavior
-from recoloom.operators.joins import lookup
+from recoloom.operators.joins import as_dimension, lookup
+from recoloom.operators.lineage import materialize
+from recoloom.operators.ranking import top_per_group
+from recoloom.plans.affinity import FAVOURITE_CATEGORIES
 from recoloom.plans.features import PAIR
-from recoloom.plans.serving import favourite_categories
 from recoloom.streaming.runner import LiveTable, StreamRun
 
 
@@ -37,9 +39,12 @@ def _tally(activity: DataFrame, *key: str) -> DataFrame:
 
 def _user_features(by_category: DataFrame) -> DataFrame:
     ranked = F.sort_array(F.collect_list(F.struct("place", "category")))
-    favourites = favourite_categories(by_category).groupBy("user_id").agg(ranked["category"].alias("top_categories"))
+    named = by_category.where(F.col("category").isNotNull())
+    placed = top_per_group(named, ["user_id"], [F.desc("n"), "category"], FAVOURITE_CATEGORIES, "place")
+    favourites = placed.groupBy("user_id").agg(ranked["category"].alias("top_categories"))
     total = F.col("n")
-    return _tally(by_category, "user_id").join(favourites, "user_id", "left").select(
+    totals = _tally(by_category, "user_id").join(favourites, "user_id", "left")
+    return totals.select(
         "user_id",
         total.alias("total_interactions"),
         "last_interaction",
@@ -57,13 +62,14 @@ def track_user_features(interactions: DataFrame, catalog: DataFrame, run: Stream
     # Rows without a category are counted too, and a key column can't be null; a struct with a null field can.
     counts = run.table(interactions, "category_counts", "user_id", "shelf")
     features = run.table(interactions, "user_features", "user_id")
+    categories = as_dimension(catalog.select("product_id", "category"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        categorized = lookup(_tally(batch, *PAIR), catalog.select("product_id", "category"), "product_id")
-        new = categorized.select("user_id", F.struct("category").alias("shelf"), "n", "last_interaction")
-        known = counts.read_before(batch_id, new.schema, matching=batch.select("user_id").distinct())
+        categorized = lookup(batch, categories, "product_id")
+        new = materialize(_tally(categorized.withColumn("shelf", F.struct("category")), "user_id", "shelf"))
+        known = counts.read_before(batch_id, new.schema, matching=new.select("user_id"))
         changed = counts.upsert(_tally(known.union(new), "user_id", "shelf"), batch_id)
         features.upsert(_user_features(changed.withColumn("category", F.col("shelf.category"))), batch_id)
 
-    activity = interactions.where(F.col("user_id").isNotNull())
-    return run.maintain(features, activity.select(*PAIR, F.lit(1).alias("n"), F.col("event_ts").alias("last_interaction")), update)
+    activity = interactions.select(*PAIR, F.lit(1).alias("n"), F.col("event_ts").alias("last_interaction"))
+    return run.maintain(features, activity.where(F.col("user_id").isNotNull()), update)

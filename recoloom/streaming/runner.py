@@ -13,7 +13,7 @@ from recoloom.sources.stored import StoredTable
 from recoloom.sources.tables import Tables
 
 # Late rows count however late they are, so no watermark bounds the state. RocksDB keeps it off the heap.
-STATE_SETTINGS = {
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -62,8 +62,11 @@ class StreamRun:
     def start(self, stream: DataFrame, sink: Callable[[DataStreamWriter], DataStreamWriter]) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.trigger(**trigger).option("checkpointLocation", f"{self.out_dir}/checkpoint")
-        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        with overridden(stream.sparkSession, {**STATE_SETTINGS, **partitions}):
+        spark = stream.sparkSession
+        settings = {name: spark.conf.get(name, value) for name, value in STATE_DEFAULTS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with overridden(spark, settings):
             return sink(writer).start()
 
     def maintain(

@@ -60,7 +60,8 @@ class Recommender:
             for entity in ("user", "product")
         )
         values = table(f"({CB_LITE_EXPORT_JOB})")
-        ids, _, matrix = dense({(row["product_id"], (row["family"], row["feature"])): row["feature_value"] for row in values})
+        cells = {(row["product_id"], (row["family"], row["feature"])): row["feature_value"] for row in values}
+        ids, _, matrix = dense(cells)
         self.content = dict(zip(ids, matrix))
         self.ratings = {product: row["rating"] for product, row in self.catalog.items() if row["rating"] is not None}
         self.popularity = {product: self._popularity(product) for product in self.catalog}
@@ -86,7 +87,10 @@ class Recommender:
         if not self.history(user):
             return {product: rating / 5 for product, rating in self.ratings.items()}
         zeros = 0 * next(iter(self.content.values()))
-        profile = sum(WEIGHTS.get(row["interaction_type"], 1) * self.content.get(row["product_id"], zeros) for row in self.history(user))
+        profile = sum(
+            WEIGHTS.get(row["interaction_type"], 1) * self.content.get(row["product_id"], zeros)
+            for row in self.history(user)
+        )
         return {product: cosine(profile, vector) for product, vector in self.content.items()}
 
     def blend(self, user: str, count: int) -> dict[str, float]:

@@ -8,8 +8,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from recoloom.operators.joins import collect_at_most, lookup
-from recoloom.operators.lineage import materialize_measured, new_work_dir
-from recoloom.operators.matrices import MAX_UNROLLED_WIDTH, Vectors, multiply
+from recoloom.operators.lineage import measure, new_work_dir
+from recoloom.operators.matrices import MAX_SLICE, Vectors, multiply
 from recoloom.operators.ordered import exact_percentiles, row_numbers, running_totals
 from recoloom.operators.ranking import best_first, top_rows
 from recoloom.operators.sampling import mark_share, sample_exactly
@@ -21,7 +21,8 @@ from tests.support import assert_same_rows, frame, records
 @pytest.fixture
 def many_ranges(spark):
     """Keep even a few rows in many partitions, as a large table would be."""
-    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "9"}):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "9"}
+    with overridden(spark, settings):
         yield
 
 
@@ -55,7 +56,7 @@ class TestOrderedOperatorsAgreeWithSingleTaskVersions:
 
 
 def test_lookup_splits_a_hot_key_even_against_a_freshly_aggregated_dimension(spark):
-    facts = spark.range(60_000, numPartitions=6).select("id", F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).alias("key"))
+    facts = spark.range(60_000, numPartitions=6).selectExpr("id", "if(id % 3 > 0, 0, id) AS key")
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "20",
@@ -100,10 +101,10 @@ def test_every_recipient_gets_every_shared_row(spark, max_inlined_rows):
     assert_same_rows(paired, [{"id": number, "label": label} for number in range(20) for label in ("a", "b", None)])
 
 
-@pytest.mark.parametrize(("width", "max_broadcast_bytes"), [(3, 2**20), (3, 0), (MAX_UNROLLED_WIDTH + 1, 2**20)])
+@pytest.mark.parametrize(("width", "max_broadcast_bytes"), [(3, 2**20), (2 * MAX_SLICE + 1, 2**20), (MAX_SLICE + 1, 0)])
 def test_sparse_times_dense(spark, width, max_broadcast_bytes):
     vectors = np.random.default_rng(0).normal(size=(2, width))
-    sparse = frame(spark, row=["r", "r", "r", "s", "t"], column=["a", "b", "unknown", "b", None], value=[2.0, -1.0, 9.0, 3.0, 9.0])
+    sparse = frame(spark, row="rrrst", column=["a", "b", "unknown", "b", None], value=[2.0, -1.0, 9.0, 3.0, 9.0])
     product = multiply(sparse, Vectors(frame(spark, id=["a", "b"], vector=list(vectors))), max_broadcast_bytes)
     expected = {"r": 2 * vectors[0] - vectors[1], "s": 3 * vectors[1]}
     assert_same_rows(product, [{"id": name, "vector": vector.tolist()} for name, vector in expected.items()])
@@ -116,8 +117,7 @@ def test_fetching_too_many_rows_is_an_error(spark):
 
 
 def test_measures_of_an_empty_table_are_zero(spark):
-    _, measured = materialize_measured(spark.range(5).where("id < 0").distinct(), largest=F.max("id"))
-    assert (measured["rows"], measured["largest"]) == (0, 0)
+    assert measure(spark.range(0), largest=F.max("id")).asDict() == {"rows": 0, "largest": 0}
 
 
 def test_work_folders_are_new_and_lie_in_the_configured_folder(spark, tmp_path):

@@ -31,8 +31,9 @@ def awkward(count: int, seed: int) -> np.ndarray:
     return vectors
 
 
-def score(similarity, left: np.ndarray, right: np.ndarray) -> float:
-    return cosine(left, right) if isinstance(similarity, Cosine) else float(left @ right)
+def best_allowed(similarity, query: np.ndarray, candidates, banned, limit: int) -> dict:
+    score = cosine if isinstance(similarity, Cosine) else np.dot
+    return best({other: float(score(query, vector)) for other, vector in candidates if other not in banned}, limit)
 
 
 def table(spark, vectors: np.ndarray, **further):
@@ -64,7 +65,7 @@ class TestAgainstScoringEveryPair:
         search = Search(5, similarity, shard_bytes=shard_bytes)
         found = nearest(table(spark, queries), Vectors(table(spark, candidates)), search, excluded.union(excluded))
         expected = {
-            own: best({at: score(similarity, query, other) for at, other in enumerate(candidates) if (own, at) not in banned}, 5)
+            own: best_allowed(similarity, query, enumerate(candidates), {at for by, at in banned if by == own}, 5)
             for own, query in enumerate(queries)
         }
         assert_same_lists(as_lists(found), expected)
@@ -75,13 +76,14 @@ class TestAgainstScoringEveryPair:
         search = Search(3, per_group=True, shard_bytes=shard_bytes)
         found = records(nearest(table(spark, queries), Vectors(table(spark, candidates, group=groups)), search))
         for group in set(groups):
-            members = [at for at, own_group in enumerate(groups) if own_group == group]
-            expected = {own: best({at: cosine(query, candidates[at]) for at in members}, 3) for own, query in enumerate(queries)}
+            members = [(at, vector) for at, vector in enumerate(candidates) if groups[at] == group]
+            expected = {own: best_allowed(Cosine(), query, members, (), 3) for own, query in enumerate(queries)}
             assert_same_lists(as_lists([row for row in found if row["group"] == group]), expected)
 
     def test_approximate_lists_have_true_scores_and_most_true_matches(self, spark, shard_bytes):
         vectors = clustered(1500, 6, width=12)
-        found = records(neighbours(Vectors(table(spark, vectors)), Search(10, recall=0.95, shard_bytes=10 * shard_bytes)))
+        search = Search(10, recall=0.95, shard_bytes=10 * shard_bytes)
+        found = records(neighbours(Vectors(table(spark, vectors)), search))
         unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
         scores = unit @ unit.T - 9 * np.eye(len(unit))
         tenth = np.sort(scores, axis=1)[:, -10]
@@ -134,7 +136,6 @@ def test_skipping_cells_never_changes_a_list_full_of_ties(seed, count, limit, ce
     )
     found = pa.Table.from_batches(Search(limit, similarity).answer([batch], candidates, index))
     expected = {
-        own: best({at: score(similarity, query, other) for at, other in zip(ids, vectors) if at not in banned[own]}, limit)
-        for own, query in enumerate(queries)
+        own: best_allowed(similarity, query, zip(ids, vectors), banned[own], limit) for own, query in enumerate(queries)
     }
     assert_same_lists(as_lists(found), expected)

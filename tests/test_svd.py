@@ -5,7 +5,7 @@ import pytest
 
 from recoloom.operators.svd import broadcast_basis, truncated_svd
 from recoloom.operators.svd.lanczos import leading_eigenvectors
-from tests.support import frame, records
+from tests.support import frame
 
 
 def random_scores(rows: int, columns: int, density: float = 0.1) -> np.ndarray:
@@ -23,9 +23,9 @@ def with_hot_row_and_column(matrix: np.ndarray) -> np.ndarray:
 
 def decompose(spark, matrix: np.ndarray, rank: int, **options) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     rows, columns = np.nonzero(matrix)
-    sparse = frame(spark, row=[f"r{at:04d}" for at in rows], column=[f"c{at:04d}" for at in columns], value=matrix[rows, columns])
-    found = truncated_svd(sparse, rank, **options)
-    left, right = (np.array([row["vector"] for row in records(side.orderBy("id"))]) for side in (found.rows, found.columns))
+    row_ids, column_ids = ([f"{position:04d}" for position in side] for side in (rows, columns))
+    found = truncated_svd(frame(spark, row=row_ids, column=column_ids, value=matrix[rows, columns]), rank, **options)
+    left, right = (np.array([row.vector for row in sorted(side.collect())]) for side in (found.rows, found.columns))
     return left, found.singular_values, right
 
 
