@@ -37,11 +37,11 @@ def scalar_row(summary: DataFrame) -> Column:
     return summary.select(F.struct(*summary.columns)).scalar()
 
 
-def side_by_side(first: DataFrame, *summaries: DataFrame) -> DataFrame:
-    """``first`` with the columns of each one-row table added."""
-    for summary in summaries:
-        first = first.withColumn("_summary", scalar_row(summary)).select(*first.columns, "_summary.*")
-    return first
+def side_by_side(*summaries: DataFrame) -> DataFrame:
+    """One row with the columns of several one-row tables, which Spark computes at the same time."""
+    parts = [scalar_row(summary).alias(f"part_{number}") for number, summary in enumerate(summaries)]
+    row = single_row(summaries[0].sparkSession).select(*parts)
+    return row.select(*(f"{part}.*" for part in row.columns))
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -52,7 +52,13 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return fetched
 
 
+def single_row(spark: SparkSession) -> DataFrame:
+    """A row without columns, to select constants and scalar subqueries from."""
+    return spark.range(0, 1, numPartitions=1).drop("id")
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+    return single_row(spark).select(*nulls).limit(0)

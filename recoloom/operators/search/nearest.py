@@ -1,5 +1,7 @@
 """Chooses, by the measured size of the candidates, how to bring them together with the queries."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +54,7 @@ def _run(
     askers = askers.withColumns({"excluded": own_id, "floor": F.lit(None).cast("double")})
     if candidates.bytes <= search.shard_bytes:
         return _search_broadcast(askers, placed, excluded, index, search, schema)
-    capacity = max(1, candidates.count * search.shard_bytes // candidates.bytes)
+    capacity = ceil(candidates.count / ceil(candidates.bytes / search.shard_bytes))
     return search_shards(askers, placed, excluded, index, search, capacity, schema)
 
 

@@ -103,40 +103,41 @@ class Shard:
             banned_rows, banned_positions = banned[:, np.isin(banned[0], some)]
             rough[np.searchsorted(members, banned_positions), np.searchsorted(some, banned_rows)] = -np.inf
             margins = TIE_MARGIN + 2 * self.rough_error * np.linalg.norm(asking, axis=1)
-            chosen = rough > (_raised(floors[some], rough, limit) - margins).astype(np.float32)
+            at_least = _raised(floors[some], rough, limit) if np.isneginf(floors[some]).any() else floors[some]
+            chosen = rough > (at_least - margins).astype(np.float32)
             if np.count_nonzero(chosen) > CROWD * limit * len(some):
-                _thin_out(chosen, self.vectors[members], asking, limit)
+                chosen &= _front_of_crowd(np.where(chosen, self.vectors[members] @ asking.T, -np.inf), limit)
             places, columns = np.divmod(np.flatnonzero(chosen), len(some))
             scores = np.vecdot(self.vectors[members[places]], asking[columns])
             parts.append(Matches(some[columns], members[places], scores))
         return parts
 
 
-def _tie_key(scores: np.ndarray) -> np.ndarray:
-    return -np.rint(scores * 10.0**SCORE_DECIMALS)
+def _rounded(scores: np.ndarray) -> np.ndarray:
+    return np.rint(scores * 10.0**SCORE_DECIMALS)
 
 
-def _raised(floors: np.ndarray, scores: np.ndarray, limit: int) -> np.ndarray:
-    """Fill in missing floors with a value that ``limit`` scores of the query's column reach, without sorting it."""
+def _raised(floors: np.ndarray | float, scores: np.ndarray, limit: int) -> np.ndarray | float:
+    """Raise each query's floor to a value that ``limit`` scores of its column reach, found without sorting it."""
     height, width = scores.shape
     stripes = min(height, CROWD * limit)
-    if stripes < limit or not np.isneginf(floors).any():
+    if stripes < limit:
         return floors
     maxima = scores[: height - height % stripes].reshape(-1, stripes, width).max(axis=0)
     return np.maximum(floors, np.partition(maxima, -limit, axis=0)[-limit])
 
 
-def _thin_out(chosen: np.ndarray, candidates: np.ndarray, queries: np.ndarray, limit: int) -> None:
-    """Where a crowd of candidates tie for a query's list, leave only the ``limit`` that win."""
-    crowded = np.flatnonzero(chosen.sum(axis=0) > CROWD * limit)
-    keys = np.where(chosen[:, crowded].T, _tie_key(queries[crowded] @ candidates.T), np.inf)
-    chosen[:, crowded] = False
-    chosen[np.argsort(keys, axis=1, kind="stable")[:, :limit], crowded[:, None]] = True
+def _front_of_crowd(scores: np.ndarray, limit: int) -> np.ndarray:
+    """Which of many close, exact scores can make a list: those above a floor, and the first ``limit`` on it."""
+    rounded = _rounded(scores)
+    floors = _raised(-np.inf, rounded, limit)
+    level = rounded == floors
+    return (rounded > floors) | (level & (level.cumsum(axis=0, dtype=np.int32) <= limit))
 
 
 def _ranked(parts: list[Matches], limit: int) -> tuple[Matches, np.ndarray]:
     """The best ``limit`` matches of each query, and their ranks from 1."""
     matches = Matches(*(np.concatenate(column) for column in zip(*parts)))
-    matches = matches.take(np.lexsort((matches.positions, _tie_key(matches.scores), matches.rows)))
+    matches = matches.take(np.lexsort((matches.positions, -_rounded(matches.scores), matches.rows)))
     ranks = np.arange(len(matches.rows)) - np.searchsorted(matches.rows, matches.rows) + 1
     return matches.take(ranks <= limit), ranks[ranks <= limit]

@@ -2,7 +2,7 @@
 
 The cells are laid end to end and cut into shards of equal size, so a crowded cell spans several.
 A query travels only to the shards that may improve its list. A shard's queries are split into
-lanes, which bounds the work of a task however popular the shard is.
+lanes of one task each, which bounds their work however popular the shard is.
 """
 
 from collections.abc import Iterator
@@ -23,8 +23,8 @@ from recoloom.operators.search.shard import CellIndex
 from recoloom.operators.search.spec import Search
 from recoloom.session import task_count
 
-# Several lanes per task even out lanes of different cost.
-LANES_PER_TASK = 4
+# More lanes even out their different costs, but each needs its own copy of the shard.
+LANES_PER_CORE = 2
 
 
 def search_shards(
@@ -52,9 +52,15 @@ def search_shards(
         visits, lanes = _visits(askers, guide, search, capacity)
         if excluded is not None:
             visits = visits.drop("excluded").join(excluded, ["id", "shard"], "left")
-        copies = sharded.where(lanes > 0).withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        meetings = visits.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
-        found = meetings.applyInArrow(score_lane, schema)
+        first_lane, lane_count = _value_for("shard", lanes.cumsum() - lanes), _value_for("shard", lanes)
+        own_lane = first_lane + F.pmod(F.xxhash64("id", "shard"), lane_count)
+        all_lanes = F.sequence(first_lane, first_lane + lane_count - 1).cast("array<int>")
+        sides = (
+            visits.withColumn("lane", own_lane.cast("int")),
+            sharded.where(lane_count > 0).withColumn("lane", F.explode(all_lanes)),
+        )
+        asking, offered = (side.repartitionById(max(1, int(lanes.sum())), "lane").groupBy("lane") for side in sides)
+        found = asking.cogroup(offered).applyInArrow(score_lane, schema)
         lists = ["query_id", "group"] if search.per_group else ["query_id"]
         return top_per_group(found, lists, best_first("score", "match_id"), search.limit, "rank")
 
@@ -75,8 +81,8 @@ def _shard_of(index: CellIndex, capacity: int) -> Column:
     return floor_div(start + F.pmod(F.xxhash64("id"), size), capacity)
 
 
-def _visits(queries: DataFrame, index: CellIndex, search: Search, capacity: int) -> tuple[DataFrame, Column]:
-    """A row for each query and ``shard`` it must visit, with its ``lane`` there; and a shard's number of lanes."""
+def _visits(queries: DataFrame, index: CellIndex, search: Search, capacity: int) -> tuple[DataFrame, np.ndarray]:
+    """A row for each query and ``shard`` that it must visit, and how many lanes each shard needs."""
     similarity, ends = search.similarity, index.sizes.cumsum()
     starts = np.arange(0, ends[-1], capacity)
     first_cell = np.searchsorted(ends, starts, side="right")
@@ -96,6 +102,5 @@ def _visits(queries: DataFrame, index: CellIndex, search: Search, capacity: int)
     demand = np.zeros(len(starts), dtype=np.int64)
     for shard, count in visits.groupBy("shard").count().collect():
         demand[shard] = count
-    lane_size = min(capacity, demand.sum() // (LANES_PER_TASK * task_count(queries.sparkSession)) + 1)
-    lane_count = _value_for("shard", np.ceil(demand / lane_size).astype(np.int64))
-    return visits.withColumn("lane", F.pmod(F.xxhash64("id", "shard"), lane_count)), lane_count
+    lane_size = min(capacity, demand.sum() // (LANES_PER_CORE * task_count(queries.sparkSession)) + 1)
+    return visits, np.ceil(demand / lane_size).astype(np.int64)

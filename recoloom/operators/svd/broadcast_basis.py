@@ -22,9 +22,9 @@ ship_with_tasks(__name__)
 MIN_BLOCK_ENTRIES = 30_000
 MAX_BLOCK_ENTRIES = 4_000_000
 
-# The blocks' partial products travel in slabs. Beyond this size in total, executors add them up first.
-SLAB_VALUES = 2**17
-MAX_FETCHED_BYTES = 128 * 2**20
+# The blocks' partial products travel in slabs. If they are too large to fetch, executors add them up first.
+MIN_SLAB_VALUES = 4096
+MAX_FETCHED_BYTES = 64 * 2**20
 
 BLOCK_SCHEMA = "ids array<string>, entries binary"
 SLAB_SCHEMA = "slab bigint, numbers binary"
@@ -62,6 +62,7 @@ class BroadcastBasis:
 
     def extended(self, start: int) -> "BroadcastBasis":
         shared = self._share(start)
+        slab_values = max(MIN_SLAB_VALUES, self.tall[:, start:].size // (4 * self.block_count))
 
         def partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, rows, columns, values in _unpack(batches):
@@ -69,8 +70,8 @@ class BroadcastBasis:
                 for position, vector in enumerate(shared.value):
                     by_row = np.bincount(rows, values * vector[columns])
                     image[position] = np.bincount(columns, values * by_row[rows], len(vector))
-                for slab in range(0, image.size, SLAB_VALUES):
-                    yield _slab(slab, image.ravel()[slab : slab + SLAB_VALUES])
+                for slab in range(0, image.size, slab_values):
+                    yield _slab(slab, image.ravel()[slab : slab + slab_values])
 
         slabs = self.blocks.mapInArrow(partial_products, SLAB_SCHEMA)
         if self.block_count * self.tall[:, start:].nbytes > MAX_FETCHED_BYTES:

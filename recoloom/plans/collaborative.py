@@ -4,11 +4,11 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoloom.functions.behavior import has_both_ids
+from recoloom.functions.literals import array_literal
 from recoloom.functions.vectors import dot
 from recoloom.operators.joins import lookup, side_by_side
 from recoloom.operators.lineage import materialize
@@ -24,6 +24,7 @@ from recoloom.plans.quality import both_entities
 RANK = 50
 SEED = 42
 TEST_SHARE = Fraction(1, 5)
+ERROR_DECIMALS = 6
 
 # Factor vectors shorter than this, and singular values below this share of the largest, are numerical noise.
 FACTOR_COSINE = Cosine(min_length=1e-9)
@@ -63,30 +64,30 @@ def dense_id_index(interactions: DataFrame) -> DataFrame:
     return row_numbers(ids, ["entity"], ["entity_id"], "idx", start=0)
 
 
-def cumulative_explained_variance(matrix: DataFrame, user_factors: DataFrame) -> list[float | None]:
-    """For each component, the share of the matrix columns' variance that it and the stronger ones explain."""
-    by_component = user_factors.select(F.posexplode("vector")).groupBy("pos").agg(F.var_pop("col"), F.count("*"))
-    components = sorted(by_component.collect())
-    if not components:
-        return []
-    _, variances, (users, *_) = zip(*components)
+def explained_variance(matrix: DataFrame, user_factors: DataFrame) -> DataFrame:
+    """For each ``component``, from 1, the ``share`` of the matrix columns' variance that it explains."""
     # A column's variance is that within its filled cells plus that between them and its zeros.
-    filled = F.count("*") / users
+    filled = F.count("*") / max(user_factors.count(), 1)
     variance = filled * F.var_pop("value") + filled * (1 - filled) * F.avg("value") ** 2
-    (total,) = matrix.groupBy("column").agg(variance.alias("variance")).agg(F.sum("variance")).first()
-    return (np.cumsum(variances) / total).tolist() if total else [None] * len(components)
+    total = matrix.groupBy("column").agg(variance.alias("variance")).agg(F.sum("variance")).scalar()
+    by_component = user_factors.select(F.posexplode("vector")).groupBy((F.col("pos") + 1).alias("component"))
+    variances = by_component.agg(F.var_pop("col").alias("variance"))
+    return variances.select("component", F.try_divide("variance", total).alias("share"))
 
 
 def spectrum(decomposition: Decomposition) -> DataFrame:
     """Strength and cumulative explained variance of each component."""
     values = decomposition.singular_values
-    explained = cumulative_explained_variance(decomposition.matrix, decomposition.rows)
-    columns = {
-        "component": np.arange(1, len(values) + 1, dtype=np.int32),
-        "singular_value": np.where(values < NEGLIGIBLE_STRENGTH * values.max(initial=0.0), 0.0, values),
-        "cumulative_explained_variance": pa.array(explained, pa.float64()),
-    }
-    return decomposition.matrix.sparkSession.createDataFrame(pa.table(columns))
+    strengths = np.where(values < NEGLIGIBLE_STRENGTH * values.max(initial=0.0), 0.0, values)
+    in_order = F.sort_array(F.collect_list(F.struct("component", "share")))["share"]
+    shares = explained_variance(decomposition.matrix, decomposition.rows).agg(in_order.alias("shares"))
+    component = F.col("pos") + 1
+    so_far = F.aggregate(F.slice("shares", 1, component), F.lit(0.0), lambda total, share: total + share)
+    return shares.select("shares", F.posexplode(array_literal(strengths.tolist(), "double"))).select(
+        component.alias("component"),
+        F.col("col").alias("singular_value"),
+        so_far.alias("cumulative_explained_variance"),
+    )
 
 
 def top_products(user_factors: DataFrame, product_factors: DataFrame, count: int, seen: DataFrame | None) -> DataFrame:
@@ -153,7 +154,8 @@ def user_sample(interactions: DataFrame, size: int = 100, seed: int = SEED) -> D
 def prediction_errors(model: FactorModel, pairs: DataFrame) -> DataFrame:
     """One row of ``evaluated_pairs``, ``rmse`` and ``mae`` over the pairs whose user and product have factors."""
     with_user = lookup(pairs, model.users.toDF("user_id", "of_user"), "user_id", "inner")
-    with_both = lookup(with_user, model.products.toDF("product_id", "of_product"), "product_id", "inner")
+    products = Vectors(model.products).for_joining().toDF("product_id", "of_product")
+    with_both = lookup(with_user, products, "product_id", "inner")
     errors = with_both.select((dot("of_user", "of_product") - F.col("interaction_score")).alias("error"))
     return errors.agg(
         F.count("*").alias("evaluated_pairs"),
@@ -171,7 +173,32 @@ def holdout_evaluation(pairs: DataFrame, rank: int = RANK, seed: int = SEED) ->
     return side_by_side(sizes, errors.fillna(0.0))
 
 
-def coverage(ids: DataFrame, factors: DataFrame, name: str) -> DataFrame:
-    """One row with the share of a one-column table of different ids that have factors."""
+def _coverage(ids: DataFrame, factors: DataFrame, name: str) -> DataFrame:
     known = ids.toDF("id").join(factors.select("id", F.lit(True).alias("known")), "id", "left")
     return known.agg(F.try_divide(F.count("known"), F.count("*")).alias(name))
+
+
+def describe(decomposition: Decomposition, accounts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row with a model's size, its error on the training pairs, and the share of listed ids that it covers."""
+    model, matrix = FactorModel.of(decomposition), decomposition.matrix
+    figures = side_by_side(
+        prediction_errors(model, matrix.toDF(*PAIR, "interaction_score")),
+        explained_variance(matrix, model.users).agg(F.sum("share").alias("explained_variance")),
+        model.users.agg(F.count("*").alias("n_users")),
+        model.products.agg(F.count("*").alias("n_items")),
+        _coverage(accounts, model.users, "user_coverage"),
+        _coverage(catalog.select("product_id"), model.products, "item_coverage"),
+    )
+    cells = F.col("n_users").cast("double") * F.col("n_items")
+    return figures.select(
+        "n_users",
+        "n_items",
+        F.col("evaluated_pairs").alias("n_pairs"),
+        F.lit(len(decomposition.singular_values)).alias("n_factors"),
+        (1 - F.try_divide("evaluated_pairs", cells)).alias("matrix_sparsity"),
+        "explained_variance",
+        F.round("rmse", ERROR_DECIMALS).alias("rmse"),
+        F.round("mae", ERROR_DECIMALS).alias("mae"),
+        "user_coverage",
+        "item_coverage",
+    )

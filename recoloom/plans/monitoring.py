@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recoloom.functions.bands import band_below, labels_that_apply
 from recoloom.functions.clock import DAY, HOUR, MINUTE, floor_div, tick, tick_start, utc_date
 from recoloom.functions.sketches import estimated_quantile
-from recoloom.operators.joins import side_by_side
+from recoloom.operators.copies import drop_copies
 from recoloom.operators.lineage import materialize
 from recoloom.operators.ordered import exact_percentiles, running_totals
 from recoloom.operators.ranking import top_per_group
@@ -39,7 +39,7 @@ SUMS = ("requests", "latency", "errors", "conversions", "revenue")
 
 def distinct_requests(request_log: DataFrame) -> DataFrame:
     """Each request of a stored or streaming log once."""
-    return request_log.dropDuplicates(["log_id"])
+    return drop_copies(request_log, ["log_id"])
 
 
 def newest_first() -> list[Column]:
@@ -152,8 +152,8 @@ def cost_analysis(traffic: DataFrame) -> DataFrame:
 
 def health_summary(request_log: DataFrame, retraining_flags: DataFrame, as_of: Column) -> DataFrame:
     """A score from 100 down, lowered by slow answers, errors, flagged models and low return, with those issues."""
-    flagged = retraining_flags.agg(F.count_if("needs_retraining").cast("int").alias("models_flagged"))
-    state = side_by_side(current_traffic(request_log, as_of).withColumns(cost_figures()), flagged)
+    flagged = retraining_flags.agg(F.count_if("needs_retraining").cast("int")).scalar()
+    state = current_traffic(request_log, as_of).withColumns({"models_flagged": flagged, **cost_figures()})
     issues = [
         (F.col("avg_response_time_ms") > MAX_RESPONSE_TIME_MS, 20, "High response times detected"),
         (F.col("error_rate") > MAX_ERROR_RATE, 30, "Elevated error rate"),

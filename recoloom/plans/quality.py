@@ -47,7 +47,7 @@ def _unlisted_ids(products: DataFrame, users: DataFrame, interactions: DataFrame
             F.max("event_ts").alias("last_seen"),
         )
     )
-    return mentions.join(listed, ["entity", "entity_id"], "left_anti")
+    return mentions.join(listed.distinct(), ["entity", "entity_id"], "left_anti")
 
 
 def orphan_ids(products: DataFrame, users: DataFrame, interactions: DataFrame) -> DataFrame:
@@ -177,10 +177,28 @@ def dataset_profile(products: DataFrame, users: DataFrame, interactions: DataFra
     rated = matrix_sparsity(interactions.where(F.col("rating").isNotNull())).where(F.col("matrix_kind") == "rated")
     sparsity = rated.select(F.col("sparsity").alias("rating_sparsity"))
     return side_by_side(of_products, of_users, of_interactions, sparsity).select(
-        *("product_rows", "user_rows", "interaction_rows", "unique_products", "unique_users", "categories", "brands"),
-        *("active_users", "active_products", "first_ts", "last_ts", "products_complete", "users_complete"),
-        *("min_price", "max_price", "min_rating", "max_rating", "min_age", "max_age", "avg_age"),
-        *("total_purchases", "rating_sparsity"),
+        "product_rows",
+        "user_rows",
+        "interaction_rows",
+        "unique_products",
+        "unique_users",
+        "categories",
+        "brands",
+        "active_users",
+        "active_products",
+        "first_ts",
+        "last_ts",
+        "products_complete",
+        "users_complete",
+        "min_price",
+        "max_price",
+        "min_rating",
+        "max_rating",
+        "min_age",
+        "max_age",
+        "avg_age",
+        "total_purchases",
+        "rating_sparsity",
     )
 
 

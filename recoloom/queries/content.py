@@ -72,6 +72,13 @@ def cb_user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_details(lists, tables.catalog)
 
 
+def cb_unseen_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each active user's ten best content matches among the products they haven't touched."""
+    tables = Tables(spark, data_dir)
+    interactions, space = tables["interactions"], _space(tables)
+    return content.best_matches(content.user_profiles(interactions, space), space, seen=interactions)
+
+
 def approx_cb_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the ten best content matches per user, from a fraction of the comparisons."""
     tables = Tables(spark, data_dir)

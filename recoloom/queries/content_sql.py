@@ -128,6 +128,15 @@ FROM (
 ) JOIN {CATALOG} USING (product_id)
 """
 
+CB_UNSEEN_RECOMMENDATIONS = f"""
+SELECT user_id,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, product_id) AS INT) AS rec_rank,
+       product_id, score
+FROM {_PROFILE_MATCHES} ANTI JOIN interactions USING (user_id, product_id)
+WHERE personalized
+QUALIFY rec_rank <= 10
+"""
+
 CATEGORY_RECOMMENDATIONS = f"""
 SELECT user_id, category,
        CAST(row_number() OVER (PARTITION BY user_id, category ORDER BY round(score, 9) DESC, product_id) AS INT)

@@ -51,8 +51,8 @@ def user_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_content_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's one-hot column names, price range, and scaled price and rating."""
-    return features.product_content_features(Tables(spark, data_dir).catalog)
+    """Each product's one-hot column names, price range, and scaled price and rating; stored in wide form."""
+    return feature_etl.publish_product_features(Tables(spark, data_dir).catalog, new_work_dir(spark, "processed"))
 
 
 def wide_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +62,9 @@ def wide_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_content_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's category shares, as an array, and the prices they go for."""
-    tables = Tables(spark, data_dir)
-    categories = features.share_categories(tables["interactions"])
-    return features.user_content_preferences(tables["interactions"], tables.catalog, categories)
+    """Each user's category shares, as an array, and the prices they go for; stored in wide form."""
+    tables, processed_dir = Tables(spark, data_dir), new_work_dir(spark, "processed")
+    return feature_etl.publish_user_preferences(tables["interactions"], tables.catalog, processed_dir)
 
 
 def wide_user_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,10 +87,12 @@ def cf_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cb_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair scores with product content and user preferences, for content-based models."""
+    tables = Tables(spark, data_dir)
+    interactions, catalog = tables["interactions"], tables.catalog
     return features.cb_training_data(
-        user_item_matrix(spark, data_dir),
-        product_content_features(spark, data_dir),
-        user_content_preferences(spark, data_dir),
+        features.user_item_matrix(interactions),
+        features.product_content_features(catalog),
+        features.user_content_preferences(interactions, catalog, features.share_categories(interactions)),
     )
 
 

@@ -44,7 +44,9 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a compute-bound stage should have to keep every core busy."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return max(cores, partitions if may_grow else min(partitions, 2 * cores))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoloom.functions.clock import MINUTE
-from recoloom.operators.joins import lookup
+from recoloom.operators.copies import drop_copies
+from recoloom.operators.joins import as_dimension, lookup
 from recoloom.plans.experiments import REQUEST, action_label, latest, of_known_variants
 from recoloom.streaming.runner import LiveTable, StreamRun
 
@@ -14,6 +15,10 @@ ATTRIBUTION_MINUTES = 60
 EXACT = "decimal(38, 12)"
 
 
+def _tracked(events: DataFrame, experiments: DataFrame) -> DataFrame:
+    return of_known_variants(events, as_dimension(experiments.select("experiment_id")))
+
+
 def _current_outcomes(events: DataFrame, actions: DataFrame, experiments: DataFrame) -> DataFrame:
     """A stream with a tracked event's row whenever it arrives or one of its actions does.
 
@@ -21,7 +26,7 @@ def _current_outcomes(events: DataFrame, actions: DataFrame, experiments: DataFr
     side comes first, and a request's actions are reduced to the last one before the shuffle.
     """
     described = ["event_ts", "user_id", "model_name", "response_time_ms"]
-    served = of_known_variants(events, experiments).select(*REQUEST, F.struct(*described).alias("event"))
+    served = _tracked(events, experiments).select(*REQUEST, F.struct(*described).alias("event"))
     state = (
         served.unionByName(actions, allowMissingColumns=True)
         .groupBy(*REQUEST)
@@ -115,7 +120,7 @@ def attribute_timely_actions(
     range that matters. Unlike a stream-stream join, this needs no watermark to emit events without
     actions, and a request with very many actions is spread over tasks.
     """
-    served = of_known_variants(events, experiments).select(*REQUEST, "model_name", "event_ts")
+    served = _tracked(events, experiments).select(*REQUEST, "model_name", "event_ts")
     actions = actions.drop("clicked_items")
     arrivals, outcomes = run.table(events, "arrivals"), run.table(events, "outcomes", "request_id")
     horizon = minutes * MINUTE
@@ -134,4 +139,4 @@ def attribute_timely_actions(
         outcomes.upsert(_timely_outcomes(touched, nearby, horizon), batch_id)
 
     both = served.unionByName(actions, allowMissingColumns=True)
-    return run.maintain(outcomes, both.dropDuplicates(["request_id", "action_id"]), update)
+    return run.maintain(outcomes, drop_copies(both, ["request_id", "action_id"]), update)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoloom.functions import behavior
+from recoloom.operators.copies import drop_copies
 from recoloom.operators.joins import as_dimension, lookup
 from recoloom.operators.lineage import materialize
 from recoloom.operators.ranking import top_per_group
@@ -15,7 +16,7 @@ from recoloom.streaming.runner import LiveTable, StreamRun
 def track_item_popularity(interactions: DataFrame, run: StreamRun) -> LiveTable:
     """Keep each product's popularity current, with its exact number of different users."""
     # Streams can't count distinct values, so a pair's first appearance is counted as an event of its own.
-    first_visits = interactions.where(behavior.has_both_ids()).dropDuplicates(PAIR).select("product_id", "user_id")
+    first_visits = drop_copies(interactions.where(behavior.has_both_ids()).select(*PAIR), PAIR)
     touches = interactions.where(F.col("product_id").isNotNull()).select("product_id", "interaction_type", "event_ts")
     counts = (
         touches.unionByName(first_visits, allowMissingColumns=True)

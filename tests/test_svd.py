@@ -59,7 +59,7 @@ def test_too_many_columns_to_broadcast(spark):
 def test_many_blocks_added_up_on_the_executors(spark, monkeypatch):
     monkeypatch.setattr(broadcast_basis, "MAX_BLOCK_ENTRIES", 300)
     monkeypatch.setattr(broadcast_basis, "MAX_FETCHED_BYTES", 0)
-    monkeypatch.setattr(broadcast_basis, "SLAB_VALUES", 1000)
+    monkeypatch.setattr(broadcast_basis, "MIN_SLAB_VALUES", 1000)
     matrix = random_scores(120, 90)
     assert_is_decomposition(matrix, 4, *decompose(spark, matrix, 4))
 
