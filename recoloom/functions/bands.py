@@ -19,10 +19,6 @@ def band_up_to(value: Column, bands: Bands, otherwise: Any) -> Column:
     return F.coalesce(*(F.when(value <= limit, label) for limit, label in bands), F.lit(otherwise))
 
 
-def clip(value: Column, low: float, high: float) -> Column:
-    return F.greatest(F.lit(low), F.least(F.lit(high), value))
-
-
 def labels_that_apply(*rules: tuple[Column, str | Column]) -> Column:
     """An array with the label of every ``(condition, label)`` that holds, in the given order."""
     return F.array_compact(F.array(*(F.when(condition, label) for condition, label in rules)))

@@ -6,27 +6,26 @@ Lengths are in microseconds. A tick is the number of a back-to-back period since
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from recoloom.functions.arithmetic import floor_div
+
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 
-def floor_div(value: Column, divisor: int | Column) -> Column:
-    """Exact integer division that goes down for negative values too."""
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
-
-
 def tick(instant: Column | str, length: int | Column) -> Column:
     """The period of the given length in which ``instant`` lies."""
     return floor_div(F.unix_micros(instant), length)
 
 
 def tick_start(number: Column, length: int | Column) -> Column:
+    """The instant at which a period begins."""
     return F.timestamp_micros(number.cast("bigint") * length)
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The UTC day on which ``instant`` lies."""
     return F.date_from_unix_date(tick(instant, DAY).cast("int"))
 
 

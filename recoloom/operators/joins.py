@@ -1,8 +1,7 @@
-"""Attaching one table to another without hot tasks or unchecked transfers."""
+"""Attaching one table to another without hot tasks or unchecked broadcasts."""
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from recoloom.operators.lineage import materialize, measure
 
@@ -30,35 +29,3 @@ def as_dimension(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataF
     row_bytes = 16 * len(rows.columns) + F.octet_length(F.concat_ws("", *rows.columns))
     stored = materialize(rows)
     return F.broadcast(stored) if measure(stored, bytes=F.sum(row_bytes)).bytes <= max_bytes else stored
-
-
-def scalar_row(summary: DataFrame) -> Column:
-    """A one-row table as a struct that any expression can use; Spark evaluates it once."""
-    return summary.select(F.struct(*summary.columns)).scalar()
-
-
-def side_by_side(*summaries: DataFrame) -> DataFrame:
-    """One row with the columns of several one-row tables, which Spark computes at the same time."""
-    parts = [scalar_row(summary).alias(f"part_{number}") for number, summary in enumerate(summaries)]
-    row = single_row(summaries[0].sparkSession).select(*parts)
-    return row.select(*(f"{part}.*" for part in row.columns))
-
-
-def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """Fetch settings or column names that shape a plan. Too many is an error, never a silent cut."""
-    fetched = rows.limit(limit + 1).collect()
-    if len(fetched) > limit:
-        raise ValueError(f"more than {limit} {what}")
-    return fetched
-
-
-def single_row(spark: SparkSession) -> DataFrame:
-    """A row without columns, to select constants and scalar subqueries from."""
-    return spark.range(0, 1, numPartitions=1).drop("id")
-
-
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return single_row(spark).select(*nulls).limit(0)

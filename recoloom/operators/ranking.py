@@ -35,8 +35,3 @@ def top_list(rows: DataFrame, order: Order, limit: int, rank: str) -> DataFrame:
 def top_rows(rows: DataFrame, order: Order, limit: int, rank: str) -> DataFrame:
     """The entries of :func:`top_list` as rows."""
     return top_list(rows, order, limit, rank).select(F.inline("entries"))
-
-
-def give_to_all(recipients: DataFrame, shared: DataFrame) -> DataFrame:
-    """Repeat each recipient for every entry of a :func:`top_list`, whose limit bounds what is sent out."""
-    return recipients.withColumn("entries", shared.scalar()).select(*recipients.columns, F.inline("entries"))

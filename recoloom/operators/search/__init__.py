@@ -1,4 +1,8 @@
-"""The best-scoring candidate vectors for every query vector, without forming their pairs as rows."""
+"""The best-scoring candidate vectors for every query vector, without forming their pairs as rows.
+
+Similar candidates form a *cell*. The candidates that one task holds are a *shard*. A query's
+*floor* is a score that its list is already known to reach, so cells that can't beat it are skipped.
+"""
 
 from recoloom.operators.search.cells import Cosine, DotProduct
 from recoloom.operators.search.nearest import nearest, neighbours

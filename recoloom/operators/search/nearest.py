@@ -5,14 +5,14 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recoloom.operators.joins import no_rows
 from recoloom.operators.matrices import Vectors
 from recoloom.operators.ranking import top_per_group
 from recoloom.operators.search.indexing import build_index, calibrated
 from recoloom.operators.search.shard import CellIndex
-from recoloom.operators.search.sharded import search_shards
+from recoloom.operators.search.sharded import ShardedCandidates
 from recoloom.operators.search.spec import Search
 from recoloom.operators.spread import spread_evenly
+from recoloom.operators.summaries import no_rows
 
 
 def nearest(queries: DataFrame, candidates: Vectors, search: Search, excluded: DataFrame | None = None) -> DataFrame:
@@ -21,41 +21,42 @@ def nearest(queries: DataFrame, candidates: Vectors, search: Search, excluded: D
     Returns ``query_id``, ``rank`` from 1, ``match_id``, ``score`` and, if the search is per group,
     ``group``. The pairs of ``query_id`` and ``match_id`` in ``excluded`` never appear.
     """
-    return _run(queries, candidates, search, excluded, skip_self=False)
+    if not search.recall:
+        return _run(queries, candidates, search, excluded=excluded)
+    measured = Vectors(queries)
+    return _run(measured.table, candidates, search, excluded=excluded, tune_on=measured)
 
 
 def neighbours(vectors: Vectors, search: Search, among: Vectors | None = None) -> DataFrame:
     """Like :func:`nearest`, from each vector to those with another id, optionally only ``among`` some."""
-    return _run(vectors, among or vectors, search, excluded=None, skip_self=True)
+    return _run(vectors.table, among or vectors, search, skip_self=True, tune_on=vectors if search.recall else None)
 
 
 def _run(
-    queries: DataFrame | Vectors, candidates: Vectors, search: Search, excluded: DataFrame | None, skip_self: bool
+    queries: DataFrame,
+    candidates: Vectors,
+    search: Search,
+    *,
+    excluded: DataFrame | None = None,
+    skip_self: bool = False,
+    tune_on: Vectors | None = None,
 ) -> DataFrame:
-    if search.recall and not isinstance(queries, Vectors):
-        queries = Vectors(queries)
-    askers = (queries.table if isinstance(queries, Vectors) else queries).select("id", "vector")
-    types = dict(candidates.table.dtypes)
-    schema = f"query_id {dict(askers.dtypes)['id']}, rank int, match_id {types['id']}, score double"
-    schema += f", group {types['group']}" if search.per_group else ""
-    if not candidates.count or (search.recall and not queries.count):
-        return no_rows(askers.sparkSession, schema)
+    if not candidates.count or (tune_on and not tune_on.count):
+        return no_rows(queries.sparkSession, search.result_schema(queries, candidates.table))
 
     many = candidates.bytes > search.shard_bytes or candidates.count >= search.similarity.cells_pay_from
     if many and excluded is None:
         candidates = _without_surplus_copies(candidates, search, keep=search.limit + skip_self)
-    placed, index = candidates.table, None
-    if many or search.recall:
-        placed, index = build_index(candidates, search)
-    if search.recall:
-        index = calibrated(index, placed, queries, search, skip_self)
-
-    own_id = F.array("id") if skip_self else F.lit(None).cast(f"array<{types['id']}>")
-    askers = askers.withColumns({"excluded": own_id, "floor": F.lit(None).cast("double")})
+    placed, index = build_index(candidates, search) if many or tune_on else (candidates.table, None)
+    if tune_on:
+        index = calibrated(index, placed, tune_on, search, skip_self)
+
+    own_id = F.array("id") if skip_self else F.array().cast(f"array<{dict(placed.dtypes)['id']}>")
+    queries = queries.select("id", "vector", own_id.alias("excluded"), F.lit(None).cast("double").alias("floor"))
     if candidates.bytes <= search.shard_bytes:
-        return _search_broadcast(askers, placed, excluded, index, search, schema)
+        return _search_broadcast(queries, placed, excluded, index, search)
     capacity = ceil(candidates.count / ceil(candidates.bytes / search.shard_bytes))
-    return search_shards(askers, placed, excluded, index, search, capacity, schema)
+    return ShardedCandidates(placed, excluded, index, search, capacity).best_for(queries)
 
 
 def _without_surplus_copies(candidates: Vectors, search: Search, keep: int) -> Vectors:
@@ -66,12 +67,7 @@ def _without_surplus_copies(candidates: Vectors, search: Search, keep: int) -> V
 
 
 def _search_broadcast(
-    queries: DataFrame,
-    candidates: DataFrame,
-    excluded: DataFrame | None,
-    index: CellIndex | None,
-    search: Search,
-    schema: str,
+    queries: DataFrame, candidates: DataFrame, excluded: DataFrame | None, index: CellIndex | None, search: Search
 ) -> DataFrame:
     shared = queries.sparkSession.sparkContext.broadcast(candidates.toArrow())
     if excluded is not None:
@@ -79,4 +75,5 @@ def _search_broadcast(
         relevant = excluded.join(F.broadcast(candidates.select(F.col("id").alias("match_id"))), "match_id", "left_semi")
         sets = relevant.groupBy(F.col("query_id").alias("id")).agg(F.collect_set("match_id").alias("excluded"))
         queries = queries.drop("excluded").join(sets.hint("merge"), "id", "left")
+    schema = search.result_schema(queries, candidates)
     return spread_evenly(queries, "id").mapInArrow(lambda batches: search.answer(batches, shared.value, index), schema)

@@ -7,13 +7,14 @@ lanes of one task each, which bounds their work however popular the shard is.
 
 from collections.abc import Iterator
 from dataclasses import replace
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from recoloom.functions.clock import floor_div
+from recoloom.functions.arithmetic import floor_div
 from recoloom.functions.literals import array_literal
 from recoloom.operators.arrays import to_matrix
 from recoloom.operators.joins import lookup
@@ -27,80 +28,83 @@ from recoloom.session import task_count
 LANES_PER_CORE = 2
 
 
-def search_shards(
-    queries: DataFrame,
-    placed: DataFrame,
-    excluded: DataFrame | None,
-    index: CellIndex,
-    search: Search,
-    capacity: int,
-    schema: str,
-) -> DataFrame:
-    """Ranked matches of ``queries`` among the ``placed`` candidates, of which a task takes ``capacity``."""
-    sharded = placed.withColumn("shard", _shard_of(index, capacity))
-    if excluded is not None:
-        homes = sharded.select(F.col("id").alias("match_id"), "shard")
-        excluded = lookup(excluded, homes, "match_id", "inner").groupBy(F.col("query_id").alias("id"), "shard")
-        excluded = excluded.agg(F.collect_set("match_id").alias("excluded"))
-
-    def sweep(askers: DataFrame, guide: CellIndex) -> DataFrame:
+class ShardedCandidates:
+    """Candidates that are ``placed`` in the cells of ``index``, cut into shards of ``capacity`` each."""
+
+    def __init__(self, placed: DataFrame, excluded: DataFrame | None, index: CellIndex, search: Search, capacity: int):
+        self.index = index
+        self.search = search
+        self.capacity = capacity
+        place_in_line = _start_of("cell", index.sizes) + F.pmod(F.xxhash64("id"), _value_for("cell", index.sizes))
+        self.candidates = placed.withColumn("shard", floor_div(place_in_line, capacity))
+        self.exclusions = None if excluded is None else self._by_shard(excluded)
+
+    def best_for(self, queries: DataFrame) -> DataFrame:
+        """Ranked matches for a table of ``id``, ``vector``, ``excluded`` and ``floor``."""
+        if self.index.probes is None and not self.search.per_group:
+            # The last score of a list from a single cell is a floor that lets the exact sweep skip other cells.
+            last = self._sweep(queries, replace(self.index, probes=1)).where(F.col("rank") == self.search.limit)
+            queries = queries.drop("floor").join(last.select("query_id", "score").toDF("id", "floor"), "id", "left")
+        return self._sweep(queries, self.index)
+
+    def _by_shard(self, excluded: DataFrame) -> DataFrame:
+        """A query's excluded ids as one set per shard, which the shard's size bounds."""
+        homes = self.candidates.select(F.col("id").alias("match_id"), "shard")
+        located = lookup(excluded, homes, "match_id", "inner").withColumnRenamed("query_id", "id")
+        return located.groupBy("id", "shard").agg(F.collect_set("match_id").alias("excluded"))
+
+    def _sweep(self, queries: DataFrame, index: CellIndex) -> DataFrame:
+        search = self.search
+
         def score_lane(lane: pa.Table, shard: pa.Table) -> pa.Table:
             if not len(lane) or not len(shard):
                 return pa.table({})
-            return pa.Table.from_batches(search.answer(lane.to_batches(max_chunksize=10_000), shard, guide))
-
-        visits, lanes = _visits(askers, guide, search, capacity)
-        if excluded is not None:
-            visits = visits.drop("excluded").join(excluded, ["id", "shard"], "left")
-        first_lane, lane_count = _value_for("shard", lanes.cumsum() - lanes), _value_for("shard", lanes)
-        own_lane = first_lane + F.pmod(F.xxhash64("id", "shard"), lane_count)
-        all_lanes = F.sequence(first_lane, first_lane + lane_count - 1).cast("array<int>")
-        sides = (
-            visits.withColumn("lane", own_lane.cast("int")),
-            sharded.where(lane_count > 0).withColumn("lane", F.explode(all_lanes)),
-        )
-        asking, offered = (side.repartitionById(max(1, int(lanes.sum())), "lane").groupBy("lane") for side in sides)
-        found = asking.cogroup(offered).applyInArrow(score_lane, schema)
+            return pa.Table.from_batches(search.answer(lane.to_batches(max_chunksize=10_000), shard, index))
+
+        asking, offered = self._in_lanes(self._visits(queries, index))
+        found = asking.cogroup(offered).applyInArrow(score_lane, search.result_schema(queries, self.candidates))
         lists = ["query_id", "group"] if search.per_group else ["query_id"]
         return top_per_group(found, lists, best_first("score", "match_id"), search.limit, "rank")
 
-    if index.probes is None and not search.per_group:
-        # The last score of a list from a single cell is a floor that lets the exact sweep skip other cells.
-        last = sweep(queries, replace(index, probes=1)).where(F.col("rank") == search.limit)
-        floors = last.select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
-        queries = queries.drop("floor").join(floors, "id", "left")
-    return sweep(queries, index)
+    def _visits(self, queries: DataFrame, index: CellIndex) -> DataFrame:
+        """A row for each query and ``shard`` that holds part of a cell worth its visit."""
+        similarity, cell_ends = self.search.similarity, index.sizes.cumsum()
+        shard_starts = np.arange(0, cell_ends[-1], self.capacity)
+        first_cell = np.searchsorted(cell_ends, shard_starts, side="right")
+        last_cell = np.searchsorted(cell_ends, np.minimum(shard_starts + self.capacity, cell_ends[-1]))
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                vectors = similarity.prepare(to_matrix(batch["vector"]))
+                wanted = index.worth_a_visit(vectors, batch["floor"].fill_null(-np.inf).to_numpy())
+                so_far = wanted.cumsum(axis=1, dtype=np.int16)
+                visited = wanted[:, first_cell] | (so_far[:, last_cell] > so_far[:, first_cell])
+                offsets = np.append(0, visited.sum(axis=1).cumsum())
+                yield batch.append_column("shards", pa.ListArray.from_arrays(offsets, np.nonzero(visited)[1]))
+
+        routed = materialize(queries.mapInArrow(route, f"{queries.schema.toDDL()}, shards array<bigint>"))
+        return routed.withColumn("shard", F.explode("shards")).drop("shards")
+
+    def _in_lanes(self, visits: DataFrame) -> list[GroupedData]:
+        """The visits, each in one lane of its shard, and the candidates, each in every lane of theirs."""
+        demand = np.zeros(ceil(self.index.sizes.sum() / self.capacity))
+        for shard, count in visits.groupBy("shard").count().collect():
+            demand[shard] = count
+        lane_size = min(self.capacity, demand.sum() // (LANES_PER_CORE * task_count(visits.sparkSession)) + 1)
+        lanes = np.ceil(demand / lane_size).astype(np.int64)
+        first, count = _start_of("shard", lanes), _value_for("shard", lanes)
+
+        if self.exclusions is not None:
+            visits = visits.drop("excluded").join(self.exclusions, ["id", "shard"], "left")
+        own_lane = (first + F.pmod(F.xxhash64("id", "shard"), count)).cast("int")
+        every_lane = F.explode(F.sequence(first, first + count - 1).cast("array<int>"))
+        sides = visits.withColumn("lane", own_lane), self.candidates.where(count > 0).withColumn("lane", every_lane)
+        return [side.repartitionById(max(1, int(lanes.sum())), "lane").groupBy("lane") for side in sides]
 
 
 def _value_for(column: str, values: np.ndarray) -> Column:
     return array_literal(values.tolist(), "bigint")[F.col(column).cast("int")]
 
 
-def _shard_of(index: CellIndex, capacity: int) -> Column:
-    start, size = _value_for("cell", index.sizes.cumsum() - index.sizes), _value_for("cell", index.sizes)
-    return floor_div(start + F.pmod(F.xxhash64("id"), size), capacity)
-
-
-def _visits(queries: DataFrame, index: CellIndex, search: Search, capacity: int) -> tuple[DataFrame, np.ndarray]:
-    """A row for each query and ``shard`` that it must visit, and how many lanes each shard needs."""
-    similarity, ends = search.similarity, index.sizes.cumsum()
-    starts = np.arange(0, ends[-1], capacity)
-    first_cell = np.searchsorted(ends, starts, side="right")
-    last_cell = np.searchsorted(ends, np.minimum(starts + capacity, ends[-1]))
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = similarity.prepare(to_matrix(batch["vector"]))
-            wanted = index.worth_a_visit(vectors, batch["floor"].fill_null(-np.inf).to_numpy())
-            so_far = wanted.cumsum(axis=1, dtype=np.int16)
-            visited = wanted[:, first_cell] | (so_far[:, last_cell] > so_far[:, first_cell])
-            offsets = np.append(0, visited.sum(axis=1).cumsum())
-            yield batch.append_column("shards", pa.ListArray.from_arrays(offsets, np.nonzero(visited)[1]))
-
-    routed = materialize(queries.mapInArrow(route, f"{queries.schema.toDDL()}, shards array<bigint>"))
-    visits = routed.withColumn("shard", F.explode("shards")).drop("shards")
-    demand = np.zeros(len(starts), dtype=np.int64)
-    for shard, count in visits.groupBy("shard").count().collect():
-        demand[shard] = count
-    lane_size = min(capacity, demand.sum() // (LANES_PER_CORE * task_count(queries.sparkSession)) + 1)
-    return visits, np.ceil(demand / lane_size).astype(np.int64)
+def _start_of(column: str, lengths: np.ndarray) -> Column:
+    return _value_for(column, lengths.cumsum() - lengths)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from recoloom.operators.arrays import ship_with_tasks, to_matrix, whole
 from recoloom.operators.search.cells import Cosine, Similarity
@@ -35,6 +36,12 @@ class Search:
         if self.recall is not None and (self.per_group or not 0 < self.recall <= 1):
             raise ValueError("recall must lie in (0, 1] and can't be combined with per_group")
 
+    def result_schema(self, queries: DataFrame, candidates: DataFrame) -> str:
+        """The schema of what :meth:`answer` yields for these tables."""
+        query_id, types = dict(queries.dtypes)["id"], dict(candidates.dtypes)
+        schema = f"query_id {query_id}, rank int, match_id {types['id']}, score double"
+        return f"{schema}, group {types['group']}" if self.per_group else schema
+
     def answer(
         self, queries: Iterable[pa.RecordBatch], candidates: pa.Table, index: CellIndex | None
     ) -> Iterator[pa.RecordBatch]:

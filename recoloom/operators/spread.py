@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoloom.operators.lineage import materialize
-from recoloom.operators.ranking import give_to_all
 from recoloom.session import task_count
 
 MAX_INLINED_ROWS = 10_000
@@ -16,6 +15,11 @@ def spread_evenly(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), F.xxhash64(key))
 
 
+def give_to_all(recipients: DataFrame, shared: DataFrame) -> DataFrame:
+    """Repeat each recipient for every struct in the one array that ``shared`` holds, which must be short."""
+    return recipients.withColumn("entries", shared.scalar()).select(*recipients.columns, F.inline("entries"))
+
+
 def pair_with_all(recipients: DataFrame, shared: DataFrame, max_inlined_rows: int = MAX_INLINED_ROWS) -> DataFrame:
     """Each recipient with each row of ``shared``, for results that are meant to hold every combination.
 

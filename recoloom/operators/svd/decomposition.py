@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoloom.operators.arrays import whole
-from recoloom.operators.joins import no_rows
 from recoloom.operators.lineage import materialize, measure
+from recoloom.operators.summaries import no_rows
 from recoloom.operators.svd.broadcast_basis import BroadcastBasis
 from recoloom.operators.svd.lanczos import leading_eigenvectors
 from recoloom.operators.svd.table_basis import TableBasis

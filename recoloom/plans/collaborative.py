@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from recoloom.functions.behavior import has_both_ids
 from recoloom.functions.literals import array_literal
 from recoloom.functions.vectors import dot
-from recoloom.operators.joins import lookup, side_by_side
+from recoloom.operators.joins import lookup
 from recoloom.operators.lineage import materialize
 from recoloom.operators.matrices import Vectors
 from recoloom.operators.ordered import row_numbers
 from recoloom.operators.sampling import mark_share, sample_exactly
 from recoloom.operators.search import Cosine, DotProduct, Search, nearest, neighbours
+from recoloom.operators.summaries import side_by_side
 from recoloom.operators.svd import Decomposition, truncated_svd
 from recoloom.plans import lists
 from recoloom.plans.features import PAIR

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from recoloom.functions.behavior import interaction_weight
 from recoloom.functions.product import scaled_rating
 from recoloom.functions.vectors import cosine, zeros
-from recoloom.operators.joins import lookup, side_by_side
+from recoloom.operators.joins import lookup
 from recoloom.operators.matrices import Vectors, multiply
 from recoloom.operators.ranking import SCORE_DECIMALS, best_first, top_per_group
 from recoloom.operators.search import Search, nearest, neighbours
 from recoloom.operators.spread import pair_with_all
+from recoloom.operators.summaries import side_by_side
 from recoloom.plans import lists
 from recoloom.plans.encoding import ContentSpace
 
@@ -76,7 +77,7 @@ def recommend_per_category(
     categorized = catalog.where(F.col("category").isNotNull())
     groups = categorized.select(F.col("product_id").alias("id"), F.col("category").alias("group"))
     queries = _as_queries(profiles.join(users, "user_id", "left_semi"))
-    matches = nearest(queries, Vectors(space.products.table.join(groups, "id")), Search(count, per_group=True))
+    matches = nearest(queries, Vectors(space.products.for_joining().join(groups, "id")), Search(count, per_group=True))
     personal = lists.as_recommendations(matches).withColumnRenamed("group", "category")
 
     rated = categorized.select("category", "product_id", scaled_rating(F.col("rating")).alias("score")).dropna()
@@ -95,7 +96,7 @@ def similar_products(space: ContentSpace, count: int = 10, recall: float | None
 
 def same_category_products(space: ContentSpace, catalog: DataFrame, count: int = 5) -> DataFrame:
     """For each product the first other products of its category, in catalog order, with their cosine."""
-    products = catalog.join(space.products.table.withColumnRenamed("id", "product_id"), "product_id")
+    products = catalog.join(space.products.for_joining().withColumnRenamed("id", "product_id"), "product_id")
     entry = F.struct("place", "product_id", "vector", "product_name", "brand", "price")
     # One more than asked for, since a product among the first leaves itself out.
     shelves = lists.first_per_category(products, count + 1).groupBy("category")

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from recoloom.functions import product
 from recoloom.functions.literals import array_literal
 from recoloom.functions.sketches import estimated_quantile
-from recoloom.operators.joins import collect_at_most, scalar_row
 from recoloom.operators.lineage import materialize
 from recoloom.operators.matrices import Vectors
 from recoloom.operators.ordered import exact_percentiles
 from recoloom.operators.spread import spread_evenly
+from recoloom.operators.summaries import collect_at_most, scalar_row
 from recoloom.plans import tfidf
 from recoloom.plans.features import MAX_WIDTH, leading_brands
 from recoloom.session import run_together

@@ -10,7 +10,8 @@ from recoloom.functions import behavior
 from recoloom.functions.literals import array_literal
 from recoloom.functions.product import price_range, scaled_rating
 from recoloom.functions.sketches import estimated_distinct
-from recoloom.operators.joins import collect_at_most, lookup, scalar_row
+from recoloom.operators.joins import lookup
+from recoloom.operators.summaries import collect_at_most, scalar_row
 
 TOP_BRANDS = 10
 

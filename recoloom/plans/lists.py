@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from recoloom.functions.product import scaled_rating
 from recoloom.operators.joins import lookup
-from recoloom.operators.ranking import best_first, give_to_all, top_list, top_per_group
+from recoloom.operators.ranking import best_first, top_list, top_per_group
+from recoloom.operators.spread import give_to_all
 
 SUMMARY = ("product_name", "category", "brand", "price")
 DETAILS = (*SUMMARY, "rating")

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recoloom.functions.arithmetic import floor_div
 from recoloom.functions.bands import band_below, labels_that_apply
-from recoloom.functions.clock import DAY, HOUR, MINUTE, floor_div, tick, tick_start, utc_date
+from recoloom.functions.clock import DAY, HOUR, MINUTE, tick, tick_start, utc_date
 from recoloom.functions.sketches import estimated_quantile
 from recoloom.operators.copies import drop_copies
 from recoloom.operators.lineage import materialize

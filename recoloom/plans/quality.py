@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from recoloom.functions.behavior import has_both_ids
 from recoloom.functions.sketches import estimated_distinct
-from recoloom.operators.joins import side_by_side
 from recoloom.operators.ordered import exact_percentiles, running_totals
+from recoloom.operators.summaries import side_by_side
 
 NUMERIC_COLUMNS = {
     "products": ("price", "rating", "num_reviews"),

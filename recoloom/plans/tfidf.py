@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from recoloom.functions.literals import array_literal
 from recoloom.functions.text import word_pairs, words
 from recoloom.functions.vectors import zeros
-from recoloom.operators.joins import collect_at_most
 from recoloom.operators.ranking import top_rows
+from recoloom.operators.summaries import collect_at_most
 
 VOCABULARY_SIZE = 100
 MIN_PRODUCTS_PER_TERM = 2

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from recoloom.operators.joins import no_rows
+from recoloom.operators.summaries import no_rows
 
 SUCCESS_MARKER = "_SUCCESS"
 JSON_OPTIONS = {

@@ -4,7 +4,7 @@ import pytest
 
 from recoloom.jobs.training import train_missing_served_models
 from recoloom.queries.collaborative import svd_factors
-from recoloom.session import build_session
+from recoloom.session import build_session, overridden
 from recoloom.sources.tables import Tables
 from tests.brute_force import Recommender
 from tests.shop import odd_rows, write_shop
@@ -27,6 +27,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def many_ranges(spark):
+    """Keep even a few rows in many partitions, as a large table would be."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "9"}
+    with overridden(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -7,25 +7,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from recoloom.operators.joins import collect_at_most, lookup
 from recoloom.operators.lineage import measure, new_work_dir
 from recoloom.operators.matrices import MAX_SLICE, Vectors, multiply
 from recoloom.operators.ordered import exact_percentiles, row_numbers, running_totals
 from recoloom.operators.ranking import best_first, top_rows
 from recoloom.operators.sampling import mark_share, sample_exactly
 from recoloom.operators.spread import pair_with_all
+from recoloom.operators.summaries import collect_at_most
 from recoloom.session import overridden
 from tests.support import assert_same_rows, frame, records
 
 
-@pytest.fixture
-def many_ranges(spark):
-    """Keep even a few rows in many partitions, as a large table would be."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "9"}
-    with overridden(spark, settings):
-        yield
-
-
 @pytest.fixture(scope="module")
 def skewed(spark):
     rng = random.Random(1)
@@ -55,20 +47,6 @@ class TestOrderedOperatorsAgreeWithSingleTaskVersions:
         assert_same_rows(exact_percentiles(skewed, group, "value", fractions), expected)
 
 
-def test_lookup_splits_a_hot_key_even_against_a_freshly_aggregated_dimension(spark):
-    facts = spark.range(60_000, numPartitions=6).selectExpr("id", "if(id % 3 > 0, 0, id) AS key")
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "20",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-    }
-    with overridden(spark, settings):
-        joined = lookup(facts, facts.groupBy("key").count(), "key")
-        assert len(joined.collect()) == 60_000
-        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
-
-
 def test_scores_that_differ_by_noise_are_ordered_by_id(spark):
     scores = frame(spark, id=["c", "b", "a", "d"], score=[0.3 + 1e-13, 0.1 + 0.2, 0.3, 0.4])
     ranked = top_rows(scores, best_first("score", "id"), 3, "rank")

@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, frame
 # Made-up text that CSV readers and writers tend to damage.
 AWKWARD_TEXTS = [
     *(None, "", " ", "  padded\t", ",", '"', '""', '"quoted"', 'a""b', '","', "\\", '\\"', "ends in \\", "\\N", "null"),
-    *("\n", "\r", "\r\n", "a\r\nb\rc\n\nd", "#comment", "\x00", "a\x00b", "﻿mark", " ", "ü東\U0001f3a7"),
+    *("\n", "\r", "\r\n", "a\r\nb\rc\n\nd", "#comment", "\x00", "a\x00b", "\ufeffmark", "\u2028", "ü東\U0001f3a7"),
     *("product_id", "x" * 100_000),
 ]
 
@@ -63,7 +63,7 @@ def test_appending_the_same_keys_again_adds_nothing(spark, tmp_path):
 class TestStoredTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
-        return StoredTable(spark, str(tmp_path), ["key"], snapshot_every=3)
+        return StoredTable(spark, str(tmp_path), ["key"], check_every=4)
 
     @staticmethod
     def rows(spark, **values):
@@ -76,6 +76,13 @@ class TestStoredTable:
         assert dict(table.read().collect()) == {"a": 0, "b": 11, "new8": 8, "new9": 9, "new10": 10, "new11": 11}
         assert len(list(tmp_path.glob("*-snapshot"))) == 2
 
+    def test_a_large_table_is_not_rewritten_for_a_few_changes(self, spark, table, tmp_path):
+        table.replace(spark.range(20_000).selectExpr("md5(string(id)) AS key", "id AS value"), 0)
+        for version in range(1, 5):
+            table.upsert(self.rows(spark, a=version), version)
+        assert table.read().count() == 20_001
+        assert len(list(tmp_path.glob("*-snapshot"))) == 1
+
     def test_a_repeated_version_sees_only_earlier_ones(self, spark, table):
         table.upsert(self.rows(spark, a=1, b=1), 0)
         written = table.upsert(self.rows(spark, a=2, c=2), 1)
