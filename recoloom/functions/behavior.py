@@ -11,6 +11,7 @@ DEFAULT_WEIGHT = 1.0
 
 
 def interaction_weight() -> Column:
+    """The weight of a row's ``interaction_type``."""
     kind = F.col("interaction_type")
     known = (F.when(kind == name, weight) for name, weight in INTERACTION_WEIGHTS.items())
     return F.coalesce(*known, F.lit(DEFAULT_WEIGHT))
@@ -22,6 +23,7 @@ def count_of(interaction_type: str) -> Column:
 
 
 def has_both_ids() -> Column:
+    """Whether an interaction names a user and a product, and so belongs to a cell of the score matrix."""
     return F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
 
 
@@ -31,10 +33,12 @@ def popularity_score(interactions: str, users: str, purchases: str) -> Column:
 
 
 def activity_level(interactions: Column) -> Column:
+    """A user's activity as a training feature, by their number of interactions."""
     return band_below(interactions, [(20, "low"), (50, "medium")], "high")
 
 
 def segment(interactions: Column) -> Column:
+    """How much history the offline blend has to go on, by a user's number of interactions."""
     return band_below(interactions, [(5, "cold_start"), (15, "sparse"), (30, "moderate")], "active")
 
 
@@ -44,6 +48,7 @@ def offline_cf_weight(interactions: Column) -> Column:
 
 
 def serving_strategy(interactions: Column) -> Column:
+    """Which model the service leans on, by a user's number of interactions."""
     bands = [(1, "cold_start"), (5, "content_based_heavy"), (10, "balanced_hybrid")]
     return band_below(interactions, bands, "collaborative_heavy")
 

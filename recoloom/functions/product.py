@@ -33,6 +33,7 @@ def rating_category(rating: Column) -> Column:
 
 
 def scaled_rating(rating: Column) -> Column:
+    """A rating as a share of the best possible one."""
     return rating / MAX_RATING
 
 

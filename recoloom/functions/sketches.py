@@ -15,4 +15,5 @@ def estimated_distinct(columns: Sequence[str], where: Column, precision: int = 1
 
 
 def estimated_quantile(column: str, fraction: float | list[float]) -> Column:
+    """A value of ``column`` whose rank is close to each ``fraction``."""
     return F.percentile_approx(column, fraction, QUANTILE_ACCURACY)

@@ -16,6 +16,7 @@ ship_with_tasks(__name__)
 
 
 def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
+    """A column as one contiguous array."""
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 
 
@@ -25,6 +26,7 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as an ``array<double>`` column."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 

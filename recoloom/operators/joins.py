@@ -21,11 +21,15 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str | list[str], how: st
     return hashed[0].join(hashed[1], [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def as_dimension(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Materialize a derived table of plain columns, and mark it for broadcast if its measured size allows.
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a table, and mark it for broadcast if its size allows.
 
     Spark can only guess the size of a derived table, and by the time it knows, it has shuffled the other side.
     """
-    row_bytes = 16 * len(rows.columns) + F.octet_length(F.concat_ws("", *rows.columns))
-    stored = materialize(rows)
-    return F.broadcast(stored) if measure(stored, bytes=F.sum(row_bytes)).bytes <= max_bytes else stored
+    row_bytes = 16 * len(rows.columns) + F.octet_length(F.struct("*").cast("string"))
+    return F.broadcast(rows) if measure(rows, bytes=F.sum(row_bytes)).bytes <= max_bytes else rows
+
+
+def as_dimension(rows: DataFrame) -> DataFrame:
+    """A derived table prepared for joins: computed once, and broadcast if it is small."""
+    return broadcast_if_small(materialize(rows))

@@ -38,6 +38,7 @@ class DirectionCells:
         return np.clip(queries @ self.axes.T, -1.0, 1.0)
 
     def ceilings(self, queries: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        """Queries by cells: the cosine with the nearest edge of the cell's cone."""
         return np.cos(np.maximum(np.arccos(self.promise(queries)) - reach - ANGLE_MARGIN, 0.0))
 
 
@@ -60,6 +61,7 @@ class LengthCells:
         return np.broadcast_to(-np.arange(len(self), dtype=float), (len(queries), len(self)))
 
     def ceilings(self, queries: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        """Queries by cells: the score of the cell's longest vector if it pointed the query's way."""
         return np.outer(np.linalg.norm(queries, axis=1), reach) * (1 + 1e-12)
 
 
@@ -73,9 +75,11 @@ class Cosine:
     cells_pay_from: ClassVar[int] = 50_000
 
     def prepare(self, vectors: np.ndarray) -> np.ndarray:
+        """Vectors whose dot products are their similarities."""
         return unit_rows(vectors, self.min_length)
 
     def fit_cells(self, sample: np.ndarray, count: int) -> DirectionCells:
+        """At most ``count`` cells that divide a sample of prepared vectors by direction."""
         axes = _cluster(sample, count)
         # Consecutive cells share a shard, so nearby axes are numbered together.
         regions = (axes @ _cluster(axes, int(np.sqrt(len(axes)))).T).argmax(axis=1)
@@ -92,6 +96,7 @@ class DotProduct:
         return vectors
 
     def fit_cells(self, sample: np.ndarray, count: int) -> LengthCells:
+        """``count`` cells that divide a sample evenly by length."""
         return LengthCells(np.quantile(np.linalg.norm(sample, axis=1), np.arange(1, count) / count))
 
 

@@ -43,6 +43,7 @@ class CellIndex:
     probes: int | None = None
 
     def promise(self, queries: np.ndarray) -> np.ndarray:
+        """Queries by cells: the order in which to try them, empty ones last."""
         return np.where(self.sizes > 0, self.cells.promise(queries), -np.inf)
 
     def worth_a_visit(self, queries: np.ndarray, floors: np.ndarray) -> np.ndarray:

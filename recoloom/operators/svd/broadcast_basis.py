@@ -42,6 +42,7 @@ class BroadcastBasis:
 
     @classmethod
     def random(cls, sparse: DataFrame, entries: int, column_ids: pa.Array, width: int, seed: int) -> "BroadcastBasis":
+        """Pack a matrix with that many ``entries``, and start from ``width`` random vectors."""
         spark = sparse.sparkSession
         ids = spark.sparkContext.broadcast(column_ids.sort())
         block_count = max(ceil(entries / MAX_BLOCK_ENTRIES), min(task_count(spark), ceil(entries / MIN_BLOCK_ENTRIES)))
@@ -61,6 +62,7 @@ class BroadcastBasis:
         return replace(self, tall=np.hstack([self.tall[:, :start], self.tall @ weights]))
 
     def extended(self, start: int) -> "BroadcastBasis":
+        """One pass over the blocks: each multiplies the broadcast vectors by its rows and their transpose."""
         shared = self._share(start)
         slab_values = max(MIN_SLAB_VALUES, self.tall[:, start:].size // (4 * self.block_count))
 

@@ -25,11 +25,13 @@ class TableBasis:
 
     @classmethod
     def random(cls, sparse: DataFrame, width: int, seed: int) -> "TableBasis":
+        """Start from ``width`` random vectors that depend only on the seed and the columns' ids."""
         ids = sparse.select(F.col("column").alias("id")).distinct()
         noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda at: F.xxhash64(F.lit(seed), "id", at) / 2.0**63)
         return cls(sparse, materialize(ids.withColumn("vector", noise)), width)
 
     def inner(self, start: int) -> np.ndarray:
+        """Inner products, summed within each task and then cell by cell."""
         shape = (self.width, self.width - start)
 
         def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,6 +56,7 @@ class TableBasis:
         return replace(self, tall=tall, width=start + weights.shape[1])
 
     def extended(self, start: int) -> "TableBasis":
+        """Multiply the last vectors by A and the result by its transpose, and materialize the wider basis."""
         block = self.tall.withColumn("vector", F.slice("vector", start + 1, self.width - start))
         by_row = multiply(self.sparse, Vectors(block))
         image = multiply(transpose(self.sparse), Vectors(by_row)).withColumnRenamed("vector", "image")

@@ -56,6 +56,7 @@ def decompose(pairs: DataFrame, rank: int = RANK) -> Decomposition:
 
 
 def fit(pairs: DataFrame, rank: int = RANK) -> FactorModel:
+    """The factors of :func:`decompose`."""
     return FactorModel.of(decompose(pairs, rank))
 
 

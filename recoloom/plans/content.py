@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from recoloom.functions.behavior import interaction_weight
 from recoloom.functions.product import scaled_rating
 from recoloom.functions.vectors import cosine, zeros
-from recoloom.operators.joins import lookup
+from recoloom.operators.joins import as_dimension, lookup
 from recoloom.operators.matrices import Vectors, multiply
 from recoloom.operators.ranking import SCORE_DECIMALS, best_first, top_per_group
 from recoloom.operators.search import Search, nearest, neighbours
@@ -100,7 +100,7 @@ def same_category_products(space: ContentSpace, catalog: DataFrame, count: int =
     entry = F.struct("place", "product_id", "vector", "product_name", "brand", "price")
     # One more than asked for, since a product among the first leaves itself out.
     shelves = lists.first_per_category(products, count + 1).groupBy("category")
-    shelves = shelves.agg(F.sort_array(F.collect_list(entry)).alias("shelf"))
+    shelves = as_dimension(shelves.agg(F.sort_array(F.collect_list(entry)).alias("shelf")))
     others = F.slice(F.filter("shelf", lambda other: other["product_id"] != F.col("product_id")), 1, count)
     return (
         lookup(products.select("product_id", "category", "vector"), shelves, "category", "inner")

@@ -25,6 +25,8 @@ ATTRIBUTES = ("product_id", "category", "brand", "price", "rating")
 
 
 class Feature(NamedTuple):
+    """The name of one place of the content vector, such as ("brand", "Acme")."""
+
     family: str
     feature: str
 

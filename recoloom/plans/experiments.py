@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from recoloom.functions.bands import labels_that_apply
 from recoloom.functions.clock import DAY, elapsed
-from recoloom.operators.joins import lookup
+from recoloom.operators.joins import broadcast_if_small, lookup
 from recoloom.operators.ranking import top_per_group
 from recoloom.operators.spread import pair_with_all
 from recoloom.plans.requests import DEFAULT_MODEL, MODEL_NAMES
@@ -56,14 +56,15 @@ def assign_users(users: DataFrame, experiments: DataFrame) -> DataFrame:
 
 def route_calls(calls: DataFrame, experiments: DataFrame) -> DataFrame:
     """Add whether a call's experiment is valid (``tracked``) and the ``model_name`` to serve, by default if not."""
-    return lookup(calls, _traffic_splits(experiments), "experiment_id").select(
+    return lookup(calls, broadcast_if_small(_traffic_splits(experiments)), "experiment_id").select(
         *calls.columns, F.col("cf_traffic").isNotNull().alias("tracked"), _variant(user_bucket()).alias("model_name")
     )
 
 
 def of_known_variants(events: DataFrame, experiments: DataFrame) -> DataFrame:
     """The events, stored or streaming, that name a listed experiment and a served model."""
-    return events.where(F.col("model_name").isin(*MODEL_NAMES)).join(experiments, "experiment_id", "left_semi")
+    listed = broadcast_if_small(experiments.select("experiment_id"))
+    return events.where(F.col("model_name").isin(*MODEL_NAMES)).join(listed, "experiment_id", "left_semi")
 
 
 def tracked_events(events: DataFrame, experiments: DataFrame) -> DataFrame:
@@ -78,6 +79,7 @@ def latest(column: str) -> Column:
 
 
 def action_label(action: Column) -> Column:
+    """An action's text, or 'no_action' if it is missing or empty."""
     return F.when(action != "", action).otherwise(NO_ACTION)
 
 
@@ -124,19 +126,25 @@ def allocation_audit(tracked: DataFrame, experiments: DataFrame) -> DataFrame:
         F.count("*").alias("events"), *(F.count_if(F.col("model_name") == name).alias(name) for name in MODEL_NAMES)
     )
 
+    def tally(name: str) -> Column:
+        served = F.col(name)
+        return F.struct(
+            F.sum(served).alias("events"),
+            F.count_if(served > 0).alias("users"),
+            F.count_if((served > 0) & (served < F.col("events"))).alias("switched"),
+        ).alias(name)
+
     def audit(name: str) -> Column:
-        served = F.coalesce(name, F.lit(0))
+        events, users, switched = (F.coalesce(f"{name}.{count}", F.lit(0)) for count in ("events", "users", "switched"))
         return F.struct(
             F.lit(name).alias("model_name"),
             F.col(TRAFFIC_COLUMNS[name]).alias("configured_share"),
-            F.sum(served).alias("event_count"),
-            (F.sum(served) / F.sum("events")).alias("observed_share"),
-            F.count_if(served > 0).alias("user_count"),
-            F.count_if((served > 0) & (served < F.col("events"))).alias("switched_users"),
+            events.alias("event_count"),
+            (events / F.col("events")).alias("observed_share"),
+            users.alias("user_count"),
+            switched.alias("switched_users"),
         )
 
-    settings = experiments.select("experiment_id", *TRAFFIC_COLUMNS.values())
-    # The settings' own rows keep experiments without events in the result.
-    rows = lookup(per_user, settings, "experiment_id", "inner").unionByName(settings, allowMissingColumns=True)
-    audits = rows.groupBy(*settings.columns).agg(F.array(*map(audit, MODEL_NAMES)).alias("variants"))
-    return audits.select("experiment_id", F.inline("variants"))
+    tallies = per_user.groupBy("experiment_id").agg(F.sum("events").alias("events"), *map(tally, MODEL_NAMES))
+    variants = F.inline(F.array(*map(audit, MODEL_NAMES)))
+    return experiments.join(tallies, "experiment_id", "left").select("experiment_id", variants)

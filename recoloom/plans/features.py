@@ -10,7 +10,7 @@ from recoloom.functions import behavior
 from recoloom.functions.literals import array_literal
 from recoloom.functions.product import price_range, scaled_rating
 from recoloom.functions.sketches import estimated_distinct
-from recoloom.operators.joins import lookup
+from recoloom.operators.joins import as_dimension, lookup
 from recoloom.operators.summaries import collect_at_most, scalar_row
 
 TOP_BRANDS = 10
@@ -139,7 +139,7 @@ def user_analytics(users: DataFrame, interactions: DataFrame, catalog: DataFrame
         .agg(F.count("*").alias("n"), F.max("event_ts").alias("last_interaction"))
     )
     labels = (
-        lookup(pairs, catalog.select("product_id", "category", "brand"), "product_id")
+        lookup(pairs, as_dimension(catalog.select("product_id", "category", "brand")), "product_id")
         .unpivot(["user_id", "n", "last_interaction"], ["category", "brand"], "facet", "label")
         .groupBy("user_id", "facet", "label")
         .agg(F.sum("n").alias("n"), F.max("last_interaction").alias("last_interaction"))
@@ -217,7 +217,7 @@ def share_categories(interactions: DataFrame) -> list[str]:
 def user_content_preferences(interactions: DataFrame, catalog: DataFrame, categories: Sequence[str]) -> DataFrame:
     """Each user's share of interactions in each of ``categories``, and the catalog prices they go for."""
     identified = interactions.where(F.col("user_id").isNotNull())
-    priced = lookup(identified, catalog.select("product_id", "price"), "product_id")
+    priced = lookup(identified, as_dimension(catalog.select("product_id", "price")), "product_id")
     prices = priced.groupBy("user_id").agg(
         F.avg("price").alias("avg_preferred_price"),
         F.min("price").alias("min_preferred_price"),
@@ -267,5 +267,5 @@ def cb_training_data(matrix: DataFrame, product_features: DataFrame, preferences
     of_product = ["category", "brand", "price_range", "price_normalized", "rating_normalized"]
     of_user = [name for name in preferences.columns if name != "user_id"]
     pairs = matrix.select(*PAIR, "interaction_score")
-    with_product = lookup(pairs, product_features.select("product_id", *of_product), "product_id")
+    with_product = lookup(pairs, as_dimension(product_features.select("product_id", *of_product)), "product_id")
     return lookup(with_product, preferences, "user_id").select(*PAIR, *of_product, *of_user, "interaction_score")

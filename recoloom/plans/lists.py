@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoloom.functions.product import scaled_rating
-from recoloom.operators.joins import lookup
+from recoloom.operators.joins import as_dimension, lookup
 from recoloom.operators.ranking import best_first, top_list, top_per_group
 from recoloom.operators.spread import give_to_all
 
@@ -36,7 +36,7 @@ def with_details(
     entries: DataFrame, catalog: DataFrame, details: Sequence[str] = DETAILS, product: str = "product_id"
 ) -> DataFrame:
     """Append catalog columns of the product named in the column ``product``."""
-    described = catalog.select(F.col("product_id").alias(product), *details)
+    described = as_dimension(catalog.select(F.col("product_id").alias(product), *details))
     return lookup(entries, described, product).select(*entries.columns, *details)
 
 

@@ -40,10 +40,12 @@ SUMS = ("requests", "latency", "errors", "conversions", "revenue")
 
 def distinct_requests(request_log: DataFrame) -> DataFrame:
     """Each request of a stored or streaming log once."""
-    return drop_copies(request_log, ["log_id"])
+    # Copies share their time too, and with it in the key a stream's watermark can expire old ids.
+    return drop_copies(request_log, ["log_id", "event_ts"])
 
 
 def newest_first() -> list[Column]:
+    """The order of requests from the newest back; ids settle equal times."""
     return [F.desc("event_ts"), F.desc("log_id")]
 
 
@@ -71,6 +73,7 @@ def with_amounts(requests: DataFrame) -> DataFrame:
 
 
 def summed(amounts: DataFrame, *window: Column | str) -> DataFrame:
+    """The :data:`SUMS` for each value of the ``window`` columns."""
     return amounts.groupBy(*window).agg(*(F.sum(name).alias(name) for name in SUMS))
 
 
@@ -112,6 +115,7 @@ def current_traffic(request_log: DataFrame, as_of: Column) -> DataFrame:
 
 
 def total_requests(request_log: DataFrame) -> Column:
+    """The number of different requests in the whole log, as a column for any table."""
     return request_log.agg(F.count_distinct("log_id")).scalar().alias("total_requests")
 
 

@@ -1,12 +1,14 @@
 """A/B experiments, from their settings to their winners."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from recoloom.jobs.reporting import report_experiments
 from recoloom.operators.lineage import new_work_dir
 from recoloom.plans import experiment_results, experiments
+from recoloom.session import run_together
 from recoloom.sources.replay import replay
 from recoloom.sources.tables import Tables
 from recoloom.streaming.experiments import attribute_timely_actions, keep_scoreboard, track_events
@@ -24,7 +26,8 @@ def _attributed(tables: Tables) -> DataFrame:
 def _streamed(job: Callable[..., LiveTable], tables: Tables) -> DataFrame:
     logs = ("experiment_events", "experiment_actions")
     run = StreamRun.backfill(new_work_dir(tables.spark, "experiments"), tables, *logs)
-    return job(*(replay(tables, log) for log in logs), tables["experiments"], run).final()
+    events, actions = run_together(tables.spark, *(partial(replay, tables, log) for log in logs))
+    return job(events, actions, tables["experiments"], run).final()
 
 
 def experiment_config_validation(spark: SparkSession, data_dir: str) -> DataFrame:

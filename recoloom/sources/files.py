@@ -40,6 +40,7 @@ def complete_children(spark: SparkSession, folder: str) -> list[str]:
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
@@ -62,6 +63,7 @@ def publish_document(record: DataFrame, path: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
+    """JSON documents as rows. A malformed one is an error."""
     return spark.read.schema(schema).options(mode="FAILFAST", **JSON_OPTIONS).json(paths)
 
 

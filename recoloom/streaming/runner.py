@@ -12,7 +12,7 @@ from recoloom.sources.files import size_in_bytes
 from recoloom.sources.stored import StoredTable
 from recoloom.sources.tables import Tables
 
-# Late rows count however late they are, so no watermark bounds the state. RocksDB keeps it off the heap.
+# Without a watermark, state grows with the ids seen. RocksDB keeps it off the heap.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -57,9 +57,11 @@ class StreamRun:
         return cls(out_dir, None, max(1, min(task_count(tables.spark), ceil(size / MIN_BYTES_PER_STATE_PARTITION))))
 
     def table(self, stream: DataFrame, name: str, *key: str) -> StoredTable:
+        """A stored table in this run's folder."""
         return StoredTable(stream.sparkSession, f"{self.out_dir}/{name}", key)
 
     def start(self, stream: DataFrame, sink: Callable[[DataStreamWriter], DataStreamWriter]) -> StreamingQuery:
+        """Start or resume ``stream``; ``sink`` tells its writer where the rows go."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.trigger(**trigger).option("checkpointLocation", f"{self.out_dir}/checkpoint")
         spark = stream.sparkSession

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recoloom.operators.copies import drop_copies
-from recoloom.operators.joins import as_dimension, lookup
+from recoloom.operators.joins import broadcast_if_small, lookup
 from recoloom.operators.lineage import shared_folder
 from recoloom.operators.ordered import row_numbers
 from recoloom.plans import monitoring
@@ -42,7 +42,7 @@ def test_lookup_splits_a_hot_key_even_against_a_freshly_aggregated_dimension(spa
 @pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(10_000, True), (100, False)])
 def test_a_dimension_is_broadcast_only_if_it_measures_small(spark, max_bytes, is_broadcast):
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = lookup(spark.range(1000), as_dimension(spark.range(50), max_bytes), "id")
+        joined = lookup(spark.range(1000), broadcast_if_small(spark.range(50), max_bytes), "id")
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 
 
