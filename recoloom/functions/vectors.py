@@ -17,5 +17,14 @@ def cosine(left: Column | str, right: Column | str) -> Column:
     return F.coalesce(F.try_divide(dot(left, right), norm(left) * norm(right)), F.lit(0.0))
 
 
+def direction(vector: str) -> Column:
+    """The vector scaled to length 1; zeros stay zeros."""
+
+    def divided(squares: Column) -> Column:
+        return F.transform(vector, lambda value: F.coalesce(F.try_divide(value, F.sqrt(squares)), F.lit(0.0)))
+
+    return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value, divided)
+
+
 def zeros(width: int) -> Column:
     return F.array_repeat(F.lit(0.0), width)

@@ -4,13 +4,12 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from recoloom.operators.arrays import whole
-from recoloom.operators.lineage import materialize, measure
+from recoloom.operators.lineage import materialize
 from recoloom.operators.summaries import no_rows
 from recoloom.operators.svd.broadcast_basis import BroadcastBasis
-from recoloom.operators.svd.lanczos import leading_eigenvectors
+from recoloom.operators.svd.lanczos import MAX_BLOCKS, leading_eigenvectors
 from recoloom.operators.svd.table_basis import TableBasis
 
 # Iterating on more vectors than are wanted separates the last wanted ones in fewer passes.
@@ -37,29 +36,21 @@ def truncated_svd(
     Row and column ids are non-null strings, and a cell appears at most once. Nothing is centred.
     """
     sparse = materialize(sparse)
-    size = measure(
-        sparse,
-        row_ids=F.approx_count_distinct("row"),
-        column_ids=F.approx_count_distinct("column"),
-        id_bytes=F.max(F.octet_length("column")),
-    )
-    if not size.rows:
+    width = rank + EXTRA_VECTORS
+    max_columns = max_broadcast_bytes // (8 * width)
+    columns = sparse.groupBy("column").count().limit(max(max_columns, width) + 1).toArrow()
+    if not len(columns):
         nothing = no_rows(sparse.sparkSession, "id string, vector array<double>")
         return Decomposition(np.zeros(0), nothing, nothing, sparse)
 
-    row_ids, column_ids = sparse.select("row").distinct(), sparse.select("column").distinct()
-    width = _count_up_to(rank + EXTRA_VECTORS, column_ids, estimate=size.column_ids)
-    rank = min(width, _count_up_to(rank, row_ids, estimate=size.row_ids))
-    max_columns = max_broadcast_bytes // (8 * width + size.id_bytes)
-    fetched = column_ids.limit(max_columns + 1).toArrow() if size.column_ids <= max_columns else None
-    if fetched is not None and len(fetched) <= max_columns:
-        start = BroadcastBasis.random(sparse, size.rows, whole(fetched["column"]), width, seed)
+    entries = columns["count"].to_numpy()
+    # A column's entries lie in different rows, so rows need counting only if every column is short.
+    rows = rank if entries.max() >= rank else sparse.select("row").distinct().limit(rank).count()
+    if len(columns) <= max_columns:
+        # A basis for so few columns would soon span them all; starting with all takes a single pass.
+        width = len(columns) if len(columns) <= MAX_BLOCKS * width else width
+        start = BroadcastBasis.random(sparse, int(entries.sum()), whole(columns["column"]), width, seed)
     else:
-        start = TableBasis.random(sparse, width, seed)
-    eigenvalues, basis = leading_eigenvectors(start, rank)
+        start = TableBasis.random(sparse, min(width, len(columns)), seed)
+    eigenvalues, basis = leading_eigenvectors(start, min(rank, rows, len(columns)))
     return Decomposition(np.sqrt(eigenvalues), basis.row_vectors(), basis.column_vectors(), sparse)
-
-
-def _count_up_to(limit: int, ids: DataFrame, estimate: int) -> int:
-    """The number of ``ids`` or ``limit``, whichever is less. They are counted only if the estimate leaves doubt."""
-    return limit if estimate > 4 * limit else min(limit, ids.count())

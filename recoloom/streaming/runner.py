@@ -21,7 +21,7 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-MIN_BYTES_PER_STATE_PARTITION = 2**19
+MIN_BYTES_PER_STATE_PARTITION = 2**20
 
 
 @dataclass(frozen=True)

@@ -40,10 +40,10 @@ def assert_is_decomposition(matrix: np.ndarray, rank: int, left: np.ndarray, val
 @pytest.mark.parametrize(
     "matrix",
     [
-        pytest.param(with_hot_row_and_column(random_scores(300, 200)), id="hot row and column"),
-        pytest.param(random_scores(4, 120), id="fewer rows than the rank"),
+        pytest.param(with_hot_row_and_column(random_scores(300, 260)), id="hot row and column"),
+        pytest.param(random_scores(4, 320), id="fewer rows than the rank"),
         pytest.param(random_scores(90, 3), id="fewer columns than the rank"),
-        pytest.param(np.ones((30, 100)), id="rank one"),
+        pytest.param(np.ones((30, 250)), id="rank one"),
         pytest.param(np.full((1, 1), 3.0), id="single cell"),
     ],
 )
@@ -60,12 +60,12 @@ def test_many_blocks_added_up_on_the_executors(spark, monkeypatch):
     monkeypatch.setattr(broadcast_basis, "MAX_BLOCK_ENTRIES", 300)
     monkeypatch.setattr(broadcast_basis, "MAX_FETCHED_BYTES", 0)
     monkeypatch.setattr(broadcast_basis, "MIN_SLAB_VALUES", 1000)
-    matrix = random_scores(120, 90)
+    matrix = random_scores(120, 190)
     assert_is_decomposition(matrix, 4, *decompose(spark, matrix, 4))
 
 
 def test_equal_input_gives_equal_factors(spark):
-    first, second = (decompose(spark, random_scores(150, 100), 5) for _ in range(2))
+    first, second = (decompose(spark, random_scores(150, 200), 5) for _ in range(2))
     for found, again in zip(first, second):
         np.testing.assert_allclose(found, again, atol=1e-10)
 
