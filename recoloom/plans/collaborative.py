@@ -1,22 +1,14 @@
 """The collaborative model: a truncated singular value decomposition of the user-product score matrix."""
 
 from dataclasses import dataclass
-from fractions import Fraction
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoloom.functions.behavior import has_both_ids
-from recoloom.functions.literals import array_literal
-from recoloom.functions.vectors import dot
-from recoloom.operators.joins import lookup
-from recoloom.operators.lineage import materialize
 from recoloom.operators.matrices import Vectors
 from recoloom.operators.ordered import row_numbers
-from recoloom.operators.sampling import mark_share, sample_exactly
 from recoloom.operators.search import Cosine, DotProduct, Search, nearest, neighbours
-from recoloom.operators.summaries import side_by_side
 from recoloom.operators.svd import Decomposition, truncated_svd
 from recoloom.plans import lists
 from recoloom.plans.features import PAIR
@@ -24,12 +16,9 @@ from recoloom.plans.quality import both_entities
 
 RANK = 50
 SEED = 42
-TEST_SHARE = Fraction(1, 5)
-ERROR_DECIMALS = 6
 
-# Factor vectors shorter than this, and singular values below this share of the largest, are numerical noise.
+# Factor vectors shorter than this are numerical noise.
 FACTOR_COSINE = Cosine(min_length=1e-9)
-NEGLIGIBLE_STRENGTH = 1e-6
 
 
 @dataclass(frozen=True)
@@ -66,32 +55,6 @@ def dense_id_index(interactions: DataFrame) -> DataFrame:
     return row_numbers(ids, ["entity"], ["entity_id"], "idx", start=0)
 
 
-def explained_variance(matrix: DataFrame, user_factors: DataFrame) -> DataFrame:
-    """For each ``component``, from 1, the ``share`` of the matrix columns' variance that it explains."""
-    # A column's variance is that within its filled cells plus that between them and its zeros.
-    filled = F.count("*") / max(user_factors.count(), 1)
-    variance = filled * F.var_pop("value") + filled * (1 - filled) * F.avg("value") ** 2
-    total = matrix.groupBy("column").agg(variance.alias("variance")).agg(F.sum("variance")).scalar()
-    by_component = user_factors.select(F.posexplode("vector")).groupBy((F.col("pos") + 1).alias("component"))
-    variances = by_component.agg(F.var_pop("col").alias("variance"))
-    return variances.select("component", F.try_divide("variance", total).alias("share"))
-
-
-def spectrum(decomposition: Decomposition) -> DataFrame:
-    """Strength and cumulative explained variance of each component."""
-    values = decomposition.singular_values
-    strengths = np.where(values < NEGLIGIBLE_STRENGTH * values.max(initial=0.0), 0.0, values)
-    in_order = F.sort_array(F.collect_list(F.struct("component", "share")))["share"]
-    shares = explained_variance(decomposition.matrix, decomposition.rows).agg(in_order.alias("shares"))
-    component = F.col("pos") + 1
-    so_far = F.aggregate(F.slice("shares", 1, component), F.lit(0.0), lambda total, share: total + share)
-    return shares.select("shares", F.posexplode(array_literal(strengths.tolist(), "double"))).select(
-        component.alias("component"),
-        F.col("col").alias("singular_value"),
-        so_far.alias("cumulative_explained_variance"),
-    )
-
-
 def top_products(user_factors: DataFrame, product_factors: DataFrame, count: int, seen: DataFrame | None) -> DataFrame:
     """Each user's products with the highest predicted score, leaving out the pairs in ``seen``."""
     matches = nearest(user_factors, Vectors(product_factors), Search(count, DotProduct()), lists.as_exclusions(seen))
@@ -138,69 +101,3 @@ def stored_vector_neighbours(vectors: DataFrame, width: int, count: int = 10) ->
     finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     usable = vectors.where((F.size("vector") == width) & finite).select("id", F.col("vector").cast("array<double>"))
     return neighbours(Vectors(usable), Search(count))
-
-
-def train_test_split(pairs: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Add ``split``: 'test' for exactly ``test_share`` of the pairs, chosen at random by the seed, else 'train'."""
-    marked = mark_share(pairs, PAIR, test_share, seed, "split")
-    return marked.withColumn("split", F.when(F.col("split"), "test").otherwise("train"))
-
-
-def user_sample(interactions: DataFrame, size: int = 100, seed: int = SEED) -> DataFrame:
-    """A repeatable sample of active users in which activity plays no part."""
-    users = interactions.where(F.col("user_id").isNotNull()).groupBy("user_id")
-    counted = users.agg(F.count("*").alias("total_interactions"))
-    return sample_exactly(counted, ["user_id"], size, seed, "sample_no").select("sample_no", *counted.columns)
-
-
-def prediction_errors(model: FactorModel, pairs: DataFrame) -> DataFrame:
-    """One row of ``evaluated_pairs``, ``rmse`` and ``mae`` over the pairs whose user and product have factors."""
-    with_user = lookup(pairs, model.users.toDF("user_id", "of_user"), "user_id", "inner")
-    products = Vectors(model.products).for_joining().toDF("product_id", "of_product")
-    with_both = lookup(with_user, products, "product_id", "inner")
-    errors = with_both.select((dot("of_user", "of_product") - F.col("interaction_score")).alias("error"))
-    return errors.agg(
-        F.count("*").alias("evaluated_pairs"),
-        F.sqrt(F.avg(F.col("error") ** 2)).alias("rmse"),
-        F.avg(F.abs("error")).alias("mae"),
-    )
-
-
-def holdout_evaluation(pairs: DataFrame, rank: int = RANK, seed: int = SEED) -> DataFrame:
-    """One row with the error of a model on the test pairs of :func:`train_test_split`, which it never saw."""
-    split = materialize(train_test_split(pairs, seed=seed))
-    is_test = F.col("split") == "test"
-    sizes = split.agg(F.count_if(~is_test).alias("train_pairs"), F.count_if(is_test).alias("test_pairs"))
-    errors = prediction_errors(fit(split.where(~is_test), rank), split.where(is_test))
-    return side_by_side(sizes, errors.fillna(0.0))
-
-
-def _coverage(ids: DataFrame, factors: DataFrame, name: str) -> DataFrame:
-    known = ids.toDF("id").join(factors.select("id", F.lit(True).alias("known")), "id", "left")
-    return known.agg(F.try_divide(F.count("known"), F.count("*")).alias(name))
-
-
-def describe(decomposition: Decomposition, accounts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row with a model's size, its error on the training pairs, and the share of listed ids that it covers."""
-    model, matrix = FactorModel.of(decomposition), decomposition.matrix
-    figures = side_by_side(
-        prediction_errors(model, matrix.toDF(*PAIR, "interaction_score")),
-        explained_variance(matrix, model.users).agg(F.sum("share").alias("explained_variance")),
-        model.users.agg(F.count("*").alias("n_users")),
-        model.products.agg(F.count("*").alias("n_items")),
-        _coverage(accounts, model.users, "user_coverage"),
-        _coverage(catalog.select("product_id"), model.products, "item_coverage"),
-    )
-    cells = F.col("n_users").cast("double") * F.col("n_items")
-    return figures.select(
-        "n_users",
-        "n_items",
-        F.col("evaluated_pairs").alias("n_pairs"),
-        F.lit(len(decomposition.singular_values)).alias("n_factors"),
-        (1 - F.try_divide("evaluated_pairs", cells)).alias("matrix_sparsity"),
-        "explained_variance",
-        F.round("rmse", ERROR_DECIMALS).alias("rmse"),
-        F.round("mae", ERROR_DECIMALS).alias("mae"),
-        "user_coverage",
-        "item_coverage",
-    )

@@ -11,7 +11,6 @@ from recoloom.operators.matrices import Vectors, multiply
 from recoloom.operators.ranking import SCORE_DECIMALS, best_first, top_per_group
 from recoloom.operators.search import Search, nearest, neighbours
 from recoloom.operators.spread import pair_with_all
-from recoloom.operators.summaries import side_by_side
 from recoloom.plans import lists
 from recoloom.plans.encoding import ContentSpace
 
@@ -116,19 +115,3 @@ def same_category_products(space: ContentSpace, catalog: DataFrame, count: int =
             "other.price",
         )
     )
-
-
-def evaluate(profiles: DataFrame, space: ContentSpace, catalog: DataFrame, count: int = 10) -> DataFrame:
-    """One row on the lists of all profiled users: mean similarity, category diversity and catalog coverage."""
-    picks = best_matches(profiles, space, count).groupBy("product_id")
-    picks = picks.agg(F.count("*").alias("picks"), F.sum("score").alias("scores"))
-    picked = F.col("picks").isNotNull()
-    picked_categories = F.count_distinct(F.when(picked, F.col("category")))
-    spread = catalog.join(picks, "product_id", "left").agg(
-        F.coalesce(F.sum("picks"), F.lit(0)).alias("recommendations"),
-        (F.sum("scores") / F.sum("picks")).alias("avg_similarity_score"),
-        F.try_divide(picked_categories, F.count_distinct("category")).alias("category_diversity"),
-        F.try_divide(F.count_if(picked), F.count("*")).alias("catalog_coverage"),
-        (F.count("rating") > 0).alias("cold_start_handling"),
-    )
-    return side_by_side(profiles.agg(F.count("*").alias("users_evaluated")), spread)

@@ -17,6 +17,7 @@ from recoloom.plans.requests import MODEL_NAMES
 
 P_VALUE_DECIMALS = 6
 
+VARIANT = ("experiment_id", "model_name")
 EVENT_COLUMNS = (
     "request_id",
     "event_ts",
@@ -40,30 +41,13 @@ SUMMARY_COLUMNS = (
 )
 
 
-def variant_totals(events: DataFrame) -> DataFrame:
-    """Sums per experiment and variant: of latency, and of outcomes if the events are attributed."""
-    totals = [
-        F.count("*").alias("total_requests"),
-        F.avg("response_time_ms").alias("avg_response_time_ms"),
-        F.var_pop("response_time_ms").alias("latency_variance"),
-        (F.min("response_time_ms") < F.max("response_time_ms")).alias("latency_varies"),
-    ]
-    if "has_click" in events.columns:
-        totals += [
-            F.count_if("has_click").alias("clicks"),
-            F.count_if("has_purchase").alias("purchases"),
-            F.sum("conversion_value").alias("total_revenue"),
-        ]
-    return events.groupBy("experiment_id", "model_name").agg(*totals)
-
-
 def _over_variants(aggregate: Column) -> Column:
     return aggregate.over(Window.partitionBy("experiment_id"))
 
 
 def variant_metrics(attributed: DataFrame) -> DataFrame:
     """Latency, click, conversion, revenue and traffic figures of each variant."""
-    key, requests = ["experiment_id", "model_name"], F.col("total_requests")
+    requests = F.col("total_requests")
     amounts = {
         "total_requests": F.lit(1),
         "latency": F.col("response_time_ms"),
@@ -72,8 +56,9 @@ def variant_metrics(attributed: DataFrame) -> DataFrame:
         "total_revenue": F.col("conversion_value"),
     }
     counted = attributed.withColumns(amounts)
-    return exact_percentiles(counted, key, "response_time_ms", {"p95_response_time_ms": 0.95}, list(amounts)).select(
-        *key,
+    sums = exact_percentiles(counted, VARIANT, "response_time_ms", {"p95_response_time_ms": 0.95}, list(amounts))
+    return sums.select(
+        *VARIANT,
         requests,
         (F.col("latency") / requests).alias("avg_response_time_ms"),
         "p95_response_time_ms",
@@ -95,9 +80,10 @@ def _with_verdict(tests: DataFrame, tail: Column, experiments: DataFrame) -> Dat
     )
 
 
-def click_rate_test(totals: DataFrame, experiments: DataFrame) -> DataFrame:
+def click_rate_test(attributed: DataFrame, experiments: DataFrame) -> DataFrame:
     """Chi-square test of whether clicking depends on the variant, with Yates' correction for two variants."""
-    requests, variants, rate = F.col("total_requests"), F.col("variants"), F.col("pooled_rate")
+    totals = attributed.groupBy(*VARIANT).agg(F.count("*").alias("requests"), F.count_if("has_click").alias("clicks"))
+    requests, variants, rate = F.col("requests"), F.col("variants"), F.col("pooled_rate")
     pooled = totals.withColumns(
         {
             "variants": _over_variants(F.count("*")).cast("int"),
@@ -114,16 +100,22 @@ def click_rate_test(totals: DataFrame, experiments: DataFrame) -> DataFrame:
     return _with_verdict(tests, chi_square_tail(F.col("chi2_statistic"), F.col("dof")), experiments)
 
 
-def latency_test(totals: DataFrame, experiments: DataFrame) -> DataFrame:
+def latency_test(tracked: DataFrame, experiments: DataFrame) -> DataFrame:
     """One-way analysis of variance of response time by variant."""
-    requests, mean = F.col("total_requests"), F.col("avg_response_time_ms")
+    totals = tracked.groupBy(*VARIANT).agg(
+        F.count("*").alias("requests"),
+        F.avg("response_time_ms").alias("mean"),
+        F.var_pop("response_time_ms").alias("variance"),
+        (F.min("response_time_ms") < F.max("response_time_ms")).alias("varies"),
+    )
+    requests, mean = F.col("requests"), F.col("mean")
     pooled = totals.withColumn("grand_mean", _over_variants(F.sum(requests * mean)) / _over_variants(F.sum(requests)))
     between = F.try_divide(F.sum(requests * (mean - F.col("grand_mean")) ** 2), F.count("*") - 1)
-    within = F.try_divide(F.sum(requests * F.col("latency_variance")), F.sum(requests) - F.count("*"))
+    within = F.try_divide(F.sum(requests * F.col("variance")), F.sum(requests) - F.count("*"))
     tests = pooled.groupBy("experiment_id").agg(
         F.sum(requests).alias("total_events"),
         F.count("*").cast("int").alias("variants"),
-        F.when(F.bool_or("latency_varies"), F.try_divide(between, within)).alias("f_statistic"),
+        F.when(F.bool_or("varies"), F.try_divide(between, within)).alias("f_statistic"),
     )
     tail = f_tail(F.col("f_statistic"), F.col("variants") - 1, F.col("total_events") - F.col("variants"))
     return _with_verdict(tests, tail, experiments)
@@ -152,7 +144,6 @@ def winners(metrics: DataFrame, experiments: DataFrame) -> DataFrame:
 def reports(attributed: DataFrame, experiments: DataFrame, as_of: Column) -> DataFrame:
     """A nested report per experiment: :data:`SUMMARY_COLUMNS`, traffic shares, variants, tests and first events."""
     attributed = materialize(attributed.select("experiment_id", *EVENT_COLUMNS, "has_click", "has_purchase"))
-    totals = materialize(variant_totals(attributed))
 
     def nested(table: DataFrame, name: str) -> DataFrame:
         return table.select("experiment_id", F.struct(*table.drop("experiment_id").columns).alias(name))
@@ -160,8 +151,8 @@ def reports(attributed: DataFrame, experiments: DataFrame, as_of: Column) -> Dat
     sample = F.sort_array(F.collect_list(F.struct("event_no", *EVENT_COLUMNS))).alias("first_events")
     joined = (
         experiments.join(winners(variant_metrics(attributed), experiments), "experiment_id", "left")
-        .join(nested(click_rate_test(totals, experiments), "ctr_test"), "experiment_id", "left")
-        .join(nested(latency_test(totals, experiments), "latency_test"), "experiment_id", "left")
+        .join(nested(click_rate_test(attributed, experiments), "ctr_test"), "experiment_id", "left")
+        .join(nested(latency_test(attributed, experiments), "latency_test"), "experiment_id", "left")
         .join(first_events(attributed).groupBy("experiment_id").agg(sample), "experiment_id", "left")
     )
     undecided = F.when(F.col("variants").isNull(), "insufficient_data").otherwise("insufficient_sample_size")

@@ -133,21 +133,18 @@ def user_segments(users: DataFrame, interactions: DataFrame) -> DataFrame:
 
 def user_analytics(users: DataFrame, interactions: DataFrame, catalog: DataFrame) -> DataFrame:
     """The history of each listed or active user by category and brand, and the serving strategy it implies."""
-    pairs = (
-        interactions.where(F.col("user_id").isNotNull())
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("n"), F.max("event_ts").alias("last_interaction"))
-    )
+    described = as_dimension(catalog.select("product_id", "category", "brand"))
     labels = (
-        lookup(pairs, as_dimension(catalog.select("product_id", "category", "brand")), "product_id")
-        .unpivot(["user_id", "n", "last_interaction"], ["category", "brand"], "facet", "label")
+        lookup(interactions.where(F.col("user_id").isNotNull()), described, "product_id")
+        .unpivot(["user_id", "event_ts"], ["category", "brand"], "facet", "label")
         .groupBy("user_id", "facet", "label")
-        .agg(F.sum("n").alias("n"), F.max("last_interaction").alias("last_interaction"))
+        .agg(F.count("*").alias("n"), F.max("event_ts").alias("last_interaction"))
     )
 
     def tally(facet: str) -> Column:
-        entry = F.when((F.col("facet") == facet) & F.col("label").isNotNull(), F.struct(-F.col("n"), "label", "n"))
-        return F.transform(F.sort_array(F.collect_list(entry)), lambda counted: counted.dropFields("col1"))
+        entry = F.struct((-F.col("n")).alias("order"), "label", "n")
+        entries = F.collect_list(F.when((F.col("facet") == facet) & F.col("label").isNotNull(), entry))
+        return F.transform(F.sort_array(entries), lambda counted: counted.dropFields("order"))
 
     histories = labels.groupBy("user_id").agg(
         F.sum(F.when(F.col("facet") == "category", F.col("n"))).alias("total_interactions"),
@@ -198,20 +195,17 @@ def wide_product_features(catalog: DataFrame, features: DataFrame) -> DataFrame:
     names = features.unpivot([], sources, "source", "name").dropna().distinct()
     joined = catalog.join(features.drop("category", "brand"), "product_id")
     flags = [
-        # No generated name has a space, so the suffix can't collide with another one.
+        # A value called "column" would clash with the source columns. No other name has a space.
         F.col(source).eqNullSafe(name).cast("int").alias(f"{name} flag" if name in sources else name)
         for source, name in sorted(collect_at_most(names, MAX_WIDTH, "one-hot columns"))
     ]
     return joined.select("*", *flags)
 
 
-def _shown_categories(interactions: DataFrame) -> DataFrame:
-    return interactions.select("product_category").dropna().distinct()
-
-
 def share_categories(interactions: DataFrame) -> list[str]:
     """The categories that the places of ``category_shares`` stand for."""
-    return sorted(row[0] for row in collect_at_most(_shown_categories(interactions), MAX_WIDTH, "categories"))
+    shown = interactions.select("product_category").dropna().distinct()
+    return sorted(row.product_category for row in collect_at_most(shown, MAX_WIDTH, "categories"))
 
 
 def user_content_preferences(interactions: DataFrame, catalog: DataFrame, categories: Sequence[str]) -> DataFrame:
@@ -235,6 +229,7 @@ def user_content_preferences(interactions: DataFrame, catalog: DataFrame, catego
         array_literal(categories, "string"),
         lambda category: F.coalesce(F.try_element_at("counts", category), F.lit(0)) / F.col("total"),
     )
+    # Equal prices can leave a deviation of rounding noise; multiplying by this makes it exactly 0.
     varies = (F.col("min_preferred_price") < F.col("max_preferred_price")).cast("double")
     return (
         counts.select("user_id", shares.alias("category_shares"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recoloom.jobs import incremental, training
 from recoloom.jobs.model_store import REDUCED_CONTENT, SavedModel
 from recoloom.operators.lineage import materialize, new_work_dir
-from recoloom.plans import content, encoding, tfidf
+from recoloom.plans import content, encoding, evaluation, tfidf
 from recoloom.plans.encoding import ContentSpace, TextCatalog
 from recoloom.plans.lists import RECALL, SUMMARY, best_rated_for, users_without, with_details
 from recoloom.sources.tables import Tables, user_ids_of
@@ -119,7 +119,7 @@ def same_category_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def cb_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similarity, category diversity and catalog coverage of all users' content recommendations."""
     tables = Tables(spark, data_dir)
-    return content.evaluate(*_profiles_and_space(tables), tables.catalog)
+    return evaluation.describe_content_lists(*_profiles_and_space(tables), tables.catalog)
 
 
 def cb_training_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,15 +87,13 @@ def experiment_variant_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def experiment_ctr_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether click rates differ between each experiment's variants."""
     tables = Tables(spark, data_dir)
-    totals = experiment_results.variant_totals(_attributed(tables))
-    return experiment_results.click_rate_test(totals, tables["experiments"])
+    return experiment_results.click_rate_test(_attributed(tables), tables["experiments"])
 
 
 def experiment_latency_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether response times differ between each experiment's variants."""
     tables = Tables(spark, data_dir)
-    totals = experiment_results.variant_totals(_tracked(tables))
-    return experiment_results.latency_test(totals, tables["experiments"])
+    return experiment_results.latency_test(_tracked(tables), tables["experiments"])
 
 
 def experiment_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
