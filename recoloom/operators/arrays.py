@@ -35,3 +35,19 @@ def unit_rows(matrix: np.ndarray, min_length: float = 0.0) -> np.ndarray:
     """Rows scaled to length 1. Rows of zeros, or shorter than ``min_length``, become zeros."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
     return matrix / np.where((lengths > 0) & (lengths >= min_length), lengths, np.inf)
+
+
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    """Where pieces of these lengths start when laid end to end, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """The integers of several ranges, one range after the other."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+
+
+def random_rows(seeds: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """A row of normal noise for each long, which depends on nothing else."""
+    return np.stack([np.random.default_rng(seed % 2**64).standard_normal(width) for seed in seeds.to_pylist()])

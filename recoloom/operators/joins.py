@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from recoloom.operators.lineage import materialize, measure
 
 MAX_BROADCAST_BYTES = 128 * 2**20
+MAX_PUSHED_KEYS = 200
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
@@ -17,7 +18,10 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str | list[str], how: st
     as well gives it that shuffle.
     """
     keys = [key] if isinstance(key, str) else key
-    hashed = [side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (facts, dimension)]
+    # Equal values of different types have different hashes, so both sides hash the type that they widen to.
+    common = facts.select(*keys).union(dimension.select(*keys)).schema
+    key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
+    hashed = [side.withColumn("_key_hash", key_hash) for side in (facts, dimension)]
     return hashed[0].join(hashed[1], [*keys, "_key_hash"], how).drop("_key_hash")
 
 
@@ -33,3 +37,25 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
 def as_dimension(rows: DataFrame) -> DataFrame:
     """A derived table prepared for joins: computed once, and broadcast if it is small."""
     return broadcast_if_small(materialize(rows))
+
+
+def within_span(stored: DataFrame, batch: DataFrame, *columns: str) -> DataFrame:
+    """The ``stored`` rows between the batch's lowest and highest value of each column.
+
+    Unlike a join, this condition reaches the scan, which skips partitions, files and pages by it.
+    """
+    ends = batch.agg(*(F.array(F.min(name), F.max(name)) for name in columns)).toArrow()
+    for name, [span] in zip(columns, ends.columns):
+        stored = stored.where(F.col(name).between(*map(F.lit, span.as_py())))
+    return stored
+
+
+def only_matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``stored`` rows that agree with some row of ``keys`` in its columns, read with as much skipping as can be."""
+    few = keys.distinct().limit(MAX_PUSHED_KEYS + 1).toArrow()
+    if len(few) > MAX_PUSHED_KEYS:
+        stored = within_span(stored, keys, *keys.columns)
+    else:
+        for name, values in few.to_pydict().items():
+            stored = stored.where(F.col(name).isin(list(set(values))))
+    return stored.join(keys, keys.columns, "left_semi")

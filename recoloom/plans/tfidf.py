@@ -10,19 +10,27 @@ from pyspark.sql import functions as F
 from recoloom.functions.literals import array_literal
 from recoloom.functions.text import word_pairs, words
 from recoloom.functions.vectors import zeros
+from recoloom.operators.joins import broadcast_if_small, lookup
 from recoloom.operators.ranking import top_rows
-from recoloom.operators.summaries import collect_at_most
 
 VOCABULARY_SIZE = 100
 MIN_PRODUCTS_PER_TERM = 2
-MAX_STOP_WORDS = 50_000
+# A longer list of stop words is joined, and not written into the plan.
+INLINED_STOP_WORDS = 5_000
 
 
 def tokenize(catalog: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Replace each product's name and description by their ``words``; null if either is missing."""
-    ignored = [row.word for row in collect_at_most(stop_words, MAX_STOP_WORDS, "stop words")]
+    inlined = [row.word for row in stop_words.limit(INLINED_STOP_WORDS).collect()]
     text = F.concat("product_name", F.lit(" "), "description")
-    return catalog.withColumn("words", words(text, ignored)).drop("product_name", "description")
+    worded = catalog.withColumn("words", words(text, inlined)).drop("product_name", "description")
+    if len(inlined) < INLINED_STOP_WORDS:
+        return worded
+    each = worded.select("product_id", F.posexplode("words").alias("place", "word"))
+    kept = lookup(each, broadcast_if_small(stop_words), "word", "left_anti").groupBy("product_id")
+    in_order = kept.agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("kept"))
+    remaining = F.when(F.col("words").isNotNull(), F.coalesce("kept", F.array()))
+    return worded.join(in_order, "product_id", "left").withColumn("words", remaining).drop("kept")
 
 
 def _terms() -> Column:

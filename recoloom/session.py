@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -43,10 +44,14 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a compute-bound stage should have to keep every core busy."""
-    cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
-    return max(cores, partitions if may_grow else min(partitions, 2 * cores))
+    """The tasks of a stage of unknown size: the shuffle partitions if they were set, and one per core at least."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions", None) or 2 * cores))
+
+
+def tasks_for(spark: SparkSession, amount: int, least_each: int, most_each: int) -> int:
+    """The tasks for a measured amount of work: enough to bound each, and up to one per core if that is worth it."""
+    return max(1, ceil(amount / most_each), min(spark.sparkContext.defaultParallelism, ceil(amount / least_each)))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

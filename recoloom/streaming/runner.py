@@ -2,12 +2,11 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from recoloom.session import overridden, task_count
+from recoloom.session import overridden, tasks_for
 from recoloom.sources.files import size_in_bytes
 from recoloom.sources.stored import StoredTable
 from recoloom.sources.tables import Tables
@@ -21,7 +20,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-MIN_BYTES_PER_STATE_PARTITION = 2**20
+# Input per state partition.
+MIN_PARTITION_BYTES, MAX_PARTITION_BYTES = 2**20, 2**30
 
 
 @dataclass(frozen=True)
@@ -52,9 +52,9 @@ class StreamRun:
 
     @classmethod
     def backfill(cls, out_dir: str, tables: Tables, *inputs: str) -> "StreamRun":
-        """A single run over stored tables, with no more state partitions than their size warrants."""
+        """A single run over stored tables, with as many state partitions as their size warrants."""
         size = sum(size_in_bytes(tables.spark, tables.path(name)) for name in inputs)
-        return cls(out_dir, None, max(1, min(task_count(tables.spark), ceil(size / MIN_BYTES_PER_STATE_PARTITION))))
+        return cls(out_dir, None, tasks_for(tables.spark, size, MIN_PARTITION_BYTES, MAX_PARTITION_BYTES))
 
     def table(self, stream: DataFrame, name: str, *key: str) -> StoredTable:
         """A stored table in this run's folder."""
