@@ -1,37 +1,73 @@
-"""Products of a sparse and a dense matrix, both held as tables.
+"""Products of sparse and dense matrices, all held as tables.
 
 A sparse matrix has the columns ``row``, ``column`` and ``value``. A dense one has ``id`` and ``vector``.
 """
 
+from collections.abc import Callable, Iterator
 from math import ceil
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recoloom.operators.joins import MAX_BROADCAST_BYTES, lookup
+from recoloom.operators.arrays import ship_with_tasks, to_matrix, whole
+from recoloom.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, lookup
 from recoloom.operators.lineage import materialize, measure
-from recoloom.session import task_count
+from recoloom.session import task_count, tasks_for
+
+ship_with_tasks(__name__)
 
 # Vectors are summed in slices of at most this many numbers, few enough for Spark to compile the aggregation.
 MAX_SLICE = 48
 
+MIN_STRIPE_ENTRIES, MAX_STRIPE_ENTRIES = 30_000, 1_000_000
+MAX_ROW_ENTRIES = 250_000
+PRODUCTS_AT_ONCE = 50_000
+
 
 class Vectors:
     """A materialized table of ``id``, ``vector`` and possibly more, whose size is therefore known."""
 
     def __init__(self, table: DataFrame):
-        labels = F.concat_ws("", *(name for name in table.columns if name != "vector"))
+        others = F.struct(*table.drop("vector").columns).cast("string")
         self.table = materialize(table)
-        size = measure(self.table, width=F.max(F.size("vector")), label_bytes=F.sum(F.octet_length(labels)))
+        size = measure(self.table, width=F.max(F.size("vector")), other_bytes=F.sum(F.octet_length(others)))
         self.count: int = size.rows
         self.width: int = size.width
-        self.bytes: int = 8 * size.width * size.rows + size.label_bytes
+        self.bytes: int = 8 * size.width * size.rows + size.other_bytes
 
     def for_joining(self, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
         """The table, marked for broadcast or shuffle by its size. Spark's own guess counts one number per vector."""
         return self.table.hint("broadcast" if self.bytes <= max_broadcast_bytes else "merge")
 
 
+class Stripes:
+    """A sparse matrix cut into bounded stripes of rows, each of which needs a column's vector only once.
+
+    ``table`` has a row per ``stripe`` and ``column`` with its ``entries``. A row of the matrix that has more
+    than ``max_row_entries`` is spread over several stripes, and its entries are marked as ``split``.
+    """
+
+    def __init__(self, sparse: DataFrame, max_row_entries: int = MAX_ROW_ENTRIES):
+        lengths = materialize(sparse.groupBy("row").count())
+        size = measure(lengths, entries=F.sum("count"), longest=F.max("count"))
+        self.count = tasks_for(sparse.sparkSession, size.entries, MIN_STRIPE_ENTRIES, MAX_STRIPE_ENTRIES)
+        self.has_split_rows: bool = size.longest > max_row_entries
+        parts = F.ceil(F.col("count") / max_row_entries)
+        marked = lookup(sparse, broadcast_if_small(lengths.where(parts > 1)), "row")
+        part = F.zeroifnull(F.pmod(F.xxhash64("column"), parts))
+        stripe = F.pmod(F.hash("row") + part, F.lit(self.count)).cast("int").alias("stripe")
+        entries = F.collect_list(F.struct("row", "value", parts.isNotNull().alias("split"))).alias("entries")
+        self.table = materialize(marked.groupBy(stripe, "column").agg(entries))
+
+    def with_vectors(self, dense: Vectors) -> DataFrame:
+        """The table with each column's ``vector``, a stripe to a task. Columns without one are left out."""
+        vectors = dense.for_joining().select(F.col("id").alias("column"), "vector")
+        return lookup(self.table, vectors, "column", "inner").repartitionById(self.count, "stripe")
+
+
 def _sliced(vectors: DataFrame, width: int) -> DataFrame:
     starts = F.sequence(F.lit(1), F.lit(max(width, 1)), F.lit(_slice_length(width)))
     sliced = vectors.withColumn("start", F.explode(starts))
@@ -57,14 +93,58 @@ def sum_vectors(vectors: DataFrame, width: int) -> DataFrame:
 
 def multiply(sparse: DataFrame, dense: Vectors, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """For each ``row``, the sum of ``value`` times the vector of ``column``; columns without a vector are skipped."""
-    vectors = dense.for_joining(max_broadcast_bytes).select(F.col("id").alias("column"), "vector")
-    entries = sparse.withColumnRenamed("row", "id")
-    if dense.bytes <= max_broadcast_bytes:
+    if dense.bytes > max_broadcast_bytes:
+        columns = _sliced(Stripes(sparse).with_vectors(dense), dense.width)
+        terms = columns.select("start", "vector", F.inline("entries"))
+    else:
         # A row then has no more useful entries than the broadcast has vectors, so it can be summed in one
         # place, and only narrow entries are shuffled.
-        useful = entries.join(vectors.select("column"), "column", "left_semi")
-        entries = useful.repartition(task_count(sparse.sparkSession), "id")
-    return _sum_slices(lookup(entries, _sliced(vectors, dense.width), "column", "inner"), dense.width)
+        vectors = F.broadcast(dense.table).select(F.col("id").alias("column"), "vector")
+        useful = sparse.join(vectors.select("column"), "column", "left_semi")
+        entries = useful.repartition(task_count(sparse.sparkSession), "row")
+        terms = lookup(entries, _sliced(vectors, dense.width), "column", "inner")
+    return _sum_slices(terms.withColumnRenamed("row", "id"), dense.width)
+
+
+def _stripe_residuals(columns: pa.Table, rows: pa.Table) -> pa.Table:
+    residuals = []
+    if len(columns) and len(rows):
+        entries = whole(columns["entries"])
+        flat, column = entries.flatten(), pc.list_parent_indices(entries)
+        cells = pa.table([pc.index_in(flat.field("row"), rows["id"]), column, flat.field("value")], list("rcv"))
+        left, right = to_matrix(rows["vector"]), to_matrix(columns["vector"])
+        for some in cells.drop_null().to_batches(PRODUCTS_AT_ONCE):
+            row, column, value = (field.to_numpy() for field in some.columns)
+            residuals.append(np.vecdot(left[row], right[column]) - value)
+    return pa.table({"residual": pa.chunked_array(residuals, pa.float64())})
+
+
+def residuals(
+    sparse: DataFrame, left: DataFrame, right: Vectors, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """For each entry whose row and column have vectors, their dot product less its ``value``, as ``residual``."""
+    of_rows = left.select(F.col("id").alias("row"), F.col("vector").alias("own"))
+    if right.bytes <= max_broadcast_bytes:
+        with_rows = lookup(sparse, of_rows, "row", "inner")
+        both = with_rows.join(F.broadcast(right.table.withColumnRenamed("id", "column")), "column")
+        dot = "".join(f"own[{place}] * vector[{place}] + " for place in range(right.width))
+        return both.select(F.expr(f"{dot}(-value)").alias("residual"))
+    stripes = Stripes(sparse)
+    needed = stripes.table.select("stripe", F.explode("entries.row").alias("row")).distinct()
+    rows = needed.join(of_rows, "row").toDF("id", "stripe", "vector").repartitionById(stripes.count, "stripe")
+    sides = stripes.with_vectors(right).groupBy("stripe"), rows.groupBy("stripe")
+    return sides[0].cogroup(sides[1]).applyInArrow(_stripe_residuals, "residual double")
+
+
+def sum_of_batches(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+    """The sum of a small matrix per batch of ``rows``, added up within each task and then cell by cell."""
+
+    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(term, batches), np.zeros(shape)).ravel()
+        yield pa.record_batch({"cell": np.flatnonzero(total), "value": total[total != 0]})
+
+    cells = rows.mapInArrow(partial_sum, "cell bigint, value double").groupBy("cell").sum("value").toArrow()
+    return np.bincount(*(column.to_numpy() for column in cells.columns), np.prod(shape)).reshape(shape)
 
 
 def transpose(sparse: DataFrame) -> DataFrame:

@@ -11,11 +11,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from recoloom.operators.arrays import ship_with_tasks, to_vectors, whole
+from recoloom.operators.arrays import random_rows, ship_with_tasks, to_vectors, whole
 from recoloom.operators.lineage import materialize
-from recoloom.session import task_count
+from recoloom.session import tasks_for
 
 ship_with_tasks(__name__)
 
@@ -31,6 +31,11 @@ SLAB_SCHEMA = "slab bigint, numbers binary"
 ENTRY = np.dtype([("row", np.int32), ("column", np.int32), ("value", np.float64)])
 
 
+def stripe_count(spark: SparkSession, entries: int) -> int:
+    """Into how many parts the rows of a matrix are cut."""
+    return tasks_for(spark, entries, MIN_BLOCK_ENTRIES, MAX_BLOCK_ENTRIES)
+
+
 @dataclass(frozen=True)
 class BroadcastBasis:
     """Packed row blocks of A, the sorted ids of its columns, and the basis with a row for each of those."""
@@ -41,15 +46,14 @@ class BroadcastBasis:
     tall: np.ndarray
 
     @classmethod
-    def random(cls, sparse: DataFrame, entries: int, column_ids: pa.Array, width: int, seed: int) -> "BroadcastBasis":
-        """Pack a matrix with that many ``entries``, and start from ``width`` random vectors."""
-        spark = sparse.sparkSession
-        ids = spark.sparkContext.broadcast(column_ids.sort())
-        block_count = max(ceil(entries / MAX_BLOCK_ENTRIES), min(task_count(spark), ceil(entries / MIN_BLOCK_ENTRIES)))
+    def random(cls, sparse: DataFrame, columns: pa.Table, width: int) -> "BroadcastBasis":
+        """Pack a matrix, and start from ``width`` vectors drawn with the ``seed`` of each of its ``columns``."""
+        spark, columns = sparse.sparkSession, columns.sort_by("column")
+        ids = spark.sparkContext.broadcast(whole(columns["column"]))
+        block_count = stripe_count(spark, pc.sum(columns["count"]).as_py())
         # Even the busiest row has no more entries than there are columns, so blocks stay bounded.
         blocks = sparse.repartition(block_count, "row").mapInArrow(lambda rows: _pack(rows, ids.value), BLOCK_SCHEMA)
-        start = np.random.default_rng(seed).standard_normal((len(column_ids), width))
-        return cls(materialize(blocks), block_count, ids, start)
+        return cls(materialize(blocks), block_count, ids, random_rows(columns["seed"], width))
 
     @property
     def width(self) -> int:

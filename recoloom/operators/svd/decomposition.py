@@ -1,21 +1,22 @@
-"""Chooses, by the measured size of a matrix, how to decompose it."""
+"""Chooses, by the measured size of a matrix, where its basis is kept. The factors don't depend on that."""
 
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from recoloom.operators.arrays import whole
 from recoloom.operators.lineage import materialize
 from recoloom.operators.summaries import no_rows
 from recoloom.operators.svd.broadcast_basis import BroadcastBasis
 from recoloom.operators.svd.lanczos import MAX_BLOCKS, leading_eigenvectors
-from recoloom.operators.svd.table_basis import TableBasis
+from recoloom.operators.svd.tiled_basis import TiledBasis
 
 # Iterating on more vectors than are wanted separates the last wanted ones in fewer passes.
 EXTRA_VECTORS = 30
 
-MAX_BROADCAST_BYTES = 256 * 2**20
+# A basis whose vectors are broadcast lies in the application itself, and takes up to six times this there.
+MAX_BROADCAST_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,8 @@ def truncated_svd(
     sparse = materialize(sparse)
     width = rank + EXTRA_VECTORS
     max_columns = max_broadcast_bytes // (8 * width)
-    columns = sparse.groupBy("column").count().limit(max(max_columns, width) + 1).toArrow()
+    every_column = sparse.groupBy("column").count().withColumn("seed", F.xxhash64(F.lit(seed), "column"))
+    columns = every_column.limit(max(max_columns, MAX_BLOCKS * width) + 1).toArrow()
     if not len(columns):
         nothing = no_rows(sparse.sparkSession, "id string, vector array<double>")
         return Decomposition(np.zeros(0), nothing, nothing, sparse)
@@ -46,11 +48,11 @@ def truncated_svd(
     entries = columns["count"].to_numpy()
     # A column's entries lie in different rows, so rows need counting only if every column is short.
     rows = rank if entries.max() >= rank else sparse.select("row").distinct().limit(rank).count()
+    # A basis for very few columns would soon span them all; starting with all takes a single pass.
+    width = len(columns) if len(columns) <= MAX_BLOCKS * width else width
     if len(columns) <= max_columns:
-        # A basis for so few columns would soon span them all; starting with all takes a single pass.
-        width = len(columns) if len(columns) <= MAX_BLOCKS * width else width
-        start = BroadcastBasis.random(sparse, int(entries.sum()), whole(columns["column"]), width, seed)
+        start = BroadcastBasis.random(sparse, columns, width)
     else:
-        start = TableBasis.random(sparse, min(width, len(columns)), seed)
+        start = TiledBasis.random(sparse, every_column, width)
     eigenvalues, basis = leading_eigenvectors(start, min(rank, rows, len(columns)))
     return Decomposition(np.sqrt(eigenvalues), basis.row_vectors(), basis.column_vectors(), sparse)

@@ -11,9 +11,11 @@ import numpy as np
 
 logger = logging.getLogger(__name__)
 
-MAX_PASSES = 40
 MAX_BLOCKS = 5
 
+# The iteration has stalled if so many passes in a row bring neither smaller residuals nor larger eigenvalues.
+PATIENCE = 20
+
 # An eigenpair has converged once its residual is this small a share of its eigenvalue.
 TOLERANCE = 5e-3
 
@@ -37,22 +39,26 @@ class Basis(Protocol):
 
 
 def leading_eigenvectors(basis: Basis, count: int) -> tuple[np.ndarray, Basis]:
-    """The ``count`` largest eigenvalues of G and their vectors, from at least as many random columns."""
+    """The ``count`` largest eigenvalues of G and their vectors, from at least as many random columns.
+
+    It goes on for as long as it makes progress, and raises rather than return vectors that haven't converged.
+    """
     basis = _orthonormalized(basis, 0, basis.inner(0))
     block = basis.width
-    projected = np.zeros((0, 0))
-    for passes in range(1, MAX_PASSES + 1):
+    projected, progress = np.zeros((0, 0)), []
+    while True:
         start, known = len(projected), basis.width
         extended = basis.extended(start)
         inner = extended.inner(known)
         projected = np.hstack([np.pad(projected, ((0, known - start), (0, 0))), inner[:known]])
         values, vectors = np.linalg.eigh(projected, UPLO="U")
         values, vectors = values[::-1], vectors[:, ::-1]
-        if _has_converged(values[:count], vectors[start:, :count], inner, known):
-            break
-        if passes == MAX_PASSES:
-            logger.warning("the weakest components are still imprecise after %d passes", passes)
+        excess = _worst_residual(values[:count], vectors[start:, :count], inner, known)
+        progress.append((excess, values[count - 1]))
+        if excess <= 1:
             break
+        if _has_stalled(progress):
+            raise ArithmeticError(f"residuals are stuck at {excess:.3g} times the tolerance")
         basis = _orthonormalized(extended, known, inner)
         added = basis.width - known
         if not added:
@@ -62,7 +68,7 @@ def leading_eigenvectors(basis: Basis, count: int) -> tuple[np.ndarray, Basis]:
             weights = np.pad(vectors[:, :kept], (0, added))
             weights[known:, kept:] = np.eye(added)
             basis, projected = basis.recombined(0, weights), np.diag(values[:kept])
-    logger.info("found %d components in %d passes", count, passes)
+    logger.info("found %d components in %d passes", count, len(progress))
     return np.maximum(values[:count], 0.0), basis.recombined(0, vectors[:, :count])
 
 
@@ -72,17 +78,26 @@ def _remainder(inner: np.ndarray, known: int) -> tuple[np.ndarray, float]:
     return gram - overlap.T @ overlap, NOISE * np.trace(gram) + np.finfo(float).tiny
 
 
-def _has_converged(values: np.ndarray, last_block: np.ndarray, inner: np.ndarray, known: int) -> bool:
+def _worst_residual(values: np.ndarray, last_block: np.ndarray, inner: np.ndarray, known: int) -> float:
+    """The largest residual of an eigenpair, as a multiple of what it may have."""
     remainder, noise = _remainder(inner, known)
     squared_residuals = np.sum(last_block * (remainder @ last_block + noise * last_block), axis=0)
-    return bool(np.all(squared_residuals <= (TOLERANCE * values + NOISE * values[0]) ** 2))
+    return np.max(np.sqrt(squared_residuals.clip(min=0)) / np.abs(TOLERANCE * values + NOISE * values[0]))
+
+
+def _has_stalled(progress: list[tuple[float, float]]) -> bool:
+    if len(progress) <= PATIENCE:
+        return False
+    residuals, weakest = np.transpose(progress)
+    falling = residuals[-PATIENCE:].min() < 0.99 * residuals[:-PATIENCE].min()
+    return not (falling or weakest[-1] > (1 + TOLERANCE**2) * abs(weakest[:-PATIENCE]).max())
 
 
 def _orthonormalized(basis: Basis, known: int, inner: np.ndarray) -> Basis:
     """Make the columns after the first ``known`` orthonormal to all others, dropping those that add no direction.
 
     A Gram matrix can't resolve very weak directions. The first sweep only magnifies them; what is
-    still weak in the second is noise.
+    still weak in the second is noise. With a single sweep, rounding errors would grow from pass to pass.
     """
     for sweep in range(3):
         if sweep:
@@ -92,6 +107,6 @@ def _orthonormalized(basis: Basis, known: int, inner: np.ndarray) -> Basis:
         real = strengths > (1e-11 if sweep else -np.inf)
         scaling = directions[:, real] / np.sqrt(np.maximum(strengths[real], noise))
         basis = basis.recombined(known, np.vstack([-inner[:known] @ scaling, scaling]))
-        if not real.any() or strengths[real].min() > 1e8 * noise:
+        if not real.any() or (sweep and strengths[real].min() > 1e8 * noise):
             break
     return basis

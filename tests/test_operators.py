@@ -7,14 +7,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from recoloom.operators.joins import lookup
 from recoloom.operators.lineage import measure, new_work_dir
-from recoloom.operators.matrices import MAX_SLICE, Vectors, multiply
+from recoloom.operators.matrices import MAX_SLICE, Vectors, multiply, residuals
 from recoloom.operators.ordered import exact_percentiles, row_numbers, running_totals
 from recoloom.operators.ranking import best_first, top_rows
 from recoloom.operators.sampling import mark_share, sample_exactly
 from recoloom.operators.spread import pair_with_all
 from recoloom.operators.summaries import collect_at_most
-from recoloom.session import overridden
+from recoloom.session import overridden, task_count, tasks_for
 from tests.support import assert_same_rows, frame, records
 
 
@@ -88,6 +89,25 @@ def test_sparse_times_dense(spark, width, max_broadcast_bytes):
     assert_same_rows(product, [{"id": name, "vector": vector.tolist()} for name, vector in expected.items()])
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [2**20, 0])
+def test_residuals_of_the_entries_with_both_vectors(spark, max_broadcast_bytes):
+    sparse = frame(spark, row="rrrst", column=["a", "b", "unknown", "b", "a"], value=[2.0, -1.0, 9.0, 3.0, 9.0])
+    left = frame(spark, id=["r", "s"], vector=[[1.0, 2.0], [0.0, 1.0]])
+    right = Vectors(frame(spark, id=["a", "b"], vector=[[3.0, 4.0], [1.0, 1.0]]))
+    assert sorted(row.residual for row in residuals(sparse, left, right, max_broadcast_bytes).collect()) == [-2, 4, 9]
+
+
+def test_lookup_matches_keys_of_different_types(spark):
+    narrow = spark.range(5).select(F.col("id").cast("int"))
+    assert lookup(narrow, spark.range(5), "id", "inner").count() == 5
+
+
+def test_task_counts_follow_the_settings_and_the_data(spark):
+    with overridden(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        assert task_count(spark) == 20_000
+    assert [tasks_for(spark, amount, 10, 1000) for amount in (0, 20, 500, 10**7)] == [1, 2, 3, 10_000]
+
+
 def test_fetching_too_many_rows_is_an_error(spark):
     assert len(collect_at_most(spark.range(3), 3, "numbers")) == 3
     with pytest.raises(ValueError, match="more than 2 numbers"):

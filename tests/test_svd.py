@@ -3,7 +3,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pytest
 
-from recoloom.operators.svd import broadcast_basis, truncated_svd
+from recoloom.operators.svd import broadcast_basis, decomposition, lanczos, tiled_basis, truncated_svd
 from recoloom.operators.svd.lanczos import leading_eigenvectors
 from tests.support import frame
 
@@ -51,9 +51,18 @@ def test_matches_the_dense_decomposition(spark, matrix):
     assert_is_decomposition(matrix, 10, *decompose(spark, matrix, 10))
 
 
-def test_too_many_columns_to_broadcast(spark):
+@pytest.mark.parametrize("stripe_entries", [10_000, 70], ids=["one lane", "two lanes"])
+def test_too_many_columns_to_broadcast_give_the_same_factors(spark, monkeypatch, stripe_entries):
     matrix = with_hot_row_and_column(random_scores(120, 90))
-    assert_is_decomposition(matrix, 4, *decompose(spark, matrix, 4, max_broadcast_bytes=0))
+    monkeypatch.setattr(decomposition, "EXTRA_VECTORS", 12)
+    iterated = decompose(spark, matrix, 3)
+    monkeypatch.setattr(broadcast_basis, "MAX_BLOCK_ENTRIES", stripe_entries)
+    monkeypatch.setattr(tiled_basis, "BLOCK_COLUMNS", 25)
+    monkeypatch.delattr(decomposition, "BroadcastBasis")
+    tiled = decompose(spark, matrix, 3, max_broadcast_bytes=0)
+    assert_is_decomposition(matrix, 3, *tiled)
+    for found, expected in zip(tiled, iterated):
+        np.testing.assert_allclose(np.abs(found), np.abs(expected), atol=1e-7)
 
 
 def test_many_blocks_added_up_on_the_executors(spark, monkeypatch):
@@ -96,3 +105,19 @@ def test_iteration_converges_through_restarts_on_a_flat_spectrum(dominance):
     start = DenseBasis(matrix, np.random.default_rng(0).normal(size=(600, 14)))
     values, basis = leading_eigenvectors(start, 10)
     assert_is_decomposition(matrix, 10, matrix @ basis.tall, np.sqrt(values), basis.tall)
+
+
+def test_a_slow_iteration_goes_on_until_it_has_converged(monkeypatch, caplog):
+    monkeypatch.setattr(lanczos, "TOLERANCE", 1e-6)
+    caplog.set_level("INFO", lanczos.__name__)
+    matrix = np.diag(np.sqrt(np.linspace(2, 1, 1500)))
+    values, _ = leading_eigenvectors(DenseBasis(matrix, np.random.default_rng(0).normal(size=(1500, 2))), 2)
+    np.testing.assert_allclose(values, matrix.diagonal()[:2] ** 2, rtol=1e-7)
+    assert caplog.records[-1].args[1] > 100
+
+
+def test_a_stalled_iteration_raises(monkeypatch):
+    monkeypatch.setattr(lanczos, "_worst_residual", lambda *_: 2.0)
+    start = DenseBasis(random_scores(900, 600, density=0.02), np.random.default_rng(0).normal(size=(600, 14)))
+    with pytest.raises(ArithmeticError, match="stuck at 2 times"):
+        leading_eigenvectors(start, 10)
