@@ -4,8 +4,9 @@ Similar candidates form a *cell*. The candidates that one task holds are a *shar
 *floor* is a score that its list is already known to reach, so cells that can't beat it are skipped.
 """
 
+from recoloom.operators.search.boxes import PartedCosine
 from recoloom.operators.search.cells import Cosine, DotProduct
 from recoloom.operators.search.nearest import nearest, neighbours
 from recoloom.operators.search.spec import Search
 
-__all__ = ["Cosine", "DotProduct", "Search", "nearest", "neighbours"]
+__all__ = ["Cosine", "DotProduct", "PartedCosine", "Search", "nearest", "neighbours"]

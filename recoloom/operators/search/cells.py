@@ -1,15 +1,18 @@
 """Similarity measures, and the cells into which each divides the candidates so that most can be skipped.
 
-A cell's *reach* is the largest *extent* among its members. From it follows a ceiling on the score
-that any member can have with a given query.
+A cell's *reach* holds the largest of each *extent* among its members. From it follows a ceiling on
+the score that any member can have with a given query.
 """
 
 from dataclasses import dataclass
+from math import ceil, isqrt
 from typing import ClassVar
 
 import numpy as np
 
 from recoloom.operators.arrays import ship_with_tasks, unit_rows
+from recoloom.operators.search.boxes import BoxCells, PartedCosine
+from recoloom.operators.search.points import Points
 
 ship_with_tasks(__name__)
 
@@ -21,87 +24,97 @@ ANGLE_MARGIN = 1e-6
 
 @dataclass(frozen=True)
 class DirectionCells:
-    """Cones around unit axes. A vector's extent is its angle to the nearest axis."""
+    """Cones around unit axes."""
 
     axes: np.ndarray
 
     def __len__(self) -> int:
         return len(self.axes)
 
-    def place(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's cell and extent."""
-        cosines = self.promise(vectors)
-        return cosines.argmax(axis=1), np.arccos(cosines.max(axis=1))
+    def place(self, points: Points) -> np.ndarray:
+        """Each point's cell."""
+        return self.promise(points).argmax(axis=1)
 
-    def promise(self, queries: np.ndarray) -> np.ndarray:
+    def extents(self, points: Points, cells: np.ndarray) -> np.ndarray:
+        """Each point's angle to the axis of its cell."""
+        return np.arccos(np.vecdot(points.dense, self.axes[cells]).clip(-1.0, 1.0))[:, None]
+
+    def promise(self, queries: Points) -> np.ndarray:
         """Queries by cells: the higher, the likelier the cell holds the query's best matches."""
-        return np.clip(queries @ self.axes.T, -1.0, 1.0)
+        return np.clip(queries.dense @ self.axes.T, -1.0, 1.0)
 
-    def ceilings(self, queries: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    def ceilings(self, queries: Points, reach: np.ndarray) -> np.ndarray:
         """Queries by cells: the cosine with the nearest edge of the cell's cone."""
-        return np.cos(np.maximum(np.arccos(self.promise(queries)) - reach - ANGLE_MARGIN, 0.0))
+        return np.cos(np.maximum(np.arccos(self.promise(queries)) - reach.T - ANGLE_MARGIN, 0.0))
 
 
 @dataclass(frozen=True)
 class LengthCells:
-    """Shells of similar length, separated by ascending ``limits``. A vector's extent is its length."""
+    """Shells of similar length, separated by ascending ``limits``."""
 
     limits: np.ndarray
 
     def __len__(self) -> int:
         return len(self.limits) + 1
 
-    def place(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's cell, the longest vectors in cell 0, and extent."""
-        lengths = np.linalg.norm(vectors, axis=1)
-        return len(self.limits) - np.searchsorted(self.limits, lengths), lengths
+    def place(self, points: Points) -> np.ndarray:
+        """Each point's cell, the longest in cell 0."""
+        return len(self.limits) - np.searchsorted(self.limits, points.lengths())
+
+    def extents(self, points: Points, cells: np.ndarray) -> np.ndarray:
+        return points.lengths()[:, None]
 
-    def promise(self, queries: np.ndarray) -> np.ndarray:
+    def promise(self, queries: Points) -> np.ndarray:
         """Queries by cells: whatever the query, longer vectors promise more."""
         return np.broadcast_to(-np.arange(len(self), dtype=float), (len(queries), len(self)))
 
-    def ceilings(self, queries: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    def ceilings(self, queries: Points, reach: np.ndarray) -> np.ndarray:
         """Queries by cells: the score of the cell's longest vector if it pointed the query's way."""
-        return np.outer(np.linalg.norm(queries, axis=1), reach) * (1 + 1e-12)
+        return np.outer(queries.lengths(), reach) * (1 + 1e-12)
 
 
 @dataclass(frozen=True)
 class Cosine:
-    """Cosine similarity; 0 if either vector is all zeros or shorter than ``min_length``."""
+    """Cosine similarity of dense vectors; 0 if either is all zeros or shorter than ``min_length``."""
 
     min_length: float = 0.0
 
     # Cones overlap widely in many dimensions, so exact searches gain from them only among many candidates.
     cells_pay_from: ClassVar[int] = 50_000
+    # The number of cells, relative to the square root of the number of candidates.
+    cells_per_root: ClassVar[float] = 0.5
+
+    def prepare(self, points: Points) -> Points:
+        """Points whose dot products are their similarities."""
+        return points.unit(self.min_length)
 
-    def prepare(self, vectors: np.ndarray) -> np.ndarray:
-        """Vectors whose dot products are their similarities."""
-        return unit_rows(vectors, self.min_length)
+    def fit_cells(self, sample: Points, count: int) -> DirectionCells:
+        """About ``count`` cells that divide a prepared sample by direction: first into regions, then within each.
 
-    def fit_cells(self, sample: np.ndarray, count: int) -> DirectionCells:
-        """At most ``count`` cells that divide a sample of prepared vectors by direction."""
-        axes = _cluster(sample, count)
-        # Consecutive cells share a shard, so nearby axes are numbered together.
-        regions = (axes @ _cluster(axes, int(np.sqrt(len(axes)))).T).argmax(axis=1)
-        return DirectionCells(axes[np.argsort(regions, kind="stable")])
+        Two levels keep any number of cells affordable, and number nearby cells together, so that they share a shard.
+        """
+        regions = (sample.dense @ _cluster(sample.dense, isqrt(count)).T).argmax(axis=1)
+        groups = (sample.dense[regions == region] for region in np.unique(regions))
+        return DirectionCells(np.vstack([_cluster(group, ceil(count * len(group) / len(sample))) for group in groups]))
 
 
 @dataclass(frozen=True)
 class DotProduct:
-    """The plain dot product."""
+    """The plain dot product of dense vectors."""
 
     cells_pay_from: ClassVar[int] = 15_000
+    cells_per_root: ClassVar[float] = 0.5
 
-    def prepare(self, vectors: np.ndarray) -> np.ndarray:
-        return vectors
+    def prepare(self, points: Points) -> Points:
+        return points
 
-    def fit_cells(self, sample: np.ndarray, count: int) -> LengthCells:
+    def fit_cells(self, sample: Points, count: int) -> LengthCells:
         """``count`` cells that divide a sample evenly by length."""
-        return LengthCells(np.quantile(np.linalg.norm(sample, axis=1), np.arange(1, count) / count))
+        return LengthCells(np.quantile(sample.lengths(), np.arange(1, count) / count))
 
 
-Cells = DirectionCells | LengthCells
-Similarity = Cosine | DotProduct
+Cells = DirectionCells | LengthCells | BoxCells
+Similarity = Cosine | DotProduct | PartedCosine
 
 
 def _cluster(points: np.ndarray, count: int) -> np.ndarray:

@@ -1,63 +1,90 @@
-"""Sorting candidates into cells, and measuring how many cells a query must probe."""
+"""Sorting candidates into cells, and trying the index with a few queries."""
 
 from collections.abc import Iterator
 from dataclasses import replace
 from math import ceil, sqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recoloom.operators.arrays import to_matrix
+from recoloom.operators.arrays import to_vectors
 from recoloom.operators.lineage import materialize
 from recoloom.operators.matrices import Vectors
 from recoloom.operators.ranking import best_first, top_per_group
-from recoloom.operators.search.shard import CellIndex, Shard
+from recoloom.operators.search.cells import Cells, Similarity
+from recoloom.operators.search.points import Points
+from recoloom.operators.search.shard import CellIndex, Shard, in_slices
 from recoloom.operators.search.spec import Search
 
-MAX_CELLS = 2048
 SAMPLES_PER_CELL = 40
 TRIAL_QUERIES = 500
 MAX_SAMPLE_BYTES = 128 * 2**20
 
 
-def _sample(vectors: Vectors, size: int, search: Search) -> np.ndarray:
+def _sample(vectors: Vectors, size: int, search: Search) -> Points:
     """About ``size`` prepared vectors, chosen by a hash of their id."""
-    size = min(size, max(SAMPLES_PER_CELL, MAX_SAMPLE_BYTES // (16 * vectors.width)))
-    drawn = vectors.table.where(F.pmod(F.xxhash64("id"), F.lit(vectors.count)) < size).select("id", "vector")
-    return search.similarity.prepare(to_matrix(drawn.limit(2 * size).toArrow().sort_by("id")["vector"]))
+    size = min(size, max(SAMPLES_PER_CELL, MAX_SAMPLE_BYTES * vectors.count // (2 * vectors.bytes)))
+    drawn = vectors.table.where(F.pmod(F.xxhash64("id"), F.lit(vectors.count)) < size)
+    return search.similarity.prepare(Points.of(drawn.limit(2 * size).toArrow().sort_by("id")))
+
+
+def _measured(cells: Cells, placed: DataFrame, similarity: Similarity) -> CellIndex:
+    """The index with every cell's size and reach. Each batch is reduced to a row per cell before the shuffle."""
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (unsorted.sort_by("cell") for unsorted in batches):
+            cell_of = batch["cell"].to_numpy()
+            held, starts, sizes = np.unique(cell_of, return_index=True, return_counts=True)
+            reach = np.maximum.reduceat(cells.extents(similarity.prepare(Points.of(batch)), cell_of), starts)
+            yield pa.record_batch({"cell": held, "size": sizes, "reach": to_vectors(reach)})
+
+    partial = placed.mapInArrow(summarize, "cell bigint, size bigint, reach array<double>")
+    extents = partial.select("cell", "size", F.posexplode("reach").alias("place", "extent"))
+    summary = extents.groupBy("cell", "place").agg(F.sum("size"), F.max("extent"))
+    cell, place, size, extent = (column.to_numpy() for column in summary.toArrow().columns)
+    sizes, reach = np.zeros(len(cells), dtype=np.int64), np.zeros((len(cells), place.max() + 1))
+    sizes[cell], reach[cell, place] = size, extent
+    return CellIndex(cells, sizes, reach)
 
 
 def build_index(candidates: Vectors, search: Search) -> tuple[DataFrame, CellIndex]:
     """Fit cells to a sample, then place every candidate: the candidates with their ``cell``, and the index."""
     similarity = search.similarity
-    count = min(MAX_CELLS, ceil(sqrt(candidates.count) / 2))
+    count = ceil(similarity.cells_per_root * sqrt(candidates.count))
     cells = similarity.fit_cells(_sample(candidates, count * SAMPLES_PER_CELL, search), count)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cell, extent = cells.place(similarity.prepare(to_matrix(batch["vector"])))
-            yield batch.append_column("cell", pa.array(cell)).append_column("extent", pa.array(extent))
+        for batch in in_slices(batches, len(cells)):
+            yield batch.append_column("cell", pa.array(cells.place(similarity.prepare(Points.of(batch)))))
+
+    placed = materialize(candidates.table.mapInArrow(place, f"{candidates.table.schema.toDDL()}, cell bigint"))
+    return placed, _measured(cells, placed, similarity)
+
+
+class Trial(NamedTuple):
+    """Some ``queries``, the last score of each one's exact list, and the probes that finding each match takes."""
+
+    queries: Points
+    floors: np.ndarray
+    probes: np.ndarray
 
-    schema = f"{candidates.table.schema.toDDL()}, cell bigint, extent double"
-    placed = materialize(candidates.table.mapInArrow(place, schema))
-    sizes, reach = np.zeros(len(cells), dtype=np.int64), np.zeros(len(cells))
-    for cell, size, extent in placed.groupBy("cell").agg(F.count("*"), F.max("extent")).collect():
-        sizes[cell], reach[cell] = size, extent
-    return placed.drop("extent"), CellIndex(cells, sizes, reach)
+    def calibrate(self, index: CellIndex, recall: float) -> CellIndex:
+        """The index with the fewest probes that find this share of the matches."""
+        return replace(index, probes=int(np.quantile(self.probes, recall, method="higher")) if len(self.probes) else 1)
 
 
-def calibrated(index: CellIndex, placed: DataFrame, queries: Vectors, search: Search, skip_self: bool) -> CellIndex:
-    """The index with the fewest probes that reach ``search.recall`` for trial queries, searched exactly."""
-    shared = placed.sparkSession.sparkContext.broadcast(_sample(queries, TRIAL_QUERIES, search))
+def run_trial(index: CellIndex, placed: DataFrame, queries: Vectors, search: Search, skip_self: bool) -> Trial:
+    """Search exactly for a sample of the queries, in one pass over the candidates that doesn't shuffle them."""
+    trials = _sample(queries, TRIAL_QUERIES, search)
     similarity, depth = search.similarity, search.limit + skip_self
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trials = shared.value
         probes_needed = (-index.promise(trials)).argsort(axis=1).argsort(axis=1) + 1
         # A zero query scores the same with everything, so any cell will do for it.
-        probes_needed[~trials.any(axis=1)] = 1
+        probes_needed[trials.lengths() == 0] = 1
         for batch in batches:
             candidates = pa.Table.from_batches([batch]).sort_by("id")
             shard = Shard(candidates, similarity, None)
@@ -68,5 +95,7 @@ def calibrated(index: CellIndex, placed: DataFrame, queries: Vectors, search: Se
 
     found = placed.mapInArrow(locate, "trial bigint, score double, probes bigint")
     exact = top_per_group(found, ["trial"], best_first("score", "probes"), depth, "rank")
-    needed = exact.where(F.col("rank") > int(skip_self)).select("probes").toArrow()["probes"].to_numpy()
-    return replace(index, probes=int(np.quantile(needed, search.recall, method="higher")) if len(needed) else 1)
+    trial, score, probes, rank = (column.to_numpy() for column in exact.toArrow().columns)
+    floors = np.full(len(trials), -np.inf)
+    floors[trial[rank == depth]] = score[rank == depth]
+    return Trial(trials, floors, probes[rank > skip_self])

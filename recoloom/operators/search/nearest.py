@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recoloom.operators.matrices import Vectors
 from recoloom.operators.ranking import top_per_group
-from recoloom.operators.search.indexing import build_index, calibrated
+from recoloom.operators.search.indexing import build_index, run_trial
 from recoloom.operators.search.shard import CellIndex
 from recoloom.operators.search.sharded import ShardedCandidates
 from recoloom.operators.search.spec import Search
@@ -16,20 +16,20 @@ from recoloom.operators.summaries import no_rows
 
 
 def nearest(queries: DataFrame, candidates: Vectors, search: Search, excluded: DataFrame | None = None) -> DataFrame:
-    """The best candidates for each ``id`` and ``vector`` of ``queries``.
+    """The best candidates for each ``id`` and ``vector`` of ``queries``. Both sides may have sparse ``labels`` too.
 
     Returns ``query_id``, ``rank`` from 1, ``match_id``, ``score`` and, if the search is per group,
     ``group``. The pairs of ``query_id`` and ``match_id`` in ``excluded`` never appear.
     """
-    if not search.recall:
+    if not search.recall and candidates.bytes <= search.shard_bytes:
         return _run(queries, candidates, search, excluded=excluded)
     measured = Vectors(queries)
-    return _run(measured.table, candidates, search, excluded=excluded, tune_on=measured)
+    return _run(measured.table, candidates, search, excluded=excluded, measured=measured)
 
 
 def neighbours(vectors: Vectors, search: Search, among: Vectors | None = None) -> DataFrame:
     """Like :func:`nearest`, from each vector to those with another id, optionally only ``among`` some."""
-    return _run(vectors.table, among or vectors, search, skip_self=True, tune_on=vectors if search.recall else None)
+    return _run(vectors.table, among or vectors, search, skip_self=True, measured=vectors)
 
 
 def _run(
@@ -39,31 +39,33 @@ def _run(
     *,
     excluded: DataFrame | None = None,
     skip_self: bool = False,
-    tune_on: Vectors | None = None,
+    measured: Vectors | None = None,
 ) -> DataFrame:
-    if not candidates.count or (tune_on and not tune_on.count):
+    if not candidates.count or (measured and not measured.count):
         return no_rows(queries.sparkSession, search.result_schema(queries, candidates.table))
 
-    many = candidates.bytes > search.shard_bytes or candidates.count >= search.similarity.cells_pay_from
+    sharded = candidates.bytes > search.shard_bytes
+    many = sharded or candidates.count >= search.similarity.cells_pay_from
     if many and excluded is None:
-        candidates = _without_surplus_copies(candidates, search, keep=search.limit + skip_self)
-    placed, index = build_index(candidates, search) if many or tune_on else (candidates.table, None)
-    if tune_on:
-        index = calibrated(index, placed, tune_on, search, skip_self)
+        candidates = _without_surplus_copies(candidates, keep=search.limit + skip_self)
+    placed, index = build_index(candidates, search) if many or search.recall else (candidates.table, None)
+    trial = run_trial(index, placed, measured, search, skip_self) if sharded or search.recall else None
+    if search.recall:
+        index = trial.calibrate(index, search.recall)
 
     own_id = F.array("id") if skip_self else F.array().cast(f"array<{dict(placed.dtypes)['id']}>")
-    queries = queries.select("id", "vector", own_id.alias("excluded"), F.lit(None).cast("double").alias("floor"))
-    if candidates.bytes <= search.shard_bytes:
+    queries = queries.withColumns({"excluded": own_id, "floor": F.lit(None).cast("double")})
+    if not sharded:
         return _search_broadcast(queries, placed, excluded, index, search)
     capacity = ceil(candidates.count / ceil(candidates.bytes / search.shard_bytes))
-    return ShardedCandidates(placed, excluded, index, search, capacity).best_for(queries)
+    return ShardedCandidates(placed, excluded, index, search, capacity).best_for(queries, trial)
 
 
-def _without_surplus_copies(candidates: Vectors, search: Search, keep: int) -> Vectors:
+def _without_surplus_copies(candidates: Vectors, keep: int) -> Vectors:
     """Equal vectors tie with every query, so only those with the ``keep`` smallest ids can appear in a list."""
-    same = ["_digest", "vector", "group"] if search.per_group else ["_digest", "vector"]
-    digested = candidates.table.withColumn("_digest", F.xxhash64("vector"))
-    return Vectors(top_per_group(digested, same, ["id"], keep, "_copy").select(*candidates.table.columns))
+    same = candidates.table.drop("id").columns
+    digested = candidates.table.withColumn("_digest", F.xxhash64(*same))
+    return Vectors(top_per_group(digested, ["_digest", *same], ["id"], keep, "_copy").select(*candidates.table.columns))
 
 
 def _search_broadcast(

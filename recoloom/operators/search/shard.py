@@ -1,5 +1,6 @@
 """What one task does: score a batch of queries against the candidates that it holds in memory."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -7,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from recoloom.operators.arrays import ship_with_tasks, to_matrix, whole
+from recoloom.operators.arrays import ship_with_tasks, whole
 from recoloom.operators.ranking import SCORE_DECIMALS
 from recoloom.operators.search.cells import Cells, Similarity
+from recoloom.operators.search.points import Points
 
 ship_with_tasks(__name__)
 
@@ -20,6 +22,14 @@ QUERIES_AT_ONCE = 1_000
 
 # More contenders than this per place in a list are worth sorting out early.
 CROWD = 4
+# A query's floor comes from so many of its most promising cells.
+HOME_CELLS = 3
+
+
+def in_slices(batches: Iterable[pa.RecordBatch], cells: int) -> Iterator[pa.RecordBatch]:
+    """Batches cut so short that a matrix of their rows by all cells stays small."""
+    rows = max(1, SCORES_AT_ONCE // cells)
+    return (batch[start : start + rows] for batch in batches for start in range(0, len(batch), rows))
 
 
 class Matches(NamedTuple):
@@ -42,17 +52,14 @@ class CellIndex:
     reach: np.ndarray
     probes: int | None = None
 
-    def promise(self, queries: np.ndarray) -> np.ndarray:
+    def promise(self, queries: Points) -> np.ndarray:
         """Queries by cells: the order in which to try them, empty ones last."""
         return np.where(self.sizes > 0, self.cells.promise(queries), -np.inf)
 
-    def worth_a_visit(self, queries: np.ndarray, floors: np.ndarray) -> np.ndarray:
+    def worth_a_visit(self, queries: Points, floors: np.ndarray) -> np.ndarray:
         """Queries by cells: whether the cell may hold a score that reaches the query's floor."""
         wanted = (self.cells.ceilings(queries, self.reach) >= floors[:, None] - TIE_MARGIN) & (self.sizes > 0)
-        if self.probes:
-            unpromising = np.argpartition(self.promise(queries), -self.probes, axis=1)[:, : -self.probes]
-            np.put_along_axis(wanted, unpromising, False, axis=1)
-        return wanted
+        return wanted & _highest(self.promise(queries), self.probes) if self.probes else wanted
 
 
 class Shard:
@@ -62,17 +69,15 @@ class Shard:
         candidates = candidates.sort_by("id")
         self.ids = whole(candidates["id"])
         self.index = index
-        self.vectors = similarity.prepare(to_matrix(candidates["vector"]))
+        points = similarity.prepare(Points.of(candidates))
+        self.vectors, (self.labels, self.weights) = points.dense, points.only_label()
         self.cell_of = candidates["cell"].to_numpy() if index else np.zeros(len(self.ids), dtype=int)
         self.members = {cell: np.flatnonzero(self.cell_of == cell) for cell in np.unique(self.cell_of)}
         self.rough = {cell: self.vectors[members].astype(np.float32) for cell, members in self.members.items()}
         # The most by which single precision can miss the score of a query of length 1.
-        longest = np.linalg.norm(self.vectors, axis=1).max()
-        self.rough_error = (self.vectors.shape[1] + 2) * np.finfo(np.float32).eps * longest
+        self.rough_error = (self.vectors.shape[1] + 3) * np.finfo(np.float32).eps * points.lengths().max()
 
-    def search(
-        self, queries: np.ndarray, excluded: pa.Array, floors: np.ndarray, limit: int
-    ) -> tuple[Matches, np.ndarray]:
+    def search(self, queries: Points, excluded: pa.Array, floors: np.ndarray, limit: int) -> tuple[Matches, np.ndarray]:
         """Each query's best matches that reach its floor and aren't among its excluded ids, and their ranks."""
         positions = pc.index_in(excluded.flatten(), self.ids).fill_null(-1).to_numpy()
         banned = np.stack([pc.list_parent_indices(excluded).to_numpy(), positions])[:, positions >= 0]
@@ -83,37 +88,49 @@ class Shard:
             visits = ((cell, np.flatnonzero(wanted[:, cell])) for cell in self.members)
             return [part for cell, rows in visits for part in self._scan(cell, queries, rows, banned, at_least, limit)]
 
-        held = np.array(list(self.members))
-        home = held[self.index.promise(queries)[:, held].argmax(axis=1), None] == np.arange(len(self.index.cells))
+        held, home = list(self.members), np.zeros((len(queries), len(self.index.cells)), dtype=bool)
+        home[:, held] = _highest(self.index.promise(queries)[:, held], 1 if self.index.probes else HOME_CELLS)
         found, ranks = _ranked(visit(home, floors), limit)
         raised = floors.copy()
         np.maximum.at(raised, found.rows[ranks == limit], found.scores[ranks == limit])
         return _ranked([found, *visit(self.index.worth_a_visit(queries, raised) & ~home, raised)], limit)
 
     def _scan(
-        self, cell: int, queries: np.ndarray, rows: np.ndarray, banned: np.ndarray, floors: np.ndarray, limit: int
+        self, cell: int, queries: Points, rows: np.ndarray, banned: np.ndarray, floors: np.ndarray, limit: int
     ) -> list[Matches]:
         """Score query rows against a whole cell in single precision, and the few that may count in double."""
         members, parts = self.members[cell], []
+        (labels, label_of), weights = np.unique(self.labels[members], return_inverse=True), self.weights[members, None]
         banned = banned[:, self.cell_of[banned[1]] == cell]
         step = np.clip(SCORES_AT_ONCE // len(members), 1, QUERIES_AT_ONCE)
         for start in range(0, len(rows), step):
             some = rows[start : start + step]
-            asking = queries[some]
-            rough = self.rough[cell] @ asking.astype(np.float32).T
+            asking = queries.take(some)
+            rough = self.rough[cell] @ asking.dense.astype(np.float32).T
+            if (shares := asking.weights_of(labels)).any():
+                rough += weights.astype(np.float32) * shares.astype(np.float32)[label_of]
             banned_rows, banned_positions = banned[:, np.isin(banned[0], some)]
             rough[np.searchsorted(members, banned_positions), np.searchsorted(some, banned_rows)] = -np.inf
-            margins = TIE_MARGIN + 2 * self.rough_error * np.linalg.norm(asking, axis=1)
+            margins = TIE_MARGIN + 2 * self.rough_error * asking.lengths()
             at_least = _raised(floors[some], rough, limit) if np.isneginf(floors[some]).any() else floors[some]
             chosen = rough > (at_least - margins).astype(np.float32)
             if np.count_nonzero(chosen) > CROWD * limit * len(some):
-                chosen &= _front_of_crowd(np.where(chosen, self.vectors[members] @ asking.T, -np.inf), limit)
+                exact = self.vectors[members] @ asking.dense.T + weights * shares[label_of]
+                chosen &= _front_of_crowd(np.where(chosen, exact, -np.inf), limit)
             places, columns = np.divmod(np.flatnonzero(chosen), len(some))
-            scores = np.vecdot(self.vectors[members[places]], asking[columns])
+            scores = np.vecdot(self.vectors[members[places]], asking.dense[columns])
+            scores += weights[places, 0] * shares[label_of[places], columns]
             parts.append(Matches(some[columns], members[places], scores))
         return parts
 
 
+def _highest(values: np.ndarray, count: int) -> np.ndarray:
+    """Which ``count`` values of each row are its highest."""
+    chosen, count = np.zeros(values.shape, dtype=bool), min(count, values.shape[1])
+    np.put_along_axis(chosen, np.argpartition(values, -count, axis=1)[:, -count:], True, axis=1)
+    return chosen
+
+
 def _rounded(scores: np.ndarray) -> np.ndarray:
     return np.rint(scores * 10.0**SCORE_DECIMALS)
 

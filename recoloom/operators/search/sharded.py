@@ -5,6 +5,7 @@ A query travels only to the shards that may improve its list. A shard's queries
 lanes of one task each, which bounds their work however popular the shard is.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import replace
 from math import ceil
@@ -16,14 +17,20 @@ from pyspark.sql import functions as F
 
 from recoloom.functions.arithmetic import floor_div
 from recoloom.functions.literals import array_literal
-from recoloom.operators.arrays import to_matrix
+from recoloom.operators.arrays import ship_with_tasks
 from recoloom.operators.joins import lookup
 from recoloom.operators.lineage import materialize
 from recoloom.operators.ranking import best_first, top_per_group
-from recoloom.operators.search.shard import CellIndex
+from recoloom.operators.search.indexing import Trial
+from recoloom.operators.search.points import Points
+from recoloom.operators.search.shard import HOME_CELLS, CellIndex, in_slices
 from recoloom.operators.search.spec import Search
 from recoloom.session import task_count
 
+ship_with_tasks(__name__)
+
+logger = logging.getLogger(__name__)
+
 # More lanes even out their different costs, but each needs its own copy of the shard.
 LANES_PER_CORE = 2
 
@@ -39,14 +46,22 @@ class ShardedCandidates:
         self.candidates = placed.withColumn("shard", floor_div(place_in_line, capacity))
         self.exclusions = None if excluded is None else self._by_shard(excluded)
 
-    def best_for(self, queries: DataFrame) -> DataFrame:
+    def best_for(self, queries: DataFrame, trial: Trial) -> DataFrame:
         """Ranked matches for a table of ``id``, ``vector``, ``excluded`` and ``floor``."""
-        if self.index.probes is None and not self.search.per_group:
-            # The last score of a list from a single cell is a floor that lets the exact sweep skip other cells.
-            last = self._sweep(queries, replace(self.index, probes=1)).where(F.col("rank") == self.search.limit)
+        homes = replace(self.index, probes=HOME_CELLS)
+        if self.index.probes is None and not self.search.per_group and self._floors_pay(homes, trial):
+            # The last score of a list from a few cells is a floor that lets the exact sweep skip other cells.
+            last = self._sweep(queries, homes).where(F.col("rank") == self.search.limit)
             queries = queries.drop("floor").join(last.select("query_id", "score").toDF("id", "floor"), "id", "left")
         return self._sweep(queries, self.index)
 
+    def _floors_pay(self, homes: CellIndex, trial: Trial) -> bool:
+        """Whether two sweeps, the first for floors, take fewer visits than one to every shard."""
+        sweeps = [_shards_to_visit(index, self.capacity, trial.queries, trial.floors) for index in (homes, self.index)]
+        (first, second), shards = (visited.sum(axis=1).mean() for visited in sweeps), sweeps[0].shape[1]
+        logger.info("with floors, a query visits %.1f and then %.1f of %d shards", first, second, shards)
+        return first + second < shards
+
     def _by_shard(self, excluded: DataFrame) -> DataFrame:
         """A query's excluded ids as one set per shard, which the shard's size bounds."""
         homes = self.candidates.select(F.col("id").alias("match_id"), "shard")
@@ -68,17 +83,12 @@ class ShardedCandidates:
 
     def _visits(self, queries: DataFrame, index: CellIndex) -> DataFrame:
         """A row for each query and ``shard`` that holds part of a cell worth its visit."""
-        similarity, cell_ends = self.search.similarity, index.sizes.cumsum()
-        shard_starts = np.arange(0, cell_ends[-1], self.capacity)
-        first_cell = np.searchsorted(cell_ends, shard_starts, side="right")
-        last_cell = np.searchsorted(cell_ends, np.minimum(shard_starts + self.capacity, cell_ends[-1]))
+        similarity, capacity = self.search.similarity, self.capacity
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                vectors = similarity.prepare(to_matrix(batch["vector"]))
-                wanted = index.worth_a_visit(vectors, batch["floor"].fill_null(-np.inf).to_numpy())
-                so_far = wanted.cumsum(axis=1, dtype=np.int16)
-                visited = wanted[:, first_cell] | (so_far[:, last_cell] > so_far[:, first_cell])
+            for batch in in_slices(batches, len(index.cells)):
+                floors = batch["floor"].fill_null(-np.inf).to_numpy()
+                visited = _shards_to_visit(index, capacity, similarity.prepare(Points.of(batch)), floors)
                 offsets = np.append(0, visited.sum(axis=1).cumsum())
                 yield batch.append_column("shards", pa.ListArray.from_arrays(offsets, np.nonzero(visited)[1]))
 
@@ -102,6 +112,17 @@ class ShardedCandidates:
         return [side.repartitionById(max(1, int(lanes.sum())), "lane").groupBy("lane") for side in sides]
 
 
+def _shards_to_visit(index: CellIndex, capacity: int, queries: Points, floors: np.ndarray) -> np.ndarray:
+    """Queries by shards: whether the shard holds part of a cell that is worth a visit."""
+    cell_ends = index.sizes.cumsum()
+    shard_starts = np.arange(0, cell_ends[-1], capacity)
+    first_cell = np.searchsorted(cell_ends, shard_starts, side="right")
+    last_cell = np.searchsorted(cell_ends, np.minimum(shard_starts + capacity, cell_ends[-1]))
+    wanted = index.worth_a_visit(queries, floors)
+    so_far = wanted.cumsum(axis=1, dtype=np.int32)
+    return wanted[:, first_cell] | (so_far[:, last_cell] > so_far[:, first_cell])
+
+
 def _value_for(column: str, values: np.ndarray) -> Column:
     return array_literal(values.tolist(), "bigint")[F.col(column).cast("int")]
 

@@ -8,9 +8,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from recoloom.operators.arrays import ship_with_tasks, to_matrix, whole
+from recoloom.operators.arrays import ship_with_tasks, whole
 from recoloom.operators.search.cells import Cosine, Similarity
-from recoloom.operators.search.shard import CellIndex, Shard
+from recoloom.operators.search.points import Points
+from recoloom.operators.search.shard import CellIndex, Shard, in_slices
 
 ship_with_tasks(__name__)
 
@@ -19,7 +20,8 @@ ship_with_tasks(__name__)
 class Search:
     """The ``limit`` best candidates by ``similarity``; scores that tie go to the smaller id.
 
-    ``per_group`` gives a separate list for each value of the candidates' ``group`` column.
+    ``per_group`` gives a separate list for each value of the candidates' ``group`` column, or only
+    for the one that a query names if the queries have that column too.
     ``recall`` makes the search approximate: it aims to find that share of the exact matches, and
     still reports true scores. ``shard_bytes`` bounds the candidates that a task holds in memory.
     """
@@ -48,11 +50,16 @@ class Search:
         """Inside a task: the ranked matches for batches of ``id``, ``vector``, ``excluded`` and ``floor``."""
         parts = _split_by_group(candidates) if self.per_group else [candidates]
         shards = [Shard(part, self.similarity, index) for part in parts]
-        for batch in queries:
-            vectors = self.similarity.prepare(to_matrix(batch["vector"]))
-            floors = batch["floor"].fill_null(-np.inf).to_numpy()
+        for every in in_slices(queries, len(index.cells) if index else 1):
+            prepared = self.similarity.prepare(Points.of(every))
             for part, shard in zip(parts, shards):
-                matches, ranks = shard.search(vectors, batch["excluded"], floors, self.limit)
+                batch, points = every, prepared
+                if "group" in every.schema.names:
+                    if not len(asking := np.flatnonzero(pc.equal(every["group"], part["group"][0]))):
+                        continue
+                    batch, points = every.take(asking), prepared.take(asking)
+                floors = batch["floor"].fill_null(-np.inf).to_numpy()
+                matches, ranks = shard.search(points, batch["excluded"], floors, self.limit)
                 columns = {
                     "query_id": batch["id"].take(matches.rows),
                     "rank": ranks.astype(np.int32),

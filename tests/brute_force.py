@@ -10,9 +10,10 @@ from tests.support import records, sql_rows
 WEIGHTS = {"like": 2, "add_to_cart": 3, "review": 4, "purchase": 5}
 
 
-def best(scores: dict, count: int) -> dict:
+def best(scores: dict, count: int, without=()) -> dict:
     """The highest scores in rank order."""
-    return dict(sorted(scores.items(), key=lambda entry: (-round(entry[1], 9), entry[0]))[:count])
+    allowed = (entry for entry in scores.items() if entry[0] not in without)
+    return dict(sorted(allowed, key=lambda entry: (-round(entry[1], 9), entry[0]))[:count])
 
 
 def cosine(left: np.ndarray, right: np.ndarray, min_length: float = 1e-300) -> float:
@@ -93,10 +94,10 @@ class Recommender:
         )
         return {product: cosine(profile, vector) for product, vector in self.content.items()}
 
-    def blend(self, user: str, count: int) -> dict[str, float]:
+    def blend(self, user: str, count: int, without=()) -> dict[str, float]:
         rows = len(self.history(user))
         weight = 0.2 if rows < 5 else 0.4 if rows < 15 else 0.6 if rows < 30 else 0.7
-        cf, cb = best(self.cf_scores(user), 2 * count), best(self.cb_scores(user), 2 * count)
+        cf, cb = best(self.cf_scores(user), 2 * count, without), best(self.cb_scores(user), 2 * count, without)
         scores = {
             product: weight * np.clip(cf.get(product, 0) / 10, 0, 1) + (1 - weight) * np.clip(cb.get(product, 0), 0, 1)
             for product in cf | cb

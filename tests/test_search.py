@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 
 from recoloom.operators.arrays import to_vectors
 from recoloom.operators.matrices import Vectors
-from recoloom.operators.search import Cosine, DotProduct, Search, nearest, neighbours
-from recoloom.operators.search.shard import CellIndex
+from recoloom.operators.search import Cosine, DotProduct, PartedCosine, Search, nearest, neighbours
+from recoloom.operators.search.points import Points
+from recoloom.operators.search.shard import CellIndex, Shard
 from tests.brute_force import assert_same_lists, best, cosine, lists_by
 from tests.support import frame, records
 
@@ -32,7 +33,7 @@ def awkward(count: int, seed: int) -> np.ndarray:
 
 
 def best_allowed(similarity, query: np.ndarray, candidates, banned, limit: int) -> dict:
-    score = cosine if isinstance(similarity, Cosine) else np.dot
+    score = np.dot if isinstance(similarity, DotProduct) else cosine
     return best({other: float(score(query, vector)) for other, vector in candidates if other not in banned}, limit)
 
 
@@ -106,36 +107,86 @@ def test_senseless_searches_are_refused(options):
         replace(Search(5), **options)
 
 
-@settings(max_examples=200, deadline=None, database=None)
+def search_in_one_task(search: Search, queries: dict, candidates: pa.Table, cell_count: int, sample_size: int) -> dict:
+    index, count = None, len(queries["vector"])
+    if cell_count:
+        points = search.similarity.prepare(Points.of(candidates))
+        cells = search.similarity.fit_cells(points.take(np.arange(min(sample_size, len(points)))), cell_count)
+        cell = cells.place(points)
+        extents = cells.extents(points, cell)
+        reach = np.zeros((len(cells), extents.shape[1]))
+        reach[np.unique(cell)] = [extents[cell == number].max(axis=0) for number in np.unique(cell)]
+        candidates = candidates.append_column("cell", pa.array(cell))
+        index = CellIndex(cells, np.bincount(cell, minlength=len(cells)), reach)
+    batch = pa.record_batch(queries | {"id": np.arange(count), "floor": pa.nulls(count, pa.float64())})
+    return as_lists(pa.Table.from_batches(search.answer([batch], candidates, index)))
+
+
+def as_labels(weights: np.ndarray) -> pa.Array:
+    listed = [[(f"label {place}", row[place]) for place in np.flatnonzero(row)] for row in weights]
+    return pa.array(listed, pa.list_(pa.struct({"label": pa.string(), "weight": pa.float64()})))
+
+
+@settings(max_examples=300, deadline=None, database=None)
 @given(
     seed=st.integers(0, 10**6),
     count=st.integers(1, 150),
     limit=st.integers(1, 12),
-    cell_count=st.integers(0, 9),
-    similarity=st.sampled_from([Cosine(), DotProduct()]),
+    cell_count=st.integers(0, 30),
+    similarity=st.sampled_from([Cosine(), DotProduct(), PartedCosine((1, 3))]),
 )
 def test_skipping_cells_never_changes_a_list_full_of_ties(seed, count, limit, cell_count, similarity):
     rng = np.random.default_rng(seed)
     queries, vectors = (rng.integers(-2, 3, size=(rows, 3)).astype(float) for rows in (12, count))
     ids = rng.permutation(count)
     banned = [rng.choice(count, rng.integers(count + 1)).tolist() for _ in queries]
-    candidates, index = pa.table({"id": ids, "vector": to_vectors(vectors)}), None
-    if cell_count:
-        cells = similarity.fit_cells(similarity.prepare(vectors[:40]), cell_count)
-        cell, extent = cells.place(similarity.prepare(vectors))
-        reach = np.array([extent[cell == number].max(initial=0.0) for number in range(len(cells))])
-        candidates = candidates.append_column("cell", pa.array(cell))
-        index = CellIndex(cells, np.bincount(cell, minlength=len(cells)), reach)
-    batch = pa.record_batch(
-        {
-            "id": np.arange(12),
-            "vector": to_vectors(queries),
-            "excluded": pa.array(banned, pa.list_(pa.int64())),
-            "floor": pa.nulls(12, pa.float64()),
-        }
-    )
-    found = pa.Table.from_batches(Search(limit, similarity).answer([batch], candidates, index))
+    candidates = {"id": ids, "vector": to_vectors(vectors)}
+    asking = {"vector": to_vectors(queries), "excluded": pa.array(banned, pa.list_(pa.int64()))}
+    if isinstance(similarity, PartedCosine):
+        shares, own = rng.integers(0, 3, size=(12, 6)) / 2, np.eye(7, 6)[rng.integers(7, size=count)]
+        asking["labels"], candidates["labels"] = as_labels(shares), as_labels(own)
+        queries, vectors = np.hstack([queries, shares]), np.hstack([vectors, own])
     expected = {
         own: best_allowed(similarity, query, zip(ids, vectors), banned[own], limit) for own, query in enumerate(queries)
     }
-    assert_same_lists(as_lists(found), expected)
+    found = search_in_one_task(Search(limit, similarity), asking, pa.table(candidates), cell_count, sample_size=40)
+    assert_same_lists(found, expected)
+
+
+def made_up_catalog(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """One-hot brands with a price and a rating, and one-hot categories."""
+    rng = np.random.default_rng(count)
+    scales = np.column_stack([rng.lognormal(size=count) - 1.5, rng.integers(25, 51, size=count) / 50])
+    return np.hstack([np.eye(11, 10)[rng.integers(11, size=count)], scales]), np.eye(8)[rng.integers(8, size=count)]
+
+
+def test_the_share_of_pairs_scored_falls_as_the_catalog_grows(monkeypatch):
+    scan, scored = Shard._scan, []
+
+    def counting(shard, cell, queries, rows, *rest):
+        scored.append(len(shard.members[cell]) * len(rows))
+        return scan(shard, cell, queries, rows, *rest)
+
+    monkeypatch.setattr(Shard, "_scan", counting)
+    tastes, liked = (part.reshape(100, 6, -1).mean(axis=1) for part in made_up_catalog(600))
+    asking = {"vector": to_vectors(tastes), "labels": as_labels(liked), "excluded": pa.nulls(100, pa.list_(pa.int64()))}
+    search, shares = Search(10, PartedCosine((10, 11, 12))), []
+    for count in (1_000, 8_000, 64_000):
+        dense, own = made_up_catalog(count)
+        candidates = pa.table({"id": np.arange(count), "vector": to_vectors(dense), "labels": as_labels(own)})
+        expected = search_in_one_task(search, asking, candidates, 0, 0)
+        scored.clear()
+        cell_count = int(search.similarity.cells_per_root * count**0.5)
+        assert_same_lists(search_in_one_task(search, asking, candidates, cell_count, 40 * cell_count), expected)
+        shares.append(sum(scored) / (100 * count))
+    assert shares[0] > 1.5 * shares[1] > 3 * shares[2]
+    assert shares[2] < 0.05
+
+
+def test_labelled_vectors_over_many_shards(spark):
+    dense, own = made_up_catalog(600)
+    vectors = np.hstack([dense, own])
+    rows = spark.createDataFrame(pa.table({"id": range(600), "vector": to_vectors(dense), "labels": as_labels(own)}))
+    found = neighbours(Vectors(rows), Search(3, PartedCosine((10, 11, 12)), shard_bytes=5_000))
+    expected = {at: best_allowed(Cosine(), vectors[at], enumerate(vectors), {at}, 3) for at in range(0, 600, 10)}
+    assert_same_lists(as_lists(found.where("query_id % 10 = 0")), expected)
