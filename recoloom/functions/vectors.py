@@ -1,5 +1,7 @@
 """Arithmetic on ``array<double>`` columns."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,13 +10,16 @@ def dot(left: Column | str, right: Column | str) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
 
 
-def norm(vector: Column | str) -> Column:
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
+def _weight_of(labels: Column, label: Column) -> Column:
+    return F.zeroifnull(F.get(F.filter(labels, lambda entry: entry["label"] == label), 0)["weight"])
 
 
-def cosine(left: Column | str, right: Column | str) -> Column:
-    """Cosine of the angle between two vectors; 0 if either is all zeros."""
-    return F.coalesce(F.try_divide(dot(left, right), norm(left) * norm(right)), F.lit(0.0))
+def cosine(left: Column, right: Column) -> Column:
+    """Cosine of two structs of a dense ``vector`` and sparse ``labels``, few on the right; 0 if either is all zeros."""
+    own, other = (F.concat(side["vector"], side["labels"]["weight"]) for side in (left, right))
+    aligned = F.transform(right["labels"], lambda entry: _weight_of(left["labels"], entry["label"]))
+    product = dot(F.concat(left["vector"], aligned), other)
+    return F.coalesce(F.try_divide(product, F.sqrt(dot(own, own)) * F.sqrt(dot(other, other))), F.lit(0.0))
 
 
 def direction(vector: str) -> Column:
@@ -28,3 +33,13 @@ def direction(vector: str) -> Column:
 
 def zeros(width: int) -> Column:
     return F.array_repeat(F.lit(0.0), width)
+
+
+def laid_out(entries: Column, value: Callable[[Column], Column], width: int) -> Column:
+    """A dense vector from a column of structs in the order of their ``place``; other places are 0."""
+
+    def gap(end: Column, before: Column) -> Column:
+        return F.array_repeat(F.lit(0.0), (end - F.zeroifnull(F.get(entries, before)["place"] + 1)).cast("int"))
+
+    stretches = F.transform(entries, lambda entry, at: F.array_append(gap(entry["place"], at - 1), value(entry)))
+    return F.concat(F.flatten(stretches), gap(F.lit(width), F.size(entries) - 1))

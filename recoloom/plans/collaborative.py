@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoloom.functions.behavior import has_both_ids
-from recoloom.operators.matrices import Vectors
+from recoloom.functions.vectors import zeros
+from recoloom.operators.joins import as_dimension, lookup
+from recoloom.operators.matrices import Vectors, multiply
 from recoloom.operators.ordered import row_numbers
 from recoloom.operators.search import Cosine, DotProduct, Search, nearest, neighbours
 from recoloom.operators.svd import Decomposition, truncated_svd
@@ -16,6 +18,9 @@ from recoloom.plans.quality import both_entities
 
 RANK = 50
 SEED = 42
+COLD_START_REASON = "popular_item_cold_start"
+
+FOLDED = ("user_id", "is_new", "refreshed", "known_products", "unknown_products", "factors")
 
 # Factor vectors shorter than this are numerical noise.
 FACTOR_COSINE = Cosine(min_length=1e-9)
@@ -49,6 +54,49 @@ def fit(pairs: DataFrame, rank: int = RANK) -> FactorModel:
     return FactorModel.of(decompose(pairs, rank))
 
 
+def _product_counts(pairs: DataFrame, product_factors: DataFrame) -> DataFrame:
+    """How many of each user's different ``pairs`` have a product with factors, and how many don't."""
+    known = as_dimension(product_factors.select(F.col("id").alias("product_id"), F.lit(True).alias("known")))
+    by_user = lookup(pairs, known, "product_id").groupBy("user_id")
+    return by_user.agg(
+        F.count("known").alias("known_products"), F.count_if(F.isnull("known")).alias("unknown_products")
+    )
+
+
+def foldable_users(model: FactorModel, pairs: DataFrame) -> DataFrame:
+    """A model's users in the form of :func:`fold_in`, given the ``pairs`` that it was trained on."""
+    users = model.users.toDF("user_id", "factors").join(_product_counts(pairs, model.products), "user_id", "left")
+    return users.fillna(0).withColumns({"is_new": F.lit(False), "refreshed": F.lit(False)}).select(*FOLDED)
+
+
+def fold_in(scores: DataFrame, first_met: DataFrame, products: Vectors) -> DataFrame:
+    """What new pair ``scores`` add to their users' factors, and the pairs ``first_met`` to their counts of products.
+
+    A user's factors are their row of scores times the product factors, so further scores simply add to them.
+    """
+    sums = multiply(scores.toDF("row", "column", "value"), products).toDF("user_id", "factors")
+    counts = _product_counts(first_met, products.table)
+    users = scores.select("user_id").distinct().join(counts, "user_id", "left").join(sums, "user_id", "left")
+    added = {
+        "is_new": F.lit(True),
+        "refreshed": F.isnotnull("factors"),
+        "factors": F.coalesce("factors", zeros(products.width)),
+    }
+    return users.fillna(0).withColumns(added).select(*FOLDED)
+
+
+def merge_folded(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The users of :func:`fold_in` with what they had ``earlier``."""
+    both = new.join(earlier.select("user_id", F.struct("*").alias("old")), "user_id", "left")
+    return both.select(
+        "user_id",
+        F.coalesce("old.is_new", "is_new").alias("is_new"),
+        F.greatest("old.refreshed", "refreshed").alias("refreshed"),
+        *((F.col(name) + F.zeroifnull(f"old.{name}")).alias(name) for name in ("known_products", "unknown_products")),
+        F.coalesce(F.zip_with("factors", "old.factors", lambda now, then: now + then), "factors").alias("factors"),
+    )
+
+
 def dense_id_index(interactions: DataFrame) -> DataFrame:
     """Number users and products from 0 in id order: their row and column in the score matrix."""
     ids = interactions.where(has_both_ids()).select(both_entities()).distinct()
@@ -61,16 +109,12 @@ def top_products(user_factors: DataFrame, product_factors: DataFrame, count: int
     return lists.as_recommendations(matches)
 
 
-def _listed(factors: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
-    return factors.join(ids.select(F.col(id_column).alias("id")), "id", "left_semi")
-
-
 def best_matches(
     users: DataFrame, model: FactorModel, catalog: DataFrame, count: int = 10, seen: DataFrame | None = None
 ) -> DataFrame:
     """:func:`top_products` from the catalog, for those of ``users`` who have factors."""
-    offered = _listed(model.products, catalog, "product_id")
-    return top_products(_listed(model.users, users, "user_id"), offered, count, seen)
+    offered = lists.with_ids(model.products, catalog, "product_id")
+    return top_products(lists.with_ids(model.users, users, "user_id"), offered, count, seen)
 
 
 def recommend(
@@ -79,20 +123,25 @@ def recommend(
     """:func:`best_matches`, and the best-rated products for the users without factors."""
     unknown = lists.users_without(users, model.users.withColumnRenamed("id", "user_id"))
     personal = best_matches(users, model, catalog, count, seen).withColumn("reason", F.lit("collaborative_filtering"))
-    fallback = lists.best_rated_for(unknown, catalog, count).withColumn("reason", F.lit("popular_item_cold_start"))
-    return personal.union(fallback.drop("cb_score"))
+    fallback = lists.best_rated_for(unknown, catalog, count, seen).drop("cb_score")
+    return personal.union(fallback.withColumn("reason", F.lit(COLD_START_REASON)))
 
 
-def similar_users(model: FactorModel, count: int = 10, recall: float | None = None) -> DataFrame:
-    """Each user's closest other users by the cosine of their factors; with ``recall``, about that share of them."""
-    matches = neighbours(Vectors(model.users), Search(count, FACTOR_COSINE, recall=recall))
+def similar_users(
+    model: FactorModel, count: int = 10, recall: float | None = None, only: DataFrame | None = None
+) -> DataFrame:
+    """The closest others of each user, or ``only`` of some, by cosine; with ``recall``, about that share of them."""
+    everyone = Vectors(model.users)
+    asking = everyone if only is None else Vectors(lists.with_ids(everyone.table, only, "user_id"))
+    matches = neighbours(asking, Search(count, FACTOR_COSINE, recall=recall), among=everyone)
     return lists.as_neighbours(matches, "user_id", "similar_user_id")
 
 
-def similar_items(model: FactorModel, catalog: DataFrame, count: int = 10) -> DataFrame:
-    """Each product's closest other catalog products by the cosine of their factors."""
-    listed = Vectors(_listed(model.products, catalog, "product_id"))
-    matches = neighbours(Vectors(model.products), Search(count, FACTOR_COSINE), among=listed)
+def similar_items(model: FactorModel, catalog: DataFrame, count: int = 10, only: DataFrame | None = None) -> DataFrame:
+    """The closest other catalog products of each product, or ``only`` of some, by the cosine of their factors."""
+    listed = Vectors(lists.with_ids(model.products, catalog, "product_id"))
+    asking = model.products if only is None else lists.with_ids(model.products, only, "product_id")
+    matches = neighbours(Vectors(asking), Search(count, FACTOR_COSINE), among=listed)
     return lists.as_neighbours(matches, "product_id", "similar_product_id")
 
 

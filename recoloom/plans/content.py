@@ -1,50 +1,75 @@
 """The content-based model: products as feature vectors, users as the weighted mean of what they touched."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoloom.functions.behavior import interaction_weight
 from recoloom.functions.product import scaled_rating
 from recoloom.functions.vectors import cosine, zeros
 from recoloom.operators.joins import as_dimension, lookup
+from recoloom.operators.lineage import materialize
 from recoloom.operators.matrices import Vectors, multiply
 from recoloom.operators.ranking import SCORE_DECIMALS, best_first, top_per_group
 from recoloom.operators.search import Search, nearest, neighbours
 from recoloom.operators.spread import pair_with_all
 from recoloom.plans import lists
-from recoloom.plans.encoding import ContentSpace
+from recoloom.plans.encoding import CONTENT, LABELS, ContentSpace, category_of
 
 
-def user_profiles(interactions: DataFrame, space: ContentSpace) -> DataFrame:
-    """Each user's ``vector``, ``total_interactions`` and ``total_weight``. Unknown products count as zeros."""
-    weighted = interactions.where(F.col("user_id").isNotNull()).withColumn("weight", interaction_weight())
-    pairs = weighted.groupBy("user_id", "product_id").sum("weight").toDF("row", "column", "value")
-    totals = weighted.groupBy("user_id").agg(
-        F.count("*").alias("total_interactions"), F.sum("weight").alias("total_weight")
+def _labels() -> Column:
+    """Aggregate over rows of ``label`` and ``weight``: the labels in order."""
+    return F.sort_array(F.collect_list(F.when(F.col("label").isNotNull(), F.struct("label", "weight")))).alias("labels")
+
+
+def _as_means(totals: DataFrame) -> DataFrame:
+    """Profiles from weighted sums."""
+    weight = F.col("total_weight")
+    return totals.select(
+        "user_id",
+        F.transform("vector", lambda total: total / weight).alias("vector"),
+        F.transform("labels", lambda entry: entry.withField("weight", entry["weight"] / weight)).alias("labels"),
+        "total_interactions",
+        weight,
     )
-    sums = multiply(pairs, space.products).withColumnRenamed("id", "user_id")
-    mean = F.transform("vector", lambda total: total / F.col("total_weight"))
-    return totals.join(sums.hint("merge"), "user_id", "left").select(
-        "user_id", F.coalesce(mean, zeros(len(space.features))).alias("vector"), "total_interactions", "total_weight"
+
+
+def user_profiles(interactions: DataFrame, space: ContentSpace) -> DataFrame:
+    """Each user's content, ``total_interactions`` and ``total_weight``. Unknown products count as zeros."""
+    by_pair = interactions.where(F.col("user_id").isNotNull()).groupBy("user_id", "product_id")
+    pairs = materialize(by_pair.agg(F.sum(interaction_weight()).alias("weight"), F.count("*").alias("times")))
+    categories = space.products.for_joining().select("id", category_of("labels")).toDF("product_id", "label")
+    totals = (
+        lookup(pairs, categories, "product_id")
+        .groupBy("user_id", "label")
+        .agg(F.sum("weight").alias("weight"), F.sum("times").alias("times"))
+        .groupBy("user_id")
+        .agg(_labels(), F.sum("times").alias("total_interactions"), F.sum("weight").alias("total_weight"))
     )
+    sums = multiply(pairs.drop("times").toDF("row", "column", "value"), space.products).toDF("user_id", "vector")
+    both = totals.join(sums.hint("merge"), "user_id", "left")
+    return _as_means(both.withColumn("vector", F.coalesce("vector", zeros(len(space.features)))))
 
 
 def merge_profiles(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """The profiles of the users in ``new`` as if their ``earlier`` interactions had been counted with it."""
     both = new.join(earlier.select("user_id", F.struct("*").alias("old")), "user_id", "left")
-    new_weight, old_weight = F.col("total_weight"), F.coalesce("old.total_weight", F.lit(0.0))
-    weight = new_weight + old_weight
-    mean = F.zip_with("vector", "old.vector", lambda now, then: (now * new_weight + then * old_weight) / weight)
-    return both.select(
+
+    def total(now: Column, then: Column) -> Column:
+        return F.zeroifnull(now * F.col("total_weight")) + F.zeroifnull(then * F.col("old.total_weight"))
+
+    maps = (F.map_from_entries(F.coalesce(labels, F.array())) for labels in ("labels", "old.labels"))
+    labels = F.sort_array(F.map_entries(F.map_zip_with(*maps, lambda _, now, then: total(now, then))))
+    totals = both.select(
         "user_id",
-        F.coalesce(mean, "vector").alias("vector"),
-        (F.col("total_interactions") + F.coalesce("old.total_interactions", F.lit(0))).alias("total_interactions"),
-        weight.alias("total_weight"),
+        F.zip_with("vector", F.coalesce("old.vector", F.array()), total).alias("vector"),
+        labels.cast(LABELS).alias("labels"),
+        *((F.col(name) + F.zeroifnull(f"old.{name}")).alias(name) for name in ("total_interactions", "total_weight")),
     )
+    return _as_means(totals)
 
 
-def _as_queries(profiles: DataFrame) -> DataFrame:
-    return profiles.select(F.col("user_id").alias("id"), "vector")
+def _as_queries(profiles: DataFrame, *further: Column) -> DataFrame:
+    return profiles.select(F.col("user_id").alias("id"), *CONTENT, *further)
 
 
 def best_matches(
@@ -55,60 +80,89 @@ def best_matches(
     recall: float | None = None,
 ) -> DataFrame:
     """The products closest to each profile, without the pairs in ``seen``; with ``recall``, about that share."""
-    matches = nearest(_as_queries(profiles), space.products, Search(count, recall=recall), lists.as_exclusions(seen))
-    return lists.as_recommendations(matches)
+    search = Search(count, space.similarity, recall=recall)
+    return lists.as_recommendations(nearest(_as_queries(profiles), space.products, search, lists.as_exclusions(seen)))
 
 
 def recommend(
-    users: DataFrame, profiles: DataFrame, space: ContentSpace, catalog: DataFrame, count: int = 10
+    users: DataFrame,
+    profiles: DataFrame,
+    space: ContentSpace,
+    catalog: DataFrame,
+    count: int = 10,
+    seen: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`best_matches` for the ``users`` with a profile, the best-rated products for the others."""
     known, unknown = profiles.join(users, "user_id", "left_semi"), lists.users_without(users, profiles)
-    personal = best_matches(known, space, count).withColumn("reason", F.lit("content_based_user_profile"))
-    fallback = lists.best_rated_for(unknown, catalog, count).withColumn("reason", F.lit("cold_start_highest_rated"))
-    return personal.union(fallback.drop("cf_score"))
+    personal = best_matches(known, space, count, seen).withColumn("reason", F.lit("content_based_user_profile"))
+    fallback = lists.best_rated_for(unknown, catalog, count, seen).drop("cf_score")
+    return personal.union(fallback.withColumn("reason", F.lit("cold_start_highest_rated")))
+
+
+def _best_per_category(queries: DataFrame, space: ContentSpace, count: int) -> DataFrame:
+    grouped = Vectors(space.products.table.withColumn("group", category_of("labels")).dropna(subset="group"))
+    matches = nearest(queries, grouped, Search(count, space.similarity, per_group=True))
+    return lists.as_recommendations(matches).withColumnRenamed("group", "category")
+
+
+def _best_rated_per_category(catalog: DataFrame, count: int) -> DataFrame:
+    rated = catalog.select("category", "product_id", scaled_rating(F.col("rating")).alias("score")).dropna()
+    return top_per_group(rated, ["category"], best_first("score", "product_id"), count, "rec_rank")
+
+
+def _personal_or_not(personal: DataFrame, fallback: DataFrame) -> DataFrame:
+    columns = ["user_id", "category", "rec_rank", "product_id", "score"]
+    return personal.select(*columns, F.lit(True).alias("personalized")).union(fallback.select(*columns, F.lit(False)))
 
 
 def recommend_per_category(
     users: DataFrame, profiles: DataFrame, space: ContentSpace, catalog: DataFrame, count: int = 10
 ) -> DataFrame:
     """A list for each user and category: by profile where there is one, else by rating."""
-    categorized = catalog.where(F.col("category").isNotNull())
-    groups = categorized.select(F.col("product_id").alias("id"), F.col("category").alias("group"))
-    queries = _as_queries(profiles.join(users, "user_id", "left_semi"))
-    matches = nearest(queries, Vectors(space.products.for_joining().join(groups, "id")), Search(count, per_group=True))
-    personal = lists.as_recommendations(matches).withColumnRenamed("group", "category")
+    personal = _best_per_category(_as_queries(profiles.join(users, "user_id", "left_semi")), space, count)
+    fallback = pair_with_all(lists.users_without(users, profiles), _best_rated_per_category(catalog, count))
+    return _personal_or_not(personal, fallback)
 
-    rated = categorized.select("category", "product_id", scaled_rating(F.col("rating")).alias("score")).dropna()
-    best_rated = top_per_group(rated, ["category"], best_first("score", "product_id"), count, "rec_rank")
-    fallback = pair_with_all(lists.users_without(users, profiles), best_rated)
 
-    columns = ["user_id", "category", "rec_rank", "product_id", "score"]
-    return personal.select(*columns, F.lit(True).alias("personalized")).union(fallback.select(*columns, F.lit(False)))
+def recommend_in_categories(
+    wanted: DataFrame, profiles: DataFrame, space: ContentSpace, catalog: DataFrame, count: int = 10
+) -> DataFrame:
+    """The lists of :func:`recommend_per_category` for only the different pairs of ``user_id`` and ``category``."""
+    queries = _as_queries(lookup(wanted, profiles, "user_id", "inner"), F.col("category").alias("group"))
+    unknown = lookup(wanted, profiles.select("user_id"), "user_id", "left_anti")
+    fallback = lookup(unknown, _best_rated_per_category(catalog, count), "category", "inner")
+    return _personal_or_not(_best_per_category(queries, space, count), fallback)
 
 
-def similar_products(space: ContentSpace, count: int = 10, recall: float | None = None) -> DataFrame:
-    """Each product's closest other products; with ``recall``, about that share of them."""
-    matches = neighbours(space.products, Search(count, recall=recall))
+def similar_products(
+    space: ContentSpace, count: int = 10, recall: float | None = None, only: DataFrame | None = None
+) -> DataFrame:
+    """The closest other products of each product, or ``only`` of some; with ``recall``, about that share of them."""
+    asking = space.products if only is None else Vectors(lists.with_ids(space.products.table, only, "product_id"))
+    matches = neighbours(asking, Search(count, space.similarity, recall=recall), among=space.products)
     return lists.as_neighbours(matches, "product_id", "similar_product_id")
 
 
-def same_category_products(space: ContentSpace, catalog: DataFrame, count: int = 5) -> DataFrame:
-    """For each product the first other products of its category, in catalog order, with their cosine."""
-    products = catalog.join(space.products.for_joining().withColumnRenamed("id", "product_id"), "product_id")
-    entry = F.struct("place", "product_id", "vector", "product_name", "brand", "price")
+def same_category_products(
+    space: ContentSpace, catalog: DataFrame, count: int = 5, only: DataFrame | None = None
+) -> DataFrame:
+    """For each product, or ``only`` for some, the first others of its category in catalog order, with their cosine."""
+    contents = space.products.for_joining().select("id", F.struct(*CONTENT)).toDF("product_id", "content")
+    products = catalog.join(contents, "product_id")
+    entry = F.struct("place", "product_id", "content", "product_name", "brand", "price")
     # One more than asked for, since a product among the first leaves itself out.
     shelves = lists.first_per_category(products, count + 1).groupBy("category")
     shelves = as_dimension(shelves.agg(F.sort_array(F.collect_list(entry)).alias("shelf")))
     others = F.slice(F.filter("shelf", lambda other: other["product_id"] != F.col("product_id")), 1, count)
+    asking = products if only is None else products.join(only, "product_id", "left_semi")
     return (
-        lookup(products.select("product_id", "category", "vector"), shelves, "category", "inner")
-        .select("product_id", "category", "vector", F.posexplode(others).alias("position", "other"))
+        lookup(asking.select("product_id", "category", "content"), shelves, "category", "inner")
+        .select("product_id", "category", "content", F.posexplode(others).alias("position", "other"))
         .select(
             "product_id",
             (F.col("position") + 1).alias("sim_rank"),
             F.col("other.product_id").alias("similar_product_id"),
-            F.round(cosine("vector", "other.vector"), SCORE_DECIMALS).alias("score"),
+            F.round(cosine(F.col("content"), F.col("other.content")), SCORE_DECIMALS).alias("score"),
             "category",
             "other.product_name",
             "other.brand",

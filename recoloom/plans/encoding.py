@@ -1,7 +1,13 @@
-"""A product's content as a vector of named features."""
+"""A product's content as named features.
 
+Brands, price, rating and text have at most 120 features between them, which form a dense ``vector``.
+Categories can be any number, so ``labels`` lists only those that are present, each with its weight.
+"""
+
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,15 +19,18 @@ from recoloom.functions.sketches import estimated_quantile
 from recoloom.operators.lineage import materialize
 from recoloom.operators.matrices import Vectors
 from recoloom.operators.ordered import exact_percentiles
+from recoloom.operators.search import PartedCosine
 from recoloom.operators.spread import spread_evenly
-from recoloom.operators.summaries import collect_at_most, scalar_row
+from recoloom.operators.summaries import scalar_row, single_row
 from recoloom.plans import tfidf
-from recoloom.plans.features import MAX_WIDTH, leading_brands
+from recoloom.plans.features import leading_brands
 from recoloom.session import run_together
 
 FAMILIES = ("category", "brand", "price", "rating", "text")
 NORMALIZED = "normalized"
 ATTRIBUTES = ("product_id", "category", "brand", "price", "rating")
+CONTENT = ("vector", "labels")
+LABELS = "array<struct<label: string, weight: double>>"
 
 
 class Feature(NamedTuple):
@@ -33,11 +42,27 @@ class Feature(NamedTuple):
 
 @dataclass(frozen=True)
 class ContentSpace:
-    """A vector for each product, and the names of its places."""
+    """Each product's ``vector`` and ``labels``, and the names of the vector's places."""
 
     features: Sequence[Feature]
     products: Vectors
 
+    @property
+    def similarity(self) -> PartedCosine:
+        """The cosine, with each family as a part that a search can bound by itself."""
+        return PartedCosine(tuple(accumulate(Counter(family for family, _ in self.features).values())))
+
+    def family_sizes(self) -> dict[str, int]:
+        """How many features each of the :data:`FAMILIES` has."""
+        sizes = Counter(family for family, _ in self.features)
+        sizes["category"] = self.products.table.select(category_of("labels")).dropna().distinct().count()
+        return {family: sizes[family] for family in FAMILIES}
+
+
+def category_of(labels: str) -> Column:
+    """A product's category, from its ``labels``."""
+    return F.get(labels, 0)["label"].alias("category")
+
 
 class _Part(NamedTuple):
     """A stretch of the content vector."""
@@ -84,14 +109,10 @@ def _scale(family: str, value: Column) -> _Part:
 
 
 def _fit_attributes(catalog: DataFrame) -> list[_Part]:
-    categories, brands, prices = run_together(
-        catalog.sparkSession,
-        lambda: collect_at_most(catalog.select("category").dropna().distinct(), MAX_WIDTH, "categories"),
-        lambda: leading_brands(catalog).first().brands,
-        lambda: _price_moments(catalog).first(),
+    brands, prices = run_together(
+        catalog.sparkSession, lambda: leading_brands(catalog).first().brands, lambda: _price_moments(catalog).first()
     )
     return [
-        _one_hot("category", sorted(row.category for row in categories), F.col("category")),
         _one_hot("brand", sorted(brands), F.col("brand")),
         _scale("price", product.zscore(F.col("price"), prices)),
         _scale("rating", product.scaled_rating(F.col("rating"))),
@@ -100,7 +121,9 @@ def _fit_attributes(catalog: DataFrame) -> list[_Part]:
 
 def _assemble(catalog: DataFrame, parts: Sequence[_Part]) -> ContentSpace:
     parts = sorted(parts, key=lambda part: FAMILIES.index(part.family))
-    vectors = catalog.select("product_id", F.concat(*(part.values for part in parts))).toDF("id", "vector")
+    own = F.array(F.struct(F.col("category").alias("label"), F.lit(1.0).alias("weight")))
+    labels = F.filter(own, lambda entry: entry["label"].isNotNull()).cast(LABELS)
+    vectors = catalog.select("product_id", F.concat(*(part.values for part in parts)), labels).toDF("id", *CONTENT)
     return ContentSpace([Feature(part.family, name) for part in parts for name in part.names], Vectors(vectors))
 
 
@@ -140,31 +163,33 @@ def full_space(catalog: TextCatalog) -> ContentSpace:
 
 
 def named_values(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """Replace ``vector`` by a row of ``family``, ``feature`` and ``feature_value`` for each feature that is present.
+    """Replace the content by a row of ``family``, ``feature`` and ``feature_value`` for each feature that is present.
 
     Scaled price and rating always are. All other features are positive where they are present.
     """
-    names = array_literal((name._asdict() for name in features), "struct<family: string, feature: string>")
+    dense = array_literal((name._asdict() for name in features), "struct<family: string, feature: string>")
     always = [features.index(Feature(family, NORMALIZED)) for family in ("price", "rating")]
-    before, after = rows.columns[: rows.columns.index("vector")], rows.columns[rows.columns.index("vector") + 1 :]
-    return (
-        rows.select(*before, *after, F.posexplode_outer("vector").alias("position", "feature_value"))
-        .where((F.col("feature_value") != 0) | F.col("position").isin(always))
-        .withColumn("name", names[F.col("position")])
-        .select(*before, "name.*", "feature_value", *after)
+    key, *further = rows.drop(*CONTENT).columns
+    position, name = F.col("position"), F.get(dense, "position")
+    each = rows.select("*", F.posexplode_outer(F.concat("vector", "labels.weight")).alias("position", "feature_value"))
+    return each.where((F.col("feature_value") != 0) | position.isin(always)).select(
+        key,
+        F.coalesce(name["family"], F.lit("category")).alias("family"),
+        F.coalesce(name["feature"], F.get("labels", position - len(features))["label"]).alias("feature"),
+        "feature_value",
+        *further,
     )
 
 
 def product_values(space: ContentSpace) -> DataFrame:
-    """The products' vectors as :func:`named_values`."""
+    """The products' content as :func:`named_values`."""
     return named_values(space.products.table.withColumnRenamed("id", "product_id"), space.features)
 
 
 def feature_breakdown(space: ContentSpace) -> DataFrame:
-    """For each family of features: how many occur, how many products have any, and how many values there are."""
-    by_family = product_values(space).groupBy("family")
-    return by_family.agg(
-        F.count_distinct("feature").alias("n_features"),
-        F.count_distinct("product_id").alias("n_products"),
-        F.count("*").alias("n_values"),
-    )
+    """For every family: how many features it contributes, how many products have any, and how many values there are."""
+    sizes = [{"family": family, "n_features": size} for family, size in space.family_sizes().items()]
+    listed = F.inline(array_literal(sizes, "struct<family: string, n_features: bigint>"))
+    used = product_values(space).groupBy("family")
+    used = used.agg(F.count_distinct("product_id").alias("n_products"), F.count("*").alias("n_values"))
+    return single_row(used.sparkSession).select(listed).join(used, "family", "left").fillna(0)

@@ -6,20 +6,22 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recoloom.functions.behavior import has_both_ids
+from recoloom.functions.clock import DAY
 from recoloom.functions.literals import array_literal
-from recoloom.functions.vectors import dot
-from recoloom.operators.joins import lookup
+from recoloom.operators.joins import as_dimension, lookup
 from recoloom.operators.lineage import materialize
-from recoloom.operators.matrices import Vectors
+from recoloom.operators.matrices import Vectors, residuals
 from recoloom.operators.sampling import mark_share, sample_exactly
 from recoloom.operators.summaries import side_by_side
 from recoloom.operators.svd import Decomposition
-from recoloom.plans import collaborative, content
+from recoloom.plans import collaborative, content, hybrid
 from recoloom.plans.collaborative import RANK, SEED, FactorModel
 from recoloom.plans.encoding import ContentSpace
-from recoloom.plans.features import PAIR
+from recoloom.plans.features import PAIR, interaction_counts
 
 TEST_SHARE = Fraction(1, 5)
+HELD_OUT_DAYS = 30
 ERROR_DECIMALS = 6
 
 # Singular values below this share of the largest are numerical noise.
@@ -32,6 +34,14 @@ def train_test_split(pairs: DataFrame, test_share: Fraction = TEST_SHARE, seed:
     return marked.withColumn("split", F.when(F.col("split"), "test").otherwise("train"))
 
 
+def split_by_time(interactions: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> tuple[DataFrame, DataFrame]:
+    """The complete interactions from before the last ``held_out_days``, and those from then on."""
+    complete = interactions.where(has_both_ids())
+    cutoff = complete.agg(F.timestamp_micros(F.unix_micros(F.max("event_ts")) - held_out_days * DAY))
+    is_earlier = F.col("event_ts") < materialize(cutoff).scalar()
+    return complete.where(is_earlier), complete.where(~is_earlier)
+
+
 def user_sample(interactions: DataFrame, size: int = 100, seed: int = SEED) -> DataFrame:
     """A repeatable sample of active users in which activity plays no part."""
     users = interactions.where(F.col("user_id").isNotNull()).groupBy("user_id")
@@ -67,10 +77,8 @@ def spectrum(decomposition: Decomposition) -> DataFrame:
 
 def prediction_errors(model: FactorModel, pairs: DataFrame) -> DataFrame:
     """One row of ``evaluated_pairs``, ``rmse`` and ``mae`` over the pairs whose user and product have factors."""
-    with_user = lookup(pairs, model.users.toDF("user_id", "of_user"), "user_id", "inner")
-    products = Vectors(model.products).for_joining().toDF("product_id", "of_product")
-    with_both = lookup(with_user, products, "product_id", "inner")
-    errors = with_both.select((dot("of_user", "of_product") - F.col("interaction_score")).alias("error"))
+    sparse = pairs.select(*PAIR, "interaction_score").toDF("row", "column", "value")
+    errors = residuals(sparse, model.users, Vectors(model.products)).toDF("error")
     return errors.agg(
         F.count("*").alias("evaluated_pairs"),
         F.sqrt(F.avg(F.col("error") ** 2)).alias("rmse"),
@@ -87,6 +95,31 @@ def holdout_evaluation(pairs: DataFrame, rank: int = RANK, seed: int = SEED) ->
     return side_by_side(sizes, errors.fillna(0.0))
 
 
+def ranking_evaluation(interactions: DataFrame, catalog: DataFrame, count: int = 10) -> DataFrame:
+    """Per approach, how often lists from the earlier interactions hit the targets: products first touched later."""
+    earlier, later = split_by_time(interactions)
+    listed = lookup(later, as_dimension(catalog.select("product_id")), "product_id", "inner").select(*PAIR).distinct()
+    seen = materialize(earlier.select(*PAIR).distinct())
+    targets = materialize(listed.join(seen, PAIR, "left_anti").withColumn("is_target", F.lit(True)))
+    users = materialize(interaction_counts(targets.groupBy("user_id").count(), earlier))
+    entries = hybrid.compare_approaches(users, hybrid.fit(earlier, catalog), catalog, count, seen)
+    per_list = entries.join(targets, PAIR, "left").groupBy("approach", "user_id")
+    per_list = per_list.agg(F.count("*").alias("entries"), F.count("is_target").alias("hits"))
+    totals = per_list.groupBy("approach").agg(
+        F.sum("entries").alias("recommendations"),
+        F.sum("hits").alias("hits"),
+        F.count_if(F.col("hits") > 0).alias("users_hit"),
+    )
+    sizes = users.agg(F.count("*").alias("users_evaluated"), F.sum("count").alias("target_pairs"))
+    every = sizes.select(F.explode(F.lit(list(hybrid.APPROACHES))).alias("approach"), "*")
+    rates = {
+        "hit_rate": F.try_divide("users_hit", "users_evaluated"),
+        "list_precision": F.try_divide("hits", "recommendations"),
+        "target_recall": F.try_divide("hits", "target_pairs"),
+    }
+    return every.join(totals, "approach", "left").fillna(0).withColumns(rates)
+
+
 def _coverage(ids: DataFrame, factors: DataFrame, name: str) -> DataFrame:
     known = ids.toDF("id").join(factors.select("id", F.lit(True).alias("known")), "id", "left")
     return known.agg(F.try_divide(F.count("known"), F.count("*")).alias(name))

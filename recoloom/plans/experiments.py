@@ -99,6 +99,28 @@ def attribute(tracked: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
+def product_performance(events: DataFrame, actions: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Per model and product: how often, to how many users and how high it was shown, and how often clicked or bought.
+
+    An event shows a product once, at its first position, and only its last action counts.
+    """
+    lists = of_known_variants(events, experiments).withColumn("shown", F.col("recommendations.product_id"))
+    last = actions.groupBy(*REQUEST).agg(latest("user_action"), latest("clicked_items"))
+    served = lists.select(*REQUEST, "model_name", "user_id", "shown").dropDuplicates(REQUEST)
+    each_once = F.explode(F.array_distinct(F.array_compact("shown")))
+    entries = served.join(last, REQUEST, "left").withColumn("product_id", each_once)
+    action = F.when(F.array_contains("clicked_items", F.col("product_id")), F.col("user_action"))
+    totals = entries.groupBy("model_name", "product_id").agg(
+        F.count("*").alias("impressions"),
+        F.count_distinct("user_id").alias("users_reached"),
+        F.avg(F.array_position("shown", F.col("product_id"))).alias("avg_position"),
+        F.count_if(action == "click").alias("clicks"),
+        F.count_if(action == "purchase").alias("purchases"),
+    )
+    rates = {"click_through_rate": "clicks", "conversion_rate": "purchases"}
+    return totals.withColumns({rate: F.col(count) / F.col("impressions") for rate, count in rates.items()})
+
+
 def first_events(events: DataFrame, count: int = 10) -> DataFrame:
     """Each experiment's earliest events, with their ``event_no``."""
     return top_per_group(events, ["experiment_id"], ["event_ts", "request_id"], count, "event_no")

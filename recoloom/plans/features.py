@@ -1,23 +1,21 @@
 """Features of users, products and their pairs, and the training sets assembled from them."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoloom.functions import behavior
-from recoloom.functions.literals import array_literal
 from recoloom.functions.product import price_range, scaled_rating
 from recoloom.functions.sketches import estimated_distinct
+from recoloom.functions.vectors import laid_out
 from recoloom.operators.joins import as_dimension, lookup
-from recoloom.operators.summaries import collect_at_most, scalar_row
+from recoloom.operators.ordered import row_numbers
+from recoloom.operators.summaries import scalar_row
 
 TOP_BRANDS = 10
 
-# A table with a column, or a vector with a place, for each category stops being usable around here.
-MAX_WIDTH = 50_000
-
 PAIR = ["user_id", "product_id"]
 
 
@@ -189,27 +187,27 @@ def product_content_features(catalog: DataFrame) -> DataFrame:
     )
 
 
-def wide_product_features(catalog: DataFrame, features: DataFrame) -> DataFrame:
-    """All product columns and :func:`product_content_features`, plus one 0/1 column per one-hot name."""
+def one_hot_columns(features: DataFrame) -> Iterator[Column]:
+    """A 0/1 column for each name in :func:`product_content_features`."""
     sources = ["category_column", "brand_column"]
-    names = features.unpivot([], sources, "source", "name").dropna().distinct()
-    joined = catalog.join(features.drop("category", "brand"), "product_id")
-    flags = [
+    for source, name in sorted(features.unpivot([], sources, "source", "name").dropna().distinct().collect()):
         # A value called "column" would clash with the source columns. No other name has a space.
-        F.col(source).eqNullSafe(name).cast("int").alias(f"{name} flag" if name in sources else name)
-        for source, name in sorted(collect_at_most(names, MAX_WIDTH, "one-hot columns"))
-    ]
-    return joined.select("*", *flags)
+        yield F.col(source).eqNullSafe(name).cast("int").alias(f"{name} flag" if name in sources else name)
+
+
+def with_product_columns(catalog: DataFrame, features: DataFrame) -> DataFrame:
+    """All product columns followed by those of :func:`product_content_features`."""
+    return catalog.join(features.drop("category", "brand"), "product_id")
 
 
-def share_categories(interactions: DataFrame) -> list[str]:
-    """The categories that the places of ``category_shares`` stand for."""
+def share_categories(interactions: DataFrame) -> DataFrame:
+    """Each ``product_category`` with its ``place`` in ``category_shares``, from 0."""
     shown = interactions.select("product_category").dropna().distinct()
-    return sorted(row.product_category for row in collect_at_most(shown, MAX_WIDTH, "categories"))
+    return as_dimension(row_numbers(shown, [], ["product_category"], "place", start=0))
 
 
-def user_content_preferences(interactions: DataFrame, catalog: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Each user's share of interactions in each of ``categories``, and the catalog prices they go for."""
+def user_content_preferences(interactions: DataFrame, catalog: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each user's share of interactions in each of the :func:`share_categories`, and the catalog prices they go for."""
     identified = interactions.where(F.col("user_id").isNotNull())
     priced = lookup(identified, as_dimension(catalog.select("product_id", "price")), "product_id")
     prices = priced.groupBy("user_id").agg(
@@ -218,17 +216,10 @@ def user_content_preferences(interactions: DataFrame, catalog: DataFrame, catego
         F.max("price").alias("max_preferred_price"),
         F.stddev_samp("price").alias("price_preference_std"),
     )
-    counted = F.when(F.col("product_category").isNotNull(), F.struct("product_category", "count"))
-    counts = (
-        identified.groupBy("user_id", "product_category")
-        .count()
-        .groupBy("user_id")
-        .agg(F.map_from_entries(F.collect_list(counted)).alias("counts"), F.sum("count").alias("total"))
-    )
-    shares = F.transform(
-        array_literal(categories, "string"),
-        lambda category: F.coalesce(F.try_element_at("counts", category), F.lit(0)) / F.col("total"),
-    )
+    placed = lookup(identified.groupBy("user_id", "product_category").count(), categories, "product_category")
+    counted = F.sort_array(F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", "count"))))
+    counts = placed.groupBy("user_id").agg(counted.alias("counts"), F.sum("count").alias("total"))
+    shares = laid_out(F.col("counts"), lambda entry: entry["count"] / F.col("total"), categories.count())
     # Equal prices can leave a deviation of rounding noise; multiplying by this makes it exactly 0.
     varies = (F.col("min_preferred_price") < F.col("max_preferred_price")).cast("double")
     return (
@@ -238,13 +229,10 @@ def user_content_preferences(interactions: DataFrame, catalog: DataFrame, catego
     )
 
 
-def wide_user_preferences(preferences: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Add one share column per category. Names carry the position, since categories may differ only in case."""
-    shares = [
-        F.col("category_shares")[position].alias(f"share_{position}_" + re.sub(r"\W", "_", category.lower()))
-        for position, category in enumerate(categories)
-    ]
-    return preferences.select("*", *shares)
+def share_columns(categories: DataFrame) -> Iterator[Column]:
+    """A column for each of the :func:`share_categories`. Names carry the place, since some differ only in case."""
+    for category, place in sorted(categories.collect(), key=lambda row: row.place):
+        yield F.col("category_shares")[place].alias(f"share_{place}_" + re.sub(r"\W", "_", category.lower()))
 
 
 def cf_training_data(matrix: DataFrame, user_features: DataFrame, item_features: DataFrame) -> DataFrame:

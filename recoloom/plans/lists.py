@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from recoloom.functions.product import scaled_rating
 from recoloom.operators.joins import as_dimension, lookup
+from recoloom.operators.ordered import row_numbers
 from recoloom.operators.ranking import best_first, top_list, top_per_group
 from recoloom.operators.spread import give_to_all
+from recoloom.plans.charts import first_unseen_positions, seen_pages
 
 SUMMARY = ("product_name", "category", "brand", "price")
 DETAILS = (*SUMMARY, "rating")
@@ -45,13 +47,26 @@ def best_per_user(scored: DataFrame, count: int, score: str = "score", within: S
     return top_per_group(scored, ["user_id", *within], best_first(score, "product_id"), count, "rec_rank")
 
 
-def best_rated_for(users: DataFrame, catalog: DataFrame, count: int) -> DataFrame:
-    """The same best-rated products for all ``users``, with a ``cf_score`` and ``cb_score`` on each model's scale."""
+def best_rated_for(users: DataFrame, catalog: DataFrame, count: int, seen: DataFrame | None = None) -> DataFrame:
+    """The best-rated products outside a user's pairs in ``seen``, with a ``cf_score`` and a ``cb_score``."""
     rated = catalog.where(F.col("rating").isNotNull()).select(
         "product_id", F.col("rating").alias("cf_score"), scaled_rating(F.col("rating")).alias("cb_score")
     )
-    shortlist = top_list(rated, best_first("cf_score", "product_id"), count, "rec_rank")
-    return give_to_all(users, shortlist).select("user_id", "rec_rank", "product_id", "cf_score", "cb_score")
+    order = best_first("cf_score", "product_id")
+    if seen is None:
+        entries = give_to_all(users, top_list(rated, order, count, "rec_rank"))
+    else:
+        chart = as_dimension(row_numbers(rated, [], order, "position", start=0))
+        touched = lookup(lookup(seen, users, "user_id", "left_semi"), chart, "product_id", "inner")
+        pages = seen_pages(touched, ["user_id"]).union(users.select("user_id", F.lit(0), F.lit(0)))
+        unseen = lookup(first_unseen_positions(pages, ["user_id"], count), chart, "position", "inner")
+        entries = best_per_user(unseen, count, "cf_score")
+    return entries.select("user_id", "rec_rank", "product_id", "cf_score", "cb_score")
+
+
+def with_ids(vectors: DataFrame, chosen: DataFrame, id_column: str) -> DataFrame:
+    """The rows of ``vectors`` whose ``id`` is in a column of ``chosen``."""
+    return vectors.join(chosen.select(F.col(id_column).alias("id")), "id", "left_semi")
 
 
 def users_without(users: DataFrame, known: DataFrame) -> DataFrame:

@@ -68,8 +68,10 @@ UNION ALL SELECT product_id, 'text', term, weight FROM ({TFIDF_PRODUCT_WEIGHTS})
 """
 
 FEATURE_BREAKDOWN = f"""
-SELECT family, count(DISTINCT feature) AS n_features, count(DISTINCT product_id) AS n_products, count(*) AS n_values
-FROM ({PRODUCT_FEATURE_VECTORS}) GROUP BY family
+SELECT family, CASE WHEN family IN ('price', 'rating') THEN 5 ELSE count(DISTINCT feature) END AS n_features,
+       count(DISTINCT product_id) AS n_products, count(product_id) AS n_values
+FROM (SELECT unnest(['category', 'brand', 'price', 'rating', 'text']) AS family)
+LEFT JOIN ({PRODUCT_FEATURE_VECTORS}) USING (family) GROUP BY family
 """
 
 # Profiles from the tables "history" and "vectors".

@@ -84,6 +84,13 @@ def experiment_variant_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment_results.variant_metrics(_attributed(Tables(spark, data_dir)))
 
 
+def served_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how high each model showed each product, and how often that led to a click or a purchase."""
+    tables = Tables(spark, data_dir)
+    logs = tables["experiment_events"], tables["experiment_actions"]
+    return experiments.product_performance(*logs, tables["experiments"])
+
+
 def experiment_ctr_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether click rates differ between each experiment's variants."""
     tables = Tables(spark, data_dir)

@@ -102,3 +102,22 @@ FROM {_TRACKED} e LEFT JOIN (SELECT DISTINCT * FROM experiment_actions) a
     AND action_ts BETWEEN event_ts AND event_ts + INTERVAL 60 MINUTE
 QUALIFY row_number() OVER (PARTITION BY e.request_id ORDER BY action_ts DESC, action_id DESC) = 1
 """
+
+SERVED_PRODUCT_PERFORMANCE = f"""
+WITH shown AS (
+    SELECT experiment_id, request_id, model_name, user_id, entry.product_id AS product_id, min(place) AS place
+    FROM (SELECT *, unnest(recommendations) AS entry, generate_subscripts(recommendations, 1) AS place FROM {_TRACKED})
+    WHERE entry.product_id IS NOT NULL GROUP BY ALL
+), chosen AS (
+    SELECT DISTINCT experiment_id, request_id, user_action, unnest(clicked_items) AS product_id
+    FROM (
+        FROM experiment_actions
+        QUALIFY row_number() OVER (PARTITION BY experiment_id, request_id ORDER BY action_ts DESC, action_id DESC) = 1
+    )
+)
+SELECT model_name, product_id, count(*) AS impressions, count(DISTINCT user_id) AS users_reached,
+       avg(place) AS avg_position, count(*) FILTER (user_action = 'click') AS clicks,
+       count(*) FILTER (user_action = 'purchase') AS purchases,
+       clicks / impressions AS click_through_rate, purchases / impressions AS conversion_rate
+FROM shown LEFT JOIN chosen USING (experiment_id, request_id, product_id) GROUP BY model_name, product_id
+"""

@@ -58,7 +58,8 @@ def product_content_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog with its content features and a 0/1 column per category and leading brand."""
     catalog = Tables(spark, data_dir).catalog
-    return features.wide_product_features(catalog, materialize(features.product_content_features(catalog)))
+    narrow = materialize(features.product_content_features(catalog))
+    return features.with_product_columns(catalog, narrow).select("*", *features.one_hot_columns(narrow))
 
 
 def user_content_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def wide_user_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     categories = features.share_categories(tables["interactions"])
     preferences = features.user_content_preferences(tables["interactions"], tables.catalog, categories)
-    return features.wide_user_preferences(preferences, categories)
+    return preferences.select("*", *features.share_columns(categories))
 
 
 def cf_training_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,12 +70,15 @@ SELECT * EXCLUDE (p95_response_time_ms) FROM (
 )
 """
 
+_LAST_TWENTY = f"""(
+    FROM {_SERVED} QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY event_ts DESC, log_id DESC) <= 20
+)"""
+
 STREAM_MODEL_GRADES = f"""
 SELECT model_name, CAST(count(*) AS INT) AS samples, min(event_ts) AS oldest_ts, max(event_ts) AS newest_ts,
        round(avg(response_time_ms), 9) AS avg_response_time_ms, avg(accuracy_score) AS avg_accuracy_score,
        {_GRADE} AS performance_grade
-FROM (FROM {_SERVED} QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY event_ts DESC, log_id DESC) <= 20)
-GROUP BY model_name
+FROM {_LAST_TWENTY} GROUP BY model_name
 """
 
 MODEL_PERFORMANCE_GRADES = f"""
@@ -106,10 +109,13 @@ SELECT *,
            AS reasons,
        len(reasons) > 0 AS needs_retraining
 FROM (
-    SELECT model_name, avg_accuracy_score AS current_accuracy, avg_response_time_ms AS current_response_time,
+    SELECT model_name, current_accuracy, current_response_time,
            CAST(coalesce((epoch_us({_AS_OF}) - epoch_us(retrained_ts)) // (1440 * {_MINUTE}), 30) AS INT)
                AS days_since_retrain
-    FROM ({STREAM_MODEL_GRADES}) LEFT JOIN {_LAST_RETRAINED} USING (model_name)
+    FROM (
+        SELECT model_name, favg(accuracy_score) AS current_accuracy, favg(response_time_ms) AS current_response_time
+        FROM {_LAST_TWENTY} GROUP BY model_name
+    ) LEFT JOIN {_LAST_RETRAINED} USING (model_name)
 )
 """
 

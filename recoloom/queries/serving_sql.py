@@ -1,6 +1,7 @@
 """The results of :mod:`recoloom.queries.serving` in DuckDB SQL, for those that need no learned model."""
 
 from recoloom.queries.common_sql import ACCOUNTS, CATALOG, NEWCOMERS
+from recoloom.queries.experiments_sql import EXPERIMENT_CONFIG_VALIDATION
 from recoloom.queries.features_sql import ITEM_POPULARITY_FEATURES
 
 CATEGORY_AFFINITY_RECOMMENDATIONS = f"""
@@ -53,3 +54,46 @@ SELECT call_id, endpoint,
        * EXCLUDE (call_id, endpoint)
 FROM filled
 """
+
+SERVING_FEEDBACK_JOB = f"""
+WITH api_requests AS (FROM live_calls), accepted AS (
+    SELECT call_id, event_ts, CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS call_date,
+           CAST('0x' || left(md5(user_id), 8) AS BIGINT) % 10000 AS bucket,
+           coalesce(model_type, CASE WHEN bucket < cf_traffic * 10000 THEN 'cf'
+                                     WHEN bucket < cf_traffic * 10000 + cb_traffic * 10000 THEN 'cb'
+                                     ELSE 'hybrid' END) AS model_name
+    FROM ({REQUEST_VALIDATION}) JOIN (SELECT DISTINCT call_id, event_ts FROM live_calls) USING (call_id)
+    LEFT JOIN (FROM experiments JOIN ({EXPERIMENT_CONFIG_VALIDATION}) USING (experiment_id) WHERE is_valid)
+        USING (experiment_id)
+    WHERE status = 200
+), totals AS (
+    SELECT call_date, model_name, count(*) AS calls, count(*) FILTER (NOT success) AS errors,
+           count(*) FILTER (conversion_value > 0) AS conversions, sum(conversion_value) AS total_revenue
+    FROM (
+        FROM accepted LEFT JOIN call_feedback USING (call_id)
+        QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY feedback_ts DESC, feedback_id DESC) = 1
+    ) GROUP BY ALL
+), timely AS (
+    FROM accepted JOIN call_feedback USING (call_id) WHERE CAST(feedback_ts AT TIME ZONE 'UTC' AS DATE) <= call_date
+    QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY feedback_ts DESC, feedback_id DESC) = 1
+), means AS (
+    SELECT call_date, model_name, round(avg(accuracy_score), 9) AS current_accuracy,
+           round(avg(response_time_ms), 9) AS current_response_time
+    FROM (
+        FROM timely
+        QUALIFY row_number() OVER (PARTITION BY call_date, model_name ORDER BY event_ts DESC, call_id DESC) <= 20
+    ) GROUP BY ALL
+), started AS (
+    SELECT CAST(start_ts AT TIME ZONE 'UTC' AS DATE) AS call_date, model_name, count(*) AS jobs
+    FROM retraining_jobs GROUP BY ALL
+)
+SELECT call_date, model_name, coalesce(calls, 0) AS calls, coalesce(errors, 0) AS errors,
+       coalesce(conversions, 0) AS conversions, coalesce(total_revenue, 0) AS total_revenue,
+       current_accuracy, current_response_time,
+       coalesce(current_accuracy < 0.8 OR current_response_time > 100, false) AND jobs IS NULL AS needs_retraining,
+       CAST(1 + count(*) FILTER (needs_retraining) OVER earlier_days AS INT) AS release_no
+FROM (SELECT DISTINCT call_date, unnest(['cf', 'cb', 'hybrid']) AS model_name FROM accepted)
+LEFT JOIN totals USING (call_date, model_name) LEFT JOIN means USING (call_date, model_name)
+LEFT JOIN started USING (call_date, model_name)
+WINDOW earlier_days AS (PARTITION BY model_name ORDER BY call_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

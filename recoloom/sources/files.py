@@ -1,8 +1,11 @@
 """Datasets and documents on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from recoloom.operators.joins import within_span
 from recoloom.operators.summaries import no_rows
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -45,6 +48,14 @@ def complete_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
 
 
+def children_backwards(spark: SparkSession, folder: str) -> Iterator[str]:
+    """:func:`complete_children` from the last to the first, each looked into only when it is asked for."""
+    file_system, pattern = _locate(spark, f"{folder}/*")
+    listed = file_system.globStatus(pattern) or []
+    names = (listed[position].getPath().getName() for position in reversed(range(len(listed))))
+    return (name for name in names if is_complete(spark, f"{folder}/{name}"))
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
     file_system, location = _locate(spark, path)
@@ -73,8 +84,12 @@ def read_documents(spark: SparkSession, paths: str | list[str], schema: StructTy
     return spark.read.schema(schema).options(mode="FAILFAST", **JSON_OPTIONS).json(paths)
 
 
-def append_new(rows: DataFrame, path: str, key: list[str]) -> DataFrame:
-    """Append the rows whose key the dataset lacks, so that repeating it adds nothing, and return the dataset."""
-    stored = read_or_empty(rows.sparkSession, path, rows.schema)
-    rows.join(stored.select(*key), key, "left_anti").select(*rows.columns).write.mode("append").parquet(path)
-    return read_or_empty(rows.sparkSession, path, rows.schema)
+def append_new(rows: DataFrame, path: str, key: list[str], time: str) -> DataFrame:
+    """Append the rows whose key the dataset lacks, so that repeating it adds nothing, and return the dataset.
+
+    Copies share their ``time``, so only that span of the dataset is searched. If it is a date, it partitions the files.
+    """
+    stored = within_span(read_or_empty(rows.sparkSession, path, rows.schema), rows, time)
+    new = rows.join(stored.select(*key), key, "left_anti").select(*rows.columns)
+    new.write.parquet(path, "append", partitionBy=time if (time, "date") in rows.dtypes else None)
+    return read_or_empty(rows.sparkSession, path, rows.schema).select(*rows.columns)

@@ -15,6 +15,11 @@ SCHEMAS = {
     ),
     "interaction_drops": "line_id bigint, drop_date date, file_name string, raw_line string",
     "api_requests": "call_id bigint, event_ts timestamp, endpoint string, payload string",
+    "live_calls": "call_id bigint, event_ts timestamp, endpoint string, payload string",
+    "call_feedback": (
+        "feedback_id bigint, call_id bigint, feedback_ts timestamp, response_time_ms double, success boolean, "
+        "user_action string, conversion_value double, accuracy_score double"
+    ),
     "experiments": (
         "experiment_id string, experiment_name string, cf_traffic double, cb_traffic double, "
         "hybrid_traffic double, start_ts timestamp, end_ts timestamp, success_metrics array<string>, "

@@ -4,6 +4,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
+from recoloom.session import overridden
 from recoloom.sources.files import append_new
 from recoloom.sources.raw_csv import RAW_TABLES, read_raw, write_raw
 from recoloom.sources.stored import StoredTable
@@ -15,7 +16,7 @@ from tests.support import assert_same_rows, frame
 AWKWARD_TEXTS = [
     *(None, "", " ", "  padded\t", ",", '"', '""', '"quoted"', 'a""b', '","', "\\", '\\"', "ends in \\", "\\N", "null"),
     *("\n", "\r", "\r\n", "a\r\nb\rc\n\nd", "#comment", "\x00", "a\x00b", "\ufeffmark", "\u2028", "ü東\U0001f3a7"),
-    *("product_id", "x" * 100_000),
+    *('\x00"x', '"\x00', "product_id", "x" * 100_000),
 ]
 
 
@@ -55,9 +56,15 @@ def test_an_unreadable_raw_dataset_is_an_error(spark, tmp_path, lines):
         read_raw(spark, str(tmp_path), "users").collect()
 
 
-def test_appending_the_same_keys_again_adds_nothing(spark, tmp_path):
-    append_new(spark.range(3), str(tmp_path / "log"), ["id"])
-    assert_same_rows(append_new(spark.range(1, 5), str(tmp_path / "log"), ["id"]), spark.range(5))
+def test_appending_adds_only_new_keys_and_reads_only_their_days(spark, tmp_path):
+    def lines(*ids: int):
+        return frame(spark, day=[date(2025, 3, 1 + number // 10) for number in ids], id=ids)
+
+    append_new(lines(1, 11, 12), str(tmp_path), ["id"], "day")
+    assert_same_rows(append_new(lines(1, 12, 13), str(tmp_path), ["id"], "day"), lines(1, 11, 12, 13))
+    (tmp_path / "day=2025-03-01" / "unreadable.parquet").write_text("made up for the test")
+    appended = append_new(lines(13, 14), str(tmp_path), ["id"], "day")
+    assert_same_rows(appended.where("day > '2025-03-01'"), lines(11, 12, 13, 14))
 
 
 class TestStoredTable:
@@ -95,3 +102,12 @@ class TestStoredTable:
         unmarked = self.rows(spark, a=2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         unmarked.parquet(str(tmp_path / "000000000001-changes"))
         assert dict(table.read().collect()) == {"a": 1}
+
+    @pytest.mark.parametrize("wanted", [[7, 950_000], range(1000, 2000)], ids=["few keys", "a span of keys"])
+    def test_reading_some_keys_skips_most_of_the_table(self, spark, table, wanted):
+        stored = table.replace(spark.range(10**6).selectExpr("id AS key", "-id AS value").repartition(2), 0)
+        with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+            found = table.read_before(1, stored.schema, matching=frame(spark, key=wanted))
+            assert dict(found.collect()) == {key: -key for key in wanted}
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() < 10**5
