@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from recoloom.llm.corpus import text_of
-from recoloom.operators.arrays import ship_with_tasks
+from recoloom.operators.arrays import offsets_of, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -39,17 +39,6 @@ def per_text(kernel: Callable[[pa.Array], pa.Array], returns: str, text: str, ch
     return F.arrow_udf(in_chunks, returns)(text_of(text))
 
 
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where pieces of these lengths start when laid end to end, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The integers of several ranges, one range after the other."""
-    offsets = offsets_of(lengths)
-    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
-
-
 def as_lists(values: np.ndarray | pa.Array, owners: np.ndarray, count: int) -> pa.ListArray:
     """``count`` lists, given the ascending number of the list that each value belongs to."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)).astype(np.int32), values)

@@ -20,9 +20,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recoloom.llm.batches import offsets_of, per_text, ranges
+from recoloom.llm.batches import per_text
 from recoloom.llm.corpus import with_fields
-from recoloom.operators.arrays import ship_with_tasks
+from recoloom.operators.arrays import offsets_of, ranges, ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -6,8 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from recoloom.llm.batches import offsets_of, ranges
-from recoloom.operators.arrays import ship_with_tasks, whole
+from recoloom.operators.arrays import offsets_of, ranges, ship_with_tasks, whole
 
 ship_with_tasks(__name__)
 

@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recoloom.llm.batches import ODD_MULTIPLIER, FoldedTexts, offsets_of, per_text, ranges, scramble
+from recoloom.llm.batches import ODD_MULTIPLIER, FoldedTexts, per_text, scramble
 from recoloom.llm.license_templates import TEMPLATES, USES, Template
-from recoloom.operators.arrays import ship_with_tasks
+from recoloom.operators.arrays import offsets_of, ranges, ship_with_tasks
 from recoloom.operators.lineage import with_column_once
 
 ship_with_tasks(__name__)

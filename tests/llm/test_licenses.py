@@ -50,16 +50,18 @@ def test_fragments_and_scattered_halves_are_no_notice():
 
 
 def test_the_most_restrictive_grant_decides(spark):
+    both_versions = f"{LONGEST['GPL-2.0']} {LONGEST['GPL-3.0']}"
     texts = {
         f"All rights reserved\n{LONGEST['BSD-3-Clause']}": (["All-Rights-Reserved", "BSD-3-Clause"], "permissive"),
-        f"{LONGEST['GPL-2.0']} {LONGEST['GPL-3.0']} “under the MIT license”": (["GPL-2.0", "GPL-3.0", "MIT"], "copyleft"),
+        f"{both_versions} “under the MIT license”": (["GPL-2.0", "GPL-3.0", "MIT"], "copyleft"),
         f"{prose(200_000, 1)} CC BY-NC 4.0": (["CC-BY-NC-4.0"], "noncommercial"),
         "All rights reserved. " * 3: (["All-Rights-Reserved"], "reserved"),
         "": ([], "unknown"),
         None: ([], "unknown"),
     }
     found = in_order(licenses.scan_licenses(documents(spark, list(texts))))
-    assert [([notice["license"] for notice in row["notices"]], row["license_use"]) for row in found] == list(texts.values())
+    stated = [([notice["license"] for notice in row["notices"]], row["license_use"]) for row in found]
+    assert stated == list(texts.values())
 
 
 def test_templates_too_short_to_retrieve_are_refused():
