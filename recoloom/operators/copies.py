@@ -1,23 +1,24 @@
 """Removing repeated rows, however often one of them is repeated."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def drop_copies(rows: DataFrame, key: list[str]) -> DataFrame:
     """One row per key of a table or stream.
 
     For a table, Spark drops most copies before the shuffle. For a stream it sends every copy to the
-    task that holds the key's state, so here each task thins out its own rows first.
+    task that holds the key's state, so here each task thins out its own rows first. Only the keys
+    leave the JVM for that. An aggregation would thin them too, but no other may follow it in update mode.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(key)).append_column("_row", [np.arange(len(batch))])
-            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].to_numpy())
+    def is_first(keys: pa.Array) -> pa.Array:
+        numbered = pa.Table.from_struct_array(keys).append_column("_row", [np.arange(len(keys))])
+        firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
+        return pa.array(np.bincount(firsts["_row_min"], minlength=len(keys)) > 0)
 
-    return (rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows).dropDuplicates(key)
+    if rows.isStreaming:
+        rows = rows.where(F.arrow_udf(is_first, "boolean").asNondeterministic()(F.struct(*key)))
+    return rows.dropDuplicates(key)

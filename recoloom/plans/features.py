@@ -11,6 +11,7 @@ from recoloom.functions.product import price_range, scaled_rating
 from recoloom.functions.sketches import estimated_distinct
 from recoloom.functions.vectors import laid_out
 from recoloom.operators.joins import as_dimension, lookup
+from recoloom.operators.lineage import materialize
 from recoloom.operators.ordered import row_numbers
 from recoloom.operators.summaries import scalar_row
 
@@ -52,6 +53,21 @@ def pair_scores(interactions: DataFrame) -> DataFrame:
     return user_item_matrix(interactions).select(*PAIR, "interaction_score")
 
 
+def _user_ratios() -> dict[str, Column]:
+    return {
+        "activity_level": behavior.activity_level(F.col("total_interactions")),
+        "purchase_conversion_rate": F.col("total_purchases") / F.col("total_interactions"),
+    }
+
+
+def _item_ratios() -> dict[str, Column]:
+    counts = "total_interactions", "unique_users_interacted", "total_purchases"
+    return {
+        "popularity_score": behavior.popularity_score(*counts),
+        "item_conversion_rate": F.col("total_purchases") / F.col("total_interactions"),
+    }
+
+
 def user_behavior_features(interactions: DataFrame) -> DataFrame:
     """Each user's activity, breadth and conversion."""
     return (
@@ -68,14 +84,12 @@ def user_behavior_features(interactions: DataFrame) -> DataFrame:
             F.min("event_ts").alias("first_activity"),
             F.max("event_ts").alias("last_activity"),
         )
-        .withColumn("activity_level", behavior.activity_level(F.col("total_interactions")))
-        .withColumn("purchase_conversion_rate", F.col("total_purchases") / F.col("total_interactions"))
+        .withColumns(_user_ratios())
     )
 
 
 def item_popularity_features(interactions: DataFrame) -> DataFrame:
     """Each product's reach, ratings, popularity and conversion."""
-    popularity = behavior.popularity_score("total_interactions", "unique_users_interacted", "total_purchases")
     return (
         interactions.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
@@ -88,8 +102,7 @@ def item_popularity_features(interactions: DataFrame) -> DataFrame:
             behavior.count_of("view").alias("total_views"),
             F.max("event_ts").alias("last_interaction"),
         )
-        .withColumn("popularity_score", popularity)
-        .withColumn("item_conversion_rate", F.col("total_purchases") / F.col("total_interactions"))
+        .withColumns(_item_ratios())
     )
 
 
@@ -245,6 +258,17 @@ def cf_training_data(matrix: DataFrame, user_features: DataFrame, item_features:
     return with_both.select(*pairs.columns, *of_user, *of_item)
 
 
+def cf_training_data_in_one_scan(interactions: DataFrame) -> DataFrame:
+    """:func:`cf_training_data` where no features are stored. The few that it takes all follow from totals per pair."""
+    score = F.sum(behavior.interaction_weight()).alias("interaction_score")
+    counts = F.count("*").alias("interaction_count"), behavior.count_of("purchase").alias("purchases")
+    pairs = materialize(interactions.groupBy(*PAIR).agg(score, *counts))
+    totals = F.sum("interaction_count").alias("total_interactions"), F.sum("purchases").alias("total_purchases")
+    users = pairs.groupBy("user_id").agg(*totals).withColumns(_user_ratios())
+    items = pairs.groupBy("product_id").agg(*totals, F.count("user_id").alias("unique_users_interacted"))
+    return cf_training_data(pairs.where(behavior.has_both_ids()), users, items.withColumns(_item_ratios()))
+
+
 def cb_training_data(matrix: DataFrame, product_features: DataFrame, preferences: DataFrame) -> DataFrame:
     """Product content and user preferences for each pair, with the implicit score as target."""
     of_product = ["category", "brand", "price_range", "price_normalized", "rating_normalized"]

@@ -78,12 +78,7 @@ def wide_user_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cf_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair scores with user and product features, for collaborative models."""
-    interactions = Tables(spark, data_dir)["interactions"]
-    return features.cf_training_data(
-        features.user_item_matrix(interactions),
-        features.user_behavior_features(interactions),
-        features.item_popularity_features(interactions),
-    )
+    return features.cf_training_data_in_one_scan(Tables(spark, data_dir)["interactions"])
 
 
 def cb_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
