@@ -19,7 +19,7 @@ from recoloom.llm.batches import SPACE, FoldedTexts, per_text
 from recoloom.llm.corpus import text_of, with_fields
 from recoloom.llm.learning import FEATURES, SparseRows, descend, minibatches, sigmoid
 from recoloom.operators.arrays import ship_with_tasks
-from recoloom.operators.ranking import top_per_group
+from recoloom.operators.joins import lookup
 
 ship_with_tasks(__name__)
 
@@ -34,7 +34,7 @@ MIN_LEAD = 0.5
 
 @dataclass(frozen=True)
 class Training:
-    """How the model is fitted. Documents are picked by hash, and languages take turns until ``max_examples``."""
+    """How the model is fitted. It sees about ``examples_per_language``, picked by hash, and never over ``max_examples``."""
 
     examples_per_language: int = 1000
     max_examples: int = 20_000
@@ -105,8 +105,10 @@ def _examples(docs: DataFrame, training: Training, doc_id: str, text: str, lang:
     draw = F.xxhash64(doc_id, F.lit(training.seed)).alias("draw")
     labelled = docs.select(F.col(lang).cast("string").alias("lang"), draw, F.col(text).alias("text"))
     entrants = labelled.select("lang", "draw").dropna().distinct()
-    turns = top_per_group(entrants, ["lang"], ["draw"], training.examples_per_language, "turn")
-    chosen = turns.orderBy("turn", "draw", "lang").limit(training.max_examples)
+    # A document's turn is the rank that its draw can be expected to have in its language, which takes no sorting.
+    turn = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    early = lookup(entrants, entrants.groupBy("lang").count(), "lang").where(turn <= training.examples_per_language)
+    chosen = early.orderBy(turn, "draw", "lang").limit(training.max_examples)
     sample = labelled.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").where(text_of("text").rlike(r"\p{L}"))
     texts = sample.groupBy("lang", "draw").agg(F.min("text").alias("text")).drop("draw").distinct()
     features = per_text(_sparse_features, FEATURES, "text").alias("features")
