@@ -15,14 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoloom.llm.corpus import join_findings, row_key, text_of, with_findings
-from recoloom.llm.expressions import covered_positions, runs, sliding
+from recoloom.llm.expressions import covered_positions, gram_hashes, hash_part, position_part, runs, sliding
 from recoloom.operators.lineage import materialize, with_column_once
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
 # Digits, ASCII letters and everything beyond ASCII.
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
-POSITION_MASK = 2**31 - 1
 # The broadcast sieve has at most so many rows of two longs, however large the benchmark is.
 SIEVE_SLOTS = 2**21
 
@@ -34,9 +33,9 @@ class Winnowing(NamedTuple):
     gram: int
     lengths: list[int]
 
-    def minima(self, hashes: Column) -> Column:
-        """For each run of ``span`` word hashes, the smallest k-gram hash, with its position in the low bits."""
-        grams = sliding(hashes, self.gram, lambda gram, at: F.xxhash64(*gram).bitwiseAND(~POSITION_MASK) + at)
+    def minima(self, words: Column) -> Column:
+        """For each run of ``span`` words, the smallest k-gram hash, with its position in the low bits."""
+        grams = gram_hashes(words, self.gram)
         if self.span == self.gram:
             return grams
         return sliding(grams, self.span - self.gram + 1, lambda rivals, _: F.least(*rivals))
@@ -57,12 +56,11 @@ def _levels(lengths: list[int], window: int, gram: int) -> list[Winnowing]:
 
 def _with_words(rows: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.translate("text", ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
-    worded = with_column_once(rows, "words", words).drop("text")
-    return worded.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    return with_column_once(rows, "words", words).drop("text")
 
 
 def _fingerprint() -> Column:
-    return F.xxhash64(F.col("minimum").bitwiseAND(~POSITION_MASK)).alias("fingerprint")
+    return F.xxhash64(hash_part(F.col("minimum"))).alias("fingerprint")
 
 
 def _phrase(start: Column) -> Column:
@@ -72,17 +70,16 @@ def _phrase(start: Column) -> Column:
 def _item_windows(items: DataFrame, levels: list[Winnowing]) -> DataFrame:
     """Each different window of each item, as its ``phrase`` and the ``fingerprint`` that it picks."""
     length = F.col("length")
-    minima = F.coalesce(*(F.when(length.isin(level.lengths), level.minima(F.col("hashes"))) for level in levels))
+    minima = F.coalesce(*(F.when(length.isin(level.lengths), level.minima(F.col("words"))) for level in levels))
     windows = items.select("*", F.posexplode(F.slice(minima, 1, F.size("words") - length + 1)).alias("at", "minimum"))
     return windows.select(_fingerprint(), _phrase(F.col("at")), "item").distinct()
 
 
 def _document_fingerprints(docs: DataFrame, levels: list[Winnowing]) -> DataFrame:
-    picked = F.array(*(F.array_distinct(level.minima(F.col("hashes"))) for level in levels))
+    picked = F.array(*(F.array_distinct(level.minima(F.col("words"))) for level in levels))
     per_level = docs.select("key", "words", F.posexplode(picked).alias("level", "minima"))
-    position = F.col("minimum").bitwiseAND(POSITION_MASK).cast("int")
     each = per_level.withColumn("minimum", F.explode("minima"))
-    return each.select("key", "words", "level", position.alias("at"), _fingerprint())
+    return each.select("key", "words", "level", position_part(F.col("minimum")).alias("at"), _fingerprint())
 
 
 def _sifted(fingerprints: DataFrame, windows: DataFrame) -> DataFrame:
@@ -137,7 +134,11 @@ def find_benchmark_passages(
     once. An item without an id contaminates but isn't listed.
     """
     leaks = _leaks(docs, benchmark, window, gram, doc_id, text)
-    passages = runs(F.col("hit"), lambda before, position: position == before + 1)
+    passages = runs(
+        F.col("hit"),
+        lambda before, position: position == before + 1,
+        lambda first, length: F.struct(first.alias("first"), length.alias("length")),
+    )
     findings = leaks.select("key", F.size("hit").alias("n_hit"), passages.alias("passages"), "items")
 
     def describe(rows: DataFrame, leak: Column) -> DataFrame:

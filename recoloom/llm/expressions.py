@@ -5,10 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+POSITION_MASK = 2**31 - 1
+
+Binary = Callable[[Column, Column], Column]
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``body``. Named directly inside a lambda, it would be evaluated per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    # Folding nothing hands the start value straight to the last step, and unlike transform it copies no result.
+    return F.aggregate(F.array(), value, lambda bound, _: bound, body)
 
 
 def sliding(values: Column, width: int, combine: Callable[[list[Column], Column], Column]) -> Column:
@@ -21,14 +26,28 @@ def sliding(values: Column, width: int, combine: Callable[[list[Column], Column]
     return let(values, over)
 
 
+def gram_hashes(words: Column, width: int) -> Column:
+    """For every ``width`` consecutive words, a long with their hash in the high bits and their position in the low."""
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    return sliding(hashes, width, lambda gram, at: hash_part(F.xxhash64(*gram)) + at)
+
+
+def hash_part(gram: Column) -> Column:
+    return gram.bitwiseAND(~POSITION_MASK)
+
+
+def position_part(gram: Column) -> Column:
+    return gram.bitwiseAND(POSITION_MASK).cast("int")
+
+
 def covered_positions(spans: Column) -> Column:
     """The positions, in order, that lie in any of the non-empty ``struct<start, end>`` spans."""
     each = F.transform(spans, lambda span: F.sequence(span["start"], span["end"] - 1))
     return F.sort_array(F.array_distinct(F.flatten(each)))
 
 
-def runs(values: Column, continues: Callable[[Column, Column], Column]) -> Column:
-    """Cut an array where a value doesn't continue the one before. Each run is a ``struct<first, length>``."""
+def runs(values: Column, continues: Binary, describe: Binary) -> Column:
+    """Cut an array where a value doesn't continue the one before, and describe each run by first value and length."""
 
     def over(bound: Column) -> Column:
         def start_or_null(value: Column, at: Column) -> Column:
@@ -37,7 +56,7 @@ def runs(values: Column, continues: Callable[[Column, Column], Column]) -> Colum
         def measure(starts: Column) -> Column:
             def run(start: Column, number: Column) -> Column:
                 end = F.coalesce(F.get(starts, number + 1), F.size(bound))
-                return F.struct(bound[start].alias("first"), (end - start).alias("length"))
+                return describe(bound[start], end - start)
 
             return F.transform(starts, run)
 

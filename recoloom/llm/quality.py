@@ -6,7 +6,8 @@ References hold the median share over all documents of a language, so that neith
 group of copies bends them. Everything is a built-in Spark expression.
 """
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,25 +15,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recoloom.llm.corpus import text_of, unused_name, with_fields, with_findings
-from recoloom.llm.expressions import covered_positions, let, runs, sliding
+from recoloom.llm.expressions import covered_positions, gram_hashes, hash_part, let, position_part, runs
 from recoloom.operators.joins import lookup
 from recoloom.operators.lineage import materialize, with_column_once
 from recoloom.operators.ranking import top_list
 
-WORD = r"[^\x20\x09-\x0D]+"
-WHITESPACE = r"[\x20\x09-\x0D]"
+WHITESPACE, NOT_WHITESPACE = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 5
 # Function words are short in most languages, so longer ones needn't be told apart.
 SHORT_WORD_CHARS = 4
-# A character belongs to the first class that has it, or else to the rest: markup and other symbols.
-CHARACTER_CLASSES = (
-    ("plain", r"[\p{Ll}\x20\p{Lo}\p{Lm}\p{M}]+"),
-    ("capital", r"\p{L}+"),
-    ("digit", r"\p{N}+"),
-    ("layout", r"[\s\p{Z}]+"),
-    ("punctuation", r"""[.,;:?'"()。，、\p{Pd}\p{Pi}\p{Pf}]+"""),
-)
+# The character classes. Markup and other symbols are in none of them, and so make up the rest.
+PLAIN = r"[\p{Ll}\x20\p{Lo}\p{Lm}\p{M}]+"
+MARKS = {
+    "capital": r"[\p{Lu}\p{Lt}]+",
+    "digit": r"\p{N}+",
+    "layout": r"[\s\p{Z}]+",
+    "punctuation": r"""[.,;:?'"()。，、\p{Pd}\p{Pi}\p{Pf}]+""",
+}
 FAMILIES = ("characters", "words")
 SHARE_STEPS = 1000
 # A bin that every histogram has and no word can be, for counting histograms.
@@ -68,37 +68,63 @@ class Rules:
     fallback_languages: int = 8
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, WHITESPACE), "")
+class _Text(NamedTuple):
+    """A text and what several measures need of it. ``marks`` is what remains without the plain characters."""
 
+    whole: Column
+    chars: Column
+    pieces: Column
+    marks: Column
+    words: Column
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once. Hashes spare most texts the exact count."""
 
-    def window(part: list[Column], at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *part).alias("phrase"), at.alias("start"), (at + len(part)).alias("end"))
+def _taken_apart(text: Column, body: Callable[[_Text], Column]) -> Column:
+    """Evaluate each part of a text once for ``body``."""
+
+    def parts_of(whole: Column) -> Column:
+        parts = whole, F.length(whole), F.split(whole, WHITESPACE), F.regexp_replace(whole, PLAIN, "")
+        return F.struct(*(part.alias(name) for part, name in zip(parts, _Text._fields)))
+
+    def with_words(parts: Column) -> Column:
+        known = [parts[name] for name in _Text._fields[:-1]]
+        return let(F.array_remove(parts["pieces"], ""), lambda words: body(_Text(*known, words)))
+
+    return let(let(text, parts_of), with_words)
 
-    def with_twins(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return entry["phrase"].isin(F.get(ordered, at - 1)["phrase"], F.get(ordered, at + 1)["phrase"])
+
+def _with_twins(values: Column, identity: Callable[[Column], Column]) -> Column:
+    """The values that share their ``identity`` with another. They must sort by it."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(value: Column, at: Column) -> Column:
+            before, after = (identity(F.get(ordered, at + step)) for step in (-1, 1))
+            return (identity(value) == before) | (identity(value) == after)
 
         return F.filter(ordered, has_twin)
 
-    word_hashes = F.transform(words, lambda word: F.xxhash64(word))
-    hashes = sliding(word_hashes, REPEAT_WINDOW, lambda part, _: F.xxhash64(*part))
-    repeated = let(F.sort_array(sliding(words, REPEAT_WINDOW, window)), with_twins)
-    all_differ = F.size(F.array_distinct(hashes)) > F.size(words) - REPEAT_WINDOW
-    return F.when(all_differ, 0).otherwise(F.size(covered_positions(repeated)))
+    return let(F.sort_array(values), among)
 
 
-def _counts(text: Column, words: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+def _repeated_words(words: Column) -> Column:
+    """How many words lie in a window that occurs more than once. Only windows with equal hashes are spelled out."""
+
+    def spelled(gram: Column) -> Column:
+        start = position_part(gram)
+        phrase = F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+        return F.struct(phrase.alias("phrase"), start.alias("start"), (start + REPEAT_WINDOW).alias("end"))
+
+    suspects = F.transform(_with_twins(gram_hashes(words, REPEAT_WINDOW), hash_part), spelled)
+    return F.size(covered_positions(_with_twins(suspects, lambda window: window["phrase"])))
+
+
+def _counts(text: _Text) -> Column:
+    lines = F.filter(F.split(text.whole, "\n"), lambda line: line.rlike(NOT_WHITESPACE))
     counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
+        "n_words": F.size(text.words),
+        "word_chars": text.chars - (F.size(text.pieces) - 1),
+        "n_symbols": F.regexp_count(text.marks, F.lit(SYMBOL)),
         "n_dup_lines": let(lines, lambda bound: F.size(bound) - F.size(F.array_distinct(bound))),
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": _repeated_words(text.words),
     }
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
@@ -107,26 +133,20 @@ def _bin(name: Column, share: Column) -> Column:
     return F.struct(name.alias("bin"), share.alias("share"))
 
 
-def _class_shares(rest: Column, total: Column, classes: Sequence[tuple[str, str]]) -> Column:
-    """Each class is counted by removing it, so that only the first has to read the whole text."""
-    (name, members), *later = classes
-
-    def after_removal(fewer: Column) -> Column:
-        own = F.array(_bin(F.lit(name), (F.length(rest) - F.length(fewer)) / total))
-        return F.concat(own, _class_shares(fewer, total, later)) if later else own
-
-    return let(F.regexp_replace(rest, members, ""), after_removal)
+def _class_shares(text: _Text) -> Column:
+    marks = F.length(text.marks)
+    counts = {name: marks - F.length(F.regexp_replace(text.marks, members, "")) for name, members in MARKS.items()}
+    counts["plain"] = text.chars - marks
+    return F.array(*(_bin(F.lit(name), count / text.chars) for name, count in counts.items()))
 
 
-def _histograms(text: Column, words: Column, rules: Rules) -> Column:
+def _histograms(text: _Text, rules: Rules) -> Column:
     """Shares of ``characters`` by class and of short ``words``; each is null if the text is too short for it."""
-    classes = let(F.length(text), lambda total: _class_shares(text, total, CHARACTER_CLASSES))
-    short = F.sort_array(F.filter(words, lambda word: F.length(word) <= SHORT_WORD_CHARS))
-    tallies = runs(short, lambda before, word: before == word)
-    shares = F.transform(tallies, lambda tally: _bin(tally["first"], tally["length"] / F.size(words)))
+    short = F.sort_array(F.filter(text.words, lambda word: F.length(word) <= SHORT_WORD_CHARS))
+    shares = runs(short, operator.eq, lambda word, count: _bin(word, count / F.size(text.words)))
     return F.struct(
-        F.when(F.length(text) >= max(1, rules.characters.min_length), classes).alias("characters"),
-        F.when(F.size(words) >= max(1, rules.words.min_length), shares).alias("words"),
+        F.when(text.chars >= max(1, rules.characters.min_length), _class_shares(text)).alias("characters"),
+        F.when(F.size(text.words) >= max(1, rules.words.min_length), shares).alias("words"),
     )
 
 
@@ -137,7 +157,7 @@ def fit_references(docs: DataFrame, rules: Rules = Rules(), text: str = "text",
     counted in steps of a thousandth, so the medians cover all documents and cost one small shuffle.
     """
     known = docs.select(F.col(lang).cast("string").alias("lang"), text_of(text).alias("text")).dropna()
-    measured = with_fields(known, let(_words(F.col("text")), lambda words: _histograms(F.col("text"), words, rules)))
+    measured = with_fields(known, _taken_apart(F.col("text"), lambda parts: _histograms(parts, rules)))
     by_family = F.create_map(F.lit("characters"), "characters", F.lit("words"), "words")
     histograms = measured.select("lang", F.explode(by_family).alias("family", "bins"))
     shares = histograms.select("lang", "family", F.inline(F.array_append("bins", _bin(F.lit(WHOLE), F.lit(1.0)))))
@@ -203,11 +223,11 @@ def _best_fit(histograms: Column, limits: Column, references: Column) -> Column:
 
 
 def _assessment(text: Column, references: Column, rules: Rules) -> Column:
-    def measure(words: Column) -> Column:
-        limits = F.array(rules.characters.at(F.length(text)), rules.words.at(F.size(words)))
-        own = _histograms(text, words, rules).withField("limits", limits)
+    def measure(parts: _Text) -> Column:
+        limits = F.array(rules.characters.at(parts.chars), rules.words.at(F.size(parts.words)))
+        own = _histograms(parts, rules).withField("limits", limits)
         fit = let(own, lambda bound: _best_fit(bound, bound["limits"], references))
-        return F.struct(_counts(text, words).alias("counts"), fit.alias("fit"))
+        return F.struct(_counts(parts).alias("counts"), fit.alias("fit"))
 
     def conclude(measured: Column) -> Column:
         counts, fit = measured["counts"], measured["fit"]
@@ -221,7 +241,7 @@ def _assessment(text: Column, references: Column, rules: Rules) -> Column:
             .withField("word_distance", fit["both"][1])
         )
 
-    return let(let(_words(text), measure), conclude)
+    return let(_taken_apart(text, measure), conclude)
 
 
 def _assessed(
@@ -235,8 +255,7 @@ def _assessed(
 
     def assess(rows: DataFrame, own: Column) -> DataFrame:
         tried = F.when(own.isNotNull(), F.array_prepend(fallbacks, own["reference"])).when(F.isnull(lang), fallbacks)
-        assessment = let(text_of(text), lambda bound: _assessment(bound, F.col(name), rules))
-        return with_column_once(rows.withColumn(name, tried), name, assessment)
+        return with_column_once(rows.withColumn(name, tried), name, _assessment(text_of(text), F.col(name), rules))
 
     by_language = packed.select(F.col("reference.lang").alias("key"), "reference")
     return with_findings(docs, F.col(lang).cast("string"), by_language, assess)
