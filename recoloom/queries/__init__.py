@@ -8,14 +8,19 @@ wherever SQL can, and the tests compare the two.
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 TOPICS = ("quality", "features", "content", "collaborative", "serving", "experiments", "monitoring")
 
 
-def queries_of(topic: str) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The queries of one of the :data:`TOPICS`, by name."""
-    module = import_module(f"{__name__}.{topic}")
+def public_functions(module: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries that a module defines, by name."""
     functions = inspect.getmembers(module, inspect.isfunction)
     return {name: query for name, query in functions if query.__module__ == module.__name__ and name[0] != "_"}
+
+
+def queries_of(topic: str) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries of one of the :data:`TOPICS`, by name."""
+    return public_functions(import_module(f"{__name__}.{topic}"))

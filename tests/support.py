@@ -1,6 +1,7 @@
 """Building tables, and comparing them whatever their row order and floating-point noise."""
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -18,11 +19,11 @@ def frame(spark: SparkSession, **columns) -> DataFrame:
     return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))
 
 
-def sql_rows(data_dir: str, statement: str) -> pa.Table:
+def sql_rows(data_dir: str, statement: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
