@@ -197,6 +197,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFra
 
     Null, empty and blank texts have none. Nothing is truncated or padded, and words of any length are
     merged whole; of equally ranked pairs the leftmost goes first. Each row is encoded on its own.
+    Other columns stay unless a result has their name, and an empty table gives no rows.
+
     Results can differ only for characters so recent that the two libraries' Unicode tables disagree on them.
     """
     return docs.withColumn("token_ids", per_text(tokenizer.encode, "array<int>", text, CHUNK_BYTES))

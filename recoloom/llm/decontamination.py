@@ -131,7 +131,8 @@ def find_benchmark_passages(
     Adds ``n_words``, ``n_hit``, ``passages`` (runs of hit words, as ``first`` position and ``length``),
     ``item_ids`` (sorted as strings) and ``contaminated``. Null and empty texts have no words, and texts
     of any length are searched whole. Repeated documents get the same result, and repeated items count
-    once. An item without an id contaminates but isn't listed.
+    once. An item without an id contaminates but isn't listed, and an empty benchmark hits nothing.
+    Other columns stay unless a result has their name, and an empty table gives no rows.
     """
     leaks = _leaks(docs, benchmark, window, gram, doc_id, text)
     passages = runs(

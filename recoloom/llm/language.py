@@ -34,7 +34,7 @@ MIN_LEAD = 0.5
 
 @dataclass(frozen=True)
 class Training:
-    """How the model is fitted. It sees about ``examples_per_language``, picked by hash, and never over ``max_examples``."""
+    """How the model is fitted: on about ``examples_per_language``, picked by hash, and ``max_examples`` at most."""
 
     examples_per_language: int = 1000
     max_examples: int = 20_000
@@ -147,5 +147,6 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 
     A text that is null or has no letter is ``und`` with score 0, and ambiguous. Of equally near codewords,
     the first language by name wins. Equal texts get equal results, and nothing is shuffled.
+    Other columns stay unless a result has their name, and an empty table gives no rows.
     """
     return with_fields(docs, per_text(model.predict, "lang_pred string, lang_score double, ambiguous boolean", text))

@@ -47,7 +47,7 @@ BSD_CONDITIONS = (
     "materials provided with the distribution."
 )
 
-TEMPLATES = (
+WORDINGS = (
     Template("All-Rights-Reserved", "reserved", "All rights reserved"),
     Template("CC0-1.0", "public_domain", "CC0 1.0 Universal"),
     Template("Unlicense", "public_domain", "This is free and unencumbered software released into the public domain."),
@@ -90,3 +90,6 @@ TEMPLATES = (
         for version in ("3.0", "4.0")
     ),
 )
+# Source files name a license by its identifier, which for Creative Commons is already one of the wordings.
+IDENTIFIERS = {wording.license: wording.use for wording in WORDINGS[1:] if not wording.license.startswith("CC-")}
+TEMPLATES = (*WORDINGS, *(Template(name, use, f"SPDX-License-Identifier: {name}") for name, use in IDENTIFIERS.items()))

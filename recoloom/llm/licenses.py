@@ -188,7 +188,7 @@ def scan_licenses(docs: DataFrame, index: TemplateIndex | None = None, text: str
     the use; without one it is ``reserved`` if the text says so, and else ``unknown``.
 
     Null and empty texts have no notices. Texts of any length are searched whole, and each row on its own.
-    Nothing is shuffled.
+    Nothing is shuffled. Other columns stay unless a result has their name, and an empty table gives no rows.
     """
     scanned = with_column_once(docs, "notices", per_text((index or TemplateIndex()).scan, NOTICES, text))
     stated = F.array_intersect(F.lit(list(USES)), "notices.use")

@@ -185,6 +185,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", parsers: Sequence[Pa
     Spans of one kind are the leftmost that don't overlap, and one that fails validation isn't tried
     again in part; different kinds may overlap. Null and empty texts have none. Texts of any length
     are scanned whole, and each row on its own, so ids and repeated rows don't matter. Nothing is shuffled.
+    Other columns stay unless a result has their name, and an empty table gives no rows.
     """
     return docs.withColumn("personal_data", per_text(partial(_each, Scanner(parsers).spans, ARROW_SPANS), SPANS, text))
 

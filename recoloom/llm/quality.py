@@ -273,6 +273,7 @@ def assess_quality(
     Null and empty texts have no words and fail. Texts of any length are measured whole. A null language
     tries the largest references; one too rare for a reference is judged by the base rules alone. A distance
     exactly on its limit passes. Repeated rows get the same result, and each counts for the references.
+    Other columns stay unless a result has their name, and an empty table gives no rows.
     """
     name = unused_name(docs, "_quality")
     return with_fields(_assessed(docs, references, rules, text, lang, name), F.col(name)).drop(name)

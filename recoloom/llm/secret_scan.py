@@ -143,6 +143,7 @@ def find_secrets(docs: DataFrame, scan: Scan = Scan()) -> DataFrame:
 
     Null and empty texts have none, and texts of any length are searched whole. Null owners count as
     one owner, and so do an owner's null repositories as one. Repeated rows get the same spans and count once.
+    Other columns stay unless a result has their name, and an empty table gives no rows.
     """
     entry = F.struct("start", "detector", "end", "kind", "verdict", "n_owners", "n_repositories")
     spans = F.transform(F.sort_array(F.collect_list(entry)), lambda span: span.dropFields("detector"))

@@ -132,7 +132,7 @@ def near_duplicate_groups(
     smallest id that a row reaches by links, its own included. Texts are hashed whole; null and empty
     ones form a group like any other. Repeated rows stay and are in one group, rows that only share an id
     aren't linked by it, and null ids don't name a group unless it has no other. Other columns are left out,
-    so no text is shuffled.
+    so no text is shuffled, and an empty table gives no rows.
     """
     rows = docs.select(F.col(doc_id).alias("member"), simhash(text, shingle_words).alias("fingerprint"))
     return _groups(rows, max_distance).select(

@@ -156,6 +156,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     """Add ``toxicity``, the probability that a text is toxic, from all of its words and nothing else.
 
     Null and empty texts get the score of a text without known terms, and equal texts equal scores.
-    Nothing is shuffled.
+    Nothing is shuffled. Other columns stay unless a result has their name, and an empty table gives no rows.
     """
     return docs.withColumn("toxicity", F.round(per_text(model.scores, "double", text), 9))

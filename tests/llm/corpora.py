@@ -3,7 +3,6 @@
 import random
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -54,11 +53,3 @@ def write_corpus(folder: Path, extra_columns: list[str], **tables: list[tuple])
             rows = rows.append_column(column, pa.array(["extra"] * len(rows), pa.string()))
         pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)
-
-
-def sql_rows(data_dir: str, statement: str) -> pa.Table:
-    """The result of a DuckDB statement over the corpus tables of a data folder."""
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
-        return pa.table(connection.sql(statement))

@@ -4,8 +4,8 @@ from pyspark.sql import functions as F
 
 from recoloom.llm import decontamination, queries, queries_sql
 from tests.llm import plain
-from tests.llm.corpora import documents, in_order, prose, rows_of, sql_rows
-from tests.support import assert_same_rows
+from tests.llm.corpora import documents, in_order, prose, rows_of
+from tests.support import assert_same_rows, sql_rows
 
 
 def check(spark, texts, items):
@@ -52,5 +52,5 @@ def test_winnowing_keeps_about_two_of_seven_grams(spark):
 
 def test_query_matches_its_sql(spark, sample_dir):
     result = queries.benchmark_contamination(spark, sample_dir).toArrow()
-    assert_same_rows(result, sql_rows(sample_dir, queries_sql.BENCHMARK_CONTAMINATION))
+    assert_same_rows(result, sql_rows(sample_dir, queries_sql.BENCHMARK_CONTAMINATION, ["documents", "benchmark"]))
     assert any(result["contaminated"].to_pylist())
