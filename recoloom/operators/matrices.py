@@ -24,7 +24,7 @@ MAX_SLICE = 48
 
 MIN_STRIPE_ENTRIES, MAX_STRIPE_ENTRIES = 30_000, 1_000_000
 MAX_ROW_ENTRIES = 250_000
-PRODUCTS_AT_ONCE = 50_000
+PRODUCTS_AT_ONCE = 10_000
 
 
 class Vectors:
@@ -106,34 +106,43 @@ def multiply(sparse: DataFrame, dense: Vectors, max_broadcast_bytes: int = MAX_B
     return _sum_slices(terms.withColumnRenamed("row", "id"), dense.width)
 
 
-def _stripe_residuals(columns: pa.Table, rows: pa.Table) -> pa.Table:
-    residuals = []
-    if len(columns) and len(rows):
-        entries = whole(columns["entries"])
-        flat, column = entries.flatten(), pc.list_parent_indices(entries)
-        cells = pa.table([pc.index_in(flat.field("row"), rows["id"]), column, flat.field("value")], list("rcv"))
-        left, right = to_matrix(rows["vector"]), to_matrix(columns["vector"])
-        for some in cells.drop_null().to_batches(PRODUCTS_AT_ONCE):
-            row, column, value = (field.to_numpy() for field in some.columns)
-            residuals.append(np.vecdot(left[row], right[column]) - value)
-    return pa.table({"residual": pa.chunked_array(residuals, pa.float64())})
+def _tile_residuals(owners: pa.Table, partners: pa.Table) -> pa.Table:
+    """The residuals of the ``entries`` of some vectors, each of which names a partner's id and has a value."""
+    found = []
+    if len(owners) and len(partners):
+        entries = whole(owners["entries"])
+        partner_ids, values, *_ = entries.flatten().flatten()
+        places = {"own": pc.list_parent_indices(entries), "partner": pc.index_in(partner_ids, partners["id"])}
+        left, right = to_matrix(owners["vector"]), to_matrix(partners["vector"])
+        for some in pa.table(places | {"value": values}).drop_null().to_batches(PRODUCTS_AT_ONCE):
+            own, partner, value = (field.to_numpy() for field in some.columns)
+            found.append(np.vecdot(left[own], right[partner]) - value)
+    return pa.table({"residual": pa.chunked_array(found, pa.float64())})
 
 
 def residuals(
     sparse: DataFrame, left: DataFrame, right: Vectors, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """For each entry whose row and column have vectors, their dot product less its ``value``, as ``residual``."""
-    of_rows = left.select(F.col("id").alias("row"), F.col("vector").alias("own"))
-    if right.bytes <= max_broadcast_bytes:
-        with_rows = lookup(sparse, of_rows, "row", "inner")
-        both = with_rows.join(F.broadcast(right.table.withColumnRenamed("id", "column")), "column")
-        dot = "".join(f"own[{place}] * vector[{place}] + " for place in range(right.width))
-        return both.select(F.expr(f"{dot}(-value)").alias("residual"))
-    stripes = Stripes(sparse)
-    needed = stripes.table.select("stripe", F.explode("entries.row").alias("row")).distinct()
-    rows = needed.join(of_rows, "row").toDF("id", "stripe", "vector").repartitionById(stripes.count, "stripe")
-    sides = stripes.with_vectors(right).groupBy("stripe"), rows.groupBy("stripe")
-    return sides[0].cogroup(sides[1]).applyInArrow(_stripe_residuals, "residual double")
+    """For each entry whose row and column have vectors, their dot product less its ``value``, as ``residual``.
+
+    No entry carries a vector. A task gets each one once, from a broadcast or with its stripe.
+    """
+    if right.bytes > max_broadcast_bytes:
+        stripes = Stripes(sparse)
+        needed = stripes.table.select("stripe", F.explode("entries.row").alias("id")).distinct()
+        rows = needed.join(left, "id").repartitionById(stripes.count, "stripe")
+        both = stripes.with_vectors(right).groupBy("stripe").cogroup(rows.toDF(*rows.columns).groupBy("stripe"))
+        return both.applyInArrow(_tile_residuals, "residual double")
+
+    shared = sparse.sparkSession.sparkContext.broadcast(right.table.toArrow())
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _tile_residuals(pa.table(batch), shared.value).to_batches()
+
+    useful = sparse.join(F.broadcast(right.table.select(F.col("id").alias("column"))), "column", "left_semi")
+    rows = useful.groupBy(F.col("row").alias("id")).agg(F.collect_list(F.struct("column", "value")).alias("entries"))
+    return rows.join(left.hint("merge"), "id").mapInArrow(score, "residual double")
 
 
 def sum_of_batches(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]) -> np.ndarray:

@@ -8,7 +8,7 @@ A block serves its tiles in *lanes*, so that a popular one is many tasks.
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from math import ceil, isqrt
 from operator import attrgetter
@@ -36,6 +36,9 @@ HEAD = -1
 PIECE_SCHEMA = "block int, stripe int, lane int, ids array<string>, entries binary, numbers binary"
 VECTOR_SCHEMA = "id string, vector array<double>"
 
+# Recombinations that the stored blocks don't have yet. Whoever reads a block applies them, which saves rewriting it.
+Pending = tuple[tuple[int, np.ndarray], ...]
+
 
 class Piece(NamedTuple):
     """A block of the basis, a tile, or a stripe's row ids. ``numbers`` has a vector for each of the ``ids``."""
@@ -59,11 +62,11 @@ def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
         yield Piece(*(place.as_py() for place in places), ids.values, np.frombuffer(entries.as_buffer(), ENTRY), matrix)
 
 
-def _each(pieces: DataFrame, change: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (piece._replace(numbers=change(piece.numbers)).packed() for piece in _pieces(batches))
-
-    return pieces.mapInArrow(run, PIECE_SCHEMA)
+def _current(pending: Pending, block: Piece) -> np.ndarray:
+    numbers = block.numbers
+    for start, weights in pending:
+        numbers = np.hstack([numbers[:, :start], numbers @ weights])
+    return numbers
 
 
 def _per(key: list[str], tasks: int, step: Callable, pieces: DataFrame, schema: str = PIECE_SCHEMA) -> DataFrame:
@@ -73,7 +76,10 @@ def _per(key: list[str], tasks: int, step: Callable, pieces: DataFrame, schema:
         for _, group in groupby(_pieces(batches), attrgetter(*key)):
             yield from step(next(group), group)
 
-    return pieces.repartition(tasks, *key).sortWithinPartitions(*key, "block", "stripe").mapInArrow(run, schema)
+    # Keys are few and dense, so dealing them out in turn is more even than hashing them.
+    turn = reduce(lambda so_far, name: F.hash(so_far).cast("long") + F.col(name), reversed(key), F.lit(0))
+    dealt = pieces.repartitionById(tasks, F.pmod(turn, F.lit(tasks)).cast("int"))
+    return dealt.sortWithinPartitions(*key, "block", "stripe").mapInArrow(run, schema)
 
 
 def _times(targets: np.ndarray, sources: np.ndarray, values: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -121,11 +127,19 @@ def _project(width: int, stripe: Piece, tiles: Iterator[Piece]) -> Iterable[pa.R
     return pa.table({"id": stripe.ids, "vector": to_vectors(product)}).to_batches(max_chunksize=10_000)
 
 
-def _append_sum(width: int, stripe: int, block: Piece, images: Iterator[Piece]) -> Iterator[pa.RecordBatch]:
+def _total(width: int, block: Piece, images: Iterator[Piece]) -> np.ndarray:
     total = np.zeros((len(block.ids), width))
     for image in images:
         total[pc.index_in(image.ids, block.ids)] += image.numbers
-    yield block._replace(stripe=stripe + block.lane, numbers=np.hstack([block.numbers, total])).packed()
+    return total
+
+
+def _sum_lane(width: int, block: Piece, images: Iterator[Piece]) -> Iterator[pa.RecordBatch]:
+    yield block._replace(stripe=block.lane, numbers=_total(width, block, images)).packed()
+
+
+def _widen(pending: Pending, width: int, block: Piece, images: Iterator[Piece]) -> Iterator[pa.RecordBatch]:
+    yield block._replace(numbers=np.hstack([_current(pending, block), _total(width, block, images)])).packed()
 
 
 def _bucket(column: str, count: int) -> Column:
@@ -142,6 +156,7 @@ class TiledBasis:
     stripes: int
     lanes: int
     block_tasks: int
+    pending: Pending = ()
 
     @classmethod
     def random(cls, sparse: DataFrame, columns: DataFrame, width: int) -> "TiledBasis":
@@ -164,41 +179,47 @@ class TiledBasis:
         return cls(materialize(tiles), materialize(blocks), width, stripes, lanes, block_tasks)
 
     def inner(self, start: int) -> np.ndarray:
+        current = partial(_current, self.pending)
+
         def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-            return sum(block.numbers.T @ block.numbers[:, start:] for block in _pieces([batch]))
+            return sum(numbers.T @ numbers[:, start:] for numbers in map(current, _pieces([batch])))
 
         return sum_of_batches(self.blocks, of_batch, (self.width, self.width - start))
 
     def recombined(self, start: int, weights: np.ndarray) -> "TiledBasis":
-        blocks = _each(self.blocks, lambda numbers: np.hstack([numbers[:, :start], numbers @ weights]))
-        return replace(self, blocks=blocks, width=start + weights.shape[1])
+        return replace(self, pending=(*self.pending, (start, weights)), width=start + weights.shape[1])
 
-    def _in_lanes(self, start: int, step: Callable, pieces: DataFrame) -> DataFrame:
-        """Give each lane of ``pieces`` the columns of its block from ``start`` on."""
-        every_lane = F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1)))
-        copies = _each(self.blocks, lambda numbers: numbers[:, start:]).withColumn("lane", every_lane)
+    def _per_lane(self, step: Callable, blocks: DataFrame, pieces: DataFrame) -> DataFrame:
+        copies = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1))))
         return _per(["block", "lane"], self.block_tasks * self.lanes, step, copies.union(pieces))
 
     def _per_stripe(self, start: int, step: Callable, schema: str) -> DataFrame:
-        is_head = F.col("block") == HEAD
-        fed = self._in_lanes(start, _feed, self.tiles.where(~is_head)).union(self.tiles.where(is_head))
-        return _per(["stripe"], self.stripes, partial(step, self.width - start), fed, schema)
+        """Call ``step`` for each stripe with its tiles, which bring the basis columns from ``start`` on."""
+        current, is_head = partial(_current, self.pending), F.col("block") == HEAD
+
+        def narrowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (block._replace(numbers=current(block)[:, start:]).packed() for block in _pieces(batches))
+
+        fed = self._per_lane(_feed, self.blocks.mapInArrow(narrowed, PIECE_SCHEMA), self.tiles.where(~is_head))
+        pieces = fed.union(self.tiles.where(is_head))
+        return _per(["stripe"], self.stripes, partial(step, self.width - start), pieces, schema)
 
     def extended(self, start: int) -> "TiledBasis":
         """One pass over the tiles. Their results are added up in each lane first, if there are several."""
         added = self.width - start
         images = self._per_stripe(start, _there_and_back, PIECE_SCHEMA)
         if self.lanes > 1:
-            images = self._in_lanes(self.width, partial(_append_sum, added, 0), images)
-        wider = _per(["block"], self.block_tasks, partial(_append_sum, added, HEAD), self.blocks.union(images))
-        return replace(self, blocks=materialize(wider), width=self.width + added)
+            images = self._per_lane(partial(_sum_lane, added), self.blocks.withColumn("numbers", F.lit(b"")), images)
+        wider = _per(["block"], self.block_tasks, partial(_widen, self.pending, added), self.blocks.union(images))
+        return replace(self, blocks=materialize(wider), pending=(), width=self.width + added)
 
     def column_vectors(self) -> DataFrame:
         """The basis as a table."""
+        current = partial(_current, self.pending)
 
         def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _pieces(batches):
-                yield pa.record_batch({"id": block.ids, "vector": to_vectors(block.numbers)})
+                yield pa.record_batch({"id": block.ids, "vector": to_vectors(current(block))})
 
         return self.blocks.mapInArrow(emit, VECTOR_SCHEMA)
 
