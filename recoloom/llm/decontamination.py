@@ -145,7 +145,6 @@ def find_benchmark_passages(
     def describe(rows: DataFrame, leak: Column) -> DataFrame:
         return rows.withColumns(
             {
-                "n_words": F.regexp_count(text_of(text), F.lit(WORD)).cast("long"),
                 "n_hit": F.coalesce(leak["n_hit"], F.lit(0)).cast("long"),
                 "passages": F.coalesce(leak["passages"], F.array()),
                 "item_ids": F.coalesce(leak["items"], F.array()),
@@ -153,7 +152,9 @@ def find_benchmark_passages(
             }
         )
 
-    return with_findings(docs, row_key(doc_id, text), findings, describe)
+    # Counted before the join, so that texts which the caller doesn't keep are never shuffled.
+    counted = docs.withColumn("n_words", F.regexp_count(text_of(text), F.lit(WORD)).cast("long"))
+    return with_findings(counted, row_key(doc_id, text), findings, describe)
 
 
 def drop_contaminated(

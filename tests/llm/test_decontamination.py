@@ -1,4 +1,5 @@
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -50,6 +51,13 @@ def test_winnowing_keeps_about_two_of_seven_grams(spark):
     assert 1900 < spark.range(1).select(F.size(F.array_distinct(minima))).first()[0] < 2100
 
 
+def test_the_report_shuffles_no_text_however_much_is_found(spark, sample_dir, no_broadcasts):
+    report = queries.benchmark_contamination(spark, sample_dir)
+    plan = spark._jvm.PythonSQLUtils.explainString(report._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"Exchange\nInput (.*)", plan)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_query_matches_its_sql(spark, sample_dir):
     result = queries.benchmark_contamination(spark, sample_dir).toArrow()
     assert_same_rows(result, sql_rows(sample_dir, queries_sql.BENCHMARK_CONTAMINATION, ["documents", "benchmark"]))
