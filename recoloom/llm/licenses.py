@@ -97,10 +97,9 @@ def _window_signatures(folded: FoldedTexts, multipliers: np.ndarray) -> tuple[np
     return signatures, np.where(text[:-1] == text[1:], text[:-1], -1)
 
 
-def _best_passage(words: Sequence[str], wanted: frozenset) -> tuple[int, set[int]]:
+def _best_passage(located: Sequence[tuple[int, tuple]], wanted: frozenset) -> tuple[int, set[int]]:
     """The most ``wanted`` shingles in a passage of twice their number, and the positions of their words."""
-    width = len(next(iter(wanted)))
-    hits = [(at, shingle) for at, shingle in enumerate(_shingles(words, width)) if shingle in wanted]
+    hits = [(at, shingle) for at, shingle in located if shingle in wanted]
     inside, left, most, best = Counter(), 0, 0, slice(0)
     for right, (at, shingle) in enumerate(hits):
         inside[shingle] += 1
@@ -111,7 +110,7 @@ def _best_passage(words: Sequence[str], wanted: frozenset) -> tuple[int, set[int
             left += 1
         if len(inside) > most:
             most, best = len(inside), slice(left, right + 1)
-    return most, {at + skip for at, _ in hits[best] for skip in range(width)}
+    return most, {at + skip for at, shingle in hits[best] for skip in range(len(shingle))}
 
 
 class TemplateIndex:
@@ -159,9 +158,12 @@ class TemplateIndex:
     def verify(self, text: str, candidates: Sequence[int]) -> list[tuple]:
         """The candidates that a folded text contains, by position, but for those that better ones explain fully."""
         words, passing = text.split(), []
+        sought = frozenset().union(*(self.shingles[number] for number in candidates))
+        numbered = (enumerate(_shingles(words, width)) for width in set(map(len, sought)))
+        located = [(at, shingle) for of_width in numbered for at, shingle in of_width if shingle in sought]
         for number in sorted(candidates):
             wanted = self.shingles[number]
-            found, positions = _best_passage(words, wanted)
+            found, positions = _best_passage(located, wanted)
             if found and found / len(wanted) >= self.min_containment:
                 passing.append((len(wanted) - 2 * found, number, found / len(wanted), positions))
         spans = [word.span() for word in re.finditer(r"\S+", text)] if passing else []
