@@ -35,6 +35,7 @@ MARKS = {
 }
 FAMILIES = ("characters", "words")
 SHARE_STEPS = 1000
+FOLDS = 5
 # A bin that every histogram has and no word can be, for counting histograms.
 WHOLE = " "
 
@@ -61,7 +62,9 @@ class Rules:
     min_words: int = 10
     max_repeat_percent: int = 20
     characters: Limit = Limit(distance=0.12, noise=8, min_length=200)
-    words: Limit = Limit(distance=0.28, noise=3, min_length=80)
+    words: Limit = Limit(distance=0.26, noise=3, min_length=80)
+    # Only so many words make a reference. Any prose agrees on those, even if near copies of one text dominate.
+    common_words: int = 12
     # A language with fewer comparable documents has no reference.
     min_reference_documents: int = 10
     # A text that doesn't fit its own language may be mislabelled, so it also tries the largest ones.
@@ -150,32 +153,43 @@ def _histograms(text: _Text, rules: Rules) -> Column:
     )
 
 
-def fit_references(docs: DataFrame, rules: Rules = Rules(), text: str = "text", lang: str = "lang") -> DataFrame:
-    """One row per language: ``lang``, its number of ``documents``, and median ``characters`` and ``words`` shares.
-
-    The common words of a language are thus the short ones that most of its documents use. Shares are
-    counted in steps of a thousandth, so the medians cover all documents and cost one small shuffle.
-    """
-    known = docs.select(F.col(lang).cast("string").alias("lang"), text_of(text).alias("text")).dropna()
-    measured = with_fields(known, _taken_apart(F.col("text"), lambda parts: _histograms(parts, rules)))
+def _tallies(docs: DataFrame, rules: Rules, text: str, lang: str) -> DataFrame:
+    """How many documents of each language and fold have which share, as a ``step``, in each bin."""
+    known = docs.select(F.col(lang).cast("string").alias("lang"), text_of(text).alias("text")).dropna(subset="lang")
+    fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS))
+    measures = _taken_apart(F.col("text"), lambda parts: _histograms(parts, rules).withField("fold", fold))
     by_family = F.create_map(F.lit("characters"), "characters", F.lit("words"), "words")
-    histograms = measured.select("lang", F.explode(by_family).alias("family", "bins"))
-    shares = histograms.select("lang", "family", F.inline(F.array_append("bins", _bin(F.lit(WHOLE), F.lit(1.0)))))
+    histograms = with_fields(known, measures).select("lang", "fold", F.explode(by_family).alias("family", "bins"))
+    shares = histograms.select("*", F.inline(F.array_append("bins", _bin(F.lit(WHOLE), F.lit(1.0)))))
     step = F.rint(F.col("share") * SHARE_STEPS).cast("int").alias("step")
-    tallies = materialize(shares.groupBy("lang", "family", "bin", step).count())
+    return shares.where(step > 0).groupBy("lang", "family", "fold", "bin", step).count()
+
 
-    sizes = tallies.where(F.col("bin") == WHOLE).select("lang", "family", F.col("count").alias("documents"))
-    sizes = sizes.where(F.col("documents") >= rules.min_reference_documents)
-    at_least = F.sum("count").over(Window.partitionBy("lang", "family", "bin").orderBy(F.desc("step")))
-    reached = lookup(tallies.withColumn("at_least", at_least), sizes, ["lang", "family"], "inner")
-    by_most = reached.where((2 * F.col("at_least") > F.col("documents")) & (F.col("step") > 0))
-    medians = by_most.groupBy("lang", "family", "bin", "documents").agg((F.max("step") / SHARE_STEPS).alias("share"))
+def fit_references(docs: DataFrame, rules: Rules = Rules(), text: str = "text", lang: str = "lang") -> DataFrame:
+    """One row per language: ``lang``, its number of ``documents``, and typical ``characters`` and ``words`` shares.
+
+    The documents are dealt into folds by their text, and a share is the median of the folds' medians. All
+    copies of a text land in one fold, so they can't decide it however many they are. Shares are counted in
+    steps of a thousandth, so the medians cover all documents and cost one small shuffle.
+    """
+    tallies, fold = materialize(_tallies(docs, rules, text, lang)), ["lang", "family", "fold"]
+    sizes = tallies.where(F.col("bin") == WHOLE).select(*fold, F.col("count").alias("documents"))
+    at_least = F.sum("count").over(Window.partitionBy(*fold, "bin").orderBy(F.desc("step")))
+    reached = lookup(tallies.withColumn("at_least", at_least), sizes, fold, "inner")
+    by_most = reached.where(2 * F.col("at_least") > F.col("documents"))
+    medians = by_most.groupBy(*fold, "bin", "documents").agg(F.max("step").alias("step"))
+    middle = F.get(F.sort_array(F.collect_list("step"), asc=False), FOLDS // 2)
+    typical = medians.groupBy("lang", "family", "bin").agg(
+        (middle / SHARE_STEPS).alias("share"), F.sum("documents").alias("documents")
+    )
 
-    def histogram(family: str) -> Column:
-        entry = F.when((F.col("family") == family) & (F.col("bin") != WHOLE), F.struct("bin", "share"))
-        return F.sort_array(F.collect_list(entry)).alias(family)
+    def histogram(family: str, bins: int) -> Column:
+        entry = F.when((F.col("family") == family) & (F.col("bin") != WHOLE), F.struct("share", "bin"))
+        return F.slice(F.sort_array(F.collect_list(entry), asc=False), 1, bins).alias(family)
 
-    return medians.groupBy("lang").agg(F.max("documents").alias("documents"), *map(histogram, FAMILIES))
+    supported = typical.dropna().where(F.col("documents") >= rules.min_reference_documents).groupBy("lang")
+    both = histogram("characters", len(MARKS) + 1), histogram("words", rules.common_words)
+    return supported.agg(F.max("documents").alias("documents"), *both)
 
 
 def jensen_shannon(histogram: Column, reference: Column) -> Column:

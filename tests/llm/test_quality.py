@@ -56,14 +56,23 @@ def test_divergence_rejects_junk_and_spares_short_mislabelled_and_rare_texts(spa
     assert [row["reference_lang"] for row in found[-5:-2]] == [None, "en", "en"]
 
 
-def test_a_third_of_junk_copies_does_not_bend_the_references(spark, no_broadcasts):
-    docs = rows_of(spark, "documents", CLEAN + [(100 + n, prose(300, 7).upper(), "en") for n in range(10)])
+@pytest.mark.parametrize("copies", [10, 200])
+def test_copies_of_junk_do_not_bend_the_references(spark, no_broadcasts, copies):
+    docs = rows_of(spark, "documents", CLEAN + [(100 + n, prose(300, 7).upper(), "en") for n in range(copies)])
     references = {row["lang"]: row for row in records(quality.fit_references(docs))}
-    assert [entry["bin"] for entry in references["en"]["words"]] == ["and", "in", "of", "the", "to"]
+    assert sorted(entry["bin"] for entry in references["en"]["words"]) == ["and", "in", "of", "the", "to"]
     assert references["en"]["characters"] == [{"bin": "plain", "share": 1.0}]
     assert [row["doc_id"] for row in in_order(quality.keep_quality(docs))] == list(range(len(CLEAN)))
 
 
+def test_a_language_that_is_mostly_near_copies_keeps_its_other_documents(spark, sample_documents, sample_labels):
+    good = [d for d in sample_documents if d["lang"] == "de" and sample_labels.get(d["doc_id"], {}).get("quality")]
+    texts = [document["text"] for document in good if 150 < len(document["text"].split()) < 1000]
+    near_copies = [f"{texts[0]} variant{number}" for number in range(200)]
+    found = in_order(quality.assess_quality(documents(spark, texts + near_copies)))
+    assert all(row["kept"] and row["word_distance"] is not None for row in found if not row["base_failed"])
+
+
 @pytest.mark.parametrize(
     ("own", "reference", "expected"),
     [
