@@ -74,7 +74,8 @@ class ShardedCandidates:
         def score_lane(lane: pa.Table, shard: pa.Table) -> pa.Table:
             if not len(lane) or not len(shard):
                 return pa.table({})
-            return pa.Table.from_batches(search.answer(lane.to_batches(max_chunksize=10_000), shard, index))
+            matches = list(search.answer(lane.to_batches(max_chunksize=10_000), shard, index))
+            return pa.Table.from_batches(matches) if matches else pa.table({})
 
         asking, offered = self._in_lanes(self._visits(queries, index))
         found = asking.cogroup(offered).applyInArrow(score_lane, search.result_schema(queries, self.candidates))

@@ -49,7 +49,8 @@ class Search:
     ) -> Iterator[pa.RecordBatch]:
         """Inside a task: the ranked matches for batches of ``id``, ``vector``, ``excluded`` and ``floor``."""
         parts = _split_by_group(candidates) if self.per_group else [candidates]
-        shards = [Shard(part, self.similarity, index) for part in parts]
+        indexed_from = self.similarity.cells_pay_from if self.per_group else 0
+        shards = [Shard(part, self.similarity, index if len(part) >= indexed_from else None) for part in parts]
         for every in in_slices(queries, len(index.cells) if index else 1):
             prepared = self.similarity.prepare(Points.of(every))
             for part, shard in zip(parts, shards):

@@ -12,7 +12,7 @@ from recoloom.operators.search import Cosine, DotProduct, PartedCosine, Search,
 from recoloom.operators.search.points import Points
 from recoloom.operators.search.shard import CellIndex, Shard
 from tests.brute_force import assert_same_lists, best, cosine, lists_by
-from tests.support import frame, records
+from tests.support import assert_same_rows, frame, records
 
 ONE_SHARD, MANY_SHARDS = 2**27, 2_000
 
@@ -81,6 +81,10 @@ class TestAgainstScoringEveryPair:
             expected = {own: best_allowed(Cosine(), query, members, (), 3) for own, query in enumerate(queries)}
             assert_same_lists(as_lists([row for row in found if row["group"] == group]), expected)
 
+        named = ["lonely", "small", "no such"] * 5
+        chosen = nearest(table(spark, queries, group=named), Vectors(table(spark, candidates, group=groups)), search)
+        assert_same_rows(chosen, [row for row in found if row["group"] == named[row["query_id"]]])
+
     def test_approximate_lists_have_true_scores_and_most_true_matches(self, spark, shard_bytes):
         vectors = clustered(1500, 6, width=12)
         search = Search(10, recall=0.95, shard_bytes=10 * shard_bytes)
