@@ -32,12 +32,12 @@ class Training:
     """How the model is fitted. Only ``max_examples`` labelled documents, picked by hash, take part."""
 
     max_examples: int = 20_000
-    max_terms: int = 4096
+    max_terms: int = 1024
     # A term is modelled if its G statistic against the label has p < 0.001, or if it is too frequent to overfit.
     min_evidence: float = 10.8
     frequent_examples: int = 1000
     factors: int = 8
-    steps: int = 1000
+    steps: int = 2000
     batch_size: int = 128
     weight_penalty: float = 1e-4
     factor_penalty: float = 3e-3
