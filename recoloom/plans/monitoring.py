@@ -155,8 +155,11 @@ def cost_analysis(traffic: DataFrame) -> DataFrame:
     return traffic.select(*(figure.alias(name) for name, figure in cost_figures().items()))
 
 
-def health_summary(request_log: DataFrame, retraining_flags: DataFrame, as_of: Column) -> DataFrame:
-    """A score from 100 down, lowered by slow answers, errors, flagged models and low return, with those issues."""
+def health_summary(request_log: DataFrame, retraining_flags: DataFrame, as_of: Column, total: Column) -> DataFrame:
+    """A score from 100 down, lowered by slow answers, errors, flagged models and low return, with those issues.
+
+    Only the dashboard's minutes are read from the log; ``total`` is the number of all its requests.
+    """
     flagged = retraining_flags.agg(F.count_if("needs_retraining").cast("int")).scalar()
     state = current_traffic(request_log, as_of).withColumns({"models_flagged": flagged, **cost_figures()})
     issues = [
@@ -171,7 +174,7 @@ def health_summary(request_log: DataFrame, retraining_flags: DataFrame, as_of: C
         band_below(score, [(60, "poor"), (75, "fair"), (90, "good")], "excellent").alias("health_status"),
         labels_that_apply(*((applies, text) for applies, _, text in issues)).alias("health_issues"),
         "models_flagged",
-        total_requests(request_log),
+        total.alias("total_requests"),
         "avg_response_time_ms",
         "error_rate",
         "conversion_rate",

@@ -43,8 +43,9 @@ def health_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One health score from monitoring, retraining flags and cost, with its issues."""
     tables = Tables(spark, data_dir)
     log = tables["request_log"]
-    as_of = monitoring.latest_time(log)
-    return monitoring.health_summary(log, model_health.retraining_flags(log, tables["retraining_jobs"], as_of), as_of)
+    as_of, total, latest = model_health.log_overview(log)
+    flags = model_health.retraining_flags(latest, tables["retraining_jobs"], as_of)
+    return monitoring.health_summary(log, flags, as_of, total)
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,8 @@ def retraining_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which models need retraining, and why."""
     tables = Tables(spark, data_dir)
     log = tables["request_log"]
-    return model_health.retraining_flags(log, tables["retraining_jobs"], monitoring.latest_time(log))
+    latest = model_health.latest_requests(log)
+    return model_health.retraining_flags(latest, tables["retraining_jobs"], monitoring.latest_time(log))
 
 
 def retrain_flagged_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from recoloom.operators.copies import drop_copies
 from recoloom.operators.joins import broadcast_if_small, lookup
 from recoloom.operators.lineage import shared_folder
 from recoloom.operators.ordered import row_numbers
-from recoloom.plans import monitoring
+from recoloom.plans import model_health, monitoring
 from recoloom.plans.features import pair_scores
 from recoloom.plans.lists import first_per_category
 from recoloom.queries import experiments, experiments_sql, monitoring_sql, quality, quality_sql
@@ -89,6 +89,14 @@ def test_scans_read_only_the_columns_and_times_they_need(spark, tables):
     assert "GreaterThanOrEqual(event_ts" in traffic
 
 
+def test_the_overview_reads_each_models_latest_requests_by_time(spark, tables):
+    log = tables["request_log"]
+    latest = model_health.log_overview(log, span=3).latest
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "GreaterThanOrEqual(event_ts" in plan_of(latest)
+    assert_same_rows(latest, model_health.latest_requests(log, span=3).select(*latest.columns))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
