@@ -25,13 +25,18 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str | list[str], how: st
     return hashed[0].join(hashed[1], [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def is_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure whether a table can be broadcast."""
+    row_bytes = 16 * len(rows.columns) + F.octet_length(F.struct("*").cast("string"))
+    return measure(rows, bytes=F.sum(row_bytes)).bytes <= max_bytes
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure a table, and mark it for broadcast if its size allows.
 
     Spark can only guess the size of a derived table, and by the time it knows, it has shuffled the other side.
     """
-    row_bytes = 16 * len(rows.columns) + F.octet_length(F.struct("*").cast("string"))
-    return F.broadcast(rows) if measure(rows, bytes=F.sum(row_bytes)).bytes <= max_bytes else rows
+    return F.broadcast(rows) if is_small(rows, max_bytes) else rows
 
 
 def as_dimension(rows: DataFrame) -> DataFrame:
