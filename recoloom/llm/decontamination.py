@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from recoloom.llm.corpus import join_findings, row_key, text_of, with_findings
 from recoloom.llm.expressions import covered_positions, gram_hashes, hash_part, position_part, runs, sliding
+from recoloom.operators.joins import lookup
 from recoloom.operators.lineage import materialize, with_column_once
 
 WINDOW_WORDS = 10
@@ -24,6 +25,8 @@ GRAM_WORDS = 5
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 # The broadcast sieve has at most so many rows of two longs, however large the benchmark is.
 SIEVE_SLOTS = 2**21
+# With the phrase in the join key, a k-gram that many different windows share doesn't pair them all.
+WINDOW_KEY = ["fingerprint", "phrase"]
 
 
 class Winnowing(NamedTuple):
@@ -68,7 +71,7 @@ def _phrase(start: Column) -> Column:
 
 
 def _item_windows(items: DataFrame, levels: list[Winnowing]) -> DataFrame:
-    """Each different window of each item, as its ``phrase`` and the ``fingerprint`` that it picks."""
+    """Each different window as its ``phrase``, the ``fingerprint`` that it picks, and an ``item`` that has it."""
     length = F.col("length")
     minima = F.coalesce(*(F.when(length.isin(level.lengths), level.minima(F.col("words"))) for level in levels))
     windows = items.select("*", F.posexplode(F.slice(minima, 1, F.size("words") - length + 1)).alias("at", "minimum"))
@@ -93,8 +96,10 @@ def _sifted(fingerprints: DataFrame, windows: DataFrame) -> DataFrame:
     return fingerprints.join(F.broadcast(sieve), passes, "left_semi")
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, gram: int, doc_id: str, text: str) -> DataFrame:
-    """For each document with a benchmark window: its ``key``, the positions of the words ``hit``, and the ``items``."""
+def _search(
+    docs: DataFrame, benchmark: DataFrame, window: int, gram: int, doc_id: str, text: str
+) -> tuple[DataFrame, DataFrame]:
+    """The documents' windows around fingerprint hits, with ``key`` and ``span``, and the items' windows."""
     items = _with_words(benchmark.select(F.col("item_id").cast("string").alias("item"), text_of("text").alias("text")))
     items = items.withColumn("length", F.least(F.size("words"), F.lit(window))).where(F.col("length") > 0)
     levels = _levels([row.length for row in items.select("length").distinct().collect()], window, gram)
@@ -108,11 +113,33 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, gram: int, doc_id
     candidates = extended.where((start >= 0) & (end <= F.size("words"))).select(
         "key", "fingerprint", _phrase(start), F.struct(start.alias("start"), end.alias("end")).alias("span")
     )
-    # With the phrase in the join key, a k-gram that many items and documents share doesn't pair them all.
-    matches = candidates.join(windows, ["fingerprint", "phrase"])
-    return matches.groupBy("key").agg(
-        covered_positions(F.collect_set("span")).alias("hit"), F.sort_array(F.collect_set("item")).alias("items")
-    )
+    return candidates, windows
+
+
+def _item_sets(windows: DataFrame) -> DataFrame:
+    """Each window once, with an ``item_set`` digest that is equal for windows which the same items have."""
+    digest = F.sha2("item", 256)
+    sums = (F.sum(F.conv(F.substring(digest, first, 16), 16, 10).cast("decimal(28, 0)")) for first in (1, 17))
+    return windows.groupBy(*WINDOW_KEY).agg(F.concat_ws(":", *sums).alias("item_set"))
+
+
+def _leaks(candidates: DataFrame, windows: DataFrame) -> DataFrame:
+    """For each document with a benchmark window: its ``key``, the positions of the words ``hit``, and the ``items``.
+
+    A passage that many items and documents share doesn't pair them. A document gathers digests of item
+    sets, and those are turned into items once for all documents that gathered the same.
+    """
+    item_sets = _item_sets(windows)
+    found = lookup(candidates, item_sets, WINDOW_KEY, "inner").groupBy("key")
+    hit, gathered = covered_positions(F.collect_set("span")), F.sort_array(F.collect_set("item_set"))
+    leaks = materialize(found.agg(hit.alias("hit"), gathered.alias("item_sets")))
+
+    members = lookup(windows, item_sets, WINDOW_KEY, "inner").select("item_set", "item").distinct()
+    mix = F.sha2(F.array_join("item_sets", ","), 256).alias("mix")
+    mixes = leaks.select(mix, "item_sets").distinct().select("mix", F.explode("item_sets").alias("item_set"))
+    listed = lookup(mixes, members, "item_set", "inner").groupBy("mix")
+    items = listed.agg(F.sort_array(F.collect_set("item")).alias("items"))
+    return lookup(leaks.select("key", "hit", mix), items, "mix", "inner").drop("mix")
 
 
 def find_benchmark_passages(
@@ -134,7 +161,7 @@ def find_benchmark_passages(
     once. An item without an id contaminates but isn't listed, and an empty benchmark hits nothing.
     Other columns stay unless a result has their name, and an empty table gives no rows.
     """
-    leaks = _leaks(docs, benchmark, window, gram, doc_id, text)
+    leaks = _leaks(*_search(docs, benchmark, window, gram, doc_id, text))
     passages = runs(
         F.col("hit"),
         lambda before, position: position == before + 1,
@@ -166,5 +193,6 @@ def drop_contaminated(
     text: str = "text",
 ) -> DataFrame:
     """The rows in which :func:`find_benchmark_passages` hits no word, unchanged."""
-    leaked = _leaks(docs, benchmark, window, gram, doc_id, text).select("key")
-    return join_findings(docs, row_key(doc_id, text), leaked, "left_anti")
+    candidates, windows = _search(docs, benchmark, window, gram, doc_id, text)
+    leaked = lookup(candidates, windows.select(*WINDOW_KEY).distinct(), WINDOW_KEY, "left_semi")
+    return join_findings(docs, row_key(doc_id, text), leaked.select("key").distinct(), "left_anti")

@@ -46,6 +46,14 @@ def test_a_passage_at_the_end_of_a_very_long_text_is_dropped(spark):
     assert [row["doc_id"] for row in in_order(kept)] == [1, 1, 2, 2]
 
 
+def test_an_instruction_that_many_items_and_documents_share(spark, many_ranges):
+    instruction = prose(30, seed=500)
+    items = [(n, f"{instruction} {prose(12, n)}") for n in range(40)] + [(n, prose(12, n)) for n in range(40, 45)]
+    texts = [f"{instruction} {prose(12, n)}" for n in range(35, 60)] + [prose(12, 3), prose(12, 41), prose(12, 99)]
+    found = check(spark, texts, [*items, (None, instruction)])
+    assert [len(row["item_ids"]) for row in found] == [40] * 5 + [41] * 5 + [40] * 15 + [1, 1, 0]
+
+
 def test_winnowing_keeps_about_two_of_seven_grams(spark):
     minima = decontamination.Winnowing(10, 5, [10]).minima(F.sequence(F.lit(1), F.lit(7000)))
     assert 1900 < spark.range(1).select(F.size(F.array_distinct(minima))).first()[0] < 2100
