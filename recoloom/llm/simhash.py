@@ -3,7 +3,8 @@
 A fingerprint is cut into 32 segments of two bits, and the segments' bit counts are its coordinates.
 A flipped bit moves that point by one step, so Manhattan distance is a lower bound of Hamming
 distance. A grid range join finds the points within the radius, and their fingerprints are then
-compared exactly. Copies share a fingerprint and enter all this as one point.
+compared exactly. Copies share a fingerprint and enter all this as one point. Near copies crowd the
+cells of the coarse grids, so they meet in a fine one, where each has only its close neighbours.
 """
 
 from functools import partial
@@ -15,12 +16,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recoloom.functions.literals import array_literal
 from recoloom.llm.batches import per_text
 from recoloom.llm.components import connected_components
 from recoloom.llm.corpus import join_findings, row_key, unused_name
 from recoloom.operators.arrays import ship_with_tasks
 from recoloom.operators.joins import lookup
 from recoloom.operators.lineage import materialize
+from recoloom.session import task_count
 
 ship_with_tasks(__name__)
 
@@ -31,6 +34,9 @@ SEGMENTS = 32
 LOW_BITS = 0x5555555555555555
 # The chance that two random segments have the same bit count.
 SAME_COUNT = 3 / 8
+# Shuffling a point into one more cell costs about as much as so many comparisons.
+COMPARISONS_PER_PLACE = 16
+MAX_FINE_RADIUS = 6
 # A fuller cell is cut into tiles of about so many points, which meet in different tasks.
 TILE_POINTS = 1000
 
@@ -85,19 +91,64 @@ def grids(radius: int, points: int) -> list[int]:
     return np.array(best, np.uint64).view(np.int64).tolist()
 
 
-def near_links(fingerprints: DataFrame, radius: int = MAX_DISTANCE, tile_points: int = TILE_POINTS) -> DataFrame:
-    """Each pair of the distinct values of ``fingerprint`` that differ in at most ``radius`` bits, once."""
+def _in_coarse_cells(fingerprints: DataFrame, radius: int) -> DataFrame:
+    """Each point in its own cell of each of the :func:`grids`."""
     masks = F.lit(grids(radius, fingerprints.count())).cast("array<long>")
     placed = fingerprints.select("fingerprint", F.posexplode(masks).alias("grid", "mask"))
     cell = F.xxhash64("grid", embedding(F.col("fingerprint")).bitwiseAND(F.col("mask")))
-    placed = placed.select("fingerprint", "grid", cell.alias("cell"))
-    shared = placed.groupBy("cell").count().where(F.col("count") > 1)
-    tiles = shared.select("cell", F.ceil(F.col("count") / tile_points).alias("tiles"))
-    own, every = F.pmod(F.xxhash64("fingerprint"), "tiles"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    tiled = lookup(placed, tiles, "cell", "inner").select("fingerprint", "grid", "cell", own, every)
+    return placed.select("fingerprint", "grid", cell.alias("cell"))
+
+
+def _moves(steps: int) -> list[int]:
+    """All masks of at most ``steps`` bits."""
+    masks = [sum(1 << bit for bit in bits) for count in range(steps + 1) for bits in combinations(range(64), count)]
+    return np.array(masks, np.uint64).view(np.int64).tolist()
+
+
+def _in_fine_cells(fingerprints: DataFrame, moves: list[int]) -> DataFrame:
+    """Each different point in all cells that the ``moves`` lead to, in the grid that is divided along every axis."""
+    # Adaptive execution would size the tasks by the points, and not by their many places.
+    points = fingerprints.repartition(task_count(fingerprints.sparkSession), "fingerprint").distinct()
+    moved = points.select("fingerprint", F.explode(array_literal(moves, "long")).alias("move"))
+    cell = embedding(F.col("fingerprint")).bitwiseXOR(F.col("move"))
+    return moved.where(embedding(cell) == cell).select("fingerprint", F.lit(-1).alias("grid"), cell.alias("cell"))
+
+
+def _with_company(placed: DataFrame) -> DataFrame:
+    """The points that aren't alone in their cell, with its ``count``."""
+    return lookup(placed, placed.groupBy("cell").count().where(F.col("count") > 1), "cell", "inner")
+
+
+def meeting_cells(fingerprints: DataFrame, radius: int = MAX_DISTANCE, crowd: int | None = None) -> DataFrame:
+    """Rows of ``fingerprint``, ``grid``, ``cell`` and its ``count``, in which points within the radius share a cell.
+
+    All points of a coarse cell with more than ``crowd`` move to the fine grid. There each enters the cells
+    within half the radius, so that near points meet midway. By default they move where that costs less
+    than comparing them all. A radius above :data:`MAX_FINE_RADIUS` reaches too many cells for it to pay.
+    """
+    coarse = materialize(_with_company(_in_coarse_cells(fingerprints, radius)))
+    if radius > MAX_FINE_RADIUS:
+        return coarse
+    moves = _moves((radius + 1) // 2)
+    crowded = F.col("count") > (crowd or COMPARISONS_PER_PLACE * len(moves))
+    fine = _with_company(_in_fine_cells(coarse.where(crowded).select("fingerprint"), moves))
+    return coarse.where(~crowded).unionByName(fine)
+
+
+def near_links(
+    fingerprints: DataFrame, radius: int = MAX_DISTANCE, tile_points: int = TILE_POINTS, crowd: int | None = None
+) -> DataFrame:
+    """Each pair of the distinct values of ``fingerprint`` that differ in at most ``radius`` bits, once.
+
+    ``tile_points`` and the ``crowd`` of :func:`meeting_cells` decide only where a pair is found.
+    """
+    tiles = F.ceil(F.col("count") / tile_points)
+    own, every = F.pmod(F.xxhash64("fingerprint"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+    tiled = meeting_cells(fingerprints, radius, crowd).select("fingerprint", "grid", "cell", own, every)
 
     meeting = ["grid", "cell", "row", "column"]
-    pairs = tiled.toDF("one", *meeting).join(tiled.toDF("other", "grid", "cell", "column", "row"), meeting)
+    dealt = tiled.toDF("one", *meeting).repartition(task_count(fingerprints.sparkSession), *meeting)
+    pairs = dealt.join(tiled.toDF("other", "grid", "cell", "column", "row"), meeting)
     one, other = F.col("one"), F.col("other")
     in_range = differing_bits(embedding(one), embedding(other)) <= radius
     links = pairs.where((one < other) & in_range & (differing_bits(one, other) <= radius))

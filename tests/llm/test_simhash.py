@@ -53,6 +53,23 @@ def test_range_join_finds_every_link_once(spark, radius, tile_points):
     assert sorted(map(tuple, links.collect())) == expected
 
 
+@pytest.mark.parametrize(("radius", "tile_points", "crowd"), [(1, 1000, 1), (2, 3, 1), (2, 1000, 8), (3, 1000, 8)])
+def test_crowded_cells_lose_no_link(spark, radius, tile_points, crowd):
+    values = clustered_fingerprints(radius)
+    links = simhash.near_links(frame(spark, fingerprint=values), radius, tile_points, crowd)
+    expected = [pair for pair in combinations(values, 2) if distance(*pair) <= radius]
+    assert sorted(map(tuple, links.collect())) == expected
+
+
+def test_comparisons_per_point_barely_grow_with_a_group_of_near_copies(spark):
+    def comparisons(unsettled_bits):
+        varied = sum(F.shiftleft(F.getbit("id", F.lit(bit)).cast("long"), 4 * bit) for bit in range(unsettled_bits))
+        cells = simhash.meeting_cells(spark.range(2**unsettled_bits).select(varied.alias("fingerprint")), crowd=16)
+        return cells.agg(F.sum("count")).first()[0] / 2**unsettled_bits
+
+    assert comparisons(14) < 2 * comparisons(10) < 300
+
+
 def test_components_of_long_chains_and_hubs_over_many_partitions(spark, many_ranges):
     chain = random.Random(4).sample(range(-40, 40), 80)
     links = [*pairwise(chain), *pairwise(range(100, 130)), *((999, n) for n in range(200, 300)), (7, 7), (500, 500)]
