@@ -5,15 +5,28 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoloom.operators.joins import broadcast_if_small
+from recoloom.llm import sieve
+from recoloom.operators.joins import is_small
 from recoloom.operators.lineage import materialize, with_column_once
+from recoloom.sources.files import size_in_bytes
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+# Parquet writers make row groups of about this size, and only one task can read each.
+ROW_GROUP_BYTES = 128 * 2**20
+MIN_TASK_BYTES = 2**20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of ``documents``, ``benchmark``, ``labels`` and ``pages``, with all the columns it is stored with."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """One of ``documents``, ``benchmark``, ``labels`` and ``pages``, with all the columns it is stored with.
+
+    Work on a text costs far more than moving it. So a small table whose few files would leave most cores
+    idle is dealt out over them.
+    """
+    path = f"{folder}/{name}.parquet"
+    table, size = spark.read.parquet(path), size_in_bytes(spark, path)
+    tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    mostly_idle = 2 * size / ROW_GROUP_BYTES < tasks and 2 * len(table.inputFiles()) < tasks
+    return table.repartition(tasks) if mostly_idle else table
 
 
 def text_of(column: str) -> Column:
@@ -42,22 +55,39 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def join_findings(rows: DataFrame, key: Column, findings: DataFrame, how: str) -> DataFrame:
-    """Join ``findings`` by their column ``key``, which the result doesn't have.
+def join_findings(rows: DataFrame, key: Column, findings: DataFrame, how: str, sift: bool = False) -> DataFrame:
+    """Join ``findings`` by their column ``key``, which the result doesn't have, in a left, semi or anti join.
 
     They are computed once and measured. If they are small, the texts stay where they are. Otherwise
     both sides come straight from a shuffle, so adaptive execution can split a hot key.
+
+    Callers that keep the texts should ``sift``: the rows are then read twice, but those which a sieve
+    clears of any finding go around the shuffle.
     """
     name = unused_name(rows, "_key")
-    side = broadcast_if_small(materialize(findings.withColumnRenamed("key", name)), MAX_BROADCAST_BYTES)
-    return rows.withColumn(name, key).join(side, name, how).drop(name)
+    findings = materialize(findings.withColumnRenamed("key", name))
+    if is_small(findings, MAX_BROADCAST_BYTES):
+        findings = F.broadcast(findings)
+    elif sift and findings.count() <= sieve.CAPACITY:
+        return _join_suspects(with_column_once(rows, name, key), findings, name, how).drop(name)
+    return rows.withColumn(name, key).join(findings, name, how).drop(name)
+
+
+def _join_suspects(rows: DataFrame, findings: DataFrame, key: str, how: str) -> DataFrame:
+    sifter = sieve.Sieve(findings, F.xxhash64(key))
+    joined = sifter.suspects(rows).join(findings, key, how)
+    return joined if how == "left_semi" else joined.unionByName(sifter.cleared(rows), allowMissingColumns=True)
 
 
 def with_findings(
-    rows: DataFrame, key: Column, findings: DataFrame, apply: Callable[[DataFrame, Column], DataFrame]
+    rows: DataFrame,
+    key: Column,
+    findings: DataFrame,
+    apply: Callable[[DataFrame, Column], DataFrame],
+    sift: bool = False,
 ) -> DataFrame:
     """Call ``apply`` with the rows and each one's finding, a struct that is null where there is none."""
     name = unused_name(rows, "_finding")
     finding = F.struct(*(column for column in findings.columns if column != "key"))
-    joined = join_findings(rows, key, findings.select("key", finding.alias(name)), "left")
+    joined = join_findings(rows, key, findings.select("key", finding.alias(name)), "left", sift)
     return apply(joined, F.col(name)).drop(name)

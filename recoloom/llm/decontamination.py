@@ -7,7 +7,6 @@ word by word. Everything is a built-in Spark expression.
 """
 
 from collections import defaultdict
-from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from recoloom.llm.corpus import join_findings, row_key, text_of, with_findings
 from recoloom.llm.expressions import covered_positions, gram_hashes, hash_part, position_part, runs, sliding
+from recoloom.llm.sieve import Sieve
 from recoloom.operators.joins import lookup
 from recoloom.operators.lineage import materialize, with_column_once
 
@@ -23,8 +23,6 @@ WINDOW_WORDS = 10
 GRAM_WORDS = 5
 # Digits, ASCII letters and everything beyond ASCII.
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
-# The broadcast sieve has at most so many rows of two longs, however large the benchmark is.
-SIEVE_SLOTS = 2**21
 # With the phrase in the join key, a k-gram that many different windows share doesn't pair them all.
 WINDOW_KEY = ["fingerprint", "phrase"]
 
@@ -85,17 +83,6 @@ def _document_fingerprints(docs: DataFrame, levels: list[Winnowing]) -> DataFram
     return each.select("key", "words", "level", position_part(F.col("minimum")).alias("at"), _fingerprint())
 
 
-def _sifted(fingerprints: DataFrame, windows: DataFrame) -> DataFrame:
-    """Drop nearly all fingerprints that no window has, without a shuffle, by joining a blocked Bloom filter."""
-    slot = F.pmod("fingerprint", F.lit(SIEVE_SLOTS))
-    places = [F.shiftright("fingerprint", shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52)]
-    single_bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
-    bits = reduce(lambda some, more: some.bitwiseOR(more), single_bits)
-    sieve = windows.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("set_bits"))
-    passes = (slot == F.col("slot")) & (F.col("set_bits").bitwiseAND(bits) == bits)
-    return fingerprints.join(F.broadcast(sieve), passes, "left_semi")
-
-
 def _search(
     docs: DataFrame, benchmark: DataFrame, window: int, gram: int, doc_id: str, text: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -106,7 +93,7 @@ def _search(
     windows = materialize(_item_windows(items, levels))
 
     worded = _with_words(docs.select(row_key(doc_id, text).alias("key"), text_of(text).alias("text")))
-    hits = _sifted(_document_fingerprints(worded, levels), windows)
+    hits = Sieve(windows, F.col("fingerprint")).suspects(_document_fingerprints(worded, levels))
     extended = hits.select("*", F.inline(F.array(*(level.extensions() for level in levels))[F.col("level")]))
     start = F.col("at") - F.col("back")
     end = start + F.col("length")
@@ -195,4 +182,4 @@ def drop_contaminated(
     """The rows in which :func:`find_benchmark_passages` hits no word, unchanged."""
     candidates, windows = _search(docs, benchmark, window, gram, doc_id, text)
     leaked = lookup(candidates, windows.select(*WINDOW_KEY).distinct(), WINDOW_KEY, "left_semi")
-    return join_findings(docs, row_key(doc_id, text), leaked.select("key").distinct(), "left_anti")
+    return join_findings(docs, row_key(doc_id, text), leaked.select("key").distinct(), "left_anti", sift=True)

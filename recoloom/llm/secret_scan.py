@@ -187,4 +187,4 @@ def redact_secrets(
             rows = rows.withColumn(name, F.when(kept.isNull(), F.col(name)).otherwise(value))
         return rows
 
-    return with_findings(docs, row_key(scan.doc_id, scan.text), findings, redact)
+    return with_findings(docs, row_key(scan.doc_id, scan.text), findings, redact, sift=True)

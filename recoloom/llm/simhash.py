@@ -209,10 +209,10 @@ def drop_near_duplicates(
     tallies = _groups(rows, max_distance).where(F.col("group_size") > 1).groupBy("member.key", is_first).count()
     surplus = materialize(tallies.where(~F.col("is_first") | (F.col("count") > 1)))
 
-    kept = join_findings(docs, key, surplus.select("key"), "left_anti")
+    kept = join_findings(docs, key, surplus.select("key"), "left_anti", sift=True)
     repeated_firsts = surplus.where("is_first").select("key")
     if repeated_firsts.isEmpty():
         return kept
     name = unused_name(docs, "_key")
-    repeats = join_findings(docs, key, repeated_firsts, "left_semi")
+    repeats = join_findings(docs, key, repeated_firsts, "left_semi", sift=True)
     return kept.union(repeats.withColumn(name, key).dropDuplicates([name]).drop(name))

@@ -188,7 +188,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     def attach(rows: DataFrame, last: Column) -> DataFrame:
         return rows.withColumn("original", F.when(~F.col("page_id").eqNullSafe(last["page_id"]), last))
 
-    return with_findings(pages, digest, groups.where(F.col("copies") > 1).select("key", "last.*"), attach)
+    return with_findings(pages, digest, groups.where(F.col("copies") > 1).select("key", "last.*"), attach, sift=True)
 
 
 def write_archive(
