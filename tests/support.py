@@ -1,7 +1,8 @@
 """Building tables, and comparing them whatever their row order and floating-point noise."""
 
 import math
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
@@ -19,6 +20,21 @@ def frame(spark: SparkSession, **columns) -> DataFrame:
     return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How much the stages of an action write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage)}
+    return sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
 def sql_rows(data_dir: str, statement: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -5,7 +5,8 @@ import pytest
 
 from recoloom.operators.svd import broadcast_basis, decomposition, lanczos, tiled_basis, truncated_svd
 from recoloom.operators.svd.lanczos import leading_eigenvectors
-from tests.support import frame
+from recoloom.session import overridden
+from tests.support import frame, shuffled_bytes
 
 
 def random_scores(rows: int, columns: int, density: float = 0.1) -> np.ndarray:
@@ -65,6 +66,25 @@ def test_too_many_columns_to_broadcast_give_the_same_factors(spark, monkeypatch,
         np.testing.assert_allclose(np.abs(found), np.abs(expected), atol=1e-7)
 
 
+def test_a_pass_shuffles_a_few_copies_of_the_new_vectors_however_many_stripes(spark, monkeypatch):
+    monkeypatch.setattr(broadcast_basis, "MAX_BLOCK_ENTRIES", 2_000)
+    matrix, width = random_scores(300, 1000), 40
+    rows, columns = np.nonzero(matrix)
+    sparse = frame(spark, row=map(str, rows), column=map(str, columns), value=matrix[rows, columns])
+    seeded = sparse.groupBy("column").count().selectExpr("*", "xxhash64(column) AS seed")
+    basis = tiled_basis.TiledBasis.random(sparse, seeded, width)
+    assert 0 < shuffled_bytes(spark, lambda: basis.extended(0).inner(width)) < 4 * 8 * 1000 * width
+
+
+def test_rows_stay_whole_across_batches_tiles_and_slices(spark, monkeypatch):
+    monkeypatch.setattr(tiled_basis, "TILE_ENTRIES", 10)
+    monkeypatch.setattr(tiled_basis, "SLICE_BYTES", 800)
+    monkeypatch.setattr(tiled_basis, "BLOCK_COLUMNS", 6)
+    matrix = random_scores(60, 20, density=0.3)
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_is_decomposition(matrix, 5, *decompose(spark, matrix, 5, max_broadcast_bytes=0))
+
+
 def test_many_blocks_added_up_on_the_executors(spark, monkeypatch):
     monkeypatch.setattr(broadcast_basis, "MAX_BLOCK_ENTRIES", 300)
     monkeypatch.setattr(broadcast_basis, "MAX_FETCHED_BYTES", 0)
