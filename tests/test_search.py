@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -6,9 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from recoloom.operators.arrays import to_vectors
+from recoloom.operators.arrays import to_vectors, unit_rows
 from recoloom.operators.matrices import Vectors
-from recoloom.operators.search import Cosine, DotProduct, PartedCosine, Search, nearest, neighbours
+from recoloom.operators.search import Cosine, DotProduct, PartedCosine, Search, nearest, neighbours, sharded
+from recoloom.operators.search.cells import DirectionCells
 from recoloom.operators.search.points import Points
 from recoloom.operators.search.shard import CellIndex, Shard
 from tests.brute_force import assert_same_lists, best, cosine, lists_by
@@ -194,3 +196,40 @@ def test_labelled_vectors_over_many_shards(spark):
     found = neighbours(Vectors(rows), Search(3, PartedCosine((10, 11, 12)), shard_bytes=5_000))
     expected = {at: best_allowed(Cosine(), vectors[at], enumerate(vectors), {at}, 3) for at in range(0, 600, 10)}
     assert_same_lists(as_lists(found.where("query_id % 10 = 0")), expected)
+
+
+def peak_bytes_of_answering(queries: np.ndarray, vectors: np.ndarray, cell_count: int) -> int:
+    """The most that NumPy holds at once while a task answers ``queries`` without skipping any cell."""
+    search, cell = Search(10), np.arange(len(vectors)) % cell_count
+    index = CellIndex(DirectionCells(unit_rows(vectors[:cell_count])), np.bincount(cell), np.full((cell_count, 1), 4.0))
+    candidates = pa.table({"id": np.arange(len(vectors)), "vector": to_vectors(vectors), "cell": cell})
+    unset = {"excluded": pa.nulls(len(queries), pa.list_(pa.int64())), "floor": pa.nulls(len(queries), pa.float64())}
+    batch = pa.record_batch({"id": np.arange(len(queries)), "vector": to_vectors(queries)} | unset)
+    tracemalloc.start()
+    try:
+        assert sum(map(len, search.answer([batch], candidates, index))) == search.limit * len(queries)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_task_makes_no_copy_of_its_candidates():
+    vectors = clustered(20_000, 7, width=100)
+    assert peak_bytes_of_answering(vectors[:50], vectors, 50) < vectors.nbytes / 2
+
+
+def test_matches_of_queries_that_tie_with_everything_do_not_pile_up():
+    vectors, queries = clustered(30_000, 8), clustered(500, 9)
+    queries[::20] = 0.0
+    assert peak_bytes_of_answering(queries, vectors, 100) < 10 * 2**20
+
+
+def test_a_lane_answers_each_batch_of_visits_before_it_reads_the_next():
+    vectors = clustered(30, 10)
+    shard = pa.record_batch({"id": np.arange(30), "vector": to_vectors(vectors)})
+    visits = shard.append_column("excluded", pa.nulls(30, pa.list_(pa.int64())))
+    offered, asking = shard.to_struct_array(), visits.append_column("floor", pa.nulls(30, "double")).to_struct_array()
+    first = pa.record_batch({"candidate": offered, "visit": pa.nulls(30, asking.type)})
+    lane = iter([first, *[pa.record_batch({"candidate": pa.nulls(30, offered.type), "visit": asking})] * 5])
+    assert len(next(sharded._score_lane(Search(3), None, lane))) == 3 * 30
+    assert len(list(lane)) == 4
