@@ -35,6 +35,19 @@ def many_ranges(spark):
         yield
 
 
+@pytest.fixture
+def broadcasts(spark, monkeypatch):
+    """The values that are broadcast during a test."""
+    values, broadcast = [], spark.sparkContext.broadcast
+
+    def recording(value):
+        values.append(value)
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", recording)
+    return values
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from recoloom.operators.arrays import to_vectors, unit_rows
+from recoloom.operators.arrays import to_matrix, to_vectors, unit_rows
 from recoloom.operators.matrices import Vectors
 from recoloom.operators.search import Cosine, DotProduct, PartedCosine, Search, nearest, neighbours, sharded
 from recoloom.operators.search.cells import DirectionCells
@@ -233,3 +233,10 @@ def test_a_lane_answers_each_batch_of_visits_before_it_reads_the_next():
     lane = iter([first, *[pa.record_batch({"candidate": pa.nulls(30, offered.type), "visit": asking})] * 5])
     assert len(next(sharded._score_lane(Search(3), None, lane))) == 3 * 30
     assert len(list(lane)) == 4
+
+
+def test_broadcast_candidates_are_read_in_place(spark, broadcasts):
+    rows = table(spark, clustered(30, 11))
+    assert nearest(rows, Vectors(rows.repartition(3)), Search(2)).count() == 60
+    [shared] = broadcasts
+    assert np.shares_memory(to_matrix(shared["vector"]), to_matrix(shared["vector"]))
