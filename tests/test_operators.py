@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from recoloom.operators.arrays import to_matrix
 from recoloom.operators.joins import lookup
 from recoloom.operators.lineage import measure, new_work_dir
 from recoloom.operators.matrices import MAX_SLICE, Vectors, multiply, residuals
@@ -97,6 +98,14 @@ def test_residuals_of_the_entries_with_both_vectors(spark, max_broadcast_bytes):
     assert sorted(row.residual for row in residuals(sparse, left, right, max_broadcast_bytes).collect()) == [-2, 4, 9]
 
 
+def test_residuals_read_broadcast_vectors_in_place(spark, broadcasts):
+    vectors = frame(spark, id="abcdef", vector=[[1.0, 2.0]] * 6)
+    found = residuals(frame(spark, row="a", column="b", value=[1.0]), vectors, Vectors(vectors.repartition(3)))
+    assert found.first().residual == 4
+    [shared] = broadcasts
+    assert np.shares_memory(to_matrix(shared["vector"]), to_matrix(shared["vector"]))
+
+
 def test_lookup_matches_keys_of_different_types(spark):
     narrow = spark.range(5).select(F.col("id").cast("int"))
     assert lookup(narrow, spark.range(5), "id", "inner").count() == 5
