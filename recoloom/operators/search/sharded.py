@@ -29,7 +29,6 @@ from recoloom.operators.search.indexing import Trial
 from recoloom.operators.search.points import Points
 from recoloom.operators.search.shard import HOME_CELLS, CellIndex, in_slices
 from recoloom.operators.search.spec import Search
-from recoloom.session import task_count
 
 ship_with_tasks(__name__)
 
@@ -97,7 +96,8 @@ class ShardedCandidates:
         demand = np.zeros(ceil(self.index.sizes.sum() / self.capacity))
         for shard, count in visits.groupBy("shard").count().collect():
             demand[shard] = count
-        lane_size = min(self.capacity, demand.sum() // (LANES_PER_CORE * task_count(visits.sparkSession)) + 1)
+        cores = visits.sparkSession.sparkContext.defaultParallelism
+        lane_size = min(self.capacity, demand.sum() // (LANES_PER_CORE * cores) + 1)
         lanes = np.ceil(demand / lane_size).astype(np.int64)
         first, count = _start_of("shard", lanes), _value_for("shard", lanes)
 

@@ -13,6 +13,7 @@ from recoloom.operators.search import Cosine, DotProduct, PartedCosine, Search,
 from recoloom.operators.search.cells import DirectionCells
 from recoloom.operators.search.points import Points
 from recoloom.operators.search.shard import CellIndex, Shard
+from recoloom.session import overridden
 from tests.brute_force import assert_same_lists, best, cosine, lists_by
 from tests.support import assert_same_rows, frame, records
 
@@ -240,3 +241,12 @@ def test_broadcast_candidates_are_read_in_place(spark, broadcasts):
     assert nearest(rows, Vectors(rows.repartition(3)), Search(2)).count() == 60
     [shared] = broadcasts
     assert np.shares_memory(to_matrix(shared["vector"]), to_matrix(shared["vector"]))
+
+
+def test_more_shuffle_partitions_make_no_more_copies_of_a_shard(spark):
+    rows = table(spark, clustered(200, 12), cell=[0] * 200)
+    index = CellIndex(DirectionCells(np.eye(1, 6)), np.array([200]), np.zeros((1, 1)))
+    shards = sharded.ShardedCandidates(rows, None, index, Search(3), 200)
+    with overridden(spark, {"spark.sql.shuffle.partitions": "50"}):
+        copies = shards._in_lanes(rows.withColumnRenamed("cell", "shard")).where("candidate.id = 0").count()
+    assert 0 < copies <= sharded.LANES_PER_CORE * spark.sparkContext.defaultParallelism
