@@ -1,8 +1,11 @@
 """How much the steps that many jobs share move between tasks."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
+from recoloom.jobs import training
 from recoloom.plans import lists
 from recoloom.session import overridden
 from tests.support import frame, shuffled_bytes
@@ -31,3 +34,16 @@ def test_choosing_a_few_vectors_shuffles_none(spark):
     moved = shuffled_bytes(spark, lambda: found.extend(lists.with_ids(everyone, chosen, "user_id").collect()))
     assert sorted(row.id for row in found) == [3, 5]
     assert moved < vectors.nbytes / 100
+
+
+def test_saving_factors_reads_the_interactions_once(spark, tables, tmp_path):
+    interactions, read = tables["interactions"], spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    counted = replace(tables, overrides={"interactions": interactions.mapInArrow(counting, interactions.schema)})
+    training.export_collaborative(counted, str(tmp_path), rank=3)
+    assert read.value == interactions.count()
