@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 
 from recoloom.jobs import training
+from recoloom.operators import matrices
+from recoloom.operators.matrices import Vectors
 from recoloom.plans import lists
 from recoloom.session import overridden
 from tests.support import frame, shuffled_bytes
@@ -47,3 +49,21 @@ def test_saving_factors_reads_the_interactions_once(spark, tables, tmp_path):
     counted = replace(tables, overrides={"interactions": interactions.mapInArrow(counting, interactions.schema)})
     training.export_collaborative(counted, str(tmp_path), rank=3)
     assert read.value == interactions.count()
+
+
+def scores(spark, rows: int, columns: int):
+    """A matrix with a tenth of its cells filled, and those as a table."""
+    rng = np.random.default_rng(0)
+    matrix = rng.integers(1, 6, (rows, columns)) * (rng.random((rows, columns)) < 0.1).astype(float)
+    row, column = np.nonzero(matrix)
+    return matrix, frame(spark, row=row, column=column, value=matrix[row, column])
+
+
+def test_a_product_needs_few_copies_of_the_vectors(spark, monkeypatch):
+    monkeypatch.setattr(matrices, "MAX_STRIPE_ENTRIES", 500)
+    monkeypatch.setattr(matrices, "MAX_HELD_BYTES", 40_000)
+    (matrix, sparse), right, found = scores(spark, 200, 500), noise(500), []
+    dense = Vectors(table(spark, right))
+    moved = shuffled_bytes(spark, lambda: found.extend(matrices.multiply(sparse, dense, 0).collect()))
+    np.testing.assert_allclose([row.vector for row in sorted(found)], matrix @ right, atol=1e-10)
+    assert moved < 9 * right.nbytes
