@@ -8,9 +8,11 @@ import pytest
 from recoloom.jobs import training
 from recoloom.operators import matrices
 from recoloom.operators.matrices import Vectors
-from recoloom.plans import lists
+from recoloom.operators.search import DotProduct, Search, nearest
+from recoloom.plans import affinity, lists
 from recoloom.session import overridden
-from tests.support import frame, shuffled_bytes
+from tests.brute_force import assert_same_lists, best, lists_by
+from tests.support import assert_same_rows, frame, shuffled_bytes
 
 WIDTH = 40
 
@@ -67,3 +69,24 @@ def test_a_product_needs_few_copies_of_the_vectors(spark, monkeypatch):
     moved = shuffled_bytes(spark, lambda: found.extend(matrices.multiply(sparse, dense, 0).collect()))
     np.testing.assert_allclose([row.vector for row in sorted(found)], matrix @ right, atol=1e-10)
     assert moved < 9 * right.nbytes
+
+
+def assert_best_products(found, queries: np.ndarray, candidates: np.ndarray, limits) -> None:
+    expected = {own: best(dict(enumerate(candidates @ queries[own])), limit) for own, limit in enumerate(limits)}
+    assert found.columns == ["query_id", "rank", "match_id", "score"]
+    assert_same_lists(lists_by(found, "query_id", "rank", "match_id"), expected)
+
+
+@pytest.mark.parametrize("shard_bytes", [2**27, 20_000])
+def test_a_query_is_answered_only_as_deep_as_it_asks(spark, shard_bytes):
+    queries, candidates, limits = noise(30), noise(300) / np.arange(1, 301)[:, None] ** 0.7, [1, 4, 12] * 10
+    search = Search(12, DotProduct(), shard_bytes=shard_bytes)
+    found = nearest(table(spark, queries, limit=limits), Vectors(table(spark, candidates)), search)
+    assert_best_products(found, queries, candidates, limits)
+
+
+def test_charts_are_read_only_as_deep_as_a_user_asks(spark):
+    charts = frame(spark, product_id="abcde", category="xxxxx", popularity_score=range(5, 0, -1), position=range(5))
+    users = frame(spark, user_id="uv", interaction_count=[1, 1], limit=[1, 3])
+    found = affinity.recommend(users, frame(spark, user_id="uv", product_id="ab"), charts, 4)
+    assert_same_rows(found.select("user_id", "product_id"), frame(spark, user_id="uvvv", product_id="bacd"))
