@@ -36,6 +36,8 @@ logger = logging.getLogger(__name__)
 
 # More lanes even out their different costs, but each needs its own copy of the shard.
 LANES_PER_CORE = 2
+# A full lane has so many visits for each candidate, so that its copy of the shard is a small part of it.
+VISITS_PER_CANDIDATE = 4
 
 
 class ShardedCandidates:
@@ -101,7 +103,7 @@ class ShardedCandidates:
         for shard, count in visits.groupBy("shard").count().collect():
             demand[shard] = count
         cores = visits.sparkSession.sparkContext.defaultParallelism
-        lane_size = min(self.capacity, demand.sum() // (LANES_PER_CORE * cores) + 1)
+        lane_size = min(VISITS_PER_CANDIDATE * self.capacity, demand.sum() // (LANES_PER_CORE * cores) + 1)
         lanes = np.ceil(demand / lane_size).astype(np.int64)
         first, count = _start_of("shard", lanes), _value_for("shard", lanes)
 

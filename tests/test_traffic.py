@@ -9,6 +9,9 @@ from recoloom.jobs import training
 from recoloom.operators import matrices
 from recoloom.operators.matrices import Vectors
 from recoloom.operators.search import DotProduct, Search, nearest
+from recoloom.operators.search.cells import DirectionCells
+from recoloom.operators.search.shard import CellIndex
+from recoloom.operators.search.sharded import ShardedCandidates
 from recoloom.plans import affinity, lists
 from recoloom.session import overridden
 from tests.brute_force import assert_same_lists, best, lists_by
@@ -90,3 +93,12 @@ def test_charts_are_read_only_as_deep_as_a_user_asks(spark):
     users = frame(spark, user_id="uv", interaction_count=[1, 1], limit=[1, 3])
     found = affinity.recommend(users, frame(spark, user_id="uv", product_id="ab"), charts, 4)
     assert_same_rows(found.select("user_id", "product_id"), frame(spark, user_id="uvvv", product_id="bacd"))
+
+
+def test_copies_of_a_busy_shard_are_few_beside_its_visits(spark):
+    index = CellIndex(DirectionCells(np.eye(1, WIDTH)), np.array([20]), np.zeros((1, 1)))
+    shards = ShardedCandidates(table(spark, noise(20), cell=[0] * 20), None, index, Search(3), 20)
+    lanes = shards._in_lanes(table(spark, noise(800), shard=[0] * 800))
+    copies, visits = lanes.selectExpr("count(candidate)", "count(visit)").first()
+    assert visits == 800
+    assert 0 < copies <= visits / 4
