@@ -4,6 +4,7 @@ A sparse matrix has the columns ``row``, ``column`` and ``value``. A dense one h
 """
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
 from math import ceil
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recoloom.operators.arrays import ship_with_tasks, to_matrix, whole
+from recoloom.operators.arrays import gathered, ship_with_tasks, to_matrix, whole
 from recoloom.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, lookup
 from recoloom.operators.lineage import materialize, measure
 from recoloom.session import task_count, tasks_for
@@ -72,8 +73,11 @@ class Stripes:
 
     def with_vectors(self, dense: Vectors) -> DataFrame:
         """The table with each column's ``vector``, a stripe to a task. Columns without one are left out."""
-        vectors = dense.for_joining().select(F.col("id").alias("column"), "vector")
-        return lookup(self.table, vectors, "column", "inner").repartitionById(self.count, "stripe")
+        return _with_vectors(self.table, dense).repartitionById(self.count, "stripe")
+
+
+def _with_vectors(columns: DataFrame, dense: Vectors) -> DataFrame:
+    return lookup(columns, dense.for_joining().select(F.col("id").alias("column"), "vector"), "column", "inner")
 
 
 def _sliced(vectors: DataFrame, width: int) -> DataFrame:
@@ -128,6 +132,19 @@ def _tile_residuals(owners: pa.Table, partners: pa.Table) -> pa.Table:
     return pa.table({"residual": pa.chunked_array(found, pa.float64())})
 
 
+def _stripe_residuals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather the rows that a stripe starts with, which have no ``entries``, and score its columns batch by batch."""
+    cuts = ((batch, batch["entries"].null_count) for batch in batches)
+    parts = (part for batch, cut in cuts for part in (batch[:cut], batch[cut:]) if len(part))
+    rows = None
+    for are_rows, run in groupby(parts, lambda part: part["entries"].null_count > 0):
+        if are_rows:
+            rows = gathered(part.select(["id", "vector"]) for part in run)
+        elif rows is not None:
+            for columns in run:
+                yield from _tile_residuals(pa.table(columns), rows).to_batches()
+
+
 def residuals(
     sparse: DataFrame, left: DataFrame, right: Vectors, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
@@ -136,11 +153,12 @@ def residuals(
     No entry carries a vector. A task gets each one once, from a broadcast or with its stripe.
     """
     if right.bytes > max_broadcast_bytes:
-        stripes = Stripes(sparse)
+        stripes = Stripes(sparse, row_width=right.width)
         needed = stripes.table.select("stripe", F.explode("entries.row").alias("id")).distinct()
-        rows = needed.join(left, "id").repartitionById(stripes.count, "stripe")
-        both = stripes.with_vectors(right).groupBy("stripe").cogroup(rows.toDF(*rows.columns).groupBy("stripe"))
-        return both.applyInArrow(_tile_residuals, "residual double")
+        columns = _with_vectors(stripes.table, right).drop("column")
+        both = needed.join(left, "id").unionByName(columns, allowMissingColumns=True)
+        rows_first = both.repartitionById(stripes.count, "stripe").sortWithinPartitions(F.isnotnull("entries"))
+        return rows_first.mapInArrow(_stripe_residuals, "residual double")
 
     shared = sparse.sparkSession.sparkContext.broadcast(right.table.toArrow().combine_chunks())
 

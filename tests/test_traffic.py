@@ -102,3 +102,15 @@ def test_copies_of_a_busy_shard_are_few_beside_its_visits(spark):
     copies, visits = lanes.selectExpr("count(candidate)", "count(visit)").first()
     assert visits == 800
     assert 0 < copies <= visits / 4
+
+
+def test_residuals_need_few_copies_of_the_vectors(spark, monkeypatch):
+    monkeypatch.setattr(matrices, "MAX_STRIPE_ENTRIES", 500)
+    monkeypatch.setattr(matrices, "MAX_HELD_BYTES", 40_000)
+    (matrix, sparse), left, right, found = scores(spark, 200, 500), noise(200), noise(500), []
+    sides = table(spark, left), Vectors(table(spark, right))
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+        moved = shuffled_bytes(spark, lambda: found.extend(matrices.residuals(sparse, *sides, 0).collect()))
+    expected = (left @ right.T - matrix)[matrix > 0]
+    np.testing.assert_allclose(sorted(row.residual for row in found), np.sort(expected), atol=1e-10)
+    assert moved < 9 * right.nbytes
