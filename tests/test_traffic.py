@@ -114,3 +114,20 @@ def test_residuals_need_few_copies_of_the_vectors(spark, monkeypatch):
     expected = (left @ right.T - matrix)[matrix > 0]
     np.testing.assert_allclose(sorted(row.residual for row in found), np.sort(expected), atol=1e-10)
     assert moved < 9 * right.nbytes
+
+
+@pytest.mark.parametrize("decay", [0.5, 2.0], ids=["some lists need other shards", "none does"])
+def test_no_query_visits_a_shard_twice(spark, monkeypatch, decay):
+    visits, in_lanes = [], ShardedCandidates._in_lanes
+
+    def recording(self, asking):
+        visits.extend(asking.select("id", "shard").collect())
+        return in_lanes(self, asking)
+
+    monkeypatch.setattr(ShardedCandidates, "_in_lanes", recording)
+    monkeypatch.setattr(ShardedCandidates, "_floors_pay", lambda *_: True)
+    queries, candidates = noise(30), noise(300) / np.arange(1, 301)[:, None] ** decay
+    search = Search(10, DotProduct(), shard_bytes=20_000 if decay < 1 else 60_000)
+    found = nearest(table(spark, queries), Vectors(table(spark, candidates)), search)
+    assert_best_products(found, queries, candidates, [10] * 30)
+    assert len(visits) == len(set(visits))
