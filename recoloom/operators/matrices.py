@@ -10,7 +10,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoloom.operators.arrays import gathered, ship_with_tasks, to_matrix, whole
@@ -52,6 +52,7 @@ class Stripes:
 
     ``table`` has a row per ``stripe`` and ``column`` with its ``entries``. A row of the matrix that has more
     than ``max_row_entries`` is spread over several stripes, and its entries are marked as ``split``.
+    ``rows`` pairs each ``row`` with every ``stripe`` that it is spread over.
 
     A task that streams the columns and holds only ``row_width`` numbers per row can take a much longer stripe,
     which needs fewer copies of the columns' vectors.
@@ -67,9 +68,13 @@ class Stripes:
         parts = F.ceil(F.col("count") / max_row_entries)
         marked = lookup(sparse, broadcast_if_small(lengths.where(parts > 1)), "row")
         part = F.zeroifnull(F.pmod(F.xxhash64("column"), parts))
-        stripe = F.pmod(F.hash("row") + part, F.lit(self.count)).cast("int").alias("stripe")
         entries = F.collect_list(F.struct("row", "value", parts.isNotNull().alias("split"))).alias("entries")
-        self.table = materialize(marked.groupBy(stripe, "column").agg(entries))
+        self.table = materialize(marked.groupBy(self._stripe_of(part), "column").agg(entries))
+        every_part = F.explode(F.sequence(F.lit(0), F.least(parts, F.lit(self.count)) - 1))
+        self.rows = lengths.withColumn("part", every_part).select(self._stripe_of(F.col("part")), "row")
+
+    def _stripe_of(self, part: Column) -> Column:
+        return F.pmod(F.hash("row") + part, F.lit(self.count)).cast("int").alias("stripe")
 
     def with_vectors(self, dense: Vectors) -> DataFrame:
         """The table with each column's ``vector``, a stripe to a task. Columns without one are left out."""
@@ -154,7 +159,7 @@ def residuals(
     """
     if right.bytes > max_broadcast_bytes:
         stripes = Stripes(sparse, row_width=right.width)
-        needed = stripes.table.select("stripe", F.explode("entries.row").alias("id")).distinct()
+        needed = stripes.rows.withColumnRenamed("row", "id")
         columns = _with_vectors(stripes.table, right).drop("column")
         both = needed.join(left, "id").unionByName(columns, allowMissingColumns=True)
         rows_first = both.repartitionById(stripes.count, "stripe").sortWithinPartitions(F.isnotnull("entries"))

@@ -131,3 +131,11 @@ def test_no_query_visits_a_shard_twice(spark, monkeypatch, decay):
     found = nearest(table(spark, queries), Vectors(table(spark, candidates)), search)
     assert_best_products(found, queries, candidates, [10] * 30)
     assert len(visits) == len(set(visits))
+
+
+def test_the_stripes_of_every_row_are_known_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(matrices, "MAX_STRIPE_ENTRIES", 100)
+    rows = ["longest"] * 300 + ["long"] * 60 + list("abcdefgh")
+    stripes, found = matrices.Stripes(frame(spark, row=rows, column=range(368), value=[1.0] * 368), 40), []
+    assert shuffled_bytes(spark, lambda: found.extend(stripes.rows.collect())) == 0
+    assert sorted(found) == sorted(stripes.table.selectExpr("stripe", "explode(entries.row)").distinct().collect())
