@@ -93,7 +93,7 @@ class ShardedCandidates:
         return best.where(F.col("rank") <= self._limit_of(found))
 
     def _routed(self, queries: DataFrame, index: CellIndex) -> DataFrame:
-        """Replace the ``shards`` that each query has been to by the others that hold part of a cell worth its visit."""
+        """The queries for which cells outside their earlier ``shards`` are worth a visit, with the shards of those."""
         similarity, capacity = self.search.similarity, self.capacity
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +103,7 @@ class ShardedCandidates:
                 visited[pc.list_parent_indices(done).to_numpy(), done.flatten().to_numpy()] = False
                 offsets = np.append(0, visited.sum(axis=1).cumsum())
                 shards = pa.ListArray.from_arrays(offsets, np.nonzero(visited)[1])
-                yield batch.drop_columns("shards").append_column("shards", shards)
+                yield batch.drop_columns("shards").append_column("shards", shards).filter(visited.any(axis=1))
 
         return materialize(queries.mapInArrow(route, f"{queries.drop('shards').schema.toDDL()}, shards array<bigint>"))
 

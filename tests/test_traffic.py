@@ -139,3 +139,10 @@ def test_the_stripes_of_every_row_are_known_without_a_shuffle(spark, monkeypatch
     stripes, found = matrices.Stripes(frame(spark, row=rows, column=range(368), value=[1.0] * 368), 40), []
     assert shuffled_bytes(spark, lambda: found.extend(stripes.rows.collect())) == 0
     assert sorted(found) == sorted(stripes.table.selectExpr("stripe", "explode(entries.row)").distinct().collect())
+
+
+def test_queries_whose_lists_are_final_are_not_stored_again(spark):
+    index = CellIndex(DirectionCells(np.eye(1, WIDTH)), np.array([20]), np.zeros((1, 1)))
+    shards = ShardedCandidates(table(spark, noise(20), cell=[0] * 20), None, index, Search(3), 10)
+    queries = table(spark, noise(3), floor=[2.0, None, None], shards=[[0], [0], [0, 1]])
+    assert_same_rows(shards._routed(queries, index).select("id", "shards"), [{"id": 1, "shards": [1]}])
