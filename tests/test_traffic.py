@@ -1,12 +1,14 @@
 """How much the steps that many jobs share move between tasks."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
 
 from recoloom.jobs import training
 from recoloom.operators import matrices
+from recoloom.operators.als import implicit_factors
 from recoloom.operators.matrices import Vectors
 from recoloom.operators.search import DotProduct, Search, nearest
 from recoloom.operators.search.cells import DirectionCells
@@ -146,3 +148,9 @@ def test_queries_whose_lists_are_final_are_not_stored_again(spark):
     shards = ShardedCandidates(table(spark, noise(20), cell=[0] * 20), None, index, Search(3), 10)
     queries = table(spark, noise(3), floor=[2.0, None, None], shards=[[0], [0], [0, 1]])
     assert_same_rows(shards._routed(queries, index).select("id", "shards"), [{"id": 1, "shards": [1]}])
+
+
+def test_further_iterations_shuffle_no_factors_that_can_be_broadcast(spark):
+    sparse = scores(spark, 300, 2000)[1].selectExpr("string(row) AS row", "string(column) AS column", "value")
+    once, twice = (shuffled_bytes(spark, partial(implicit_factors, sparse, 8, count, 0.4, 1)) for count in (1, 2))
+    assert twice - once < 8 * 8 * 2000 / 4
