@@ -8,6 +8,7 @@ In a pass, a task takes a *slice* of a few new vectors and streams a *band* of s
 shuffled once on its way out and once per band on its way back, however many stripes there are.
 """
 
+import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -47,8 +48,9 @@ HEAD = -1
 TILE_SCHEMA = "ids array<string>, rows binary, columns binary, values binary"
 VECTOR_SCHEMA = "id string, vector array<double>"
 
-# The ids of some rows, and their entries' rows, columns and values. Column order keeps reads of a vector sequential.
-Tile = tuple[list[str], np.ndarray, np.ndarray, np.ndarray]
+# The first id of some rows, all their ids, and their entries' rows, columns and values. Ids stay pickled until they
+# meet their vectors, as strings take five times the memory. Column order keeps reads of a vector sequential.
+Tile = tuple[str, bytes, np.ndarray, np.ndarray, np.ndarray]
 # What a task gets for each stripe of its band: its numbered slice, a row per vector, and the stripe's tiles.
 Meeting = tuple[tuple[int, np.ndarray], list[Tile]]
 # Recombinations that the panels don't have yet. Whoever reads a block applies them, which saves rewriting it.
@@ -78,7 +80,8 @@ def _cut_stripe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _tile(packed: Row) -> Tile:
     ids, rows, columns, values = packed
-    return ids, np.frombuffer(rows, np.int32), np.frombuffer(columns, np.int32), np.frombuffer(values)
+    rows, columns = np.frombuffer(rows, np.int32), np.frombuffer(columns, np.int32)
+    return ids[0], pickle.dumps(ids), rows, columns, np.frombuffer(values)
 
 
 def _in_order(parts: Iterable[tuple]) -> list:
@@ -102,9 +105,9 @@ def _add(total: np.ndarray, targets: np.ndarray, sources: np.ndarray, values: np
 
 
 def _times(tile: Tile, vector: np.ndarray) -> np.ndarray:
-    ids, *entries = tile
-    product = np.zeros(len(ids))
-    _add(product, *entries, vector)
+    *_, rows, columns, values = tile
+    product = np.zeros(int(rows.max()) + 1)
+    _add(product, rows, columns, values, vector)
     return product
 
 
@@ -115,7 +118,7 @@ def _there_and_back(task: int, meetings: Iterator[Meeting]) -> Iterator[tuple]:
         images = np.zeros(vectors.shape) if images is None else images
         for vector, image in zip(vectors, images):
             for tile in tiles:
-                _, rows, columns, values = tile
+                *_, rows, columns, values = tile
                 _add(image, columns, rows, values, _times(tile, vector))
     if images is not None:
         for block, first in enumerate(range(0, images.shape[1], BLOCK_COLUMNS)):
@@ -133,15 +136,15 @@ def _project(meeting: Meeting) -> Iterator[tuple]:
     """Each tile times a slice, under the id of its first row. The first slice also supplies the ids."""
     (number, vectors), tiles = meeting
     for tile in tiles:
-        ids = tile[0]
+        first_id, ids, *_ = tile
         if not number:
-            yield ids[0], (HEAD, ids)
-        yield ids[0], (number, np.column_stack([_times(tile, vector) for vector in vectors]))
+            yield first_id, (HEAD, ids)
+        yield first_id, (number, np.column_stack([_times(tile, vector) for vector in vectors]))
 
 
 def _packed_vectors(parts: Iterable[tuple]) -> tuple[list[str], bytes]:
     ids, *numbers = _in_order(parts)
-    return ids, np.hstack(numbers).tobytes()
+    return pickle.loads(ids), np.hstack(numbers).tobytes()
 
 
 def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +188,7 @@ class TiledBasis:
         by_block = columns.groupBy(floor_div(F.col("position"), BLOCK_COLUMNS)).agg(members["column"], members["seed"])
         keyed = by_block.rdd.map(lambda block: (block[0], block[1:]))
         blocks = materialize_rdd(spark, keyed.partitionBy(block_tasks))
-        ids = blocks.mapValues(lambda block: (HEAD, block[0]))
+        ids = blocks.mapValues(lambda block: (HEAD, pickle.dumps(block[0])))
         noise = blocks.mapValues(lambda block: (0, random_rows(block[1], width)))
         return cls(spark, stripes.coalesce(band_count), ids, size.rows, width, {}, {0: noise})
 
@@ -209,7 +212,7 @@ class TiledBasis:
 
     def row_vectors(self) -> DataFrame:
         """A times the basis."""
-        row_count = self.bands.map(lambda tiles: sum(len(tile[0]) for tile in tiles)).sum()
+        row_count = self.bands.map(lambda tiles: sum(len(pickle.loads(tile[1])) for tile in tiles)).sum()
         tasks = tasks_for(self.spark, 8 * self.width * row_count, 1, SLICE_BYTES)
         return self._as_table(self._meetings(0).flatMap(_project).groupByKey(tasks))
 
