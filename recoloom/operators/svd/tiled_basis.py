@@ -78,10 +78,19 @@ def _cut_stripe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _packed_tile(held)
 
 
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    """Counts and positions in the smallest type that holds them exactly. Other numbers stay as they are."""
+    if numbers.min() >= 0 and numbers.max() < 2**32:
+        narrow = numbers.astype(np.min_scalar_type(int(numbers.max())))
+        if np.array_equal(narrow, numbers):
+            return narrow
+    return numbers
+
+
 def _tile(packed: Row) -> Tile:
     ids, rows, columns, values = packed
-    rows, columns = np.frombuffer(rows, np.int32), np.frombuffer(columns, np.int32)
-    return ids[0], pickle.dumps(ids), rows, columns, np.frombuffer(values)
+    entries = np.frombuffer(rows, np.int32), np.frombuffer(columns, np.int32), np.frombuffer(values)
+    return ids[0], pickle.dumps(ids), *map(_narrowed, entries)
 
 
 def _in_order(parts: Iterable[tuple]) -> list:

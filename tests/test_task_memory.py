@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from recoloom.operators.svd import tiled_basis
 
@@ -35,3 +36,19 @@ def test_user_factors_wait_for_their_shuffle_without_a_string_per_user():
     np.testing.assert_array_equal(np.concatenate(names), ids)
     np.testing.assert_array_equal(np.frombuffer(b"".join(numbers)), np.full(len(ids), 2.0))
     assert peak < 35 * len(ids)
+
+
+def test_a_pass_holds_few_bytes_for_each_whole_numbered_score():
+    rows, columns = np.divmod(np.arange(200_000), 500)
+    stripe = stored_stripe(np.char.mod("%03d", rows).tolist(), 200 * columns, 1.0 + columns % 5)
+    vectors = np.ones((1, 100_000))
+    meetings = (((0, vectors), pickle.loads(stripe)) for _ in range(3))
+    _, peak = with_peak_bytes(lambda: list(tiled_basis._there_and_back(0, meetings)))
+    assert peak < vectors.nbytes + 20 * len(rows)
+
+
+@pytest.mark.parametrize("score", [0.0, 255.0, 256.0, 65_536.0, 2.0**32, 0.1, -3.0, 1e300, np.inf, np.nan])
+def test_a_tile_keeps_any_score_exactly(score):
+    values, vector = np.append(np.ones(255), score), np.random.default_rng(0).normal(size=256)
+    [tile] = pickle.loads(stored_stripe(np.char.mod("%03d", np.arange(256)).tolist(), np.arange(256), values))
+    np.testing.assert_array_equal(tiled_basis._times(tile, vector), values * vector)
