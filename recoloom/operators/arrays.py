@@ -1,12 +1,16 @@
 """Conversions between Arrow columns and NumPy matrices inside tasks."""
 
 import sys
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+ELEMENTS_AT_ONCE = 500_000
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors needn't have this package installed."""
@@ -45,6 +49,15 @@ def gathered(batches: Iterable[pa.RecordBatch]) -> pa.Table:
     return table.append_column("vector", to_vectors(np.frombuffer(numbers).reshape(len(table), -1)))
 
 
+def cut_by_elements(batches: Iterable[pa.RecordBatch], lists: str) -> Iterator[pa.RecordBatch]:
+    """Batches cut so that, apart from the first row of each, the column ``lists`` has a bounded number of elements."""
+    for batch in batches:
+        so_far = pc.list_value_length(batch[lists]).fill_null(0).to_numpy().cumsum()
+        starts = np.flatnonzero(np.diff(so_far // ELEMENTS_AT_ONCE, prepend=-1))
+        for start, end in pairwise([*starts, len(batch)]):
+            yield batch[start:end]
+
+
 def unit_rows(matrix: np.ndarray, min_length: float = 0.0) -> np.ndarray:
     """Rows scaled to length 1. Rows of zeros, or shorter than ``min_length``, become zeros."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)

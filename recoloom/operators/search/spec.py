@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from recoloom.operators.arrays import ship_with_tasks, whole
+from recoloom.operators.arrays import cut_by_elements, ship_with_tasks, whole
 from recoloom.operators.search.cells import Cosine, Similarity
 from recoloom.operators.search.points import Points
 from recoloom.operators.search.shard import CEILINGS_AT_ONCE, CellIndex, Shard, in_slices, set_apart
@@ -55,6 +55,7 @@ class Search:
         parts = _split_by_group(candidates) if self.per_group else [candidates]
         indexed_from = self.similarity.cells_pay_from if self.per_group else 0
         shards = [Shard(part, vectors, index if len(part) >= indexed_from else None) for part in parts]
+        queries = cut_by_elements(queries, "excluded")
         for every in in_slices(queries, max(len(shard.members) for shard in shards), CEILINGS_AT_ONCE):
             prepared = self.similarity.prepare(Points.of(every))
             for part, shard in zip(parts, shards):

@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from recoloom.operators.arrays import offsets_of, ranges, to_vectors
+from recoloom.operators.search import DotProduct, Search
 from recoloom.operators.svd import tiled_basis
 
 
@@ -52,3 +54,15 @@ def test_a_tile_keeps_any_score_exactly(score):
     values, vector = np.append(np.ones(255), score), np.random.default_rng(0).normal(size=256)
     [tile] = pickle.loads(stored_stripe(np.char.mod("%03d", np.arange(256)).tolist(), np.arange(256), values))
     np.testing.assert_array_equal(tiled_basis._times(tile, vector), values * vector)
+
+
+def test_long_histories_are_excluded_a_few_users_at_a_time():
+    seen = np.tile([0, 1000, 2000, 2999], 500)
+    candidates = pa.table({"id": np.arange(3000), "vector": to_vectors(-np.arange(3000.0)[:, None])})
+    excluded = pa.ListArray.from_arrays(offsets_of(seen), ranges(0, seen), mask=pa.array(seen == 0))
+    users = {"id": np.arange(len(seen)), "vector": to_vectors(np.ones((len(seen), 1)))}
+    batch = pa.record_batch(users | {"excluded": excluded, "floor": pa.nulls(len(seen), pa.float64())})
+    answers = Search(1, DotProduct()).answer([batch[:0], batch], candidates, None)
+    found, peak = with_peak_bytes(lambda: pa.Table.from_batches(answers))
+    np.testing.assert_array_equal(found.sort_by("query_id")["match_id"], seen)
+    assert peak < 50 * 2**20
