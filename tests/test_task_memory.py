@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from recoloom.operators import matrices
 from recoloom.operators.arrays import offsets_of, ranges, to_vectors
 from recoloom.operators.search import DotProduct, Search
 from recoloom.operators.svd import tiled_basis
@@ -66,3 +67,15 @@ def test_long_histories_are_excluded_a_few_users_at_a_time():
     found, peak = with_peak_bytes(lambda: pa.Table.from_batches(answers))
     np.testing.assert_array_equal(found.sort_by("query_id")["match_id"], seen)
     assert peak < 50 * 2**20
+
+
+def test_errors_of_popular_products_leave_a_task_in_pieces():
+    users, products = np.arange(2000.0), np.arange(1000.0)
+    cells = pa.StructArray.from_arrays([np.tile(np.arange(2000), 1000), np.ones(2_000_000)], ["row", "value"])
+    entries = pa.ListArray.from_arrays(offsets_of(np.full(1000, 2000)), cells)
+    rows = {"id": np.arange(2000), "vector": to_vectors(users[:, None]), "entries": pa.nulls(2000, entries.type)}
+    columns = {"id": pa.nulls(1000, pa.int64()), "vector": to_vectors(products[:, None]), "entries": entries}
+    pieces = list(matrices._stripe_residuals(map(pa.record_batch, [rows, columns])))
+    np.testing.assert_array_equal(pa.Table.from_batches(pieces)["residual"], np.outer(products, users).ravel() - 1)
+    stream = matrices._stripe_residuals(map(pa.record_batch, [rows, columns]))
+    assert with_peak_bytes(lambda: sum(map(len, stream)))[1] < 4 * len(cells)
