@@ -38,13 +38,17 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def without_vectors(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """A copy of the other columns. Those of a received batch share one buffer, which only a copy lets go of."""
+    return batch.drop_columns("vector").take(np.arange(len(batch)))
+
+
 def gathered(batches: Iterable[pa.RecordBatch]) -> pa.Table:
     """Batches as a table whose ``vector`` column :func:`to_matrix` needn't copy. No batch is held on to."""
     numbers, others = bytearray(), []
     for batch in filter(len, batches):
         numbers += to_matrix(batch["vector"]).data
-        # The columns of a received batch share one buffer, which only a copy lets go of.
-        others.append(batch.drop_columns("vector").take(np.arange(len(batch))))
+        others.append(without_vectors(batch))
     table = pa.Table.from_batches(others)
     return table.append_column("vector", to_vectors(np.frombuffer(numbers).reshape(len(table), -1)))
 

@@ -5,10 +5,10 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recoloom.operators.arrays import gathered
 from recoloom.operators.matrices import Vectors
 from recoloom.operators.ranking import top_per_group
 from recoloom.operators.search.indexing import build_index, run_trial
+from recoloom.operators.search.packing import packed
 from recoloom.operators.search.shard import CellIndex
 from recoloom.operators.search.sharded import ShardedCandidates
 from recoloom.operators.search.spec import Search
@@ -74,7 +74,7 @@ def _without_surplus_copies(candidates: Vectors, keep: int) -> Vectors:
 def _search_broadcast(
     queries: DataFrame, candidates: DataFrame, excluded: DataFrame | None, index: CellIndex | None, search: Search
 ) -> DataFrame:
-    shared = queries.sparkSession.sparkContext.broadcast(gathered(candidates.toArrow().to_batches()))
+    shared = queries.sparkSession.sparkContext.broadcast(packed(candidates.toArrow().to_batches()))
     if excluded is not None:
         # Only candidates can be excluded, so a query's set is bounded as they are.
         relevant = excluded.join(F.broadcast(candidates.select(F.col("id").alias("match_id"))), "match_id", "left_semi")

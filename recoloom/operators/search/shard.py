@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from recoloom.operators.arrays import ship_with_tasks, whole
+from recoloom.operators.arrays import ship_with_tasks, to_matrix, to_vectors, whole
 from recoloom.operators.ranking import SCORE_DECIMALS
 from recoloom.operators.search.cells import Cells, Similarity
+from recoloom.operators.search.packing import PACKED_COLUMNS, PackedMatrix
 from recoloom.operators.search.points import Points
 
 ship_with_tasks(__name__)
@@ -20,6 +21,7 @@ TIE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
 SCORES_AT_ONCE = 1_000_000
 CEILINGS_AT_ONCE = 4_000_000
 QUERIES_AT_ONCE = 1_000
+CANDIDATES_AT_ONCE = 2_000
 
 # More contenders than this per place in a list are worth sorting out early.
 CROWD = 4
@@ -63,22 +65,28 @@ class CellIndex:
         return wanted & _highest(self.promise(queries), self.probes) if self.probes else wanted
 
 
-def set_apart(candidates: pa.Table, similarity: Similarity) -> tuple[pa.Table, np.ndarray]:
+def set_apart(candidates: pa.Table, similarity: Similarity) -> tuple[pa.Table, np.ndarray | PackedMatrix]:
     """The candidates with the ``row`` of their vector in its place, and the matrix of those, which shards share.
 
     A candidate is prepared by dividing its row by its ``divisor``; its ``weight`` and ``length`` already are.
     """
-    points = Points.of(candidates)
-    divisors, (labels, weights) = similarity.divisors(points), points.only_label()
-    kept = {name: candidates[name] for name in candidates.column_names if name not in ("vector", "labels")}
-    scaled = {"divisor": divisors, "weight": weights / divisors, "length": points.lengths() / divisors}
-    return pa.table(kept | scaled | {"row": np.arange(len(points)), "label": labels}), points.dense
+    vectors = PackedMatrix(candidates) if "places" in candidates.column_names else to_matrix(candidates["vector"])
+    others, parts = candidates.select([name for name in candidates.column_names if name not in PACKED_COLUMNS]), []
+    for start in range(0, len(others), CANDIDATES_AT_ONCE):
+        some = others[start : start + CANDIDATES_AT_ONCE]
+        rows = start + np.arange(len(some))
+        points = Points.of(some.append_column("vector", to_vectors(vectors[rows])))
+        divisors, (labels, weights) = similarity.divisors(points), points.only_label()
+        kept = {name: some[name] for name in some.column_names if name != "labels"}
+        scaled = {"divisor": divisors, "weight": weights / divisors, "length": points.lengths() / divisors}
+        parts.append(pa.table(kept | scaled | {"row": rows, "label": labels}))
+    return pa.concat_tables(parts), vectors
 
 
 class Shard:
     """Candidates of bounded total size from :func:`set_apart`, in id order. Vectors are copied only cell by cell."""
 
-    def __init__(self, candidates: pa.Table, vectors: np.ndarray, index: CellIndex | None):
+    def __init__(self, candidates: pa.Table, vectors: np.ndarray | PackedMatrix, index: CellIndex | None):
         candidates = candidates.sort_by("id")
         self.ids = whole(candidates["id"])
         self.index = index

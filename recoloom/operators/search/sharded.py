@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 
 from recoloom.functions.arithmetic import floor_div
 from recoloom.functions.literals import array_literal
-from recoloom.operators.arrays import gathered, ship_with_tasks
+from recoloom.operators.arrays import ship_with_tasks
 from recoloom.operators.joins import lookup
 from recoloom.operators.lineage import materialize
 from recoloom.operators.ranking import best_first, top_per_group
 from recoloom.operators.search.indexing import Trial
+from recoloom.operators.search.packing import packed
 from recoloom.operators.search.points import Points
 from recoloom.operators.search.shard import HOME_CELLS, CellIndex, in_slices
 from recoloom.operators.search.spec import Search
@@ -134,7 +135,7 @@ def _score_lane(search: Search, index: CellIndex, batches: Iterator[pa.RecordBat
     for side, run in groupby((part for part in parts if len(part[1])), itemgetter(0)):
         rows = (pa.RecordBatch.from_struct_array(structs) for _, structs in run)
         if side == "candidate":
-            shard = gathered(rows)
+            shard = packed(rows)
         elif shard is not None:
             yield from search.answer(rows, shard, index)
 

@@ -10,8 +10,12 @@ import pytest
 
 from recoloom.operators import matrices
 from recoloom.operators.arrays import offsets_of, ranges, to_vectors
-from recoloom.operators.search import DotProduct, Search
+from recoloom.operators.search import DotProduct, Search, nearest, sharded
+from recoloom.operators.search.cells import LengthCells
+from recoloom.operators.search.shard import CellIndex
 from recoloom.operators.svd import tiled_basis
+from tests.brute_force import assert_same_lists, best, cosine, lists_by
+from tests.support import frame
 
 
 def with_peak_bytes(action: Callable[[], object]) -> tuple[object, int]:
@@ -79,3 +83,38 @@ def test_errors_of_popular_products_leave_a_task_in_pieces():
     np.testing.assert_array_equal(pa.Table.from_batches(pieces)["residual"], np.outer(products, users).ravel() - 1)
     stream = matrices._stripe_residuals(map(pa.record_batch, [rows, columns]))
     assert with_peak_bytes(lambda: sum(map(len, stream)))[1] < 4 * len(cells)
+
+
+def mostly_zeros(count: int, width: int) -> np.ndarray:
+    rng = np.random.default_rng(count)
+    return np.where(rng.random((count, width)) < 0.1, rng.normal(size=(count, width)), 0.0)
+
+
+def test_a_lane_holds_its_candidates_without_their_zeros():
+    vectors, ids, taste = mostly_zeros(30_000, 120), np.arange(30_000)[::-1], np.linspace(-1, 1, 120)
+    scores, cell = dict(zip(ids.tolist(), vectors @ taste)), ids % 100
+    seen = sorted(scores, key=scores.get)[-3:]
+    index = CellIndex(LengthCells(np.zeros(99)), np.bincount(cell), np.full((100, 1), 99.0))
+    offered = pa.record_batch({"id": ids, "vector": to_vectors(vectors), "cell": cell}).to_struct_array()
+    asking = pa.array([{"id": 0, "vector": taste.tolist(), "excluded": seen, "floor": -np.inf}])
+    lane = pa.table({"candidate": offered, "visit": pa.nulls(len(offered), asking.type)}).to_batches(1000)
+    lane.append(pa.record_batch({"candidate": pa.nulls(1, offered.type), "visit": asking}))
+    answers = sharded._score_lane(Search(10, DotProduct()), index, iter(lane))
+    found, peak = with_peak_bytes(lambda: pa.Table.from_batches(answers))
+    unseen = {other: score for other, score in scores.items() if other not in seen}
+    assert_same_lists(lists_by(found, "query_id", "rank", "match_id"), {0: best(unseen, 10)})
+    assert peak < vectors.nbytes / 2
+
+
+def test_candidates_are_broadcast_without_their_zeros(spark, broadcasts):
+    queries, vectors = mostly_zeros(5, 300), mostly_zeros(60, 300)
+    vectors[[0, -1]], vectors[30] = 0.0, np.arange(1, 301) / 7
+    asking, offered = (frame(spark, id=range(len(side)), vector=list(side)) for side in (queries, vectors))
+    found = nearest(asking, matrices.Vectors(offered.repartition(3)), Search(60))
+    expected = {
+        own: best({other: cosine(query, vector) for other, vector in enumerate(vectors)}, 60)
+        for own, query in enumerate(queries)
+    }
+    assert_same_lists(lists_by(found, "query_id", "rank", "match_id"), expected)
+    [shared] = broadcasts
+    assert shared.nbytes < vectors.nbytes / 4
